@@ -1,23 +1,19 @@
 """The energy balance as a grid operator would compute it, and sudden losses of supply."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.clock import grid_phase, hour_start
+from wattline.functions.clock import hour_start
 from wattline.functions.numeric import or_zero, percent, sum_where
-from wattline.market import STEP
-from wattline.operators.blocks import AT_HOME, BLOCK, overlapping_blocks
+from wattline.operators.blocks import with_neighbours
 from wattline.warehouse.current import (
+    SERIES_KEY,
     current_consumption,
     current_generation,
     current_generation_values,
 )
 from wattline.warehouse.marts import balance_columns, is_renewable
 
-_BLOCK_LENGTH = timedelta(days=7)
-
 
 def balance_in_energy_units(generation: DataFrame, consumption: DataFrame) -> DataFrame:
     """Generation against load per region and UTC hour, both as sums of current readings.
@@ -50,21 +46,10 @@ def generation_drops(
 
     Falls from below ``floor_mwh`` are noise, and a missing reading is a gap, not a fall.
     """
-    instant, now, before = F.col("timestamp_utc"), F.col("generation_mwh"), F.col("previous_mwh")
-    series = Window.partitionBy("region_id", BLOCK, "energy_type", grid_phase(instant))
-    in_order = series.orderBy(instant)
-    is_adjacent = F.lag(instant).over(in_order) == instant - STEP
-    readings = current_generation_values(generation)
+    now, before = F.col("generation_mwh"), F.col("previous_mwh")
     return (
-        overlapping_blocks(readings, "timestamp_utc", _BLOCK_LENGTH, look_back=STEP)
-        .withColumn("previous_mwh", F.when(is_adjacent, F.lag(now).over(in_order)))
-        .where(F.col(AT_HOME) & (before >= floor_mwh) & (now < before * (1 - drop_pct / 100)))
-        .select(
-            "region_id",
-            "energy_type",
-            instant,
-            before,
-            now,
-            percent(before - now, before).alias("drop_pct"),
-        )
+        with_neighbours(current_generation_values(generation), SERIES_KEY, "timestamp_utc", now)
+        .withColumnRenamed("before", "previous_mwh")
+        .where((before >= floor_mwh) & (now < before * (1 - drop_pct / 100)))
+        .select(*SERIES_KEY, "timestamp_utc", before, now, percent(before - now, before).alias("drop_pct"))
     )

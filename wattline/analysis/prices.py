@@ -1,21 +1,21 @@
-"""When electricity is cheap: negative prices, dispatch windows and the yearly distribution."""
+"""How prices behave: negative spells, cheap windows, volatility and the yearly distribution."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.calendar import DAY_NAMES, day_name
+from wattline.functions.calendar import DAY_NAMES, day_name, month_start
 from wattline.functions.clock import grid_phase, local_date
-from wattline.functions.columns import holds, record
+from wattline.functions.columns import record
 from wattline.functions.numeric import rounded
 from wattline.market import STEP
 from wattline.operators.blocks import AT_HOME, BLOCK, overlapping_blocks
+from wattline.operators.runs import runs_where
 from wattline.warehouse.current import current_prices
 
 YEARLY_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
-_BLOCK_LENGTH = timedelta(days=14)
 _MEAN_PRICE_DIGITS = 6
 
 
@@ -62,7 +62,7 @@ def cheapest_windows(staged_prices: DataFrame, length: timedelta = timedelta(hou
     candidate = F.struct(rounded("window_price", _MEAN_PRICE_DIGITS), start, "window_price")
     prices = current_prices(staged_prices)
     return (
-        overlapping_blocks(prices, "timestamp_utc", _BLOCK_LENGTH, look_ahead=length)
+        overlapping_blocks(prices, "timestamp_utc", look_ahead=length)
         .withColumn("window_price", window_price)
         .where(AT_HOME)
         .groupBy("region_id", local_date(start).alias("berlin_date"))
@@ -83,41 +83,50 @@ def cheapest_windows(staged_prices: DataFrame, length: timedelta = timedelta(hou
 
 
 def negative_price_episodes(staged_prices: DataFrame) -> DataFrame:
-    """The unbroken runs of negative prices per region, with their length and depth.
+    """The unbroken runs of negative prices per region, with their length and depth."""
+    price = F.col("price_eur_mwh")
+    runs = runs_where(current_prices(staged_prices), ["region_id"], "timestamp_utc", price < 0, price)
+    return runs.select(
+        "region_id",
+        "start_utc",
+        "end_utc",
+        "intervals",
+        F.col("lowest").alias("min_price"),
+        (F.col("total") / F.col("intervals")).alias("mean_price"),
+    )
+
 
-    Runs are found inside time blocks. A piece that continues from an earlier block doesn't know
-    its start, and takes it from the pieces that reach a block's end; only those pieces, two per
-    block at most, meet per region.
+def monthly_volatility(staged_prices: DataFrame) -> DataFrame:
+    """How much each region's current prices swing within a local month and within its days.
+
+    A day's spread, its highest minus its lowest price, is what storage could earn per MWh.
     """
-    instant, price = F.col("timestamp_utc"), F.col("price_eur_mwh")
-    in_block = Window.partitionBy("region_id", BLOCK).orderBy(instant)
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    continues = (F.lag(price).over(in_block) < 0) & (F.lag(instant).over(in_block) == instant - STEP)
-    prices = current_prices(staged_prices)
-    pieces = (
-        overlapping_blocks(prices, "timestamp_utc", _BLOCK_LENGTH, look_back=STEP)
-        .withColumn("opens_at", F.when(~holds(continues), instant))
-        .where(F.col(AT_HOME) & (price < 0))
-        .withColumn("start_utc", F.max("opens_at").over(in_block.rowsBetween(*so_far)))
-        .groupBy("region_id", BLOCK, "start_utc")
+    price, day = F.col("price_eur_mwh"), local_date("timestamp_utc")
+    count, mean = F.col("prices"), F.col("mean")
+    days = (
+        current_prices(staged_prices)
+        .groupBy("region_id", month_start(day).alias("month_start"), day)
         .agg(
-            F.max(instant).alias("last"),
-            F.count("*").alias("intervals"),
-            F.min(price).alias("min_price"),
-            F.sum(price).alias("price_sum"),
+            F.count("*").alias("prices"),
+            F.avg(price).alias("mean"),
+            F.var_pop(price).alias("variance"),
+            (F.max(price) - F.min(price)).alias("spread"),
         )
-        .withColumn("last_of_block", F.max("last").over(Window.partitionBy("region_id", BLOCK)))
     )
-    is_inner = F.col("start_utc").isNotNull() & (F.col("last") < F.col("last_of_block"))
-    across_edges = Window.partitionBy("region_id", F.when(is_inner, F.col(BLOCK))).orderBy("last")
+    month = ["region_id", "month_start"]
+    of_month = Window.partitionBy(month)
+    month_mean = F.sum(count * mean).over(of_month) / F.sum(count).over(of_month)
+    squares = F.sum(count * (F.col("variance") + (mean - F.col("month_mean")) ** 2))
     return (
-        pieces.withColumn("start_utc", F.max("start_utc").over(across_edges.rowsBetween(*so_far)))
-        .groupBy("region_id", "start_utc")
+        days.withColumn("month_mean", month_mean)
+        .groupBy(month)
         .agg(
-            (F.max("last") + STEP).alias("end_utc"),
-            F.sum("intervals").alias("intervals"),
-            F.min("min_price").alias("min_price"),
-            (F.sum("price_sum") / F.sum("intervals")).alias("mean_price"),
+            F.count("*").alias("days"),
+            F.sum(count).alias("intervals"),
+            F.max("month_mean").alias("mean_price"),
+            F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias("stddev_price"),
+            F.avg("spread").alias("mean_daily_spread"),
+            F.max("spread").alias("max_daily_spread"),
         )
     )
 

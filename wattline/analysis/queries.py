@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.analysis import balance, green, prices, surplus, transition
+from wattline.analysis import balance, demand, green, prices, surplus, transition
 from wattline.market_files.frame import downloaded_generation, downloaded_prices
 from wattline.market_files.lines import MarketFiles
 from wattline.market_files.queries import market_frame
@@ -94,6 +94,11 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.yearly_quantiles(_prices(spark, data_dir))
 
 
+def price_volatility_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's price deviation and daily spreads, to follow how volatile a market is."""
+    return prices.monthly_volatility(_prices(spark, data_dir))
+
+
 def nuclear_exit_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of six main sources in the months before and after the nuclear shutdown."""
     files = MarketFiles.delivered(Delivery(spark, data_dir))
@@ -117,6 +122,36 @@ def region_renewable_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return transition.renewable_benchmark(_generation(spark, data_dir))
 
 
+def coal_phaseout_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly coal share against a straight path to no coal after 2030."""
+    return transition.coal_phase_out(_generation(spark, data_dir))
+
+
+def peak_output_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each type's highest sustained power per year and its growth, as a measure of build-out."""
+    return transition.yearly_peaks(_generation(spark, data_dir))
+
+
+def residual_load_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand that wind and solar leave to other sources, by month and against the year before."""
+    return demand.residual_load_trend(_consumption(spark, data_dir))
+
+
+def renewable_expansion_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year replayed with up to three times the wind and solar: cover, surplus and backup."""
+    return demand.expansion_scenarios(_consumption(spark, data_dir))
+
+
+def load_shape_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's load relative to the day's mean, per year, to see whether the peak moves."""
+    return demand.load_shape(_consumption(spark, data_dir))
+
+
+def green_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken spells in which wind and solar covered demand, with their surplus energy."""
+    return demand.green_spells(_consumption(spark, data_dir))
+
+
 def hourly_balance_energy_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly balance without repeats, with load summed like generation, per true hour."""
     return balance.balance_in_energy_units(

@@ -1,4 +1,4 @@
--- uses: mart_energy_mix
+-- uses: mart_energy_mix, current_consumption
 WITH supply AS (
     SELECT region_id, date_trunc('hour', timestamp_utc) AS hour_utc,
         sum(generation_mwh) AS generation_mwh,
@@ -8,11 +8,7 @@ WITH supply AS (
 demand AS (
     SELECT region_id, date_trunc('hour', timestamp_utc) AS hour_utc, sum(grid_load) AS load_mwh,
         sum(residual_load) AS residual_load_mwh, count(*) AS load_intervals
-    FROM (
-        SELECT DISTINCT ON (region_id, timestamp_utc) * FROM stg_consumption
-        ORDER BY loaded_at DESC, grid_load DESC, residual_load DESC NULLS LAST
-    )
-    GROUP BY ALL
+    FROM current_consumption GROUP BY ALL
 )
 SELECT * REPLACE (coalesce(load_intervals, 0) AS load_intervals),
     generation_mwh - load_mwh AS balance_gap_mwh,

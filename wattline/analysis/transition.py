@@ -6,16 +6,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.calendar import month_start, within
+from wattline.functions.calendar import a_year_earlier, month_start, within
 from wattline.functions.clock import local_date
-from wattline.functions.columns import first_match
-from wattline.functions.numeric import percent, percent_change, rounded, sum_where
-from wattline.market import Period
+from wattline.functions.columns import first_match, record
+from wattline.functions.numeric import or_zero, percent, percent_change, rounded, sum_where
+from wattline.market import STEPS_PER_HOUR, Period
+from wattline.operators.blocks import with_neighbours
 from wattline.operators.lookup import broadcast_if_small
 from wattline.operators.ranking import with_rank
 from wattline.session import checkpointed
 from wattline.warehouse.current import (
     INSTANT_KEY,
+    SERIES_KEY,
     current_generation,
     current_generation_values,
     current_prices,
@@ -34,6 +36,8 @@ NUCLEAR_EXIT_SOURCES = (
     "wind_onshore",
     "photovoltaics",
 )
+COAL = ("lignite", "hard_coal")
+COAL_EXIT_YEAR = 2030
 
 
 def mix_before_and_after(
@@ -118,19 +122,65 @@ def monthly_mix(generation: DataFrame, prices: DataFrame) -> DataFrame:
     energy, price = F.col("generation_mwh"), F.col("price_eur_mwh")
     capture_price = F.try_divide(F.sum(price * energy), sum_where(price.isNotNull(), energy))
     of_month = F.sum(energy).over(Window.partitionBy("region_id", "month_start"))
-    year_earlier = (
-        Window.partitionBy("region_id", "energy_type")
-        .orderBy(12 * F.year("month_start") + F.month("month_start"))
-        .rangeBetween(-12, -12)
-    )
+    change = F.col("share_pct") - a_year_earlier("share_pct", SERIES_KEY, "month_start")
+    group = ["region_id", "month_start", "energy_type"]
     return (
         _priced_generation(generation, prices)
-        .groupBy("region_id", month_start("berlin_date").alias("month_start"), "energy_type")
-        .agg(F.sum(energy).alias("generation_mwh"), capture_price.alias("capture_price"))
-        .withColumn("share_pct", percent(energy, of_month))
-        .withColumn("capture_price_eur_mwh", F.col("capture_price"))
-        .withColumn("share_change_points", F.col("share_pct") - F.max("share_pct").over(year_earlier))
-        .drop("capture_price")
+        .withColumn("month_start", month_start("berlin_date"))
+        .groupBy(group)
+        .agg(F.sum(energy).alias("generation_mwh"), capture_price.alias("capture_price_eur_mwh"))
+        .select(*group, energy, percent(energy, of_month).alias("share_pct"), "capture_price_eur_mwh")
+        .withColumn("share_change_points", change)
+    )
+
+
+def coal_phase_out(generation: DataFrame, exit_year: int = COAL_EXIT_YEAR) -> DataFrame:
+    """Each coal region's monthly coal share against a straight path to zero at the exit year's end.
+
+    The path starts in the region's first month with coal, at that month's share. A positive
+    ``points_behind_target`` means more coal than the path allows.
+    """
+    share, month = F.col("coal_share_pct"), F.col("month_start")
+    months = (
+        current_generation_values(generation)
+        .groupBy("region_id", month_start(local_date("timestamp_utc")).alias("month_start"))
+        .agg(
+            sum_where(F.col("energy_type").isin(*COAL), "generation_mwh").alias("coal_mwh"),
+            F.sum("generation_mwh").alias("total_mwh"),
+        )
+        .withColumn("coal_share_pct", percent("coal_mwh", "total_mwh"))
+    )
+
+    def months_left(since: Column) -> Column:
+        return F.greatest(12 * (exit_year - F.year(since)) + 13 - F.month(since), F.lit(0))
+
+    first = F.min(F.when(share > 0, F.struct(month, share))).over(Window.partitionBy("region_id"))
+    remaining = or_zero(F.try_divide(months_left(month), months_left(F.col("first.month_start"))))
+    return (
+        months.withColumn("first", first)
+        .where(month >= F.col("first.month_start"))
+        .withColumn("target_share_pct", F.col("first.coal_share_pct") * remaining)
+        .withColumn("points_behind_target", share - F.col("target_share_pct"))
+        .drop("first")
+    )
+
+
+def yearly_peaks(generation: DataFrame) -> DataFrame:
+    """Each series' highest sustained power per local year, and its growth since the first year.
+
+    This tracks installed capacity. A level counts as sustained if three quarter-hours in a row
+    reach it, so a single glitch can't set the record. Ties go to the earliest.
+    """
+    energy = F.col("generation_mwh")
+    sustained_mw = STEPS_PER_HOUR * F.least("before", energy, "after")
+    peak = F.min(record(shortfall=-sustained_mw, instant=F.col("timestamp_utc")))
+    first_peak = F.first("peak_mw").over(Window.partitionBy(SERIES_KEY).orderBy("year"))
+    return (
+        with_neighbours(current_generation_values(generation), SERIES_KEY, "timestamp_utc", energy)
+        .dropna(subset=["before", "after"])
+        .groupBy(*SERIES_KEY, F.year(local_date("timestamp_utc")).alias("year"))
+        .agg((0 - peak["shortfall"]).alias("peak_mw"), peak["instant"].alias("peak_utc"))
+        .withColumn("growth_pct", percent_change(first_peak, "peak_mw"))
     )
 
 

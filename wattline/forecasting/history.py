@@ -58,7 +58,7 @@ def with_history(hours: DataFrame, **features: Column) -> DataFrame:
     """Add features made with ``earlier`` and ``trailing_mean`` to an ``hourly`` series."""
     look_back = timedelta(hours=_LONGEST_LOOK_BACK)
     return (
-        overlapping_blocks(hours, "hour_utc", _BLOCK_LENGTH, look_back=look_back)
+        overlapping_blocks(hours, "hour_utc", look_back=look_back, length=_BLOCK_LENGTH)
         .withColumn("_hour", period_index("hour_utc", timedelta(hours=1)))
         .withColumns(features)
         .where(AT_HOME)

@@ -1,6 +1,8 @@
 """Calendar attributes of dates, in English whatever the locale."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.columns import ColumnOrName, as_column
@@ -53,6 +55,12 @@ def within(day: ColumnOrName, period: Period) -> Column:
     return as_column(day).between(period.start, period.end)
 
 
+def a_year_earlier(value: ColumnOrName, keys: Sequence[str], month: str) -> Column:
+    """In a table with one row per key and month: the value exactly twelve months before."""
+    months = Window.partitionBy(*keys).orderBy(12 * F.year(month) + F.month(month))
+    return F.max(value).over(months.rangeBetween(-12, -12))
+
+
 _ATTRIBUTES = {
     "year": F.year,
     "month": F.month,

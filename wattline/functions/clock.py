@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattline.functions.columns import ColumnOrName, as_column
+from wattline.functions.columns import ColumnOrName, as_column, holds
 from wattline.market import MARKET_ZONE, STEP, STEP_SECONDS
 
 SECONDS_PER_HOUR = 3_600
@@ -81,8 +81,8 @@ def in_year(timestamp: ColumnOrName, year: int) -> Column:
     return (timestamp >= instant(date(year, 1, 1))) & (timestamp < instant(date(year + 1, 1, 1)))
 
 
-def _wall_seconds(utc_seconds: Column) -> Column:
-    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(utc_seconds), MARKET_ZONE))
+def _wall_seconds(utc: Column) -> Column:
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(utc), MARKET_ZONE))
 
 
 def _first_utc_seconds(wall_seconds: Column) -> Column:
@@ -91,8 +91,8 @@ def _first_utc_seconds(wall_seconds: Column) -> Column:
 
 def local_time(utc: ColumnOrName) -> Column:
     """The market's wall time at a UTC instant."""
-    utc_seconds = epoch_seconds(utc)
-    return as_column(utc) + seconds(_wall_seconds(utc_seconds) - utc_seconds)
+    elapsed = epoch_seconds(utc)
+    return as_column(utc) + seconds(_wall_seconds(elapsed) - elapsed)
 
 
 def local_date(utc: ColumnOrName) -> Column:
@@ -105,23 +105,25 @@ def local_hour(utc: ColumnOrName) -> Column:
     return F.pmod(hours, 24).cast("int")
 
 
-def occurs_twice(wall_time: ColumnOrName) -> Column:
-    """Whether a wall time lies in the hour that repeats when the clocks go back."""
-    wall = epoch_seconds(wall_time)
-    return _wall_seconds(_first_utc_seconds(wall) + SECONDS_PER_HOUR) == wall
+def local_midnight_utc(day: ColumnOrName) -> Column:
+    """The UTC instant at which a local date begins."""
+    return from_epoch_seconds(_first_utc_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY))
 
 
-def to_utc(wall_time: ColumnOrName, second_pass: Column) -> Column:
-    """The UTC instant of a wall time given in whole seconds.
+def occurs_twice(wall_seconds: Column) -> Column:
+    """Whether a wall time, in epoch seconds, lies in the hour that repeats in autumn."""
+    return _wall_seconds(_first_utc_seconds(wall_seconds) + SECONDS_PER_HOUR) == wall_seconds
+
+
+def utc_seconds(wall_seconds: Column, second_pass: Column) -> Column:
+    """The UTC instant of a wall time, both in epoch seconds.
 
     A time that occurs twice is summer time unless ``second_pass`` holds. A time in the hour that
     spring skips counts as the moment of the change.
     """
-    wall = epoch_seconds(wall_time)
-    first = _first_utc_seconds(wall)
-    correction = (
-        F.when(_wall_seconds(first) != wall, -F.pmod(wall, SECONDS_PER_HOUR))
-        .when(second_pass & occurs_twice(wall_time), SECONDS_PER_HOUR)
+    first = _first_utc_seconds(wall_seconds)
+    return first + (
+        F.when(_wall_seconds(first) != wall_seconds, -F.pmod(wall_seconds, SECONDS_PER_HOUR))
+        .when(holds(second_pass) & occurs_twice(wall_seconds), SECONDS_PER_HOUR)
         .otherwise(0)
     )
-    return from_epoch_seconds(first + correction)

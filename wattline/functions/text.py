@@ -5,7 +5,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattline.functions.clock import from_epoch_seconds
 from wattline.functions.columns import ColumnOrName, as_column
 
 # How the files write a time, such as "Mar 5, 2023 1:15 PM".
@@ -28,15 +27,15 @@ def simple_name(heading: ColumnOrName) -> Column:
     return F.replace(_stem(heading), F.lit(" "), F.lit("_"))
 
 
-def wall_time(field: ColumnOrName) -> Column:
-    """The time written in a field; null for any other text and for impossible dates.
+def wall_seconds(field: ColumnOrName) -> Column:
+    """The time written in a field, in epoch seconds; null for other text and impossible dates.
 
     The text is read as if it were UTC, so that no zone moves a time out of a skipped hour.
     """
     as_utc = F.try_to_timestamp(
         F.concat(F.trim(field), F.lit(" Z")), F.lit(f"{WALL_TIME_FORMAT} X")
     )
-    return from_epoch_seconds(F.unix_seconds(as_utc))
+    return F.unix_seconds(as_utc)
 
 
 def number(field: ColumnOrName, decimal_mark: ColumnOrName) -> Column:

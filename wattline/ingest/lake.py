@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,10 @@ class Lake:
     def problems(self, dataset: str) -> Table:
         return Table(self.spark, f"{self.folder}/problems/{dataset}")
 
-    def readings(self, dataset: str, year: int | None = None) -> DataFrame:
-        """A dataset's readings as the loader takes them; one year reads only its own folders."""
-        rows = self.table(dataset).read(None if year is None else F.col("year") == year)
+    def readings(self, *datasets: str, year: int | None = None) -> DataFrame:
+        """The datasets' readings as the loader takes them; a year reads only its own folders."""
+        partitions = None if year is None else F.col("year") == year
+        rows = reduce(DataFrame.unionByName, (self.table(d).read(partitions) for d in datasets))
         written_at = F.col("fetched_at").alias("written_at")
         return rows.select("region_id", "series_name", written_at, "reading_utc", "reading")
 

@@ -11,17 +11,19 @@ from wattline.ingest.catalog import series_by_name
 from wattline.market import CONSUMPTION, CONSUMPTION_SERIES, GENERATION, PRICE, PRICE_SERIES
 from wattline.operators.latest import latest
 from wattline.operators.lookup import Lookup
+from wattline.session import checkpointed
 from wattline.sources.schemas import RAW_CONSUMPTION, RAW_GENERATION, RAW_PRICES, RAW_TABLES
 from wattline.sources.tables import Layout, Table
+from wattline.warehouse.current import GENERATION_KEY
 
 RAW_TABLE_OF = {GENERATION: RAW_GENERATION, CONSUMPTION: RAW_CONSUMPTION, PRICE: RAW_PRICES}
 # Where lake files overlap, the later file wins, then the greater reading.
 FILE_ORDER = ["written_at", "reading"]
 
 _CLUSTERING = {
-    RAW_GENERATION: ["energy_type", "category", "timestamp_utc"],
+    RAW_GENERATION: ["energy_type", "category"],
     RAW_CONSUMPTION: ["timestamp_utc"],
-    RAW_PRICES: ["price_type", "timestamp_utc"],
+    RAW_PRICES: ["price_type"],
 }
 
 
@@ -100,14 +102,53 @@ def price_rows(readings: DataFrame) -> DataFrame:
     )
 
 
-def _replace_years(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _marked_replaced(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored rows, with ``is_replaced`` true where their region and year has arrived anew."""
     year = F.year("timestamp_utc").alias("year")
     years = arrived.select("region_id", year, F.lit(True).alias("is_replaced")).distinct()
     replaced = Lookup(years, ["region_id", "year"], slice_by=F.dayofyear("timestamp_utc"))
-    kept = replaced.join_to(stored.select("*", year)).where(F.col("is_replaced").isNull())
+    return replaced.join_to(stored.select("*", year)).fillna(False, "is_replaced")
+
+
+def _replace_years(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    kept = _marked_replaced(stored, arrived).where(~F.col("is_replaced"))
     return kept.select(*stored.columns).unionByName(arrived)
 
 
+def _dated(readings: DataFrame, year: int | None) -> DataFrame:
+    instant = F.col("reading_utc")
+    return readings.where(instant.isNotNull() if year is None else in_year(instant, year))
+
+
+def preview_generation_load(
+    readings: DataFrame, catalog: DataFrame, stored: DataFrame, year: int | None = None
+) -> DataFrame:
+    """What loading would do to each series and year of raw generation, without loading.
+
+    A load replaces whole years, so a lake that holds only part of a year silently removes the
+    rest; ``lost_instants`` shows that beforehand. An instant is revised if the lake's value
+    differs from that of its latest stored row.
+    """
+    arrived = checkpointed(generation_rows(_dated(readings, year), catalog))
+    at_stake = _marked_replaced(stored, arrived).where("is_replaced")
+    old, new = (
+        rows.groupBy(GENERATION_KEY).agg(F.max(F.struct("loaded_at", "value_mwh")).alias(side))
+        for side, rows in (("old", at_stake), ("new", arrived))
+    )
+    in_both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    is_equal = F.col("old.value_mwh").eqNullSafe(F.col("new.value_mwh"))
+    return (
+        old.join(new, GENERATION_KEY, "full")
+        .groupBy("region_id", "energy_type", F.year("timestamp_utc").alias("year"))
+        .agg(
+            F.count_if(in_both & is_equal).alias("unchanged_instants"),
+            F.count_if(in_both & ~is_equal).alias("revised_instants"),
+            F.count_if(F.isnull("old")).alias("added_instants"),
+            F.count_if(F.isnull("new")).alias("lost_instants"),
+        )
+    )
+
+
 def load_years(
     readings: DataFrame, catalog: DataFrame, raw: RawZone, dataset: str, year: int | None = None
 ) -> None:
@@ -117,9 +158,7 @@ def load_years(
     series may be missing for a year. Rows count as loaded when their lake file was written, so
     loading twice, or years in another order, gives the same table.
     """
-    dated = readings.where(
-        F.col("reading_utc").isNotNull() if year is None else in_year("reading_utc", year)
-    )
+    dated = _dated(readings, year)
     if dataset == GENERATION:
         rows = generation_rows(dated, catalog)
     elif dataset == CONSUMPTION:

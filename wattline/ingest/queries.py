@@ -10,11 +10,11 @@ from wattline.ingest.chunks import READING_KEY, fetch_plan, latest_indexes
 from wattline.ingest.exports import export_generation, export_prices
 from wattline.ingest.gates import Night, gated_load
 from wattline.ingest.lake import Lake, ingest
-from wattline.ingest.load import RAW_TABLE_OF, RawZone, load_years
+from wattline.ingest.load import RAW_TABLE_OF, RawZone, load_years, preview_generation_load
 from wattline.market import CONSUMPTION, GENERATION, INGEST_PERIOD, PRICE, Period
 from wattline.session import fresh_folder
 from wattline.sources.delivery import Delivery
-from wattline.sources.schemas import CHUNK_INDEXES, LAKE_READINGS, SERIES_CATALOG
+from wattline.sources.schemas import CHUNK_INDEXES, LAKE_READINGS, RAW_GENERATION, SERIES_CATALOG
 
 
 def chunk_fetch_plan(
@@ -78,6 +78,16 @@ def load_prices_years(spark: SparkSession, data_dir: str, year: int | None = Non
     return _loaded(spark, data_dir, PRICE, year)
 
 
+def load_generation_preview(
+    spark: SparkSession, data_dir: str, year: int | None = None
+) -> DataFrame:
+    """The instants that loading the lake would keep, revise, add to or lose from raw generation."""
+    read = Delivery(spark, data_dir).read
+    return preview_generation_load(
+        read(LAKE_READINGS), read(SERIES_CATALOG), read(RAW_GENERATION), year
+    )
+
+
 def gated_lake_load(spark: SparkSession, data_dir: str, night: Night = Night()) -> DataFrame:
     """Every lake reading with the outcome of the quality gates: loaded or quarantined, and why."""
     delivery = Delivery(spark, data_dir)

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions import text
-from wattline.functions.clock import minutes_between, occurs_twice, to_utc
+from wattline.functions.clock import SECONDS_PER_HOUR, from_epoch_seconds, occurs_twice, utc_seconds
 from wattline.functions.columns import first_match, record, with_costly_columns
-from wattline.market import REPEATED_HOUR, STEP, STEP_MINUTES
+from wattline.market import REPEATED_HOUR, STEP_MINUTES, STEP_SECONDS
 from wattline.operators.blocks import BLOCK, PREVIOUS, steps_where
 from wattline.operators.lookup import Lookup
 from wattline.operators.ranking import top_per_group
@@ -30,12 +30,19 @@ LINE_ORDER = ["file_id", "line_no"]
 _LINES_PER_BLOCK = 50_000
 # Starts are whole minutes, so no more than 60 can rise within an hour before one falls back.
 _LINES_UNTIL_FALL_BACK = 61
+# More numbers in one step make a generated method too long for the JVM to compile.
+_NUMBERS_PER_STEP = 3
 
 
 def fields() -> Column:
     return F.split("line_text", SEPARATOR)
 
 
+def is_readable() -> Column:
+    """Whether a line of ``MarketFiles.with_local_times`` has a start."""
+    return F.col("local_seconds").isNotNull()
+
+
 def _line_block() -> Column:
     return F.floor(F.col("line_no") / _LINES_PER_BLOCK)
 
@@ -51,20 +58,20 @@ def _number_at(position: Column) -> Column:
 
 def _winter_time_starts(started: DataFrame) -> DataFrame:
     """Per file and autumn, the first line of the repeated hour that doesn't advance the clock."""
-    hour = ["file_id", "start_date"]
+    hour = ["file_id", "local_hour"]
     # The text test is a shortcut that spares most lines the parsing of their start.
     may_repeat = F.substring_index("line_text", ":", 1).endswith(str(REPEATED_HOUR))
-    in_hour = started.where(may_repeat & occurs_twice("start_local"))
+    in_hour = started.where(may_repeat & occurs_twice(F.col("local_seconds")))
     opening = top_per_group(
-        in_hour.select(*hour, "line_no", "start_local"),
+        in_hour.select(*hour, "line_no", "local_seconds"),
         hour,
         ["line_no"],
         _LINES_UNTIL_FALL_BACK,
         rank="place",
     )
-    previous_start = F.lag("start_local").over(Window.partitionBy(hour).orderBy("line_no"))
+    previous_start = F.lag("local_seconds").over(Window.partitionBy(hour).orderBy("line_no"))
     return (
-        opening.withColumn("falls_back", F.col("start_local") <= previous_start)
+        opening.withColumn("falls_back", F.col("local_seconds") <= previous_start)
         .where("falls_back")
         .groupBy(hour)
         .agg(F.min("line_no").alias("first_winter_line"))
@@ -80,7 +87,8 @@ class MarketFiles:
 
     @classmethod
     def delivered(cls, delivery: Delivery) -> "MarketFiles":
-        return cls(delivery.read(EXPORT_LINES))
+        """The files of a delivery."""
+        return cls(delivery.read_spread(EXPORT_LINES, "file_id", F.floor(F.col("line_no") / 1_000)))
 
     def header_columns(self) -> DataFrame:
         """One row per file and value field: its position, its heading and two short names."""
@@ -98,40 +106,47 @@ class MarketFiles:
         """The lines below the headers with ``start_local``, ``end_local`` and ``end_repaired``.
 
         All three are null where the start is unreadable. The end is always the start plus a
-        quarter-hour; it counts as repaired if the file says anything else.
+        quarter-hour; it counts as repaired if the file says anything else. ``local_seconds`` is
+        the start in epoch seconds, which are cheaper to calculate with.
         """
-        start = text.wall_time(F.substring_index("line_text", SEPARATOR, 1))
-        written_end = text.wall_time(F.get(F.split("line_text", SEPARATOR, TIME_FIELDS + 1), 1))
-        end = F.col("end_local")
-        return (
-            with_costly_columns(self._body, start_local=start)
-            .withColumn("end_local", F.col("start_local") + STEP)
-            .withColumn("end_repaired", F.when(end.isNotNull(), ~end.eqNullSafe(written_end)))
+        first_field = F.substring_index("line_text", SEPARATOR, 1)
+        second_field = F.get(F.split("line_text", SEPARATOR, TIME_FIELDS + 1), 1)
+        end = F.col("local_seconds") + STEP_SECONDS
+        is_wrong = ~end.eqNullSafe(text.wall_seconds(second_field))
+        started = with_costly_columns(self._body, local_seconds=text.wall_seconds(first_field))
+        return started.withColumns(
+            {
+                "start_local": from_epoch_seconds("local_seconds"),
+                "end_local": from_epoch_seconds(end),
+                "end_repaired": F.when(is_readable(), is_wrong),
+            }
         )
 
     @cached_property
     def with_times(self) -> DataFrame:
-        """``with_local_times`` plus ``start_utc``.
+        """``with_local_times`` plus ``start_utc``, and the same as ``utc_seconds``.
 
         Only line order tells autumn's two 2 o'clock hours apart: a file's lines in that hour are
         summer time until one starts no later than the one before, and winter time from there on.
         """
-        started = self.with_local_times.withColumn("start_date", F.col("start_local").cast("date"))
-        winter = Lookup(_winter_time_starts(started), ["file_id", "start_date"], _line_block())
+        start = F.col("local_seconds")
+        started = self.with_local_times.withColumn("local_hour", F.floor(start / SECONDS_PER_HOUR))
+        winter = Lookup(_winter_time_starts(started), ["file_id", "local_hour"], _line_block())
         second_pass = F.col("line_no") >= F.col("first_winter_line")
-        placed = with_costly_columns(
-            winter.join_to(started), start_utc=to_utc("start_local", second_pass)
+        return (
+            with_costly_columns(winter.join_to(started), utc_seconds=utc_seconds(start, second_pass))
+            .withColumn("start_utc", from_epoch_seconds("utc_seconds"))
+            .drop("local_hour", "first_winter_line")
         )
-        return placed.drop("start_date", "first_winter_line")
 
     def readable(self, *datasets: str) -> DataFrame:
         """The lines of ``with_times`` that have a start, of the given datasets or of all."""
-        lines = self.with_times.where(F.col("start_local").isNotNull())
+        lines = self.with_times.where(is_readable())
         return lines.where(F.col("dataset").isin(*datasets)) if datasets else lines
 
     def unreadable(self, dataset: str) -> DataFrame:
         """A dataset's lines without a readable start, as they were delivered."""
-        is_lost = (F.col("dataset") == dataset) & F.col("start_local").isNull()
+        is_lost = (F.col("dataset") == dataset) & ~is_readable()
         return self.with_local_times.where(is_lost).select(self._body.columns)
 
     def with_values(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -140,9 +155,12 @@ class MarketFiles:
         The array ``positions`` tells where each name stands in the line's file, if anywhere.
         """
         positions = F.array(*map(_position_of, names))
-        located = self._header_lookup("positions", positions).join_to(lines)
-        values = {name: _number_at(F.get("positions", index)) for index, name in enumerate(names)}
-        return located.withColumn("fields", fields()).withColumns(values).drop("fields")
+        rows = self._header_lookup("positions", positions).join_to(lines)
+        rows = with_costly_columns(rows, fields=fields())
+        values = [(name, _number_at(F.get("positions", index))) for index, name in enumerate(names)]
+        for first in range(0, len(values), _NUMBERS_PER_STEP):
+            rows = with_costly_columns(rows, **dict(values[first : first + _NUMBERS_PER_STEP]))
+        return rows.drop("fields")
 
     def one_row_per_column(self, lines: DataFrame) -> DataFrame:
         """Repeat each line for its file's distinct names, as ``column_name`` and ``value``."""
@@ -170,15 +188,14 @@ def irregular_steps(readable: DataFrame) -> DataFrame:
     If only the local step is off, the ``kind`` is a ``clock_change``; otherwise the UTC step
     shows a ``gap`` or an ``overlap``.
     """
-    local_step, utc_step = (
-        minutes_between(F.col(PREVIOUS)[start], start) for start in ("start_local", "start_utc")
-    )
-    starts = readable.select(*LINE_ORDER, "start_local", "start_utc", _line_block().alias(BLOCK))
+    clocks = ("local_seconds", "utc_seconds")
+    local_step, utc_step = (F.floor((F.col(clock) - F.col(PREVIOUS)[clock]) / 60) for clock in clocks)
+    starts = readable.select(*LINE_ORDER, *clocks, _line_block().alias(BLOCK))
     is_irregular = (local_step != STEP_MINUTES) | (utc_step != STEP_MINUTES)
     kinds = {"clock_change": utc_step == STEP_MINUTES, "gap": utc_step > STEP_MINUTES}
     return steps_where(starts, ["file_id"], "line_no", is_irregular).select(
         *LINE_ORDER,
-        "start_local",
+        from_epoch_seconds("local_seconds").alias("start_local"),
         local_step.alias("local_step_minutes"),
         utc_step.alias("utc_step_minutes"),
         first_match(kinds, "overlap").alias("kind"),

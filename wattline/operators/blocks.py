@@ -10,7 +10,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.clock import epoch_seconds
+from wattline.functions.clock import epoch_seconds, grid_phase, period_index
+from wattline.market import STEP
 
 BLOCK = "_block"
 AT_HOME = "_at_home"
@@ -20,9 +21,9 @@ PREVIOUS = "previous"
 def overlapping_blocks(
     rows: DataFrame,
     time: str,
-    length: timedelta,
     look_back: timedelta = timedelta(0),
     look_ahead: timedelta = timedelta(0),
+    length: timedelta = timedelta(days=7),
 ) -> DataFrame:
     """Number the rows' time blocks in ``BLOCK``, copying rows near an edge to the next block.
 
@@ -44,6 +45,26 @@ def overlapping_blocks(
     )
 
 
+def with_neighbours(rows: DataFrame, keys: Sequence[str], time: str, value: Column) -> DataFrame:
+    """Add the series' values exactly a quarter-hour ``before`` and ``after``; null if missing.
+
+    Instants must be unique within a series.
+    """
+    series = Window.partitionBy(*keys, BLOCK, "_phase").orderBy("_step")
+
+    def neighbour(steps: int) -> Column:
+        is_adjacent = F.lead("_step", steps).over(series) == F.col("_step") + steps
+        return F.when(is_adjacent, F.lead(value, steps).over(series))
+
+    numbered = rows.withColumns({"_step": period_index(time, STEP), "_phase": grid_phase(time)})
+    return (
+        overlapping_blocks(numbered, time, look_back=STEP, look_ahead=STEP)
+        .withColumns({"before": neighbour(-1), "after": neighbour(1)})
+        .where(AT_HOME)
+        .select(*rows.columns, "before", "after")
+    )
+
+
 def steps_where(rows: DataFrame, keys: Sequence[str], order: str, condition: Column) -> DataFrame:
     """The rows that meet ``condition`` together with their predecessor, however far back it is.
 

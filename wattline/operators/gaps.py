@@ -15,7 +15,7 @@ _WORDS_PER_BLOCK = 128
 
 def _positions(bits: Column) -> Column:
     """The positions of the set bits, ascending. Usually there is just one."""
-    scanned = F.filter(F.lit(list(range(BITS))), lambda position: has_bit(bits, position))
+    scanned = F.filter(F.sequence(F.lit(0), F.lit(BITS - 1)), lambda at: has_bit(bits, at))
     only = F.when(bits < 0, BITS - 1).otherwise(F.bit_count(bits - 1))
     return F.when(F.bit_count(bits) > 1, scanned).otherwise(F.array(only))
 

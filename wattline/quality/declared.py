@@ -29,10 +29,6 @@ NOT_NULL = {
 UNIQUE = {STAGED_GENERATION: GENERATION_KEY}
 
 
-class DeclaredTestsFailed(Exception):
-    """At least one declared test found failing rows."""
-
-
 def _not_null(model: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the nulls of all the columns in one pass."""
     results = (
@@ -68,10 +64,3 @@ def describe_failures(results: DataFrame) -> list[str]:
         for row in results.collect()
         if not row.passed
     )
-
-
-def require_passing(results: DataFrame) -> None:
-    """Run all tests, then raise ``DeclaredTestsFailed`` with every failure if there are any."""
-    failures = describe_failures(results)
-    if failures:
-        raise DeclaredTestsFailed("; ".join(failures))

@@ -7,7 +7,7 @@ from wattline.functions import text
 from wattline.functions.calendar import month_start
 from wattline.functions.numeric import or_zero
 from wattline.market_files.backfill import downloaded_readings
-from wattline.market_files.lines import TIME_FIELDS, MarketFiles, fields
+from wattline.market_files.lines import TIME_FIELDS, MarketFiles, fields, is_readable
 from wattline.warehouse.current import GENERATION_KEY, current_generation_values
 
 # Files give two decimals, so smaller differences in MWh are only rounding.
@@ -20,7 +20,7 @@ def column_profile(files: MarketFiles) -> DataFrame:
     Fields are counted by position before any header is looked at. Every readable line has a
     first field, so that position's count is the file's number of lines.
     """
-    lines = files.with_local_times.where(F.col("start_local").isNotNull())
+    lines = files.with_local_times.where(is_readable())
     cells = lines.select(
         "file_id", "decimal_mark", "end_repaired", F.posexplode(fields()).alias("index", "field")
     )

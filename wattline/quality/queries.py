@@ -10,7 +10,7 @@ from wattline.market_files.lines import MarketFiles, irregular_steps
 from wattline.quality import files, raw_tables
 from wattline.quality.declared import run_declared_tests
 from wattline.sources.delivery import Delivery
-from wattline.sources.schemas import CHUNK_PAYLOADS, RAW_GENERATION
+from wattline.sources.schemas import CHUNK_PAYLOADS, RAW_GENERATION, SERIES_CATALOG
 from wattline.warehouse.staging import stage_generation
 
 
@@ -43,6 +43,23 @@ def dq_series_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_tables.series_continuity(Delivery(spark, data_dir).read(RAW_GENERATION))
 
 
+def dq_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each raw table's rows arrive, per month, and how many miss a weekly refresh."""
+    return raw_tables.arrival_delays(Delivery(spark, data_dir).raw_tables())
+
+
+def dq_catalog_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy types and categories of raw generation, checked against the series catalog."""
+    delivery = Delivery(spark, data_dir)
+    return raw_tables.catalog_consistency(delivery.read(RAW_GENERATION), delivery.read(SERIES_CATALOG))
+
+
+def dq_generation_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single generation readings that are many times higher than both their neighbours."""
+    staged = stage_generation(Delivery(spark, data_dir).read(RAW_GENERATION))
+    return raw_tables.generation_spikes(staged)
+
+
 def approx_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of each energy type's distinct readings per year, to spot double loads."""
     return raw_tables.estimated_coverage(Delivery(spark, data_dir).read(RAW_GENERATION))

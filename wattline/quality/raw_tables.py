@@ -2,16 +2,23 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.functions.calendar import month_start
 from wattline.functions.clock import minutes_between
+from wattline.functions.columns import first_match
+from wattline.ingest.catalog import series_by_name
 from wattline.market import CONSUMPTION, GENERATION, PRICE, STEP_MINUTES
+from wattline.operators.blocks import with_neighbours
 from wattline.operators.gaps import gaps
 from wattline.sources.schemas import RAW_CONSUMPTION, RAW_GENERATION, RAW_PRICES
+from wattline.warehouse.current import SERIES_KEY, current_generation_values
 
+_LATE_DAYS = (2, 7, 31)
 # 2**15 registers give a standard error below 0.6 percent in 16 KB per sketch.
 _SKETCH_BITS = 15
 
@@ -105,6 +112,67 @@ def time_gaps(raw: Mapping[str, DataFrame]) -> DataFrame:
     return _for_each_table(raw, holes)
 
 
+def arrival_delays(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and UTC month: how long after their instant the rows arrived.
+
+    Rows over a week late are those that a weekly incremental refresh misses, so the counts show
+    how often a full refresh is due and how far back it has to reach.
+    """
+    delay = F.col("loaded_at") - F.col("timestamp_utc")
+    hours = minutes_between("timestamp_utc", "loaded_at") / 60
+
+    def delays(rows: DataFrame, about: _Checked) -> DataFrame:
+        month = month_start("timestamp_utc").alias("month_start")
+        return rows.groupBy(F.lit(about.table).alias("table_name"), month).agg(
+            F.count("*").alias("row_count"),
+            *(F.count_if(delay > timedelta(days)).alias(f"over_{days}_days") for days in _LATE_DAYS),
+            F.avg(hours).alias("mean_delay_hours"),
+            F.max(hours).alias("max_delay_hours"),
+        )
+
+    return _for_each_table(raw, delays)
+
+
+def catalog_consistency(generation: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each pair of energy type and category in raw generation, checked against the catalog.
+
+    Renewable shares go by a row's own category, so ``generation_mwh`` shows how much energy a
+    wrong or missing one misplaces.
+    """
+    pairs = generation.groupBy("energy_type", "category").agg(
+        F.count("*").alias("row_count"),
+        F.sum("value_mwh").alias("generation_mwh"),
+        F.min("timestamp_utc").alias("first_utc"),
+        F.max("timestamp_utc").alias("last_utc"),
+    )
+    listed = series_by_name(catalog, GENERATION).withColumnsRenamed(
+        {"series_name": "energy_type", "category": "catalog_category"}
+    )
+    findings = {
+        "unknown_type": F.isnull("is_generation"),
+        "consistent": F.col("category").eqNullSafe(F.col("catalog_category")),
+        "missing_category": F.isnull("category"),
+    }
+    return pairs.join(listed, "energy_type", "left").select(
+        *pairs.columns, "catalog_category", first_match(findings, "wrong_category").alias("finding")
+    )
+
+
+def generation_spikes(staged: DataFrame, factor: float = 5.0, floor_mwh: float = 10.0) -> DataFrame:
+    """Current readings of at least ``floor_mwh`` that exceed both neighbours ``factor`` times.
+
+    No plant ramps up and back down like that within half an hour; it is the mark of a slipped
+    decimal point. ``expected_mwh``, the neighbours' mean, is the value to repair it with.
+    """
+    energy, before, after = F.col("generation_mwh"), F.col("before"), F.col("after")
+    stands_out = (energy > factor * F.abs(before)) & (energy > factor * F.abs(after))
+    return (
+        with_neighbours(current_generation_values(staged), SERIES_KEY, "timestamp_utc", energy)
+        .where((energy >= floor_mwh) & stands_out)
+        .select(*SERIES_KEY, "timestamp_utc", energy, ((before + after) / 2).alias("expected_mwh"))
+    )
+
+
 def series_continuity(generation: DataFrame) -> DataFrame:
     """Per generation series and year: missing, repeated and conflicting quarter-hours."""
     instants = generation.groupBy("region_id", "energy_type", "timestamp_utc").agg(

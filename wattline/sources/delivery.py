@@ -4,8 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattline.functions.columns import ColumnOrName
+from wattline.sources.folders import Folder
 from wattline.sources.schemas import RAW_TABLES, SCHEMAS
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -14,19 +18,24 @@ class Delivery:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """The table, read with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def read_spread(self, name: str, *unique_key: str) -> DataFrame:
-        """The table, spread over the cluster if it came in fewer files than there are cores.
+    def read_spread(self, name: str, *even_key: ColumnOrName) -> DataFrame:
+        """The table, spread by ``even_key`` if its files are too few and small to use every core.
 
-        For rows that cost far more to parse than to move, such as compressed JSON bodies.
+        For text that costs far more to parse than to move. A large table is never shuffled.
         """
-        rows = self.read(name)
-        if len(rows.inputFiles()) < self.spark.sparkContext.defaultParallelism:
-            return rows.repartition(*unique_key)
-        return rows
+        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        is_scarce = (
+            len(rows.inputFiles()) < cores
+            and Folder(self.spark, self.path(name)).size() < cores * _ROW_GROUP_BYTES
+        )
+        return rows.repartition(*even_key) if is_scarce else rows
 
     def raw_tables(self) -> dict[str, DataFrame]:
         """Raw generation, consumption and prices by table name."""

@@ -19,6 +19,13 @@ class Folder:
         found = self._files.globStatus(self._child(pattern)) or []
         return sorted(entry.getPath().toString().removeprefix(f"{self.path}/") for entry in found)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path_of(self.path))
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._path_of(self.path)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

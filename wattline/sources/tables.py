@@ -19,7 +19,6 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators.latest import missing_from
 from wattline.sources.folders import Folder
 
 GRAINS = ("year", "month", "day")
@@ -31,17 +30,23 @@ class SchemaChangedError(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
-    """Folder levels as name and SQL expression, and the sort order inside the files."""
+    """How a table's rows are arranged; all parts are SQL expressions.
+
+    ``levels`` name the partition folders. Rows of a partition that agree in ``file_by`` are
+    written together, and files are sorted by ``cluster_by``.
+    """
 
     levels: Mapping[str, str] = field(default_factory=dict)
     cluster_by: Sequence[str] = ()
+    file_by: Sequence[str] = ()
 
     @classmethod
     def by_time(cls, column: str, grain: str, cluster_by: Sequence[str]) -> "Layout":
         """One folder per year, month or day of a date or timestamp column."""
         day = f"cast({column} as date)"
-        start = {"year": f"year({day})", "month": f"trunc({day}, 'month')", "day": day}[grain]
-        return cls({f"part_{grain}": start}, cluster_by)
+        starts = {"year": f"year({day})", "month": f"trunc({day}, 'month')", "day": day}
+        file_by = [starts["month"]] if grain == "year" else []
+        return cls({f"part_{grain}": starts[grain]}, cluster_by, file_by)
 
 
 @dataclass(frozen=True)
@@ -80,11 +85,15 @@ class Table:
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The current rows; ``partitions`` is a condition on the folder levels that prunes them."""
-        version = self._current()
-        if version is None:
-            raise FileNotFoundError(f"no table at {self.path}")
+        version = self._required()
         return self._scan(version.folders, version.columns, partitions)
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a partition with ``rows``; none if there is no table yet."""
+        _, stored = self._base_for(rows)
+        nearby, _ = _split(stored, self.partitions_of(rows) if stored else set())
+        return self._scan(nearby, dict(rows.dtypes))
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether the micro-batch with this number is already part of the table."""
         version = self._current()
@@ -104,20 +113,6 @@ class Table:
         self._publish(base, rows, stored + written, batch_id)
         return self._scan(written, dict(rows.dtypes))
 
-    def append_missing(
-        self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None
-    ) -> DataFrame:
-        """Add the rows whose key isn't stored yet, and return those.
-
-        Only the partitions that ``rows`` fall into are searched, so the key must determine the
-        partition. ``rows`` are read twice and should be cheap to read.
-        """
-        _, stored = self._base_for(rows)
-        if stored:
-            nearby, _ = _split(stored, self.partitions_of(rows))
-            rows = missing_from(rows, self._scan(nearby, dict(rows.dtypes)), keys)
-        return self.append(rows, batch_id)
-
     def merge(
         self,
         rows: DataFrame,
@@ -149,11 +144,13 @@ class Table:
         found = self._with_levels(rows).select(*self._layout.levels).distinct().collect()
         return {"/".join(f"{name}={value}" for name, value in row.asDict().items()) for row in found}
 
+    def current_folders(self) -> list[str]:
+        """Paths of the Parquet folders that make up the table, for other tools to read."""
+        return [f"{self.path}/{name}" for name in self._required().folders]
+
     def superseded_folders(self) -> list[str]:
-        """Paths of data folders that the current version doesn't use."""
-        version = self._current()
-        if version is None:
-            return []
+        """Paths of the data folders that the table doesn't use. Ask while no job writes to it."""
+        version = self._required()
         on_disk = self._folder.matching("write=*" + "/*=*" * len(version.levels))
         return [f"{self.path}/{name}" for name in sorted(set(on_disk) - set(version.folders))]
 
@@ -161,6 +158,12 @@ class Table:
         names = self._folder.matching("_versions/*.json")
         return _Version(**json.loads(self._folder.read_text(names[-1]))) if names else None
 
+    def _required(self) -> _Version:
+        version = self._current()
+        if version is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return version
+
     def _base_for(self, rows: DataFrame) -> tuple[_Version | None, list[str]]:
         """The version that ``rows`` will be added to, and its folders."""
         base = self._current()
@@ -195,9 +198,11 @@ class Table:
         levels = list(self._layout.levels)
         if levels:
             # Unlike a repartition, a rebalance splits a large partition over many tasks.
-            rows = self._with_levels(rows).hint("rebalance", *levels)
+            together = F.hash(*levels, *map(F.expr, self._layout.file_by))
+            rows = self._with_levels(rows).withColumn("_together", together)
+            rows = rows.hint("rebalance", "_together").drop("_together")
         if self._layout.cluster_by:
-            rows = rows.sortWithinPartitions(*levels, *self._layout.cluster_by)
+            rows = rows.sortWithinPartitions(*levels, *map(F.expr, self._layout.cluster_by))
         rows.write.parquet(f"{self.path}/{name}", partitionBy=levels, compression="snappy")
         return self._folder.matching(name + "/*=*" * len(levels))
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattline.functions.clock import local_time
 from wattline.market import EXTREME_HIGH_PRICE, EXTREME_NEGATIVE_PRICE
+from wattline.operators.latest import missing_from
 from wattline.session import checkpointed
 from wattline.streaming.sink import Sink
 
@@ -30,10 +31,13 @@ def start_price_alerts(
         if alerts.has_batch(batch_id):
             return
         most_extreme = F.when(F.col("kind") == "spike", F.max(price)).otherwise(F.min(price))
-        raised = batch.groupBy(ALERT_KEY).agg(
-            local_time("timestamp_utc").alias("berlin_time"), most_extreme.alias("price_eur_mwh")
+        raised = checkpointed(
+            batch.groupBy(ALERT_KEY).agg(
+                local_time("timestamp_utc").alias("berlin_time"),
+                most_extreme.alias("price_eur_mwh"),
+            )
         )
-        alerts.append_missing(checkpointed(raised), ALERT_KEY, batch_id)
+        alerts.append(missing_from(raised, alerts.read_partitions_of(raised), ALERT_KEY), batch_id)
 
     kind = F.when(price > above, "spike").otherwise("extreme_negative").alias("kind")
     extremes = prices.where((price > above) | (price < below))

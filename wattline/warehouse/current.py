@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from wattline.market import CONSUMPTION_SERIES
 from wattline.operators.latest import latest
 
+SERIES_KEY = ["region_id", "energy_type"]
 INSTANT_KEY = ["region_id", "timestamp_utc"]
 GENERATION_KEY = [*INSTANT_KEY, "energy_type"]
 GENERATION_PRECEDENCE = ["loaded_at", "generation_mwh", "category"]

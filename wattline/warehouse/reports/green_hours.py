@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.calendar import day_name, two_digits, within
+from wattline.functions.clock import local_midnight_utc
 from wattline.functions.numeric import avg_where, percent, rounded, rounded_percent
 from wattline.market import HOURS_PER_DAY, STEPS_PER_HOUR, STUDY_PERIOD, Period
 from wattline.operators.lookup import Lookup
@@ -103,19 +104,21 @@ def top_greenest_days(
     )
 
 
-def _hours_of_greenest_day(balance: DataFrame, rows_per_hour: int) -> DataFrame:
-    """The hours, 24 at most, of each region's greenest day, with that day's totals."""
+def _greenest_days(balance: DataFrame, rows_per_hour: int) -> DataFrame:
+    """Each region's greenest day with its totals, its span in UTC, and a map of its 24 hours."""
     green_rows = F.count_if(is_green_hour())
-    hour = F.struct("hour_berlin", "total_grid_load_mwh", "balance_gap_mwh", green_flag())
+    figures = F.struct("total_grid_load_mwh", "balance_gap_mwh", green_flag())
     days = balance.groupBy(DAY_KEY).agg(
         (green_rows / rows_per_hour).alias("day_green_hours"),
         percent(green_rows, F.count("*")).alias("day_green_pct"),
         F.sum("total_generation_mwh").alias("day_total_generation"),
         F.sum("balance_gap_mwh").alias("day_total_surplus"),
-        F.collect_list(hour).alias("hours"),
+        F.map_from_entries(F.collect_list(F.struct("hour_berlin", figures))).alias("hours"),
     )
     greenest = top_per_group(days, ["region_id"], [F.desc("day_green_pct"), "date"], 1, "rank")
-    return greenest.select("*", F.inline("hours")).drop("rank", "hours")
+    return greenest.withColumns(
+        {"from_utc": local_midnight_utc("date"), "until_utc": local_midnight_utc(F.col("date") + 1)}
+    )
 
 
 def greenest_day_detail(
@@ -125,30 +128,26 @@ def greenest_day_detail(
     rows_per_hour: int = STEPS_PER_HOUR,
 ) -> DataFrame:
     """Generation by hour and type on each region's day with the greatest share of green hours."""
-    hours = _hours_of_greenest_day(balance.where(within("date", period)), rows_per_hour)
-    readings = generation.select(
-        "region_id",
-        F.col("berlin_date").alias("date"),
-        "hour_berlin",
-        "energy_type",
-        "generation_mwh",
-    )
+    instant = F.col("timestamp_utc")
+    days = _greenest_days(balance.where(within("date", period)), rows_per_hour)
+    greenest = Lookup(days, ["region_id"], slice_by=instant.cast("date"))
     cells = (
-        Lookup(hours, [*DAY_KEY, "hour_berlin"], slice_by=F.hash("energy_type"))
-        .join_to(readings, "inner")
-        .groupBy(*hours.columns, "energy_type")
+        greenest.join_to(generation, "inner")
+        .where((instant >= F.col("from_utc")) & (instant < F.col("until_utc")))
+        .groupBy("region_id", F.col("hour_berlin").alias("hour"), "energy_type")
         .agg(F.sum("generation_mwh").alias("generation_mwh"))
     )
+    of_hour = F.col("hours")[F.col("hour")]
     day_totals = ("day_green_hours", "day_green_pct", "day_total_generation", "day_total_surplus")
-    return cells.select(
+    return cells.join(greenest.entries, "region_id").select(
         *DAY_KEY,
         F.col("date").cast("string").alias("date_str"),
-        F.col("hour_berlin").alias("hour"),
-        two_digits("hour_berlin").alias("hour_str"),
+        "hour",
+        two_digits("hour").alias("hour_str"),
         "energy_type",
         rounded("generation_mwh").alias("generation_mwh"),
-        rounded("total_grid_load_mwh").alias("grid_load_mwh"),
-        rounded("balance_gap_mwh").alias("surplus_mwh"),
-        "green_flag",
+        rounded(of_hour["total_grid_load_mwh"]).alias("grid_load_mwh"),
+        rounded(of_hour["balance_gap_mwh"]).alias("surplus_mwh"),
+        of_hour["green_flag"].alias("green_flag"),
         *(rounded(name).alias(name) for name in day_totals),
     )
