@@ -1,10 +1,14 @@
 import os
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import awkward_tables
+from tests.build import add_file, write_delivery
 from wattline.operators.lookup import BROADCAST_LIMIT_SETTING
+from wattline.sources.folders import Folder
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +45,31 @@ def without_broadcasts(spark):
     yield
     for setting in settings:
         spark.conf.unset(setting)
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """The folder of the awkward delivery, with each table's rows shuffled over three files."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_delivery(folder)
+    for name, rows in awkward_tables().items():
+        random.Random(0).shuffle(rows)
+        for part in range(3):
+            add_file(folder, name, rows[part::3])
+    return str(folder)
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Call with part of a table's path: its next write is stopped just before it takes effect."""
+    publish = Folder.publish_text
+    armed = []
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        if armed and armed[0] in folder.path:
+            armed.clear()
+            raise InterruptedError("stopped by the test")
+        publish(folder, name, text)
+
+    monkeypatch.setattr(Folder, "publish_text", publish_or_stop)
+    return armed.append

@@ -70,7 +70,8 @@ def _import_responses(args: Arguments) -> None:
 def _import_series(args: Arguments) -> None:
     """Add per-series, per-year Parquet files to a delivery."""
     delivery = _delivery(args)
-    readings = imports.read_series_files(delivery.spark, args.files, args.region)
+    delivery.spark.conf.set(imports.NANOSECONDS_SETTING, args.nanoseconds)
+    readings = imports.read_series_files(delivery.spark, args.files, args.region, args.nanoseconds)
     imports.add_to_delivery(delivery, schemas.LAKE_READINGS, readings)
 
 
@@ -212,7 +213,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--decimal-mark", choices=[".", ","], default=".")
     option("--home-zone", help="heading of the region's own price in price files")
     command("import-responses", _import_responses, "files", "region", "delivery")
-    command("import-series", _import_series, "files", "region", "delivery")
+    option = command("import-series", _import_series, "files", "region", "delivery")
+    option("--nanoseconds", action="store_true", help="the files hold times as pandas writes them")
     command("import-catalog", _import_catalog, "delivery")
 
     command("ingest", _ingest, "delivery", "output", "datasets", "start", "end")

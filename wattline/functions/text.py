@@ -5,10 +5,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattline.functions.columns import ColumnOrName, as_column
+from wattline.functions.calendar import MONTH_NAMES
+from wattline.functions.columns import ColumnOrName, as_column, flag
 
-# How the files write a time, such as "Mar 5, 2023 1:15 PM".
-WALL_TIME_FORMAT = "MMM d, yyyy h:mm a"
+# How the files write a time, such as "Mar 5, 2023 1:15 PM", once it is in lower case.
+_WALL_TIME = r"^[a-z]{3} [0-9]{1,2}, [0-9]{4} (?:0?[1-9]|1[0-2]):[0-5][0-9] [ap]m\z"
+_SHORT_MONTHS = ",".join(name[:3].lower() for name in MONTH_NAMES)
 # Optional sign, ASCII digits, optional fraction, optional exponent.
 _DECIMAL_NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
@@ -27,15 +29,24 @@ def simple_name(heading: ColumnOrName) -> Column:
     return F.replace(_stem(heading), F.lit(" "), F.lit("_"))
 
 
-def wall_seconds(field: ColumnOrName) -> Column:
-    """The time written in a field, in epoch seconds; null for other text and impossible dates.
+def folded(field: ColumnOrName) -> Column:
+    """A field without padding and in lower case."""
+    return F.lower(F.trim(field))
 
-    The text is read as if it were UTC, so that no zone moves a time out of a skipped hour.
+
+def wall_seconds(time: ColumnOrName) -> Column:
+    """The time in a ``folded`` field, in epoch seconds.
+
+    Other text and impossible dates give null. Spark's timestamp parser isn't used because it
+    accepts more than this format and depends on session settings.
     """
-    as_utc = F.try_to_timestamp(
-        F.concat(F.trim(field), F.lit(" Z")), F.lit(f"{WALL_TIME_FORMAT} X")
-    )
-    return F.unix_seconds(as_utc)
+    month = F.find_in_set(F.substring(time, 1, 3), F.lit(_SHORT_MONTHS))
+    day = F.substring_index(F.substring(time, 5, 3), ",", 1)
+    year = F.substring(F.substring_index(time, ",", -1), 2, 4)
+    days = F.unix_date(F.concat_ws("-", year, month, day).try_cast("date")).cast("long")
+    hour = F.substring(time, -8, 2).cast("int") % 12 + 12 * flag(as_column(time).endswith("pm"))
+    minute = F.substring(time, -5, 2).cast("int")
+    return F.when(as_column(time).rlike(_WALL_TIME), ((days * 24 + hour) * 60 + minute) * 60)
 
 
 def number(field: ColumnOrName, decimal_mark: ColumnOrName) -> Column:

@@ -5,9 +5,10 @@ response holds one chunk's ``[epoch milliseconds, value]`` items. Either can be
 be cut off, and either can have been fetched many times.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.clock import epoch_millis_of, from_epoch_millis
@@ -23,8 +24,10 @@ FETCH_ORDER = ["fetched_at", "fetch_id"]
 ITEM_ORDER = [*FETCH_ORDER, "position"]
 
 INDEX_SCHEMA = "timestamps array<bigint>"
-# Items are variants so that a malformed one can be skipped without losing its neighbours.
-PAYLOAD_SCHEMA = "series array<variant>"
+PAYLOAD_SCHEMA = "series array<array<double>>"
+# A payload that holds anything but lists of numbers is read item by item, as compact JSON text.
+_IRREGULAR_PAYLOAD_SCHEMA = "series array<string>"
+_LEADING_PAIR = r"^\[(-?[0-9][^,\]]*,(?:null|-?[0-9][^,\]]*))[,\]]"
 
 _HTTP_OK = 200
 _STRICT_JSON = {
@@ -35,27 +38,27 @@ _STRICT_JSON = {
 _TIMESTAMP_RANGE_MS = (epoch_millis_of(date.min), epoch_millis_of(date.max))
 
 
-def _parse(responses: DataFrame, schema: str) -> DataFrame:
+def _with_parsed(responses: DataFrame, name: str, body: Column, schema: str) -> DataFrame:
     """Add the one field of ``schema``; null unless the response is OK and a whole JSON object.
 
     ``from_json`` ignores text after the object and salvages the start of a broken one. Inside an
     envelope, the closing ``whole`` field is only reached if the body is exactly one JSON value.
     """
-    field = schema.split()[0]
-    envelope = F.concat(F.lit('{"body":'), "body", F.lit(',"whole":true}'))
+    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))
     parsed = F.from_json(
         envelope, f"body struct<{schema}>, whole boolean, unparsed string", _STRICT_JSON
     )
     rows = with_costly_columns(responses, parsed=F.when(F.col("http_status") == _HTTP_OK, parsed))
     is_valid = F.col("parsed.whole") & F.col("parsed.unparsed").isNull()
-    return rows.withColumn(field, F.when(is_valid, F.col(f"parsed.body.{field}"))).drop("parsed")
+    field = F.col("parsed.body")[schema.split()[0]]
+    return rows.withColumn(name, F.when(is_valid, field)).drop("parsed")
 
 
 def latest_indexes(indexes: DataFrame) -> DataFrame:
     """Per polled series, the ``timestamps`` of its latest usable index; null if it has none."""
     is_usable = ~F.exists("timestamps", F.isnull)
     newest = F.max(F.when(is_usable, F.struct(*FETCH_ORDER, "timestamps")))
-    polls = _parse(indexes, INDEX_SCHEMA)
+    polls = _with_parsed(indexes, "timestamps", F.col("body"), INDEX_SCHEMA)
     return polls.groupBy(SERIES_KEY).agg(newest["timestamps"].alias("timestamps"))
 
 
@@ -80,35 +83,40 @@ def fetch_plan(indexes: DataFrame, period: Period = INGEST_PERIOD) -> DataFrame:
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``series``, the list of a payload's items; null if the payload is unusable."""
-    return _parse(payloads, PAYLOAD_SCHEMA)
+    """Add ``series``, a payload's items as lists of numbers; null if the payload is unusable.
+
+    Nearly all payloads fit ``PAYLOAD_SCHEMA``. The others take a slower path, on which a
+    malformed item becomes an empty one and doesn't cost its neighbours.
+    """
+
+    def leading_pair(item: Column) -> Column:
+        return F.split(F.regexp_extract(item, _LEADING_PAIR, 1), ",").try_cast("array<double>")
+
+    # Item text loses its quotes, so a string that starts like a list is first made not to.
+    without_lookalikes = F.replace("body", F.lit('"['), F.lit('" ['))
+    irregular_body = F.when(F.isnull("regular"), without_lookalikes)
+    rows = _with_parsed(payloads, "regular", F.col("body"), PAYLOAD_SCHEMA)
+    rows = _with_parsed(rows, "irregular", irregular_body, _IRREGULAR_PAYLOAD_SCHEMA)
+    series = F.coalesce("regular", F.transform("irregular", leading_pair))
+    return rows.withColumn("series", series).drop("regular", "irregular")
 
 
 def payload_items(parsed: DataFrame, series: DataFrame) -> DataFrame:
     """One row per well-formed item of the payloads of ``series``, a ``series_by_filter`` view.
 
-    An item is well-formed if it is a list starting with integer milliseconds (``epoch_ms``) and
-    a number or null (``reading``). Its ``position`` in the list orders repeats within one body.
+    An item is well-formed if it is a list starting with whole milliseconds (``epoch_ms``) and a
+    finite number or null (``reading``). Its ``position`` orders repeats within one body.
     """
-    stamp, value = F.try_variant_get("item", "$[0]", "variant"), F.col("value")
+    stamp, value = F.get("item", 0), F.get("item", 1)
     about = ["region_id", "dataset", "series_name", *FETCH_ORDER]
-    items = (
+    return (
         parsed.join(series, "filter_id")
         .select(*about, F.posexplode("series").alias("position", "item"))
-        .withColumns({"stamp": stamp, "value": F.try_variant_get("item", "$[1]", "variant")})
-    )
-    typed = with_costly_columns(
-        items,
-        stamp_type=F.schema_of_variant("stamp"),
-        value_type=F.substring_index(F.schema_of_variant(value), "(", 1),
-        epoch_ms=F.col("stamp").try_cast("long"),
-        reading=value.try_cast("double"),
+        .where(F.size("item") >= 2)
+        .where((stamp == F.rint(stamp)) & stamp.between(*_TIMESTAMP_RANGE_MS))
+        .where(value.isNull() | (F.abs(value) < math.inf))
+        .select(*about, "position", stamp.try_cast("long").alias("epoch_ms"), value.alias("reading"))
     )
-    return typed.where(
-        (F.col("stamp_type") == "BIGINT")
-        & F.col("value_type").isin("BIGINT", "DECIMAL", "DOUBLE", "VOID")
-        & F.col("epoch_ms").between(*_TIMESTAMP_RANGE_MS)
-    ).select(*about, "position", "epoch_ms", "reading")
 
 
 def current_readings(items: DataFrame) -> DataFrame:

@@ -109,18 +109,22 @@ class MarketFiles:
         quarter-hour; it counts as repaired if the file says anything else. ``local_seconds`` is
         the start in epoch seconds, which are cheaper to calculate with.
         """
-        first_field = F.substring_index("line_text", SEPARATOR, 1)
-        second_field = F.get(F.split("line_text", SEPARATOR, TIME_FIELDS + 1), 1)
+        written = self._body.withColumns(
+            {
+                "start_text": text.folded(F.substring_index("line_text", SEPARATOR, 1)),
+                "end_text": text.folded(F.get(F.split("line_text", SEPARATOR, TIME_FIELDS + 1), 1)),
+            }
+        )
+        started = with_costly_columns(written, local_seconds=text.wall_seconds("start_text"))
         end = F.col("local_seconds") + STEP_SECONDS
-        is_wrong = ~end.eqNullSafe(text.wall_seconds(second_field))
-        started = with_costly_columns(self._body, local_seconds=text.wall_seconds(first_field))
+        is_wrong = ~end.eqNullSafe(text.wall_seconds("end_text"))
         return started.withColumns(
             {
                 "start_local": from_epoch_seconds("local_seconds"),
                 "end_local": from_epoch_seconds(end),
                 "end_repaired": F.when(is_readable(), is_wrong),
             }
-        )
+        ).drop("start_text", "end_text")
 
     @cached_property
     def with_times(self) -> DataFrame:

@@ -38,6 +38,8 @@ PUBLISHED_SERIES = (
     (4169, "price", "day_ahead", None),
 )
 
+NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
+
 # The columns that tell which source file or entry a row of each table came from.
 _ORIGINS = {
     schemas.EXPORT_LINES: ["file_id"],
@@ -138,21 +140,27 @@ def read_payload_files(spark: SparkSession, folder: str, region_id: int) -> Data
     return _responses(spark, folder, "*_*[0-9].json", region_id, [chunk])
 
 
-def read_series_files(spark: SparkSession, folder: str, region_id: int) -> DataFrame:
+def read_series_files(
+    spark: SparkSession, folder: str, region_id: int, nanoseconds: bool = False
+) -> DataFrame:
     """Parquet files ``<folder>/<dataset>/type=<series>/year=<year>/*`` as ``lake_readings``.
 
-    Each file has a UTC ``datetime`` in milli- or microseconds and one value column, named after
-    its series or ``price_eur_mwh``.
+    Each file has a UTC ``datetime`` and one value column, named after its series or
+    ``price_eur_mwh``. Spark reads the nanosecond times that pandas writes only as numbers: pass
+    ``nanoseconds`` and turn on the session setting ``NANOSECONDS_SETTING``.
     """
     values = (*ENERGY_TYPES, *CONSUMPTION_SERIES, "price_eur_mwh")
-    schema = ", ".join(["datetime timestamp_ntz", *(f"{name} double" for name in values)])
+    time_type, time = "timestamp_ntz", F.col("datetime")
+    if nanoseconds:
+        time_type, time = "bigint", from_epoch_millis(F.expr("datetime div 1000000"))
+    schema = ", ".join([f"datetime {time_type}", *(f"{name} double" for name in values)])
     files = spark.read.schema(schema).parquet(f"{folder}/*/type=*/year=*/*.parquet")
     return files.select(
         _region(region_id),
         _from_path(r"/type=([^/]+)/year=").alias("series_name"),
         _from_path(r"([^/]+/type=[^/]+/year=.+)$").alias("file_path"),
         _modified_at().alias("written_at"),
-        F.col("datetime").alias("reading_utc"),
+        time.alias("reading_utc"),
         F.coalesce(*values).alias("reading"),
     )
 

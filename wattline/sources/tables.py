@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from wattline.sources.folders import Folder
 
 GRAINS = ("year", "month", "day")
+# Spark's name for the partition of null values.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SchemaChangedError(ValueError):
@@ -141,8 +143,12 @@ class Table:
         """The time partitions that these rows belong in: at most one per calendar day."""
         if not self._layout.levels:
             return {""}
-        found = self._with_levels(rows).select(*self._layout.levels).distinct().collect()
-        return {"/".join(f"{name}={value}" for name, value in row.asDict().items()) for row in found}
+        levels = (
+            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)))
+            for name in self._layout.levels
+        )
+        found = self._with_levels(rows).select(*self._layout.levels).distinct()
+        return {path for (path,) in found.select(F.concat_ws("/", *levels)).collect()}
 
     def current_folders(self) -> list[str]:
         """Paths of the Parquet folders that make up the table, for other tools to read."""
