@@ -15,7 +15,7 @@ from wattline.sources.delivery import Delivery
 from wattline.sources.folders import Folder
 from wattline.streaming.alerts import ALERT_KEY, ALERTS
 from wattline.streaming.hourly import HOURLY_TOTALS, hourly_figures
-from wattline.streaming.jobs import STREAMS
+from wattline.streaming.jobs import start_stream
 from wattline.streaming.readings import READINGS, SET_ASIDE
 from wattline.streaming.sink import Sink
 from wattline.warehouse.marts import MIX_COLUMNS
@@ -38,7 +38,7 @@ def sink(spark, tmp_path) -> Sink:
 
 
 def catch_up(table: str, folder: Path, sink: Sink):
-    STREAMS[table](FileByFile(sink.spark, str(folder)), sink).awaitTermination()
+    start_stream(table, FileByFile(sink.spark, str(folder)), sink.folder).awaitTermination()
     return sink.table(table).read()
 
 

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from tests.build import frame, rows_of
 from wattline.session import fresh_folder, run_together, shared_folder
 from wattline.sources.folders import Folder
-from wattline.sources.tables import GRAINS, Layout, SchemaChangedError, Table
+from wattline.sources.layout import GRAINS, Layout, grain_for
+from wattline.sources.tables import SchemaChangedError, Table
 
 JANUARY, FEBRUARY, MARCH = date(2024, 1, 5), date(2024, 2, 5), date(2024, 3, 5)
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(spark, f"{tmp_path}/a table", Layout.by_time("day", "month", ["day"]))
+    return Table(spark, f"{tmp_path}/a table", Layout.by_time("day", "month"))
 
 
 @pytest.fixture
@@ -60,10 +61,9 @@ def test_merge_rewrites_only_partitions_with_both_old_and_new_rows(table, rows):
 
 @pytest.mark.parametrize("grain", GRAINS)
 def test_merge_can_empty_a_partition_that_gets_no_new_rows(spark, tmp_path, rows, grain):
-    table = Table(spark, str(tmp_path), Layout.by_time("day", grain, []))
+    table = Table(spark, str(tmp_path), Layout.by_time("day", grain))
     table.replace(rows((JANUARY, 1), (None, 2), (date(2020, 1, 1), 3)))
-    emptied = table.partitions_of(rows((JANUARY, 0), (None, 0)))
-    table.merge(rows(), lambda stored, new: new, also_rewrite=emptied)
+    table.merge(rows(), lambda stored, new: new, outdated=rows((JANUARY, 1), (None, 2)))
     assert rows_of(table.read(), "value") == [(3,)]
 
 
@@ -73,10 +73,10 @@ def test_reads_can_be_pruned_to_partitions(table, rows):
     assert len(table.read_partitions_of(rows((FEBRUARY, 9))).inputFiles()) == 1
 
 
-def test_a_write_that_fails_or_stops_leaves_the_table_as_it_was(table, rows, stop_before_publishing):
+def test_a_failed_or_stopped_write_changes_nothing(table, rows, stop_before_publishing):
     table.replace(rows((JANUARY, 1)))
     with pytest.raises(Exception, match="broken task"):
-        table.replace(rows((MARCH, 3)).withColumn("value", F.raise_error("broken task").cast("int")))
+        table.replace(rows((MARCH, 3)).selectExpr("day", "int(raise_error('broken task')) value"))
     stop_before_publishing("a table")
     with pytest.raises(InterruptedError):
         table.append(rows((JANUARY, 2)))
@@ -85,12 +85,24 @@ def test_a_write_that_fails_or_stops_leaves_the_table_as_it_was(table, rows, sto
     assert rows_of(table.read()) == [(JANUARY, 1), (JANUARY, 2)]
 
 
-def test_rows_of_another_shape_are_refused(spark, table, rows):
+def test_rows_of_another_shape_are_refused(table, rows):
     table.replace(rows((JANUARY, 1)))
     with pytest.raises(SchemaChangedError):
         table.append(rows((MARCH, 3)).withColumn("value", F.lit("text")))
-    with pytest.raises(SchemaChangedError):
-        Table(spark, table.path, Layout.by_time("day", "day", [])).append(rows((MARCH, 3)))
+
+
+def test_updates_keep_the_stored_layout_and_replacing_changes_it(spark, table, rows):
+    table.replace(rows((JANUARY, 1)))
+    by_day = Table(spark, table.path, Layout.by_time("day", "day"))
+    by_day.merge(rows((JANUARY, 2)), lambda stored, new: new)
+    assert rows_of(table.read()) == [(JANUARY, 2)]
+    assert table.current_folders()[0].endswith("part_month=2024-01-01")
+    by_day.replace(table.read())
+    assert table.current_folders()[0].endswith("part_day=2024-01-05")
+
+
+def test_larger_histories_get_finer_partitions():
+    assert [grain_for(size) for size in (0, 10**9, 10**14)] == ["year", "month", "day"]
 
 
 def test_the_last_batch_is_remembered_across_other_writes(table, rows):

@@ -51,5 +51,6 @@ def generation_drops(
         with_neighbours(current_generation_values(generation), SERIES_KEY, "timestamp_utc", now)
         .withColumnRenamed("before", "previous_mwh")
         .where((before >= floor_mwh) & (now < before * (1 - drop_pct / 100)))
-        .select(*SERIES_KEY, "timestamp_utc", before, now, percent(before - now, before).alias("drop_pct"))
+        .select(*SERIES_KEY, "timestamp_utc", before, now)
+        .withColumn("drop_pct", percent(before - now, before))
     )

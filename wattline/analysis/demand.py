@@ -32,6 +32,7 @@ def residual_load_trend(consumption: DataFrame) -> DataFrame:
     """
     residual, share = F.col("residual_load"), F.col("backup_share_pct")
     backup = sum_where(residual > 0, residual)
+    earlier_share = a_year_earlier(share, ["region_id"], "month_start")
     return (
         _measured(consumption)
         .groupBy("region_id", month_start(local_date("timestamp_utc")).alias("month_start"))
@@ -43,7 +44,7 @@ def residual_load_trend(consumption: DataFrame) -> DataFrame:
             (STEPS_PER_HOUR * F.max(residual)).alias("peak_residual_mw"),
             percent(backup, F.sum("grid_load")).alias("backup_share_pct"),
         )
-        .withColumn("share_change_points", share - a_year_earlier(share, ["region_id"], "month_start"))
+        .withColumn("share_change_points", share - earlier_share)
     )
 
 
@@ -80,18 +81,17 @@ def load_shape(consumption: DataFrame) -> DataFrame:
     The percentage is free of growth in overall demand, so years can be laid over each other to
     see a peak move, as heat pumps move it into the evening. Loads of zero or less are glitches.
     """
-    instant, of_year = F.col("timestamp_utc"), Window.partitionBy("region_id", "year")
+    year, hour = F.year(local_date("timestamp_utc")), local_hour("timestamp_utc")
+    all_hours = F.avg("mean_load_mw").over(Window.partitionBy("region_id", "year"))
     return (
         current_consumption(consumption)
         .where(F.col("grid_load") > 0)
-        .groupBy(
-            "region_id", F.year(local_date(instant)).alias("year"), local_hour(instant).alias("hour")
-        )
+        .groupBy("region_id", year.alias("year"), hour.alias("hour"))
         .agg(
             F.count("*").alias("intervals"),
             (STEPS_PER_HOUR * F.avg("grid_load")).alias("mean_load_mw"),
         )
-        .withColumn("relative_load_pct", percent("mean_load_mw", F.avg("mean_load_mw").over(of_year)))
+        .withColumn("relative_load_pct", percent("mean_load_mw", all_hours))
     )
 
 

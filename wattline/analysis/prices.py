@@ -84,9 +84,8 @@ def cheapest_windows(staged_prices: DataFrame, length: timedelta = timedelta(hou
 
 def negative_price_episodes(staged_prices: DataFrame) -> DataFrame:
     """The unbroken runs of negative prices per region, with their length and depth."""
-    price = F.col("price_eur_mwh")
-    runs = runs_where(current_prices(staged_prices), ["region_id"], "timestamp_utc", price < 0, price)
-    return runs.select(
+    prices, price = current_prices(staged_prices), F.col("price_eur_mwh")
+    return runs_where(prices, ["region_id"], "timestamp_utc", price < 0, price).select(
         "region_id",
         "start_utc",
         "end_utc",

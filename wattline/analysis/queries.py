@@ -133,7 +133,7 @@ def peak_output_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_load_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demand that wind and solar leave to other sources, by month and against the year before."""
+    """The demand that wind and solar leave to other sources, by month and year on year."""
     return demand.residual_load_trend(_consumption(spark, data_dir))
 
 

@@ -93,7 +93,7 @@ def surplus_calendar(frame: DataFrame) -> DataFrame:
     counted = F.when(F.col("slot").isNotNull(), F.struct("slot", "count"))
     slot = F.struct("clock", "axis", "bucket")
     return (
-        frame.select("region_id", F.explode_outer(F.when(F.col("is_surplus"), own_slots)).alias("slot"))
+        frame.withColumn("slot", F.explode_outer(F.when(F.col("is_surplus"), own_slots)))
         .groupBy("region_id", "slot")
         .count()
         .groupBy("region_id")
@@ -151,4 +151,4 @@ def share_price_sample(frame: DataFrame, size: int = 8_000, seed: int = 42) -> D
     """A repeatable uniform sample of the quarter-hours that have both a share and a price."""
     label = F.when(F.col("is_surplus"), "Surplus").otherwise("No surplus")
     points = frame.select(*FRAME_KEY, "re_share", "price_eur_mwh", label.alias("surplus_label"))
-    return repeatable_sample(points.dropna(subset=["re_share", "price_eur_mwh"]), FRAME_KEY, size, seed)
+    return repeatable_sample(points.dropna(), FRAME_KEY, size, seed)

@@ -83,7 +83,7 @@ def event_impact(events: DataFrame, generation: DataFrame, prices: DataFrame) ->
         .where(day != event_day)
         .select("event_id", day, (day > event_day).alias("is_after"))
     )
-    near_events = (staged.join(windows, "berlin_date", "left_semi") for staged in (generation, prices))
+    near_events = (rows.join(windows, "berlin_date", "left_semi") for rows in (generation, prices))
     days = (
         _priced_generation(*near_events)
         .groupBy("region_id", "energy_type", day)
@@ -98,8 +98,8 @@ def event_impact(events: DataFrame, generation: DataFrame, prices: DataFrame) ->
 
     def means(name: str, total: str, count: str) -> list[Column]:
         return [
-            F.try_divide(sum_where(on_side, total), sum_where(on_side, count)).alias(f"{name}_{side}")
-            for side, on_side in sides.items()
+            F.try_divide(sum_where(on, total), sum_where(on, count)).alias(f"{name}_{side}")
+            for side, on in sides.items()
         ]
 
     return (
@@ -129,7 +129,8 @@ def monthly_mix(generation: DataFrame, prices: DataFrame) -> DataFrame:
         .withColumn("month_start", month_start("berlin_date"))
         .groupBy(group)
         .agg(F.sum(energy).alias("generation_mwh"), capture_price.alias("capture_price_eur_mwh"))
-        .select(*group, energy, percent(energy, of_month).alias("share_pct"), "capture_price_eur_mwh")
+        .withColumn("share_pct", percent(energy, of_month))
+        .select(*group, energy, "share_pct", "capture_price_eur_mwh")
         .withColumn("share_change_points", change)
     )
 
@@ -191,7 +192,8 @@ def renewable_benchmark(generation: DataFrame) -> DataFrame:
     regions in one task.
     """
     share = F.col("renewable_share_pct")
-    first_share = F.min_by(share, F.when(share.isNotNull(), F.col("year")))
+    year_with_share = F.when(share.isNotNull(), F.col("year"))
+    first_share = F.min_by(share, year_with_share).over(Window.partitionBy("region_id"))
     years = checkpointed(
         current_generation(generation)
         .groupBy("region_id", F.year(local_date("timestamp_utc")).alias("year"))
@@ -206,7 +208,7 @@ def renewable_benchmark(generation: DataFrame) -> DataFrame:
     )
     return (
         with_rank(years, ["year"], "renewable_share_pct", "share_rank")
-        .withColumn("growth_points", rounded(share - first_share.over(Window.partitionBy("region_id"))))
+        .withColumn("growth_points", rounded(share - first_share))
         .join(broadcast_if_small(all_regions), "year")
         .select(*years.columns, "share_rank", "growth_points", "all_regions_share_pct")
     )

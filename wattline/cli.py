@@ -6,8 +6,6 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
-
 from wattline.ingest.exports import export_generation, export_prices
 from wattline.ingest.gates import Night, gated_load
 from wattline.ingest.lake import Lake, ingest
@@ -23,9 +21,9 @@ from wattline.registry import PACKAGES, all_queries, queries_of
 from wattline.session import build_session
 from wattline.sources import imports, schemas
 from wattline.sources.delivery import Delivery
-from wattline.sources.tables import GRAINS, Table
-from wattline.streaming.jobs import STREAMS
-from wattline.streaming.sink import Sink
+from wattline.sources.layout import GRAINS
+from wattline.sources.tables import Table
+from wattline.streaming.jobs import STREAMS, start_stream
 from wattline.warehouse.incremental import refresh_staged_generation, update_energy_mix
 from wattline.warehouse.models import MODELS, Warehouse
 
@@ -40,11 +38,14 @@ def _period(args: Arguments) -> Period:
     return Period(args.start, args.end)
 
 
-def _raw_tables(args: Arguments) -> dict[str, DataFrame]:
-    """The raw tables of ``--raw``, which is a folder written by ``load`` or a delivery."""
+def _raw(args: Arguments) -> RawZone | Delivery:
+    """The source named by ``--raw``: a folder written by ``load``, or a delivery."""
     zone = RawZone(build_session(), args.raw)
-    source = zone if zone.table(schemas.RAW_GENERATION).exists() else Delivery(zone.spark, args.raw)
-    return source.raw_tables()
+    return zone if zone.table(schemas.RAW_GENERATION).exists() else Delivery(zone.spark, args.raw)
+
+
+def _warehouse(args: Arguments) -> Warehouse:
+    return Warehouse(build_session(), args.output, args.grain or _raw(args).grain())
 
 
 def _import_csv(args: Arguments) -> None:
@@ -131,32 +132,31 @@ def _backfill_csv(args: Arguments) -> None:
 
 def _build(args: Arguments) -> None:
     """Rebuild and test the whole warehouse, or rebuild some models and what they read."""
-    warehouse = Warehouse(build_session(), args.output, args.grain)
+    warehouse, raw = _warehouse(args), _raw(args).raw_tables()
     if args.models:
-        build_models(warehouse, _raw_tables(args), args.models)
+        build_models(warehouse, raw, args.models)
     else:
-        build_warehouse(warehouse, _raw_tables(args)).show(len(MODELS), truncate=False)
+        build_warehouse(warehouse, raw).show(len(MODELS), truncate=False)
 
 
 def _refresh(args: Arguments) -> None:
     """Update staged generation and the mix mart incrementally."""
-    warehouse, raw = Warehouse(build_session(), args.output, args.grain), _raw_tables(args)
+    warehouse, raw = _warehouse(args), _raw(args).raw_tables()
     refresh_staged_generation(warehouse, raw[schemas.RAW_GENERATION], args.days, args.full_refresh)
     update_energy_mix(warehouse, raw, args.full_refresh)
 
 
 def _test(args: Arguments) -> int:
     """Run all declared tests; the exit status is 1 if any of them fails."""
-    failures = describe_failures(run_declared_tests(_raw_tables(args)))
+    failures = describe_failures(run_declared_tests(_raw(args).raw_tables()))
     print("\n".join(failures) or "all declared tests passed")
     return 1 if failures else 0
 
 
 def _stream(args: Arguments) -> None:
     """Keep a table current as files arrive in a delivery."""
-    delivery = _delivery(args)
-    sink = Sink(delivery.spark, args.output, args.every, args.grain)
-    STREAMS[args.table](delivery, sink).awaitTermination()
+    stream = start_stream(args.table, _delivery(args), args.output, args.every, args.grain)
+    stream.awaitTermination()
 
 
 def _query(args: Arguments) -> None:
@@ -193,7 +193,7 @@ _SHARED_OPTIONS = {
     "datasets": {"nargs": "+", "choices": DATASETS, "default": DATASETS},
     "start": {"type": date.fromisoformat, "default": INGEST_PERIOD.start, "help": "from 00:00 UTC"},
     "end": {"type": date.fromisoformat, "default": INGEST_PERIOD.end, "help": "through 00:00 UTC"},
-    "grain": {"choices": GRAINS, "default": "month", "help": "partitions of quarter-hour tables"},
+    "grain": {"choices": list(GRAINS), "help": "partitions of new tables; by default by data size"},
 }
 
 
@@ -221,7 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("load", _load, "delivery", "output", "datasets")
     option("--lake", help="output of ingest; by default the delivery's lake_readings are loaded")
     option("--year", type=int, help="load only this UTC year")
-    option("--gates", metavar="FOLDER", help="apply the quality gates first; keep their tables here")
+    option("--gates", metavar="FOLDER", help="apply the quality gates, and write their tables")
     option("--night", type=int, nargs=2, default=(), metavar="HOUR", help="UTC hours without sun")
     command("backfill", _backfill, "delivery", "output", "start", "end", "grain")
     option = command("export", _export, "delivery", "output", "start", "end")

@@ -42,9 +42,8 @@ def _fit(
 ) -> LinearModel:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     fitted = estimator.fit(assembler.transform(examples))
-    intercept, *weights = (
-        float(f"{value:.{_SIGNIFICANT_DIGITS}g}") for value in (fitted.intercept, *fitted.coefficients)
-    )
+    exact = (fitted.intercept, *fitted.coefficients)
+    intercept, *weights = (float(f"{value:.{_SIGNIFICANT_DIGITS}g}") for value in exact)
     return LinearModel(intercept, dict(zip(features, weights, strict=True)))
 
 

@@ -18,7 +18,9 @@ def price_residual_robust_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_response(derive(BALANCE, Delivery(spark, data_dir).raw_tables()))
 
 
-def price_forecast(spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT) -> DataFrame:
+def price_forecast(
+    spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT
+) -> DataFrame:
     """Day-ahead forecasts of hourly prices from ``split`` on, learned from the hours before."""
     delivery = Delivery(spark, data_dir)
     return forecast_price(delivery.read(RAW_PRICES), delivery.read(RAW_CONSUMPTION), split)
@@ -32,5 +34,5 @@ def load_forecast(spark: SparkSession, data_dir: str, split: datetime = DEFAULT_
 def green_hour_forecast(
     spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT
 ) -> DataFrame:
-    """The probability, twelve hours ahead, that wind and solar cover each hour from ``split`` on."""
+    """The chance, twelve hours ahead, that wind and solar cover each hour from ``split`` on."""
     return forecast_green_hours(Delivery(spark, data_dir).read(RAW_CONSUMPTION), split)

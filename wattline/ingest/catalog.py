@@ -18,7 +18,7 @@ def series_by_filter(catalog: DataFrame, dataset: str | None = None) -> DataFram
 
 
 def series_by_name(catalog: DataFrame, dataset: str | None = None) -> DataFrame:
-    """One row per ``series_name``, even if listed twice, with ``category`` and ``is_generation``."""
+    """Exactly one row per ``series_name``, with its ``category`` and ``is_generation``."""
     series = _of_dataset(catalog, dataset).groupBy("series_name")
     return broadcast_if_small(
         series.agg(

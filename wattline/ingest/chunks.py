@@ -115,7 +115,8 @@ def payload_items(parsed: DataFrame, series: DataFrame) -> DataFrame:
         .where(F.size("item") >= 2)
         .where((stamp == F.rint(stamp)) & stamp.between(*_TIMESTAMP_RANGE_MS))
         .where(value.isNull() | (F.abs(value) < math.inf))
-        .select(*about, "position", stamp.try_cast("long").alias("epoch_ms"), value.alias("reading"))
+        .withColumns({"epoch_ms": stamp.try_cast("long"), "reading": value})
+        .drop("item")
     )
 
 

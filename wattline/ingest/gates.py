@@ -13,14 +13,15 @@ from wattline.ingest.catalog import series_by_name
 from wattline.ingest.load import FILE_ORDER
 from wattline.market import STEP
 from wattline.session import checkpointed, run_together
-from wattline.sources.tables import Layout, Table
+from wattline.sources.layout import Layout
+from wattline.sources.tables import Table
 
 LOADED = "loaded"
 
 _READING = ["region_id", "series_name", "written_at", "reading_utc", "reading"]
 _SERIES = ["region_id", "series_name"]
 _LANES = 4096
-_LOADED_LAYOUT = Layout.by_time("reading_utc", "year", ["series_name"])
+_LOADED_LAYOUT = Layout.by_year("reading_utc", cluster_by=["series_name"])
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ def _carried_over(rows: DataFrame) -> DataFrame:
     """For each series and day, a marker row with the series' last instant before that day."""
     days = rows.groupBy(*_SERIES, "day").agg(F.max("reading_utc").alias("last"))
     earlier = F.lag("last").over(Window.partitionBy(_SERIES).orderBy("day"))
-    return days.select(*_SERIES, "day", earlier.alias("reading_utc"), F.lit(True).alias("is_marker"))
+    return days.withColumns({"reading_utc": earlier, "is_marker": F.lit(True)}).drop("last")
 
 
 def _judge(rows: DataFrame, night: Night) -> DataFrame:

@@ -13,7 +13,8 @@ from wattline.ingest.fetches import Fetches
 from wattline.market import INGEST_PERIOD, Period
 from wattline.session import run_together
 from wattline.sources.delivery import Delivery
-from wattline.sources.tables import Layout, Table
+from wattline.sources.layout import Layout
+from wattline.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -51,10 +52,11 @@ def ingest(
     logged, and returned as counts by reason.
     """
     fetches = Fetches(delivery, dataset, period)
-    in_period = F.col("epoch_ms").between(epoch_millis_of(period.start), epoch_millis_of(period.end))
+    first, last = epoch_millis_of(period.start), epoch_millis_of(period.end)
 
     def store_readings() -> None:
-        lake.table(dataset).merge(current_readings(fetches.items().where(in_period)), newer_readings)
+        items = fetches.items().where(F.col("epoch_ms").between(first, last))
+        lake.table(dataset).merge(current_readings(items), newer_readings)
 
     def report_problems() -> dict[str, int]:
         problems = lake.problems(dataset).replace(fetches.problems())

@@ -12,8 +12,10 @@ from wattline.market import CONSUMPTION, CONSUMPTION_SERIES, GENERATION, PRICE,
 from wattline.operators.latest import latest
 from wattline.operators.lookup import Lookup
 from wattline.session import checkpointed
+from wattline.sources.folders import Folder
+from wattline.sources.layout import Layout, grain_for
 from wattline.sources.schemas import RAW_CONSUMPTION, RAW_GENERATION, RAW_PRICES, RAW_TABLES
-from wattline.sources.tables import Layout, Table
+from wattline.sources.tables import Table
 from wattline.warehouse.current import GENERATION_KEY
 
 RAW_TABLE_OF = {GENERATION: RAW_GENERATION, CONSUMPTION: RAW_CONSUMPTION, PRICE: RAW_PRICES}
@@ -35,13 +37,17 @@ class RawZone:
     folder: str
 
     def table(self, name: str) -> Table:
-        layout = Layout.by_time("timestamp_utc", "year", _CLUSTERING[name])
+        layout = Layout.by_year("timestamp_utc", _CLUSTERING[name])
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
     def raw_tables(self) -> dict[str, DataFrame]:
         """Raw generation, consumption and prices by table name."""
         return {name: self.table(name).read() for name in RAW_TABLES}
 
+    def grain(self) -> str:
+        """The time grain that suits tables made from these."""
+        return grain_for(Folder(self.spark, self.table(RAW_GENERATION).path).size())
+
 
 def raw_columns(instant: str, loaded_at: Column, *measures: ColumnOrName) -> list[ColumnOrName]:
     """The columns of a raw table around its measures. The instant stays true UTC."""
@@ -82,10 +88,11 @@ def consumption_rows(readings: DataFrame) -> DataFrame:
     One aggregation both picks each series' newest reading and lines the series up.
     """
     name, version = F.col("series_name"), F.struct(*FILE_ORDER)
+    newest = (F.max(F.when(name == series, version)).alias(series) for series in CONSUMPTION_SERIES)
     wide = (
         readings.where(name.isin(*CONSUMPTION_SERIES))
         .groupBy("region_id", "reading_utc")
-        .agg(*(F.max(F.when(name == series, version)).alias(series) for series in CONSUMPTION_SERIES))
+        .agg(*newest)
         .where(F.col("grid_load").isNotNull())
     )
     written_at = F.greatest(*(f"{series}.written_at" for series in CONSUMPTION_SERIES))

@@ -35,7 +35,7 @@ def downloaded_generation(files: MarketFiles, energy_types: Sequence[str]) -> Da
 
 
 def downloaded_prices(files: MarketFiles, zone: str = HOME_ZONE) -> DataFrame:
-    """The last downloaded ``price_eur_mwh`` per region and instant, from files that list the zone."""
+    """The last downloaded ``price_eur_mwh`` per region and instant, of files with the zone."""
     lines = files.with_values(files.readable(PRICE), [zone]).where(_file_has([zone], zone))
     return _last_downloaded(lines, [zone]).withColumnRenamed(zone, "price_eur_mwh")
 

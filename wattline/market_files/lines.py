@@ -136,9 +136,9 @@ class MarketFiles:
         start = F.col("local_seconds")
         started = self.with_local_times.withColumn("local_hour", F.floor(start / SECONDS_PER_HOUR))
         winter = Lookup(_winter_time_starts(started), ["file_id", "local_hour"], _line_block())
-        second_pass = F.col("line_no") >= F.col("first_winter_line")
+        in_utc = utc_seconds(start, second_pass=F.col("line_no") >= F.col("first_winter_line"))
         return (
-            with_costly_columns(winter.join_to(started), utc_seconds=utc_seconds(start, second_pass))
+            with_costly_columns(winter.join_to(started), utc_seconds=in_utc)
             .withColumn("start_utc", from_epoch_seconds("utc_seconds"))
             .drop("local_hour", "first_winter_line")
         )
@@ -193,7 +193,7 @@ def irregular_steps(readable: DataFrame) -> DataFrame:
     shows a ``gap`` or an ``overlap``.
     """
     clocks = ("local_seconds", "utc_seconds")
-    local_step, utc_step = (F.floor((F.col(clock) - F.col(PREVIOUS)[clock]) / 60) for clock in clocks)
+    local_step, utc_step = (F.floor((F.col(name) - F.col(PREVIOUS)[name]) / 60) for name in clocks)
     starts = readable.select(*LINE_ORDER, *clocks, _line_block().alias(BLOCK))
     is_irregular = (local_step != STEP_MINUTES) | (utc_step != STEP_MINUTES)
     kinds = {"clock_change": utc_step == STEP_MINUTES, "gap": utc_step > STEP_MINUTES}

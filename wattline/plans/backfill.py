@@ -15,7 +15,7 @@ from wattline.warehouse.models import BALANCE, Warehouse
 
 
 def backfill(
-    delivery: Delivery, folder: str, period: Period = INGEST_PERIOD, grain: str = "month"
+    delivery: Delivery, folder: str, period: Period = INGEST_PERIOD, grain: str | None = None
 ) -> DataFrame:
     """Fill ``lake``, ``raw`` and ``warehouse`` below ``folder``, and return the stored balance.
 
@@ -30,5 +30,5 @@ def backfill(
         load_years(lake.readings(dataset), delivery.read(SERIES_CATALOG), raw, dataset)
 
     run_together(spark, [partial(bring_in, dataset) for dataset in DATASETS])
-    warehouse = Warehouse(spark, f"{folder}/warehouse", grain)
+    warehouse = Warehouse(spark, f"{folder}/warehouse", grain or raw.grain())
     return build_models(warehouse, raw.raw_tables(), [BALANCE])[BALANCE]

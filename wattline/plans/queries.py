@@ -27,5 +27,6 @@ def warehouse_build_all(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The row counts of all 24 warehouse tables after a full build from the raw tables."""
-    warehouse = Warehouse(spark, output_dir or fresh_folder(spark))
-    return build_warehouse(warehouse, Delivery(spark, data_dir).raw_tables())
+    delivery = Delivery(spark, data_dir)
+    warehouse = Warehouse(spark, output_dir or fresh_folder(spark), delivery.grain())
+    return build_warehouse(warehouse, delivery.raw_tables())

@@ -43,8 +43,12 @@ def _not_null(model: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _unique(model: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Count the keys that occur more than once."""
     repeated = rows.groupBy(*key).count().where(F.col("count") > 1)
-    result = record(model=model, column_name=",".join(key), test_name="unique", failures=F.count("*"))
-    return repeated.agg(result.alias("result")).select("result.*")
+    return repeated.select(
+        F.lit(model).alias("model"),
+        F.lit(",".join(key)).alias("column_name"),
+        F.lit("unique").alias("test_name"),
+        F.count("*").alias("failures"),
+    )
 
 
 def run_declared_tests(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -50,8 +50,8 @@ def dq_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_catalog_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The energy types and categories of raw generation, checked against the series catalog."""
-    delivery = Delivery(spark, data_dir)
-    return raw_tables.catalog_consistency(delivery.read(RAW_GENERATION), delivery.read(SERIES_CATALOG))
+    read = Delivery(spark, data_dir).read
+    return raw_tables.catalog_consistency(read(RAW_GENERATION), read(SERIES_CATALOG))
 
 
 def dq_generation_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,19 +97,19 @@ def value_ranges(raw: Mapping[str, DataFrame]) -> DataFrame:
 def time_gaps(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Every hole of more than 15 minutes between the non-null values of a series."""
 
-    def holes(rows: DataFrame, about: _Checked) -> DataFrame:
-        series = ["region_id", "energy_type"] if about.has_types else ["region_id"]
+    def instants(rows: DataFrame, about: _Checked) -> DataFrame:
         name = F.col("energy_type") if about.has_types else F.lit(about.measure)
-        return gaps(rows.where(F.col(about.measure).isNotNull()), series, "timestamp_utc").select(
-            "region_id",
-            F.lit(about.dataset).alias("dataset"),
-            name.alias("series_name"),
-            F.col("last_before").alias("last_before_utc"),
-            F.col("first_after").alias("first_after_utc"),
-            minutes_between("last_before", "first_after").alias("gap_minutes"),
-        )
-
-    return _for_each_table(raw, holes)
+        labels = {"dataset": F.lit(about.dataset), "series_name": name}
+        measured = rows.where(F.col(about.measure).isNotNull())
+        return measured.withColumns(labels).select(*series, "timestamp_utc")
+
+    series = ["region_id", "dataset", "series_name"]
+    return gaps(_for_each_table(raw, instants), series, "timestamp_utc").select(
+        *series,
+        F.col("last_before").alias("last_before_utc"),
+        F.col("first_after").alias("first_after_utc"),
+        minutes_between("last_before", "first_after").alias("gap_minutes"),
+    )
 
 
 def arrival_delays(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -125,7 +125,7 @@ def arrival_delays(raw: Mapping[str, DataFrame]) -> DataFrame:
         month = month_start("timestamp_utc").alias("month_start")
         return rows.groupBy(F.lit(about.table).alias("table_name"), month).agg(
             F.count("*").alias("row_count"),
-            *(F.count_if(delay > timedelta(days)).alias(f"over_{days}_days") for days in _LATE_DAYS),
+            *(F.count_if(delay > timedelta(days=n)).alias(f"over_{n}_days") for n in _LATE_DAYS),
             F.avg(hours).alias("mean_delay_hours"),
             F.max(hours).alias("max_delay_hours"),
         )

@@ -56,7 +56,7 @@ def _needed(name: str) -> list[str]:
 
 
 def plain_sql(name: str) -> str | None:
-    """One statement over the delivered tables that gives the query's rows; None if there is none."""
+    """One statement over the delivered tables that gives the query's rows, if there is one."""
     if name not in _sql_files():
         return None
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_sql_files()[step]})" for step in _needed(name))

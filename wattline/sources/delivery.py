@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattline.functions.columns import ColumnOrName
 from wattline.sources.folders import Folder
-from wattline.sources.schemas import RAW_TABLES, SCHEMAS
+from wattline.sources.layout import grain_for
+from wattline.sources.schemas import RAW_GENERATION, RAW_TABLES, SCHEMAS
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
@@ -21,6 +22,14 @@ class Delivery:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def size(self, name: str) -> int:
+        """The bytes of the table's files."""
+        return Folder(self.spark, self.path(name)).size()
+
+    def grain(self, name: str = RAW_GENERATION) -> str:
+        """The time grain that suits tables made from the named one."""
+        return grain_for(self.size(name))
+
     def read(self, name: str) -> DataFrame:
         """The table, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
@@ -31,10 +40,7 @@ class Delivery:
         For text that costs far more to parse than to move. A large table is never shuffled.
         """
         rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        is_scarce = (
-            len(rows.inputFiles()) < cores
-            and Folder(self.spark, self.path(name)).size() < cores * _ROW_GROUP_BYTES
-        )
+        is_scarce = len(rows.inputFiles()) < cores and self.size(name) < cores * _ROW_GROUP_BYTES
         return rows.repartition(*even_key) if is_scarce else rows
 
     def raw_tables(self) -> dict[str, DataFrame]:

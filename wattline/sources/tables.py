@@ -13,51 +13,27 @@ retention job may remove once older readers are done. A table has one writer at
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.sources.folders import Folder
-
-GRAINS = ("year", "month", "day")
-# Spark's name for the partition of null values.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+from wattline.sources.layout import Layout
 
 
 class SchemaChangedError(ValueError):
-    """The rows to add don't have the stored table's columns, types or partitioning."""
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table's rows are arranged; all parts are SQL expressions.
-
-    ``levels`` name the partition folders. Rows of a partition that agree in ``file_by`` are
-    written together, and files are sorted by ``cluster_by``.
-    """
-
-    levels: Mapping[str, str] = field(default_factory=dict)
-    cluster_by: Sequence[str] = ()
-    file_by: Sequence[str] = ()
-
-    @classmethod
-    def by_time(cls, column: str, grain: str, cluster_by: Sequence[str]) -> "Layout":
-        """One folder per year, month or day of a date or timestamp column."""
-        day = f"cast({column} as date)"
-        starts = {"year": f"year({day})", "month": f"trunc({day}, 'month')", "day": day}
-        file_by = [starts["month"]] if grain == "year" else []
-        return cls({f"part_{grain}": starts[grain]}, cluster_by, file_by)
+    """The rows to add don't have the stored table's columns and types."""
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int
     columns: dict[str, str]
-    levels: list[str]
-    folders: list[str]
-    batch_id: int | None
+    layout: Layout
+    folders: list[str] = field(default_factory=list)
+    batch_id: int = -1
 
 
 def _partition(folder: str) -> str:
@@ -74,7 +50,7 @@ def _split(folders: Iterable[str], partitions: set[str]) -> tuple[list[str], lis
 
 
 class Table:
-    """A stored table. Reading needs only its path; writing also takes its layout."""
+    """A stored table. ``layout`` applies when it is created or replaced; updates keep its own."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()) -> None:
         self._spark = spark
@@ -85,70 +61,55 @@ class Table:
     def exists(self) -> bool:
         return self._current() is not None
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the micro-batch with this number is already part of the table."""
+        version = self._current()
+        return version is not None and batch_id <= version.batch_id
+
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The current rows; ``partitions`` is a condition on the folder levels that prunes them."""
         version = self._required()
-        return self._scan(version.folders, version.columns, partitions)
+        return self._scan(version, version.folders, partitions)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with ``rows``; none if there is no table yet."""
-        _, stored = self._base_for(rows)
-        nearby, _ = _split(stored, self.partitions_of(rows) if stored else set())
-        return self._scan(nearby, dict(rows.dtypes))
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the micro-batch with this number is already part of the table."""
-        version = self._current()
-        return version is not None and version.batch_id is not None and batch_id <= version.batch_id
+        base = self._base_for(rows)
+        nearby, _ = _split(base.folders, base.layout.partitions_of(rows) if base.folders else set())
+        return self._scan(base, nearby)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        base = self._current()
-        written = self._write(rows)
-        self._publish(base, rows, written, None)
-        return self._scan(written, dict(rows.dtypes))
+        current = self._current()
+        empty = _Version(current.number if current else 0, dict(rows.dtypes), self._layout)
+        return self._add(empty, rows)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, batch_id: int = -1) -> DataFrame:
         """Add ``rows``, and return them as stored."""
-        base, stored = self._base_for(rows)
-        written = self._write(rows)
-        self._publish(base, rows, stored + written, batch_id)
-        return self._scan(written, dict(rows.dtypes))
+        return self._add(self._base_for(rows), rows, batch_id)
 
     def merge(
         self,
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        also_rewrite: Iterable[str] = (),
-        batch_id: int | None = None,
+        outdated: DataFrame | None = None,
+        batch_id: int = -1,
     ) -> None:
         """Replace each partition that has both stored and new rows by ``combine(stored, new)``.
 
-        ``rows`` are computed once. Those of partitions without stored rows are taken as they are,
-        and stored partitions without new rows aren't read unless named in ``also_rewrite``.
+        ``rows`` are computed once. Those of partitions without stored rows are taken as they are.
+        Stored partitions without new rows aren't read, unless they hold ``outdated`` rows.
         """
-        base, stored = self._base_for(rows)
-        columns = dict(rows.dtypes)
-        arrived = self._write(rows)
-        touched = {*map(_partition, arrived), *also_rewrite} & set(map(_partition, stored))
-        stored_touched, stored_rest = _split(stored, touched)
-        arrived_touched, arrived_rest = _split(arrived, touched)
+        base = self._base_for(rows)
+        arrived = self._write(base, rows)
+        touched = set(map(_partition, arrived)) & set(map(_partition, base.folders))
+        if outdated is not None:
+            touched |= base.layout.partitions_of(outdated)
+        old, old_untouched = _split(base.folders, touched)
+        new, new_untouched = _split(arrived, touched)
         merged = []
         if touched:
-            both = combine(self._scan(stored_touched, columns), self._scan(arrived_touched, columns))
-            merged = self._write(both.select(*columns))
-        self._publish(base, rows, stored_rest + arrived_rest + merged, batch_id)
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The time partitions that these rows belong in: at most one per calendar day."""
-        if not self._layout.levels:
-            return {""}
-        levels = (
-            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)))
-            for name in self._layout.levels
-        )
-        found = self._with_levels(rows).select(*self._layout.levels).distinct()
-        return {path for (path,) in found.select(F.concat_ws("/", *levels)).collect()}
+            merged = self._write(base, combine(self._scan(base, old), self._scan(base, new)))
+        self._publish(base, old_untouched + new_untouched + merged, batch_id)
 
     def current_folders(self) -> list[str]:
         """Paths of the Parquet folders that make up the table, for other tools to read."""
@@ -156,13 +117,16 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Paths of the data folders that the table doesn't use. Ask while no job writes to it."""
-        version = self._required()
-        on_disk = self._folder.matching("write=*" + "/*=*" * len(version.levels))
-        return [f"{self.path}/{name}" for name in sorted(set(on_disk) - set(version.folders))]
+        files = (self._folder.matching(f"write=*{'/*' * depth}/part-*") for depth in range(3))
+        on_disk = {f"{self.path}/{file.rpartition('/')[0]}" for found in files for file in found}
+        return sorted(on_disk.difference(self.current_folders()))
 
     def _current(self) -> _Version | None:
         names = self._folder.matching("_versions/*.json")
-        return _Version(**json.loads(self._folder.read_text(names[-1]))) if names else None
+        if not names:
+            return None
+        stored = json.loads(self._folder.read_text(names[-1]))
+        return _Version(**{**stored, "layout": Layout(**stored["layout"])})
 
     def _required(self) -> _Version:
         version = self._current()
@@ -170,55 +134,37 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return version
 
-    def _base_for(self, rows: DataFrame) -> tuple[_Version | None, list[str]]:
-        """The version that ``rows`` will be added to, and its folders."""
-        base = self._current()
-        if base is None:
-            return None, []
-        stored = (list(base.columns.items()), base.levels)
-        offered = (rows.dtypes, list(self._layout.levels))
-        if stored != offered:
-            raise SchemaChangedError(f"{self.path} holds {stored}, but the new rows are {offered}")
-        return base, base.folders
-
-    def _publish(
-        self, base: _Version | None, rows: DataFrame, folders: list[str], batch_id: int | None
-    ) -> None:
-        version = _Version(
-            number=base.number + 1 if base else 1,
-            columns=dict(rows.dtypes),
-            levels=list(self._layout.levels),
-            folders=folders,
-            batch_id=base.batch_id if base and batch_id is None else batch_id,
-        )
-        self._folder.publish_text(
-            f"_versions/{version.number:010d}.json", json.dumps(asdict(version), indent=1)
-        )
-
-    def _with_levels(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: F.expr(sql) for name, sql in self._layout.levels.items()})
-
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _base_for(self, rows: DataFrame) -> _Version:
+        """The version that ``rows`` will be added to; an empty one if there is no table yet."""
+        base = self._current() or _Version(0, dict(rows.dtypes), self._layout)
+        if list(base.columns.items()) != rows.dtypes:
+            raise SchemaChangedError(f"{self.path} holds {base.columns}, not {dict(rows.dtypes)}")
+        return base
+
+    def _add(self, base: _Version, rows: DataFrame, batch_id: int = -1) -> DataFrame:
+        written = self._write(base, rows)
+        self._publish(base, base.folders + written, batch_id)
+        return self._scan(base, written)
+
+    def _write(self, base: _Version, rows: DataFrame) -> list[str]:
         """Write the rows to a new folder and list the partition folders that this made."""
-        name = f"write=w{uuid.uuid4().hex[:16]}"
-        levels = list(self._layout.levels)
-        if levels:
-            # Unlike a repartition, a rebalance splits a large partition over many tasks.
-            together = F.hash(*levels, *map(F.expr, self._layout.file_by))
-            rows = self._with_levels(rows).withColumn("_together", together)
-            rows = rows.hint("rebalance", "_together").drop("_together")
-        if self._layout.cluster_by:
-            rows = rows.sortWithinPartitions(*levels, *map(F.expr, self._layout.cluster_by))
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=levels, compression="snappy")
+        name, levels = f"write=w{uuid.uuid4().hex[:16]}", list(base.layout.levels)
+        arranged = base.layout.arrange(rows.select(*base.columns))
+        arranged.write.parquet(f"{self.path}/{name}", partitionBy=levels, compression="snappy")
         return self._folder.matching(name + "/*=*" * len(levels))
 
+    def _publish(self, base: _Version, folders: list[str], batch_id: int) -> None:
+        number, batch_id = base.number + 1, max(base.batch_id, batch_id)
+        version = replace(base, number=number, folders=folders, batch_id=batch_id)
+        self._folder.publish_text(f"_versions/{number:010d}.json", json.dumps(asdict(version)))
+
     def _scan(
-        self, folders: Sequence[str], columns: Mapping[str, str], partitions: Column | None = None
+        self, version: _Version, folders: Sequence[str], partitions: Column | None = None
     ) -> DataFrame:
+        columns = version.columns.items()
         if not folders:
-            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
+            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns)
             return self._spark.range(0).select(*nulls)
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-        reader = self._spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return (rows if partitions is None else rows.where(partitions)).select(*columns)
+        reader = self._spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in columns))
+        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{f}" for f in folders))
+        return (rows if partitions is None else rows.where(partitions)).select(*version.columns)

@@ -95,4 +95,5 @@ def start_hourly_totals(
         with_measure(consumption, "grid_load", "residual_load"),
         with_measure(prices, "price_eur_mwh"),
     )
-    return sink.start(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams), apply)
+    readings = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+    return sink.start(readings, apply)

@@ -1,7 +1,5 @@
 """The streams connected to a delivery folder, by the name of the table that each maintains."""
 
-from collections.abc import Callable
-
 from pyspark.sql.streaming import StreamingQuery
 
 from wattline.sources import schemas
@@ -32,9 +30,22 @@ def _alerts(delivery: Delivery, sink: Sink) -> StreamingQuery:
     return start_price_alerts(delivery.stream(schemas.RAW_PRICES), sink)
 
 
-STREAMS: dict[str, Callable[[Delivery, Sink], StreamingQuery]] = {
-    READINGS: _readings,
-    MIX: _mix,
-    HOURLY_TOTALS: _hourly_totals,
-    ALERTS: _alerts,
+# Each stream's start function, and the largest table that it reads.
+STREAMS = {
+    READINGS: (_readings, schemas.CHUNK_PAYLOADS),
+    MIX: (_mix, schemas.RAW_GENERATION),
+    HOURLY_TOTALS: (_hourly_totals, schemas.RAW_GENERATION),
+    ALERTS: (_alerts, schemas.RAW_PRICES),
 }
+
+
+def start_stream(
+    table: str,
+    delivery: Delivery,
+    folder: str,
+    interval: str | None = None,
+    grain: str | None = None,
+) -> StreamingQuery:
+    """Start the stream that maintains ``<folder>/<table>``; see ``Sink`` for the options."""
+    start, source = STREAMS[table]
+    return start(delivery, Sink(delivery.spark, folder, interval, grain or delivery.grain(source)))

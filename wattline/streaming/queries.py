@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattline.session import fresh_folder
 from wattline.sources.delivery import Delivery
+from wattline.sources.tables import Table
 from wattline.streaming.alerts import ALERTS
 from wattline.streaming.hourly import HOURLY_TOTALS, hourly_figures
-from wattline.streaming.jobs import STREAMS
+from wattline.streaming.jobs import start_stream
 from wattline.streaming.readings import READINGS
-from wattline.streaming.sink import Sink
 from wattline.warehouse.marts import MIX_COLUMNS
 from wattline.warehouse.models import MIX
 
 
 def _caught_up(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    sink = Sink(spark, fresh_folder(spark))
-    STREAMS[table](Delivery(spark, data_dir), sink).awaitTermination()
-    return sink.table(table).read()
+    folder = fresh_folder(spark)
+    start_stream(table, Delivery(spark, data_dir), folder).awaitTermination()
+    return Table(spark, f"{folder}/{table}").read()
 
 
 def stream_chunk_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wattline.sources.tables import Layout, Table
+from wattline.sources.layout import Layout
+from wattline.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class Sink:
 
     def table(self, name: str, time: str | None = None) -> Table:
         """The named table. Writers give the ``time`` column that partitions it, if any."""
-        layout = Layout.by_time(time, self.grain, [time]) if time else Layout()
+        layout = Layout.by_time(time, self.grain) if time else Layout()
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
     def start(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.sources.layout import Layout
 from wattline.sources.schemas import RAW_CONSUMPTION, RAW_GENERATION, RAW_PRICES
-from wattline.sources.tables import Layout, Table
+from wattline.sources.tables import Table
 from wattline.warehouse import marts, staging
 from wattline.warehouse.reports import green_days, green_hours, mix, prices, summaries, surplus
 
@@ -26,7 +27,7 @@ STAMP = "updated_at"
 class Model:
     """A table made by ``build`` from the tables named in ``reads``.
 
-    With a ``time`` column it is partitioned by time: by year, or by the warehouse's finer grain
+    With a ``time`` column it is partitioned by time: by year, or by the warehouse's grain
     if it holds quarter-hours. ``stamped`` tables record when each row was written.
     """
 
@@ -95,7 +96,7 @@ class Warehouse:
     """The stored models below one folder.
 
     ``grain`` partitions the quarter-hour tables and so is the unit that an incremental run
-    rewrites. Choose ``"day"`` once a day's rows fill several files.
+    rewrites. ``Delivery.grain`` suggests one from the size of the data.
     """
 
     spark: SparkSession
@@ -106,7 +107,7 @@ class Warehouse:
         model, layout = MODELS[name], Layout()
         if model.time:
             grain = self.grain if model.quarter_hourly else "year"
-            layout = Layout.by_time(model.time, grain, cluster_by=[model.time])
+            layout = Layout.by_time(model.time, grain)
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
     def read(self, name: str) -> DataFrame:
@@ -116,4 +117,6 @@ class Warehouse:
     def rebuild(self, name: str, given: Mapping[str, DataFrame]) -> DataFrame:
         """Derive a model from the ``given`` tables, replace its table, and return it as stored."""
         rows = derive(name, given)
-        return self.table(name).replace(with_stamp(rows) if MODELS[name].stamped else rows).drop(STAMP)
+        if MODELS[name].stamped:
+            rows = with_stamp(rows)
+        return self.table(name).replace(rows).drop(STAMP)

@@ -19,9 +19,12 @@ from wattline.warehouse.models import MIX, STAGED_GENERATION, Warehouse
 PREVIOUS_RUN = datetime(2025, 1, 1)
 
 
+def _new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    return Warehouse(spark, fresh_folder(spark), Delivery(spark, data_dir).grain())
+
+
 def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    raw = Delivery(spark, data_dir).raw_tables()
-    return Warehouse(spark, fresh_folder(spark)).rebuild(name, raw)
+    return _new_warehouse(spark, data_dir).rebuild(name, Delivery(spark, data_dir).raw_tables())
 
 
 def _known_at(raw: DataFrame, moment: datetime) -> DataFrame:
@@ -153,7 +156,7 @@ def stg_generation_week_refresh(
 ) -> DataFrame:
     """Staged generation as built at ``previous_run`` and then refreshed for its last week."""
     raw = Delivery(spark, data_dir).read(RAW_GENERATION)
-    warehouse = Warehouse(spark, fresh_folder(spark))
+    warehouse = _new_warehouse(spark, data_dir)
     refresh_staged_generation(warehouse, _known_at(raw, previous_run))
     refresh_staged_generation(warehouse, raw)
     return warehouse.read(STAGED_GENERATION)
@@ -164,7 +167,7 @@ def mart_energy_mix_incremental(
 ) -> DataFrame:
     """The mix mart as built at ``previous_run`` and then updated from its high-water marks."""
     raw = Delivery(spark, data_dir).raw_tables()
-    warehouse = Warehouse(spark, fresh_folder(spark))
+    warehouse = _new_warehouse(spark, data_dir)
     update_energy_mix(warehouse, {name: _known_at(raw[name], previous_run) for name in raw})
     update_energy_mix(warehouse, raw)
     return warehouse.read(MIX)
