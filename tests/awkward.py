@@ -70,7 +70,8 @@ def _raw(rng: random.Random, values) -> list[tuple]:
 
 def _generation(rng: random.Random) -> list[tuple]:
     def values_of(name: str, category: str | None):
-        return lambda _: (name, rng.choice(ENERGIES), rng.choice([category] * 8 + [None, "nuclear"]))
+        categories = [category] * 8 + [None, "nuclear"]
+        return lambda _: (name, rng.choice(ENERGIES), rng.choice(categories))
 
     rows = [row for pair in TYPES.items() for row in _raw(rng, values_of(*pair))]
     only_zero = (4, at("2025-06-01"), "nuclear", 0.0, "other", "2025-06-01", at("2025-06-02"))
@@ -94,13 +95,12 @@ def _prices(rng: random.Random) -> list[tuple]:
 
 def _lake(rng: random.Random) -> list[tuple]:
     names = ("photovoltaics", "nuclear", "lignite", "grid_load", "residual_load", "day_ahead", "x")
-    rows = [
+    return [
         (region, name, "made/up.parquet", loaded, moment if rng.random() > 0.02 else None, value)
         for name in names
         for region, moment, value, _, loaded in _raw(rng, lambda _: (rng.choice(ENERGIES),))
         if (region, moment.year) not in ((2, 2023), (1, 2024))
     ]
-    return rows
 
 
 def _responses(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
@@ -141,7 +141,7 @@ def _written(wall: datetime) -> str:
 
 def _csv_file(rng: random.Random, dataset: str, mark: str) -> list[str]:
     headings = rng.sample(HEADINGS[dataset], len(HEADINGS[dataset]) - rng.choice((0, 0, 0, 2)))
-    lines = ["﻿Start date;End date;" + ";".join(f"{name} [unit] [x]" for name in headings)]
+    lines = ["\ufeffStart date;End date;" + ";".join(f"{name} [unit] [x]" for name in headings)]
     swap_marks = str.maketrans(",.", ".," if mark == "," else ",.")
     for start, length in sorted(rng.sample(STRETCHES, 8)):
         for moment in quarters(start, length):

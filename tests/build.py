@@ -73,7 +73,9 @@ def write_delivery(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
-def generation(moment, value, energy_type="wind_onshore", category="renewable", region=1, loaded=None):
+def generation(
+    moment, value, energy_type="wind_onshore", category="renewable", region=1, loaded=None
+):
     return (region, at(moment), energy_type, value, category, None, at(loaded or moment))
 
 
@@ -91,15 +93,17 @@ def reading(series, moment, value, region=1, written="2026-01-01"):
 
 def index(fetch_id, series, chunks, fetched="2026-01-01", status=200, region=1):
     """An index response; ``chunks`` is a list of starts, or the body as text."""
-    body = json.dumps({"timestamps": [*map(millis, chunks)]}) if isinstance(chunks, list) else chunks
-    return (fetch_id, region, FILTERS.get(series, series), at(fetched), status, body)
+    if isinstance(chunks, list):
+        chunks = json.dumps({"timestamps": [millis(start) for start in chunks]})
+    return (fetch_id, region, FILTERS[series], at(fetched), status, chunks)
 
 
 def payload(fetch_id, series, chunk, items, fetched="2026-01-01", status=200, region=1):
     """A chunk response; ``items`` is a list of (moment, value), or the body as text."""
     if isinstance(items, list):
         items = json.dumps({"series": [[millis(moment), value] for moment, value in items]})
-    return (fetch_id, region, FILTERS.get(series, series), millis(chunk), at(fetched), status, items)
+    filter_id = FILTERS.get(series, series)
+    return (fetch_id, region, filter_id, millis(chunk), at(fetched), status, items)
 
 
 def file_lines(file_id, dataset, lines, region=1, mark=".", first_line=1):

@@ -48,22 +48,25 @@ def test_from_saved_responses_to_the_warehouse(run, stored, tmp_path, capsys):
     assert [run(command) for command in commands] == [0] * len(commands)
     assert stored("warehouse/rpt_daily_summary", "avg_supply_ratio") == [(1.5,)]
     assert stored("warehouse/mart_energy_mix", "generation_revenue_eur") == [(-150.0,)]
-    assert capsys.readouterr().out.endswith("part_month=2024-06-01\n")
+    assert capsys.readouterr().out.endswith("/part_year=2024\n")
 
 
 def test_from_downloaded_files_to_typed_tables(run, stored, tmp_path):
     line = "Jun 1, 2024 12:00 PM;Jun 1, 2024 12:15 PM;1.234,5;7"
-    (tmp_path / "prices.csv").write_text(f"﻿Start;End;Upper/Lower (A) [€];Far [€]\r\n{line}\r\n")
+    header = "\ufeffStart;End;Upper/Lower (A) [€];Far [€]"
+    (tmp_path / "prices.csv").write_text(f"{header}\r\n{line}\r\n")
     (tmp_path / "output.csv").write_text(f"Start;End;Lignite [MWh];Tidal [MWh]\n{line}")
     common = ["--region", "1", "--decimal-mark", ",", "--delivery", f"{tmp_path}/in"]
     for name, dataset in (("prices", "price"), ("prices", "price"), ("output", "generation")):
         source = ["--files", f"{tmp_path}/{name}.csv", "--dataset", dataset]
         main(["import-csv", *source, *common, "--home-zone", "Upper/Lower (A)"])
     run("clean-csv --delivery @in --datasets price --output @clean")
-    assert stored("clean/price/clean", "zone", "price_eur_mwh") == [("far", 7.0), ("home_zone", 1234.5)]
+    prices = stored("clean/price/clean", "zone", "price_eur_mwh")
+    assert prices == [("far", 7.0), ("home_zone", 1234.5)]
     run("import-catalog --delivery @in")
     run("backfill-csv --delivery @in --output @raw")
-    assert stored(f"raw/{schemas.RAW_GENERATION}", "timestamp_utc", "value_mwh") == [(at(NOON), 1234.5)]
+    appended = stored(f"raw/{schemas.RAW_GENERATION}", "timestamp_utc", "value_mwh")
+    assert appended == [(at(NOON), 1234.5)]
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
@@ -81,7 +84,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
 
 @pytest.mark.parametrize(("unit", "option"), [("ns", "--nanoseconds"), ("us", "")])
 def test_series_files_become_lake_readings(spark, run, tmp_path, unit, option):
-    for path, column in (("generation/type=lignite", "lignite"), ("price/type=day_ahead", "price_eur_mwh")):
+    columns = {"generation/type=lignite": "lignite", "price/type=day_ahead": "price_eur_mwh"}
+    for path, column in columns.items():
         folder = tmp_path / "series" / path / "year=2024"
         folder.mkdir(parents=True)
         times = pa.array([at(NOON)], pa.timestamp(unit, "UTC"))
@@ -95,8 +99,11 @@ def test_series_files_become_lake_readings(spark, run, tmp_path, unit, option):
 
 
 def test_failed_tests_are_all_listed_and_set_the_exit_status(run, tmp_path, capsys):
-    rows = {"electricity_generation": [generation(NOON, 1.0)] * 3, "electricity_prices": [price(NOON, None)]}
-    write_delivery(tmp_path / "in", **rows)
+    write_delivery(
+        tmp_path / "in",
+        electricity_generation=[generation(NOON, 1.0)] * 3,
+        electricity_prices=[price(NOON, None)],
+    )
     assert run("test --raw @in") == 1
     assert capsys.readouterr().out.splitlines() == [
         "not_null(price_eur_mwh) on electricity_prices: 1 failures",

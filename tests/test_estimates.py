@@ -32,7 +32,10 @@ def test_coverage_estimates_are_within_five_percent(spark, folder):
     rows = run_sql(folder, "FROM electricity_generation").to_pandas()
     groups = rows.groupby(["energy_type", rows.timestamp_utc.dt.year])
     assert len(found) == len(groups)
-    keys = {"distinct_readings": ["region_id", "timestamp_utc"], "distinct_timestamps": "timestamp_utc"}
+    keys = {
+        "distinct_readings": ["region_id", "timestamp_utc"],
+        "distinct_timestamps": ["timestamp_utc"],
+    }
     for key, group in groups:
         assert found.total_records[key] == len(group)
         for name, columns in keys.items():
@@ -46,7 +49,9 @@ def test_scatter_sample_mirrors_its_population(spark, folder):
     frame = run_sql(folder, plain_sql("market_frame")).to_pandas()
     frame["surplus_label"] = np.where(frame.is_surplus, "Surplus", "No surplus")
     population = frame[drawn.columns].dropna()
-    assert len(drawn.drop_duplicates().merge(population)) == len(drawn) == min(8_000, len(population))
+    assert len(drawn.drop_duplicates().merge(population)) == len(drawn)
+    assert len(drawn) == min(8_000, len(population))
     for part in (lambda r: r.region_id, lambda r: r.start_utc.dt.year, lambda r: r.surplus_label):
-        in_sample, in_all = (part(rows).value_counts(normalize=True) for rows in (drawn, population))
+        in_sample = part(drawn).value_counts(normalize=True)
+        in_all = part(population).value_counts(normalize=True)
         assert in_sample.sub(in_all, fill_value=0).abs().max() <= 0.03

@@ -62,26 +62,26 @@ def relative_error(forecast, name: str) -> float:
     return np.abs(actual - predicted).mean() / np.abs(actual - baseline).mean()
 
 
-def assert_examples(forecast, sample: Delivery, **parts) -> None:
-    expected = run_sql(sample.folder, HELD_OUT_EXAMPLES.format(**parts))
+def assert_examples(forecast, sample: Delivery, table: str, measure: str, lag: int, columns: str):
+    sql = HELD_OUT_EXAMPLES.format(table=table, measure=measure, lag=lag, columns=columns)
+    expected = run_sql(sample.folder, sql)
     assert_same_rows(forecast.select(expected.column_names), expected)
 
 
 def test_price_forecast_beats_yesterdays_price(prices, sample):
     columns = "value AS actual_price, earlier AS baseline_price"
-    assert_examples(prices, sample, table=RAW_PRICES, measure="price_eur_mwh", columns=columns, lag=24)
+    assert_examples(prices, sample, RAW_PRICES, "price_eur_mwh", 24, columns)
     assert relative_error(prices, "price") < 0.7
 
 
 def test_load_forecast_beats_yesterdays_load(loads, sample):
     columns = "value AS actual_load, earlier AS baseline_load"
-    assert_examples(loads, sample, table=RAW_CONSUMPTION, measure="grid_load", columns=columns, lag=24)
+    assert_examples(loads, sample, RAW_CONSUMPTION, "grid_load", 24, columns)
     assert relative_error(loads, "load") < 0.5
 
 
 def test_green_hours_outscore_the_others(greens, sample):
-    parts = {"table": RAW_CONSUMPTION, "measure": "residual_load", "lag": 12}
-    assert_examples(greens, sample, columns="value < 0 AS is_green", **parts)
+    assert_examples(greens, sample, RAW_CONSUMPTION, "residual_load", 12, "value < 0 AS is_green")
     scores, is_green = greens["green_probability"].to_numpy(), greens["is_green"].to_numpy()
     assert ((scores >= 0) & (scores <= 1)).all()
     assert (scores[is_green, None] > scores[~is_green]).mean() > 0.85
@@ -105,36 +105,40 @@ def assert_blind_for(hours: int, original, column: str, rerun) -> None:
 
 
 def test_price_forecast_uses_no_price_of_the_last_day(prices, sample):
-    raw, demand = sample.read(RAW_PRICES), sample.read(RAW_CONSUMPTION)
-    assert_blind_for(
-        24, prices, "predicted_price", lambda alter: forecast_price(alter(raw, "price_eur_mwh"), demand)
-    )
+    def rerun(distort):
+        distorted = distort(sample.read(RAW_PRICES), "price_eur_mwh")
+        return forecast_price(distorted, sample.read(RAW_CONSUMPTION))
+
+    assert_blind_for(24, prices, "predicted_price", rerun)
 
 
 def test_load_forecast_uses_nothing_of_the_last_day(loads, sample):
-    raw = sample.read(RAW_CONSUMPTION)
-    assert_blind_for(24, loads, "predicted_load", lambda alter: forecast_load(alter(raw, "grid_load")))
+    def rerun(distort):
+        return forecast_load(distort(sample.read(RAW_CONSUMPTION), "grid_load"))
+
+    assert_blind_for(24, loads, "predicted_load", rerun)
 
 
 def test_green_forecast_uses_nothing_of_the_last_twelve_hours(greens, sample):
-    def rerun(alter):
-        return forecast_green_hours(alter(alter(sample.read(RAW_CONSUMPTION), "residual_load"), "grid_load"))
+    def rerun(distort):
+        distorted = distort(sample.read(RAW_CONSUMPTION), "residual_load")
+        return forecast_green_hours(distort(distorted, "grid_load"))
 
     assert_blind_for(12, greens, "green_probability", rerun)
 
 
-@pytest.mark.parametrize("start", ["2025-03-01", "2024-12-30 23:00"], ids=["no past", "one example"])
+@pytest.mark.parametrize("start", ["2025-03-01", "2024-12-30 23:00"], ids=["none", "one"])
 def test_forecasts_stay_finite_with_next_to_nothing_to_learn_from(spark, start):
     hours = quarters(start, 400)[::4]
     loads = [0.0, 5.0, -3.0, None, 8.0]
     demand = [consumption(t, loads[n % 5], loads[n % 3]) for n, t in enumerate(hours)]
     demand = frame(spark, RAW_CONSUMPTION, demand)
     offers = frame(spark, RAW_PRICES, [price(t, float(n), region=9) for n, t in enumerate(hours)])
-    forecasts = [forecast_price(offers, demand), forecast_load(demand), forecast_green_hours(demand)]
-    by_price, by_load, by_green = (forecast.toPandas() for forecast in forecasts)
-    for predictions in (by_price.predicted_price, by_load.predicted_load, by_green.green_probability):
-        assert len(predictions) > 0
-        assert np.isfinite(predictions).all()
+    by_price, by_load = forecast_price(offers, demand).toPandas(), forecast_load(demand).toPandas()
+    by_green = forecast_green_hours(demand).toPandas()
+    for values in (by_price.predicted_price, by_load.predicted_load, by_green.green_probability):
+        assert len(values) > 0
+        assert np.isfinite(values).all()
     if at(start).year == 2025:
         assert by_price.predicted_price.equals(by_price.baseline_price)
         assert by_load.predicted_load.equals(by_load.baseline_load)
@@ -143,7 +147,8 @@ def test_forecasts_stay_finite_with_next_to_nothing_to_learn_from(spark, start):
 def test_price_response_matches_a_long_reweighted_fit(sample):
     lines = price_residual_robust_fit(sample.spark, sample.folder).toPandas().set_index("region_id")
     measures = ["avg_residual_load_mwh", "avg_price_eur_mwh"]
-    hours = run_sql(sample.folder, plain_sql("fct_energy_balance")).to_pandas().dropna(subset=measures)
+    balance = run_sql(sample.folder, plain_sql("fct_energy_balance"))
+    hours = balance.to_pandas().dropna(subset=measures)
 
     def loss(errors):
         return np.where(abs(errors) <= 20, errors**2 / 2, 20 * (abs(errors) - 10)).mean()

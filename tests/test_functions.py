@@ -36,8 +36,8 @@ def test_local_clock_agrees_with_the_zone_database(spark):
 
 
 def test_local_days_start_at_the_right_instant(spark):
-    expected = {date(2023, 3, 26): at("2023-03-25 23:00"), date(2023, 3, 27): at("2023-03-26 22:00")}
-    check(spark, "date", clock.local_midnight_utc("x"), expected)
+    starts = {date(2023, 3, 26): at("2023-03-25 23:00"), date(2023, 3, 27): at("2023-03-26 22:00")}
+    check(spark, "date", clock.local_midnight_utc("x"), starts)
 
 
 def test_weeks_start_on_sunday_and_the_first_may_be_zero(spark):
@@ -86,8 +86,8 @@ def test_only_the_portal_time_format_is_read(spark):
         "Mar 12, 2023 2:30 AM": datetime(2023, 3, 12, 2, 30),
     }
     # Made-up damaged fields.
-    others = ["Feb 29, 2023 1:00 AM", "Mar 5, 2023 13:15 PM", "Mar/5/2023 1:15 PM", "", "Start date"]
-    others += ["March 5, 2023 1:15 PM", "Mar 5, 2023 1:15 PM x", "Mar 5, 23 1:15 PM"]
+    others = ["Feb 29, 2023 1:00 AM", "Mar 5, 2023 13:15 PM", "Mar/5/2023 1:15 PM", ""]
+    others += ["Start date", "March 5, 2023 1:15 PM", "Mar 5, 2023 1:15 PM x", "Mar 5, 23 1:15 PM"]
     others += ["Mar 5, 2023 0:15 AM", "Mar 005, 2023 1:15 PM", "Mar 5, +292023 1:15 PM"]
     parsed = clock.from_epoch_seconds(text.wall_seconds(text.folded("x")))
     check(spark, "string", parsed, {**times, **dict.fromkeys(others)})

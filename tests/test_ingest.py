@@ -1,4 +1,5 @@
 import csv
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -110,8 +111,8 @@ def test_overlapping_and_stopped_ingests_add_up_to_one(
     with pytest.raises(InterruptedError):
         ingest(delivery, lake, "generation", early)
     ingest(delivery, lake, "generation", early)
-    stored = lake.readings("generation").drop("written_at").selectExpr("*", "year(reading_utc) year")
-    assert_matches_sql(stored, "ingest_generation_to_lake", awkward)
+    stored = lake.readings("generation").selectExpr("*", "year(reading_utc) AS year")
+    assert_matches_sql(stored.drop("written_at"), "ingest_generation_to_lake", awkward)
 
 
 def test_export_shows_chunks_as_last_fetched(fetched, tmp_path):
@@ -131,7 +132,7 @@ def test_export_files_have_a_header_and_run_in_time_order(spark, awkward, tmp_pa
     assert list(lines[0]) == exported.columns
 
 
-def test_loading_one_year_replaces_only_that_year_of_regions_with_readings(spark, catalog, tmp_path):
+def test_loading_a_year_replaces_it_only_in_regions_with_readings(spark, catalog, tmp_path):
     raw = RawZone(spark, str(tmp_path))
     table = raw.table(schemas.RAW_GENERATION)
     other_year = [generation("2023-12-31 23:45", 1.0)] * 2
@@ -182,10 +183,13 @@ def test_gates_part_readings_into_loaded_and_quarantined(spark, catalog, tmp_pat
     ]
     readings = frame(spark, schemas.LAKE_READINGS, [row for row, _, _ in cases])
     gated_load(readings, catalog, str(tmp_path))
-    for name, is_loaded in (("loaded", True), ("quarantine", False)):
-        stored = rows_of(Table(spark, f"{tmp_path}/{name}").read(), "reading", "outcome", "after_gap")
-        expected = [(row[-1], *verdict) for row, *verdict in cases if (verdict[0] == "loaded") == is_loaded]
-        assert sorted(stored, key=str) == sorted(expected, key=str)
+    expected = Counter((row[-1], outcome, after_gap) for row, outcome, after_gap in cases)
+    loaded, quarantined = (
+        rows_of(Table(spark, f"{tmp_path}/{name}").read(), "reading", "outcome", "after_gap")
+        for name in ("loaded", "quarantine")
+    )
+    assert Counter(loaded + quarantined) == expected
+    assert set(loaded) == {row for row in expected if row[1] == "loaded"}
 
 
 def test_the_night_window_is_a_parameter(spark, catalog):

@@ -14,7 +14,8 @@ NOON = "Jun 1, 2024 12:00 PM;Jun 1, 2024 12:15 PM"
 
 
 def files_of(spark, *files) -> MarketFiles:
-    return MarketFiles(frame(spark, schemas.EXPORT_LINES, [line for file in files for line in file]))
+    lines = [line for file in files for line in file]
+    return MarketFiles(frame(spark, schemas.EXPORT_LINES, lines))
 
 
 def night_file(day: str, times: list[str], file_id: int = 1, first_line: int = 2):
@@ -23,7 +24,8 @@ def night_file(day: str, times: list[str], file_id: int = 1, first_line: int = 2
 
 
 def utc_times(files: MarketFiles) -> list[str]:
-    return [f"{utc:%H:%M}" for *_, utc in rows_of(files.with_times, "file_id", "line_no", "start_utc")]
+    lines = rows_of(files.with_times(), "file_id", "line_no", "start_utc")
+    return [f"{utc:%H:%M}" for _, _, utc in lines]
 
 
 def test_line_order_tells_the_repeated_hour_apart_within_each_file(spark):
@@ -48,7 +50,8 @@ def test_a_complete_file_shows_only_its_clock_changes(spark):
     autumn = night_file("Oct 29, 2023", ["2:30", "2:45", "2:00", "2:15"], first_line=49_998)
     spring = night_file("Mar 26, 2023", ["1:30", "1:45", "3:00"], file_id=2)
     steps = irregular_steps(files_of(spark, autumn, spring).readable())
-    assert rows_of(steps, "local_step_minutes", "kind") == [(-45, "clock_change"), (75, "clock_change")]
+    found = rows_of(steps, "local_step_minutes", "kind")
+    assert found == [(-45, "clock_change"), (75, "clock_change")]
 
 
 def test_cleaning_sets_unreadable_lines_aside_and_reports_irregular_steps(spark, tmp_path):

@@ -48,12 +48,14 @@ def test_missing_from_keeps_repeats_and_column_order(spark):
 
 
 @pytest.mark.parametrize("fits", [True, False])
-def test_lookup_gives_the_same_rows_whether_or_not_it_is_broadcast(spark, request, fits):
+def test_lookup_gives_the_same_rows_salted_as_broadcast(spark, request, monkeypatch, fits):
+    monkeypatch.setattr("wattline.operators.lookup.ROWS_PER_SALT", 10)
     if not fits:
         request.getfixturevalue("without_broadcasts")
     rows = frame(spark, "key int, n int", [(1, n) for n in range(50)] + [(2, 0), (None, 0)])
+    rows = rows.repartition(7, "n")
     entries = frame(spark, "key int, name string", [(1, "hot"), (3, "unused")])
-    lookup = Lookup(entries, ["key"], slice_by=F.col("n") % 7)
+    lookup = Lookup(entries, ["key"])
     matched = [(1, n, "hot") for n in range(50)]
     assert rows_of(lookup.join_to(rows, "inner")) == matched
     assert rows_of(lookup.join_to(rows)) == [(None, 0, None), *matched, (2, 0, None)]
@@ -106,9 +108,11 @@ def test_runs_match_a_sorted_scan_however_many_blocks_they_span(spark):
                 runs[-1][2].append(value)
             last = moment if value is not None and value < 0 else None
     rows = [(key, *pair) for key, values in series.items() for pair in values.items()]
-    found = runs_where(frame(spark, SERIES, rows), ["key"], "time", F.col("value") < 0, F.col("value"))
+    column = F.col("value")
+    found = runs_where(frame(spark, SERIES, rows), ["key"], "time", column < 0, column)
     assert rows_of(found) == [
-        (key, start, start + len(run) * STEP, len(run), min(run), sum(run)) for key, start, run in runs
+        (key, start, start + len(run) * STEP, len(run), min(run), sum(run))
+        for key, start, run in runs
     ]
 
 
@@ -121,7 +125,8 @@ def test_quantiles_match_numpy(spark):
         4: np.repeat([3.0, 3.01], [500, 3]),
     }
     rows = [(key, float(value)) for key, values in groups.items() for value in values]
-    counts = frame(spark, "key int, value double", [*rows, (5, None)]).groupBy("key", "value").count()
+    values = frame(spark, "key int, value double", [*rows, (5, None)])
+    counts = values.groupBy("key", "value").count()
     levels = {"low": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "high": 1.0}
     found = rows_of(exact_quantiles(counts, ["key"], "value", "count", levels))
     expected = [(key, *np.quantile(values, [*levels.values()])) for key, values in groups.items()]
@@ -129,7 +134,8 @@ def test_quantiles_match_numpy(spark):
 
 
 def test_ranks_and_top_lists(spark):
-    scores = frame(spark, "key int, score double", [(1, 5.0), (1, 5.0), (1, 2.0), (1, None), (2, 1.0)])
+    rows = [(1, 5.0), (1, 5.0), (1, 2.0), (1, None), (2, 1.0)]
+    scores = frame(spark, "key int, score double", rows)
     assert rows_of(with_rank(scores, ["key"], "score", "rank"), "key", "rank") == [
         (1, None),
         (1, 1),
@@ -183,7 +189,7 @@ def test_huber_lines_reach_the_least_loss(spark):
         "one far x": (np.append(x[:40], 1e6), np.append(0.1 * x[:40], -500)),
         "exact": (np.array([1.0, 2.0]), np.array([5.0, -300.0])),
     }
-    rows = [(name, *map(float, point)) for name, xy in groups.items() for point in zip(*xy, strict=True)]
+    rows = [(name, *point) for name, xy in groups.items() for point in np.transpose(xy).tolist()]
     rows += [("one x", 1.0, 2.0), ("one x", 1.0, 3.0), ("one x", 2.0, None)]
     points = frame(spark, "name string, a double, b double", rows)
     lines = {line.name: line for line in huber_lines(points, ["name"], "a", "b", 20.0).collect()}

@@ -11,7 +11,16 @@ from wattline.sources import schemas
 from wattline.sources.delivery import Delivery
 from wattline.sources.tables import SchemaChangedError, Table
 from wattline.warehouse.incremental import refresh_staged_generation, update_energy_mix
-from wattline.warehouse.models import BALANCE, DAILY, MIX, MODELS, STAGED_GENERATION, STAMP, Warehouse, derive
+from wattline.warehouse.models import (
+    BALANCE,
+    DAILY,
+    MIX,
+    MODELS,
+    STAGED_GENERATION,
+    STAMP,
+    Warehouse,
+    derive,
+)
 from wattline.warehouse.reports.green_hours import top_greenest_days
 
 
@@ -20,6 +29,11 @@ def raw_tables(spark, generated=(), consumed=(), priced=()):
     return {name: frame(spark, name, of) for name, of in zip(schemas.RAW_TABLES, rows, strict=True)}
 
 
+def all_green(spark, moments):
+    generated = [generation(moment, 9.0) for moment in moments]
+    return raw_tables(spark, generated, [consumption(moment, 1.0, -1.0) for moment in moments])
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path), grain="day")
@@ -28,8 +42,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def test_balance_merges_the_repeated_hour_and_keeps_hours_without_load(spark):
     night = quarters("2023-10-29 00:00", 16)
     generated = [generation(moment, 10.0) for moment in night]
-    generated += [generation(night[0], 5.0, "tidal", None), generation(night[7], 5.0, "tidal", "new")]
-    consumed = [consumption(night[0], 20.0), consumption(night[4], 40.0), consumption(night[8], 0.0)]
+    generated += [generation(night[0], 5.0, "tide", None), generation(night[7], 5.0, "tide", "new")]
+    consumed = [consumption(night[n], load) for n, load in {0: 20.0, 4: 40.0, 8: 0.0}.items()]
     balance = derive(BALANCE, raw_tables(spark, generated, consumed))
     columns = ("total_generation_mwh", "energy_types_count", "supply_ratio", "is_surplus")
     assert rows_of(balance, "hour_berlin", *columns, "negative_price_blocks") == [
@@ -40,15 +54,13 @@ def test_balance_merges_the_repeated_hour_and_keeps_hours_without_load(spark):
 
 
 def test_a_short_day_is_still_measured_against_24_hours(spark):
-    day = quarters("2023-03-25 23:00", 92)
-    raw = raw_tables(spark, [generation(t, 9.0) for t in day], [consumption(t, 1.0, -1.0) for t in day])
+    raw = all_green(spark, quarters("2023-03-25 23:00", 92))
     summary = rows_of(derive(DAILY, raw), "date", "surplus_hours", "deficit_hours", "surplus_pct")
     assert summary == [(date(2023, 3, 26), 23, 1, 95.83)]
 
 
 def test_green_reports_take_a_period_and_can_count_true_hours(spark):
-    hours = quarters("2030-05-01 08:00", 8)
-    raw = raw_tables(spark, [generation(t, 9.0) for t in hours], [consumption(t, 1.0, -1.0) for t in hours])
+    raw = all_green(spark, quarters("2030-05-01 08:00", 8))
     balance, period = derive(BALANCE, raw), Period(date(2030, 1, 1), date(2030, 12, 31))
     assert top_greenest_days(balance).isEmpty()
     top = top_greenest_days(balance, period, rows_per_hour=1)
@@ -99,7 +111,7 @@ def test_mix_update_refuses_a_stored_table_with_other_columns(spark, warehouse):
     assert "price_type" in warehouse.read(MIX).columns
 
 
-def test_a_restarted_build_stores_every_table_whole(spark, awkward, tmp_path, stop_before_publishing):
+def test_a_restarted_build_stores_every_table(spark, awkward, tmp_path, stop_before_publishing):
     warehouse, raw = Warehouse(spark, str(tmp_path)), Delivery(spark, awkward).raw_tables()
     stop_before_publishing(BALANCE)
     with pytest.raises(InterruptedError):
@@ -116,7 +128,7 @@ def test_a_restarted_build_stores_every_table_whole(spark, awkward, tmp_path, st
     assert_matches_sql(results, "dq_declared_tests", awkward)
 
 
-def test_a_restarted_backfill_equals_an_unbroken_one(spark, awkward, tmp_path, stop_before_publishing):
+def test_a_restarted_backfill_loses_nothing(spark, awkward, tmp_path, stop_before_publishing):
     stop_before_publishing(f"raw/{schemas.RAW_CONSUMPTION}")
     with pytest.raises(InterruptedError):
         backfill(Delivery(spark, awkward), str(tmp_path))

@@ -113,7 +113,7 @@ def _marked_replaced(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored rows, with ``is_replaced`` true where their region and year has arrived anew."""
     year = F.year("timestamp_utc").alias("year")
     years = arrived.select("region_id", year, F.lit(True).alias("is_replaced")).distinct()
-    replaced = Lookup(years, ["region_id", "year"], slice_by=F.dayofyear("timestamp_utc"))
+    replaced = Lookup(years, ["region_id", "year"])
     return replaced.join_to(stored.select("*", year)).fillna(False, "is_replaced")
 
 

@@ -29,8 +29,7 @@ def _on_days_of(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored rows of the regions and days with candidates; the rest needn't be shuffled."""
     day = F.col("timestamp_utc").cast("date").alias("day")
     days = candidates.select("region_id", day).distinct()
-    lookup = Lookup(days, ["region_id", "day"], slice_by=F.hour("timestamp_utc"))
-    return lookup.join_to(stored.select("*", day), "inner")
+    return Lookup(days, ["region_id", "day"]).join_to(stored.select("*", day), "inner")
 
 
 def backfill_generation(

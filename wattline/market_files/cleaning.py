@@ -33,13 +33,12 @@ def typed_rows(files: MarketFiles, dataset: str) -> DataFrame:
     Generation and consumption get a column per series. The zones of price files vary, so prices
     get a row per line and ``zone``.
     """
-    lines = files.readable(dataset)
     if dataset == PRICE:
-        return files.one_row_per_column(lines).select(
+        return files.one_row_per_column(dataset).select(
             *_LINE, F.col("column_name").alias("zone"), F.col("value").alias("price_eur_mwh")
         )
     names = _WIDE_COLUMNS[dataset]
-    return files.with_values(lines, names).select(*_LINE, *names)
+    return files.with_values(names, dataset).select(*_LINE, *names)
 
 
 def clean_files(files: MarketFiles, dataset: str, folder: str) -> Cleaned:
@@ -47,9 +46,6 @@ def clean_files(files: MarketFiles, dataset: str, folder: str) -> Cleaned:
     lines = files.readable(dataset)
     spark, base = lines.sparkSession, f"{folder}/{dataset}"
 
-    def store_clean() -> DataFrame:
-        return Table(spark, f"{base}/clean").replace(typed_rows(files, dataset))
-
     def set_aside(name: str, rows: DataFrame) -> int:
         count = Table(spark, f"{base}/{name}").replace(rows).count()
         if count:
@@ -57,7 +53,7 @@ def clean_files(files: MarketFiles, dataset: str, folder: str) -> Cleaned:
         return count
 
     jobs = [
-        store_clean,
+        partial(Table(spark, f"{base}/clean").replace, typed_rows(files, dataset)),
         partial(set_aside, "unreadable_lines", files.unreadable(dataset)),
         partial(set_aside, "irregular_steps", irregular_steps(lines)),
     ]

@@ -30,13 +30,12 @@ def _last_downloaded(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def downloaded_generation(files: MarketFiles, energy_types: Sequence[str]) -> DataFrame:
     """The last downloaded generation line per region and instant, even if its values are null."""
-    lines = files.with_values(files.readable(GENERATION), energy_types)
-    return _last_downloaded(lines, energy_types)
+    return _last_downloaded(files.with_values(energy_types, GENERATION), energy_types)
 
 
 def downloaded_prices(files: MarketFiles, zone: str = HOME_ZONE) -> DataFrame:
     """The last downloaded ``price_eur_mwh`` per region and instant, of files with the zone."""
-    lines = files.with_values(files.readable(PRICE), [zone]).where(_file_has([zone], zone))
+    lines = files.with_values([zone], PRICE).where(_file_has([zone], zone))
     return _last_downloaded(lines, [zone]).withColumnRenamed(zone, "price_eur_mwh")
 
 
@@ -54,7 +53,7 @@ def market_frame(files: MarketFiles, zone: str = HOME_ZONE) -> DataFrame:
         return F.max(F.when(condition, F.struct(*LINE_ORDER, *values)))
 
     merged = (
-        files.with_values(files.readable(*DATASETS), names)
+        files.with_values(names, *DATASETS)
         .groupBy(FRAME_KEY)
         .agg(
             last_line(dataset == GENERATION, MAIN_SOURCES).alias(GENERATION),

@@ -1,8 +1,9 @@
 """Reading the lines of market CSV files: headers, times and values.
 
 Files differ in the choice and order of their columns, so they can't share one CSV schema. Their
-lines are rows of one table instead, and each line finds its fields through its file's header. No
-step needs a whole file in one task, so files may be of any length.
+lines are rows of one table instead. What a line needs to know about its file, the header and
+where winter time starts, is gathered into one row per file and joined to it. No step needs a
+whole file in one task, so files may be of any length.
 """
 
 from collections.abc import Sequence
@@ -43,8 +44,8 @@ def is_readable() -> Column:
     return F.col("local_seconds").isNotNull()
 
 
-def _line_block() -> Column:
-    return F.floor(F.col("line_no") / _LINES_PER_BLOCK)
+def _start_hour() -> Column:
+    return F.floor(F.col("local_seconds") / SECONDS_PER_HOUR)
 
 
 def _position_of(name: Column | str) -> Column:
@@ -57,29 +58,28 @@ def _number_at(position: Column) -> Column:
 
 
 def _winter_time_starts(started: DataFrame) -> DataFrame:
-    """Per file and autumn, the first line of the repeated hour that doesn't advance the clock."""
-    hour = ["file_id", "local_hour"]
+    """Per file and repeated ``hour``, the first ``line_no`` that doesn't advance the clock."""
+    hour = ["file_id", "hour"]
     # The text test is a shortcut that spares most lines the parsing of their start.
     may_repeat = F.substring_index("line_text", ":", 1).endswith(str(REPEATED_HOUR))
-    in_hour = started.where(may_repeat & occurs_twice(F.col("local_seconds")))
-    opening = top_per_group(
-        in_hour.select(*hour, "line_no", "local_seconds"),
-        hour,
-        ["line_no"],
-        _LINES_UNTIL_FALL_BACK,
-        rank="place",
+    in_hour = started.where(may_repeat & occurs_twice(F.col("local_seconds"))).select(
+        *LINE_ORDER, "local_seconds", _start_hour().alias("hour")
     )
     previous_start = F.lag("local_seconds").over(Window.partitionBy(hour).orderBy("line_no"))
     return (
-        opening.withColumn("falls_back", F.col("local_seconds") <= previous_start)
+        top_per_group(in_hour, hour, ["line_no"], _LINES_UNTIL_FALL_BACK, rank="place")
+        .withColumn("falls_back", F.col("local_seconds") <= previous_start)
         .where("falls_back")
         .groupBy(hour)
-        .agg(F.min("line_no").alias("first_winter_line"))
+        .agg(F.min("line_no").alias("line_no"))
     )
 
 
 class MarketFiles:
-    """The files whose lines are the rows of an ``export_lines`` table."""
+    """The files whose lines are the rows of an ``export_lines`` table.
+
+    Methods that take ``datasets`` return the lines of those, or of all if none is given.
+    """
 
     def __init__(self, lines: DataFrame) -> None:
         self._headers = lines.where(F.col("line_no") == 1)
@@ -101,89 +101,96 @@ class MarketFiles:
             text.simple_name("heading").alias("simple_name"),
         )
 
-    @cached_property
-    def with_local_times(self) -> DataFrame:
+    def with_local_times(self, *datasets: str) -> DataFrame:
         """The lines below the headers with ``start_local``, ``end_local`` and ``end_repaired``.
 
         All three are null where the start is unreadable. The end is always the start plus a
         quarter-hour; it counts as repaired if the file says anything else. ``local_seconds`` is
         the start in epoch seconds, which are cheaper to calculate with.
         """
-        written = self._body.withColumns(
-            {
-                "start_text": text.folded(F.substring_index("line_text", SEPARATOR, 1)),
-                "end_text": text.folded(F.get(F.split("line_text", SEPARATOR, TIME_FIELDS + 1), 1)),
-            }
-        )
-        started = with_costly_columns(written, local_seconds=text.wall_seconds("start_text"))
-        end = F.col("local_seconds") + STEP_SECONDS
-        is_wrong = ~end.eqNullSafe(text.wall_seconds("end_text"))
-        return started.withColumns(
-            {
-                "start_local": from_epoch_seconds("local_seconds"),
-                "end_local": from_epoch_seconds(end),
-                "end_repaired": F.when(is_readable(), is_wrong),
-            }
-        ).drop("start_text", "end_text")
+        return self._started.where(F.col("dataset").isin(*datasets)) if datasets else self._started
 
-    @cached_property
-    def with_times(self) -> DataFrame:
+    def with_times(self, *datasets: str) -> DataFrame:
         """``with_local_times`` plus ``start_utc``, and the same as ``utc_seconds``.
 
         Only line order tells autumn's two 2 o'clock hours apart: a file's lines in that hour are
         summer time until one starts no later than the one before, and winter time from there on.
         """
-        start = F.col("local_seconds")
-        started = self.with_local_times.withColumn("local_hour", F.floor(start / SECONDS_PER_HOUR))
-        winter = Lookup(_winter_time_starts(started), ["file_id", "local_hour"], _line_block())
-        in_utc = utc_seconds(start, second_pass=F.col("line_no") >= F.col("first_winter_line"))
-        return (
-            with_costly_columns(winter.join_to(started), utc_seconds=in_utc)
-            .withColumn("start_utc", from_epoch_seconds("utc_seconds"))
-            .drop("local_hour", "first_winter_line")
-        )
+        return self._with_file_facts(self.with_local_times(*datasets))
 
     def readable(self, *datasets: str) -> DataFrame:
-        """The lines of ``with_times`` that have a start, of the given datasets or of all."""
-        lines = self.with_times.where(is_readable())
-        return lines.where(F.col("dataset").isin(*datasets)) if datasets else lines
+        """The lines of ``with_times`` that have a start."""
+        return self.with_times(*datasets).where(is_readable())
 
-    def unreadable(self, dataset: str) -> DataFrame:
-        """A dataset's lines without a readable start, as they were delivered."""
-        is_lost = (F.col("dataset") == dataset) & ~is_readable()
-        return self.with_local_times.where(is_lost).select(self._body.columns)
+    def unreadable(self, *datasets: str) -> DataFrame:
+        """The lines without a readable start, as they were delivered."""
+        return self.with_local_times(*datasets).where(~is_readable()).select(self._body.columns)
 
-    def with_values(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Add a number column per name, null where the file or the line lacks that field.
+    def with_values(self, names: Sequence[str], *datasets: str) -> DataFrame:
+        """The readable lines with a number column per name, null where a line lacks that field.
 
         The array ``positions`` tells where each name stands in the line's file, if anywhere.
         """
-        positions = F.array(*map(_position_of, names))
-        rows = self._header_lookup("positions", positions).join_to(lines)
+        lines = self.with_local_times(*datasets).where(is_readable())
+        rows = self._with_file_facts(lines, F.array(*map(_position_of, names)).alias("positions"))
         rows = with_costly_columns(rows, fields=fields())
         values = [(name, _number_at(F.get("positions", index))) for index, name in enumerate(names)]
         for first in range(0, len(values), _NUMBERS_PER_STEP):
             rows = with_costly_columns(rows, **dict(values[first : first + _NUMBERS_PER_STEP]))
         return rows.drop("fields")
 
-    def one_row_per_column(self, lines: DataFrame) -> DataFrame:
-        """Repeat each line for its file's distinct names, as ``column_name`` and ``value``."""
+    def one_row_per_column(self, *datasets: str) -> DataFrame:
+        """Each readable line once per distinct ``column_name`` of its file, with that ``value``."""
         columns = F.transform(
             F.array_distinct("names"),
             lambda name: record(column_name=name, position=_position_of(name)),
         )
+        lines = self.with_local_times(*datasets).where(is_readable())
         return (
-            self._header_lookup("columns", columns)
-            .join_to(lines, "inner")
+            self._with_file_facts(lines, columns.alias("columns"))
             .withColumn("fields", fields())
             .select("*", F.inline("columns"))
-            .select(*lines.columns, "column_name", _number_at(F.col("position")).alias("value"))
+            .withColumn("value", _number_at(F.col("position")))
+            .drop("fields", "columns", "position")
         )
 
-    def _header_lookup(self, name: str, of_names: Column) -> Lookup:
+    @cached_property
+    def _started(self) -> DataFrame:
+        texts = {
+            "start_text": text.folded(F.substring_index("line_text", SEPARATOR, 1)),
+            "end_text": text.folded(F.get(F.split("line_text", SEPARATOR, TIME_FIELDS + 1), 1)),
+        }
+        end = F.col("local_seconds") + STEP_SECONDS
+        times = {
+            "start_local": from_epoch_seconds("local_seconds"),
+            "end_local": from_epoch_seconds(end),
+            "end_repaired": F.when(is_readable(), ~end.eqNullSafe(text.wall_seconds("end_text"))),
+        }
+        written = self._body.withColumns(texts)
+        parsed = with_costly_columns(written, local_seconds=text.wall_seconds("start_text"))
+        return parsed.withColumns(times).drop(*texts)
+
+    @cached_property
+    def _file_facts(self) -> Lookup:
+        """Per file: the header's ``names``, and a map of repeated hours to first winter lines."""
         headings = F.slice(fields(), TIME_FIELDS + 1, F.size(fields()))
-        named = self._headers.withColumn("names", F.transform(headings, text.column_name))
-        return Lookup(named.select("file_id", of_names.alias(name)), ["file_id"], _line_block())
+        names = F.transform(headings, text.column_name)
+        named = self._headers.select("file_id", names.alias("names"))
+        winter_starts = F.map_from_entries(F.collect_list(F.struct("hour", "line_no")))
+        autumns = _winter_time_starts(self._started).groupBy("file_id")
+        facts = named.join(autumns.agg(winter_starts.alias("winter_starts")), "file_id", "full")
+        return Lookup(facts, ["file_id"])
+
+    def _with_file_facts(self, lines: DataFrame, *from_header: Column) -> DataFrame:
+        """Add the UTC start, and columns made from the header's ``names``, in a single join."""
+        joined = self._file_facts.join_to(lines, columns=["winter_starts", *from_header])
+        second_pass = F.col("line_no") >= F.try_element_at("winter_starts", _start_hour())
+        start = utc_seconds(F.col("local_seconds"), second_pass)
+        return (
+            with_costly_columns(joined, utc_seconds=start)
+            .withColumn("start_utc", from_epoch_seconds("utc_seconds"))
+            .drop("winter_starts")
+        )
 
 
 def irregular_steps(readable: DataFrame) -> DataFrame:
@@ -194,7 +201,8 @@ def irregular_steps(readable: DataFrame) -> DataFrame:
     """
     clocks = ("local_seconds", "utc_seconds")
     local_step, utc_step = (F.floor((F.col(name) - F.col(PREVIOUS)[name]) / 60) for name in clocks)
-    starts = readable.select(*LINE_ORDER, *clocks, _line_block().alias(BLOCK))
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias(BLOCK)
+    starts = readable.select(*LINE_ORDER, *clocks, block)
     is_irregular = (local_step != STEP_MINUTES) | (utc_step != STEP_MINUTES)
     kinds = {"clock_change": utc_step == STEP_MINUTES, "gap": utc_step > STEP_MINUTES}
     return steps_where(starts, ["file_id"], "line_no", is_irregular).select(

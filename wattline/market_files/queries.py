@@ -28,7 +28,7 @@ def csv_header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_line_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's local start, repaired end and UTC start, across clock changes."""
     times = ("start_local", "end_local", "end_repaired", "start_utc")
-    return _files(spark, data_dir).with_times.select(*LINE_ORDER, *times)
+    return _files(spark, data_dir).with_times().select(*LINE_ORDER, *times)
 
 
 def csv_generation_clean(spark: SparkSession, data_dir: str) -> DataFrame:

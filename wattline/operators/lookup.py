@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.functions.columns import ColumnOrName
 from wattline.session import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.wattline.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-_SLICE = "_slice"
+ROWS_PER_SALT = 100_000
+_MOST_SALTS = 20_000
+_MOST_HOT_KEYS = 100_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -28,21 +31,46 @@ class Lookup:
     """A table with one row per key, such as per region or per file, to join large tables to.
 
     It is computed once and measured. While it fits it is broadcast, and the large table isn't
-    shuffled at all. Beyond that, each key's rows are cut into slices by ``slice_by``, a non-null
-    expression on the large table, and the key's entry is repeated for the slices that exist. A
-    dominant key then spreads over many tasks.
+    shuffled at all. Beyond that the join is a shuffle in which dominant keys are salted.
     """
 
-    def __init__(self, entries: DataFrame, keys: Sequence[str], slice_by: Column) -> None:
+    def __init__(self, entries: DataFrame, keys: Sequence[str]) -> None:
         self.entries = checkpointed(entries)
         self._keys = list(keys)
-        self._slice_by = slice_by
         self._is_small = fits_broadcast(self.entries)
 
-    def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Add their key's entry to ``rows``, by a ``"left"`` or an ``"inner"`` join."""
+    def join_to(
+        self, rows: DataFrame, how: str = "left", columns: Sequence[ColumnOrName] | None = None
+    ) -> DataFrame:
+        """Add their entry, or ``columns`` made from it, to ``rows`` by a left or an inner join."""
+        entries = self.entries if columns is None else self.entries.select(*self._keys, *columns)
         if self._is_small:
-            return rows.join(F.broadcast(self.entries), self._keys, how)
-        sliced, sliced_keys = rows.withColumn(_SLICE, self._slice_by), [*self._keys, _SLICE]
-        per_slice = sliced.select(*sliced_keys).distinct().join(self.entries, self._keys)
-        return sliced.join(per_slice, sliced_keys, how).drop(_SLICE)
+            return rows.join(F.broadcast(entries), self._keys, how)
+        return salted_join(rows, entries, self._keys, how)
+
+
+def salted_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A left, semi or inner join that spreads each dominant key of ``rows`` over many tasks.
+
+    A pass over the keys alone finds the largest ones; their number is capped, so that list can
+    be broadcast, and all other keys join unsalted. The salt is the input partition, which parts
+    even exact copies and is the same when a lost task is run again.
+    """
+    keys = list(keys)
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(_MOST_SALTS))
+    hot_keys = checkpointed(
+        rows.groupBy(keys)
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"))
+        .limit(_MOST_HOT_KEYS)
+        .select(*keys, salts.alias("_salts"))
+    )
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(F.broadcast(hot_keys), keys, "left").fillna(1, "_salts")
+        return counted.withColumn("_salt", salt).drop("_salts")
+
+    salted_rows = with_salt(rows, F.spark_partition_id() % F.col("_salts"))
+    salted_entries = with_salt(entries, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted_rows.join(salted_entries, [*keys, "_salt"], how).drop("_salt")

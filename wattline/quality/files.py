@@ -20,7 +20,7 @@ def column_profile(files: MarketFiles) -> DataFrame:
     Fields are counted by position before any header is looked at. Every readable line has a
     first field, so that position's count is the file's number of lines.
     """
-    lines = files.with_local_times.where(is_readable())
+    lines = files.with_local_times().where(is_readable())
     cells = lines.select(
         "file_id", "decimal_mark", "end_repaired", F.posexplode(fields()).alias("index", "field")
     )

@@ -170,6 +170,6 @@ def add_to_delivery(delivery: Delivery, name: str, rows: DataFrame) -> None:
     if Folder(delivery.spark, delivery.path(name)).exists():
         origin = _ORIGINS[name]
         known = delivery.read(name).select(*origin, F.lit(True).alias("is_known")).distinct()
-        marked = Lookup(known, origin, slice_by=F.pmod(F.hash(*rows.columns), 64)).join_to(rows)
+        marked = Lookup(known, origin).join_to(rows)
         rows = marked.where(F.col("is_known").isNull()).select(rows.columns)
     rows.write.mode("append").parquet(delivery.path(name))

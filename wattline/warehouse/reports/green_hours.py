@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.calendar import day_name, two_digits, within
-from wattline.functions.clock import local_midnight_utc
+from wattline.functions.clock import local_hour, local_midnight_utc
 from wattline.functions.numeric import avg_where, percent, rounded, rounded_percent
 from wattline.market import HOURS_PER_DAY, STEPS_PER_HOUR, STUDY_PERIOD, Period
 from wattline.operators.lookup import Lookup
@@ -130,11 +130,12 @@ def greenest_day_detail(
     """Generation by hour and type on each region's day with the greatest share of green hours."""
     instant = F.col("timestamp_utc")
     days = _greenest_days(balance.where(within("date", period)), rows_per_hour)
-    greenest = Lookup(days, ["region_id"], slice_by=instant.cast("date"))
+    greenest = Lookup(days, ["region_id"])
+    readings = generation.select("region_id", instant, "energy_type", "generation_mwh")
     cells = (
-        greenest.join_to(generation, "inner")
+        greenest.join_to(readings, "inner")
         .where((instant >= F.col("from_utc")) & (instant < F.col("until_utc")))
-        .groupBy("region_id", F.col("hour_berlin").alias("hour"), "energy_type")
+        .groupBy("region_id", local_hour(instant).alias("hour"), "energy_type")
         .agg(F.sum("generation_mwh").alias("generation_mwh"))
     )
     of_hour = F.col("hours")[F.col("hour")]
