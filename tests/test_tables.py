@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.build import frame, rows_of
+from wattline.operators.latest import latest
 from wattline.session import fresh_folder, run_together, shared_folder
 from wattline.sources.folders import Folder
 from wattline.sources.layout import GRAINS, Layout, grain_for
@@ -59,6 +60,15 @@ def test_merge_rewrites_only_partitions_with_both_old_and_new_rows(table, rows):
     assert february not in table.current_folders()
 
 
+def test_upsert_replaces_or_resolves_rows_with_the_same_key(table, rows):
+    other_day = date(2024, 1, 6)
+    table.upsert(rows((JANUARY, 1), (other_day, 2)), ["day"])
+    table.upsert(rows((JANUARY, 10), (MARCH, 3)), ["day"])
+    assert rows_of(table.read()) == [(JANUARY, 10), (other_day, 2), (MARCH, 3)]
+    table.upsert(rows((JANUARY, 5), (MARCH, 30)), ["day"], lambda both: latest(both, ["day"], []))
+    assert rows_of(table.read()) == [(JANUARY, 10), (other_day, 2), (MARCH, 30)]
+
+
 @pytest.mark.parametrize("grain", GRAINS)
 def test_merge_can_empty_a_partition_that_gets_no_new_rows(spark, tmp_path, rows, grain):
     table = Table(spark, str(tmp_path), Layout.by_time("day", grain))

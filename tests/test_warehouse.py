@@ -87,6 +87,21 @@ def test_week_refresh_replaces_only_each_regions_window(spark, warehouse, stop_b
     assert settled_folder in warehouse.table(STAGED_GENERATION).current_folders()
 
 
+def test_refreshes_leave_the_partitions_of_unchanged_regions_alone(spark, warehouse):
+    def refresh(generated, priced=()):
+        raw = raw_tables(spark, generated, priced=priced)
+        refresh_staged_generation(warehouse, raw[schemas.RAW_GENERATION])
+        update_energy_mix(warehouse, raw)
+        return [set(warehouse.table(name).current_folders()) for name in (STAGED_GENERATION, MIX)]
+
+    ended, active = generation("2020-01-01", 1.0), generation("2024-06-01", 2.0, region=2)
+    staged, mix = refresh([ended, active])
+    staged_after, mix_after = refresh([ended, active], [price("2024-06-01", 9.0, region=2)])
+    assert staged_after == staged
+    assert [folder[-10:] for folder in mix & mix_after] == ["2020-01-01"]
+    assert rows_of(warehouse.read(MIX), "price_eur_mwh") == [(None,), (9.0,)]
+
+
 def test_mix_update_merges_from_the_mark_and_leaves_the_rest_to_a_full_refresh(spark, warehouse):
     early, mark, late = quarters("2024-06-01", 3)
 
@@ -111,6 +126,13 @@ def test_mix_update_refuses_a_stored_table_with_other_columns(spark, warehouse):
     assert "price_type" in warehouse.read(MIX).columns
 
 
+def test_models_are_listed_after_those_they_read():
+    available = set(schemas.RAW_TABLES)
+    for name, model in MODELS.items():
+        assert available.issuperset(model.reads)
+        available.add(name)
+
+
 def test_a_restarted_build_stores_every_table(spark, awkward, tmp_path, stop_before_publishing):
     warehouse, raw = Warehouse(spark, str(tmp_path)), Delivery(spark, awkward).raw_tables()
     stop_before_publishing(BALANCE)

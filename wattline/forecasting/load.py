@@ -7,7 +7,7 @@ including those it has never seen.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.forecasting.history import (
@@ -47,7 +47,7 @@ def forecast_load(consumption: DataFrame, split: datetime = DEFAULT_SPLIT) -> Da
     baseline = F.col("baseline_load")
     scale = F.coalesce("yesterday", F.abs(baseline))
 
-    def change_to(load: str):
+    def change_to(load: str) -> Column:
         return or_zero(clipped(F.try_divide(F.col(load) - baseline, scale), -2, 2))
 
     weekday, has_week = F.dayofweek(local_date("hour_utc")), F.col("last_week").isNotNull()

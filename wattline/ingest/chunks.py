@@ -133,9 +133,9 @@ def current_readings(items: DataFrame) -> DataFrame:
     )
 
 
-def newer_readings(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Combine two sets of current readings; the later fetch wins, whichever came first."""
-    return latest(stored.unionByName(arrived), READING_KEY, FETCH_ORDER)
+def later_fetches(readings: DataFrame) -> DataFrame:
+    """Of ``current_readings`` that share a key, keep the one fetched later."""
+    return latest(readings, READING_KEY, FETCH_ORDER)
 
 
 def missing_chunks(plan: DataFrame, parsed: DataFrame) -> DataFrame:

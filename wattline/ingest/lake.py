@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.clock import epoch_millis_of
-from wattline.ingest.chunks import current_readings, newer_readings
+from wattline.ingest.chunks import READING_KEY, current_readings, later_fetches
 from wattline.ingest.fetches import Fetches
 from wattline.market import INGEST_PERIOD, Period
 from wattline.session import run_together
@@ -56,7 +56,7 @@ def ingest(
 
     def store_readings() -> None:
         items = fetches.items().where(F.col("epoch_ms").between(first, last))
-        lake.table(dataset).merge(current_readings(items), newer_readings)
+        lake.table(dataset).upsert(current_readings(items), READING_KEY, later_fetches)
 
     def report_problems() -> dict[str, int]:
         problems = lake.problems(dataset).replace(fetches.problems())

@@ -42,7 +42,7 @@ class Lookup:
     def join_to(
         self, rows: DataFrame, how: str = "left", columns: Sequence[ColumnOrName] | None = None
     ) -> DataFrame:
-        """Add their entry, or ``columns`` made from it, to ``rows`` by a left or an inner join."""
+        """Give rows their entry, or ``columns`` made from it, by a left, semi or inner join."""
         entries = self.entries if columns is None else self.entries.select(*self._keys, *columns)
         if self._is_small:
             return rows.join(F.broadcast(entries), self._keys, how)

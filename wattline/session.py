@@ -25,6 +25,7 @@ def build_session(app_name: str = "wattline") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         # Recording a call site for every column expression doubles the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

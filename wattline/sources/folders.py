@@ -16,8 +16,12 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern."""
-        found = self._files.globStatus(self._child(pattern)) or []
-        return sorted(entry.getPath().toString().removeprefix(f"{self.path}/") for entry in found)
+        return [self._relative(entry) for entry in self._glob(pattern)]
+
+    def last_matching(self, pattern: str) -> str | None:
+        """The last of ``matching``, without fetching the others from the JVM."""
+        found = self._glob(pattern)
+        return self._relative(found[-1]) if found else None
 
     def exists(self) -> bool:
         return self._files.exists(self._path_of(self.path))
@@ -44,5 +48,11 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
+    def _glob(self, pattern: str):
+        return self._files.globStatus(self._child(pattern)) or []
+
+    def _relative(self, entry) -> str:
+        return entry.getPath().toString().removeprefix(f"{self.path}/")
+
     def _child(self, name: str):
         return self._path_of(f"{self.path}/{name}")

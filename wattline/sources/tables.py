@@ -66,6 +66,10 @@ class Table:
         version = self._current()
         return version is not None and batch_id <= version.batch_id
 
+    def require_columns_of(self, rows: DataFrame) -> None:
+        """Raise ``SchemaChangedError`` now if such rows couldn't be added later."""
+        self._base_for(rows)
+
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The current rows; ``partitions`` is a condition on the folder levels that prunes them."""
         version = self._required()
@@ -111,6 +115,26 @@ class Table:
             merged = self._write(base, combine(self._scan(base, old), self._scan(base, new)))
         self._publish(base, old_untouched + new_untouched + merged, batch_id)
 
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        batch_id: int = -1,
+    ) -> None:
+        """Merge rows by a unique key that determines their partition.
+
+        A new row replaces the stored one, unless ``resolve`` is given to make one row per key
+        out of both. Stored rows of other keys pass by without being regrouped.
+        """
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            uncontested = stored.join(new, list(keys), "left_anti")
+            contested = stored.join(new, list(keys), "left_semi").unionByName(new)
+            return uncontested.unionByName(resolve(contested) if resolve else new)
+
+        self.merge(rows, combine, batch_id=batch_id)
+
     def current_folders(self) -> list[str]:
         """Paths of the Parquet folders that make up the table, for other tools to read."""
         return [f"{self.path}/{name}" for name in self._required().folders]
@@ -122,10 +146,10 @@ class Table:
         return sorted(on_disk.difference(self.current_folders()))
 
     def _current(self) -> _Version | None:
-        names = self._folder.matching("_versions/*.json")
-        if not names:
+        newest = self._folder.last_matching("_versions/*.json")
+        if newest is None:
             return None
-        stored = json.loads(self._folder.read_text(names[-1]))
+        stored = json.loads(self._folder.read_text(newest))
         return _Version(**{**stored, "layout": Layout(**stored["layout"])})
 
     def _required(self) -> _Version:

@@ -26,10 +26,10 @@ _ADDED_UP = (
 )
 
 
-def _add_up(*totals: DataFrame) -> DataFrame:
+def _add_up(totals: DataFrame) -> DataFrame:
     """Combine partial totals into one row per region and hour."""
     types = F.array_distinct(F.flatten(F.collect_list("energy_types")))
-    return reduce(DataFrame.unionByName, totals).groupBy(_HOUR_KEY).agg(
+    return totals.groupBy(_HOUR_KEY).agg(
         *(F.sum(name).alias(name) for name in _ADDED_UP),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
@@ -88,7 +88,7 @@ def start_hourly_totals(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not totals.has_batch(batch_id):
-            totals.merge(_totals(batch), _add_up, batch_id=batch_id)
+            totals.upsert(_totals(batch), _HOUR_KEY, _add_up, batch_id)
 
     streams = (
         with_measure(generation, "value_mwh", "energy_type"),

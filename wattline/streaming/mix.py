@@ -19,8 +19,8 @@ from wattline.warehouse.models import MIX
 from wattline.warehouse.staging import stage_consumption, stage_generation, stage_prices
 
 
-def _winning_rows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return latest(stored.unionByName(arrived), GENERATION_KEY, GENERATION_PRECEDENCE)
+def _winners(rows: DataFrame) -> DataFrame:
+    return latest(rows, GENERATION_KEY, GENERATION_PRECEDENCE)
 
 
 def start_mix_upsert(
@@ -45,7 +45,7 @@ def start_mix_upsert(
             current_consumption(stage_consumption(consumption.where(in_span))),
             current_prices(stage_prices(prices.where(in_span))),
         )
-        mart.merge(arrived.select(*MIX_COLUMNS, "loaded_at"), _winning_rows, batch_id=batch_id)
+        mart.upsert(arrived.select(*MIX_COLUMNS, "loaded_at"), GENERATION_KEY, _winners, batch_id)
 
     readings = stage_generation(generation).select(*GENERATION_KEY, *GENERATION_PRECEDENCE)
     return sink.start(readings, apply)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattline.functions.columns import first_match
+from wattline.ingest import chunks
 from wattline.ingest.catalog import series_by_filter
-from wattline.ingest.chunks import current_readings, newer_readings, parse_payloads, payload_items
 from wattline.streaming.sink import Sink
 
 READINGS = "readings"
@@ -33,11 +33,11 @@ def start_chunk_ingest(payloads: DataFrame, catalog: DataFrame, sink: Sink) -> S
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # A batch is often a file or two, and parsing costs far more than moving the bodies.
-        parsed = parse_payloads(batch.repartition("fetch_id"))
+        parsed = chunks.parse_payloads(batch.repartition("fetch_id"))
         if not set_aside.has_batch(batch_id):
             set_aside.append(_unusable(parsed, series), batch_id)
         if not readings.has_batch(batch_id):
-            arrived = current_readings(payload_items(parsed, series))
-            readings.merge(arrived, newer_readings, batch_id=batch_id)
+            arrived = chunks.current_readings(chunks.payload_items(parsed, series))
+            readings.upsert(arrived, chunks.READING_KEY, chunks.later_fetches, batch_id)
 
     return sink.start(payloads, apply)

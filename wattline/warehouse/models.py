@@ -47,6 +47,7 @@ def _report(build: Callable[..., DataFrame], *reads: str, time: str | None = Non
     return Model("report", build, reads, time, stamped=True)
 
 
+# Every model comes after those that it reads.
 MODELS: dict[str, Model] = {
     STAGED_GENERATION: _staging(staging.stage_generation, RAW_GENERATION),
     STAGED_CONSUMPTION: _staging(staging.stage_consumption, RAW_CONSUMPTION),
