@@ -111,6 +111,15 @@ def test_failed_tests_are_all_listed_and_set_the_exit_status(run, tmp_path, caps
     ]
 
 
+def test_a_build_can_reuse_stored_models(run, stored, tmp_path):
+    write_delivery(tmp_path / "old", electricity_generation=[generation(NOON, 1.0, "biomass")])
+    write_delivery(tmp_path / "new", electricity_generation=[generation(NOON, 1.0, "hydropower")])
+    run("import-raw --delivery @old --output @raw")
+    run("build --raw @raw --output @warehouse --models stg_generation")
+    run("build --raw @new --output @warehouse --models dim_energy_types --reuse stg_generation")
+    assert stored("warehouse/dim_energy_types", "energy_type") == [("biomass",)]
+
+
 def test_queries_and_streams_run_by_name(run, stored, tmp_path, capsys):
     write_delivery(tmp_path / "in", electricity_prices=[price(NOON, -500.0)])
     run("query negative_price_episodes --delivery @in --output @episodes")

@@ -78,7 +78,8 @@ def price_by_surplus(frame: DataFrame) -> DataFrame:
 def surplus_calendar(frame: DataFrame) -> DataFrame:
     """Surplus quarter-hours per region by month and by hour, on the UTC and the local clock.
 
-    Every region gets every bucket, with 0 where nothing happened, so charts share their axes.
+    Every region gets every bucket, with 0 where nothing happened, so charts share their axes. The
+    buckets are filled from a map of the region's counts, which has 72 entries at most.
     """
     start = F.col("start_utc")
     months, hours = range(1, 13), range(HOURS_PER_DAY)

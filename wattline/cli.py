@@ -9,7 +9,7 @@ from datetime import date
 from wattline.ingest.exports import export_generation, export_prices
 from wattline.ingest.gates import Night, gated_load
 from wattline.ingest.lake import Lake, ingest
-from wattline.ingest.load import RawZone, load_years
+from wattline.ingest.load import RAW_TABLE_OF, RawZone, load_years
 from wattline.market import DATASETS, GENERATION, INGEST_PERIOD, PRICE, Period
 from wattline.market_files.backfill import backfill_generation
 from wattline.market_files.cleaning import clean_files
@@ -83,6 +83,13 @@ def _import_catalog(args: Arguments) -> None:
     imports.add_to_delivery(delivery, schemas.SERIES_CATALOG, catalog)
 
 
+def _import_raw(args: Arguments) -> None:
+    """Start the raw tables in --output as copies of a delivery's, for later loads to update."""
+    delivery = _delivery(args)
+    for dataset in args.datasets:
+        RawZone(delivery.spark, args.output).start_from(delivery, RAW_TABLE_OF[dataset])
+
+
 def _ingest(args: Arguments) -> None:
     """Merge the fetched chunks of a period into the lake."""
     delivery = _delivery(args)
@@ -131,12 +138,13 @@ def _backfill_csv(args: Arguments) -> None:
 
 
 def _build(args: Arguments) -> None:
-    """Rebuild and test the whole warehouse, or rebuild some models and what they read."""
-    warehouse, raw = _warehouse(args), _raw(args).raw_tables()
+    """Rebuild and test the whole warehouse, or some --models; those in --reuse stay as stored."""
+    warehouse = _warehouse(args)
+    given = _raw(args).raw_tables() | {name: warehouse.read(name) for name in args.reuse}
     if args.models:
-        build_models(warehouse, raw, args.models)
+        build_models(warehouse, given, args.models)
     else:
-        build_warehouse(warehouse, raw).show(len(MODELS), truncate=False)
+        build_warehouse(warehouse, given).show(len(MODELS), truncate=False)
 
 
 def _refresh(args: Arguments) -> None:
@@ -216,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("import-series", _import_series, "files", "region", "delivery")
     option("--nanoseconds", action="store_true", help="the files hold times as pandas writes them")
     command("import-catalog", _import_catalog, "delivery")
+    command("import-raw", _import_raw, "delivery", "output", "datasets")
 
     command("ingest", _ingest, "delivery", "output", "datasets", "start", "end")
     option = command("load", _load, "delivery", "output", "datasets")
@@ -231,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("build", _build, "raw", "output", "grain")
     option("--models", nargs="+", choices=list(MODELS), metavar="MODEL")
+    option("--reuse", nargs="+", choices=list(MODELS), metavar="MODEL", default=())
     option = command("refresh", _refresh, "raw", "output", "grain")
     option("--days", type=int, default=7, help="stored days of staged generation to recompute")
     option("--full-refresh", action="store_true", help="rebuild both tables from scratch")

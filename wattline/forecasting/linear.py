@@ -30,10 +30,12 @@ class LinearModel:
     weights: Mapping[str, float] = field(default_factory=dict)
 
     def score(self) -> Column:
+        """The intercept plus the weighted feature columns."""
         terms = (weight * F.col(name) for name, weight in self.weights.items())
         return row_sum(F.lit(self.intercept), *terms)
 
     def probability(self) -> Column:
+        """The score read as log-odds."""
         return 1 / (1 + F.exp(-self.score()))
 
 

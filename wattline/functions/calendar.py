@@ -39,6 +39,7 @@ def month_name(month_number: ColumnOrName) -> Column:
 
 
 def month_start(day: ColumnOrName) -> Column:
+    """The first day of the month of a date or timestamp."""
     return F.trunc(as_column(day).cast("date"), "month")
 
 
@@ -52,6 +53,7 @@ def year_month(year: ColumnOrName, month: ColumnOrName) -> Column:
 
 
 def within(day: ColumnOrName, period: Period) -> Column:
+    """Whether a date lies in the period, both ends included."""
     return as_column(day).between(period.start, period.end)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattline.functions.columns import ColumnOrName, as_column, holds
-from wattline.market import MARKET_ZONE, STEP, STEP_SECONDS
+from wattline.market import MARKET_ZONE, STEP, STEP_SECONDS, Period
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -37,6 +37,7 @@ def since_epoch(timestamp: ColumnOrName) -> Column:
 
 
 def epoch_seconds(timestamp: ColumnOrName) -> Column:
+    """Whole seconds since 1970-01-01 00:00."""
     return since_epoch(timestamp).cast("long")
 
 
@@ -67,7 +68,8 @@ def grid_phase(timestamp: ColumnOrName) -> Column:
 
 
 def hour_start(timestamp: ColumnOrName) -> Column:
-    return from_epoch_seconds(period_index(timestamp, timedelta(hours=1)) * SECONDS_PER_HOUR)
+    """The start of the timestamp's hour. As with any time window, null timestamps drop out."""
+    return F.window(timestamp, "1 hour")["start"]
 
 
 def minutes_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
@@ -96,11 +98,13 @@ def local_time(utc: ColumnOrName) -> Column:
 
 
 def local_date(utc: ColumnOrName) -> Column:
+    """The market's date at a UTC instant."""
     days = F.floor(_wall_seconds(epoch_seconds(utc)) / SECONDS_PER_DAY)
     return F.date_from_unix_date(days.cast("int"))
 
 
 def local_hour(utc: ColumnOrName) -> Column:
+    """The market's hour of day at a UTC instant."""
     hours = F.floor(_wall_seconds(epoch_seconds(utc)) / SECONDS_PER_HOUR)
     return F.pmod(hours, 24).cast("int")
 
@@ -110,6 +114,13 @@ def local_midnight_utc(day: ColumnOrName) -> Column:
     return from_epoch_seconds(_first_utc_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY))
 
 
+def in_local_period(utc: ColumnOrName, period: Period) -> Column:
+    """Whether an instant's local date lies in the period, as a range that scans can prune by."""
+    first, after_last = F.lit(period.start), F.lit(period.end) + 1
+    utc = as_column(utc)
+    return (utc >= local_midnight_utc(first)) & (utc < local_midnight_utc(after_last))
+
+
 def occurs_twice(wall_seconds: Column) -> Column:
     """Whether a wall time, in epoch seconds, lies in the hour that repeats in autumn."""
     return _wall_seconds(_first_utc_seconds(wall_seconds) + SECONDS_PER_HOUR) == wall_seconds

@@ -32,6 +32,7 @@ class Night:
     end_hour: int = 5
 
     def contains(self, instant: str) -> Column:
+        """Whether the instant falls in the night, which may reach past midnight."""
         since_start = F.pmod(F.hour(instant) - self.start_hour, 24)
         return since_start < (self.end_hour - self.start_hour) % 24
 

@@ -29,9 +29,11 @@ class Lake:
     folder: str
 
     def table(self, dataset: str) -> Table:
+        """The dataset's readings, in folders ``type=<series>/year=<year>``."""
         return Table(self.spark, f"{self.folder}/{dataset}", _LAYOUT)
 
     def problems(self, dataset: str) -> Table:
+        """The chunks and series that the dataset's last ingest had to skip."""
         return Table(self.spark, f"{self.folder}/problems/{dataset}")
 
     def readings(self, *datasets: str, year: int | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from wattline.market import CONSUMPTION, CONSUMPTION_SERIES, GENERATION, PRICE,
 from wattline.operators.latest import latest
 from wattline.operators.lookup import Lookup
 from wattline.session import checkpointed
+from wattline.sources.delivery import Delivery
 from wattline.sources.folders import Folder
 from wattline.sources.layout import Layout, grain_for
 from wattline.sources.schemas import RAW_CONSUMPTION, RAW_GENERATION, RAW_PRICES, RAW_TABLES
@@ -40,6 +41,10 @@ class RawZone:
         layout = Layout.by_year("timestamp_utc", _CLUSTERING[name])
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
+    def start_from(self, delivery: Delivery, name: str) -> None:
+        """Make a raw table a copy of the delivered one, for loads to update."""
+        self.table(name).replace(delivery.read(name))
+
     def raw_tables(self) -> dict[str, DataFrame]:
         """Raw generation, consumption and prices by table name."""
         return {name: self.table(name).read() for name in RAW_TABLES}

@@ -56,7 +56,7 @@ def ingest_prices_to_lake(
 def _loaded(spark: SparkSession, data_dir: str, dataset: str, year: int | None) -> DataFrame:
     delivery, raw = Delivery(spark, data_dir), RawZone(spark, fresh_folder(spark))
     name = RAW_TABLE_OF[dataset]
-    raw.table(name).replace(delivery.read(name))
+    raw.start_from(delivery, name)
     load_years(delivery.read(LAKE_READINGS), delivery.read(SERIES_CATALOG), raw, dataset, year)
     return raw.table(name).read().drop("loaded_at")
 

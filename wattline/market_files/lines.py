@@ -36,6 +36,7 @@ _NUMBERS_PER_STEP = 3
 
 
 def fields() -> Column:
+    """A line's fields as strings. The files never quote, so every separator counts."""
     return F.split("line_text", SEPARATOR)
 
 

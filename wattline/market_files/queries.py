@@ -50,7 +50,7 @@ def csv_manual_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a backfill from the generation files appends to raw generation."""
     delivery, folder = Delivery(spark, data_dir), fresh_folder(spark)
     raw = RawZone(spark, f"{folder}/raw")
-    raw.table(RAW_GENERATION).replace(delivery.read(RAW_GENERATION))
+    raw.start_from(delivery, RAW_GENERATION)
     appended = backfill_generation(
         _files(spark, data_dir), delivery.read(SERIES_CATALOG), raw, f"{folder}/backfill"
     )

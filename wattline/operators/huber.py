@@ -2,7 +2,8 @@
 
 Errors up to a threshold count squared and larger ones linearly (the Huber loss). Each iteration
 is one aggregation over the points, so groups of any size and number are fitted side by side. A
-group drops out once its loss is provably close to the least possible.
+group drops out once its loss is provably close to the least possible. While fitting, a line is
+its ``slope`` and its ``level`` at the group's mean x, which keeps the sums well conditioned.
 """
 
 import logging
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.columns import holds, record
+from wattline.functions.numeric import or_zero
 from wattline.operators.lookup import fits_broadcast
 from wattline.session import checkpointed
 
@@ -69,6 +71,49 @@ def _least_possible_loss(step: Column, threshold: float) -> Column:
     return F.greatest(dual, F.lit(0.0))
 
 
+def _least_squares_start(points: DataFrame, keys: list[str]) -> DataFrame:
+    """The groups that have a line, each with ``candidates`` at its least-squares solution."""
+    line = record(level=F.avg("y"), slope=F.try_divide(F.covar_pop("x", "y"), F.var_pop("x")))
+    groups = points.groupBy(keys).agg(
+        F.count("*").alias("points"),
+        F.avg("x").alias("centre"),
+        F.min("x").alias("x_min"),
+        F.max("x").alias("x_max"),
+        F.array_repeat(line, len(_DAMPINGS)).alias("candidates"),
+    )
+    return groups.where(F.col("x_min") < F.col("x_max"))
+
+
+def _best_lines(
+    points: DataFrame, lines: DataFrame, keys: list[str], sums: list[Column]
+) -> DataFrame:
+    """Of each group's candidate ``lines``, the one with the least loss, with its ``_sums``."""
+    tried = (
+        points.join(lines, keys)
+        .withColumn("z", F.col("x") - F.col("centre"))
+        .withColumn("error", F.col("y") - F.col("level") - F.col("slope") * F.col("z"))
+        .groupBy(*lines.columns)
+        .agg(*sums)
+    )
+    others = (name for name in tried.columns if name not in (*keys, "loss"))
+    best = F.min(F.struct("loss", *others))
+    return tried.groupBy(keys).agg(best.alias("best")).select(*keys, "best.*")
+
+
+def _verdict(threshold: float, tolerance: float) -> dict[str, Column]:
+    """From a line's sums and ``steps``: whether it ``is_close``, and the next ``candidates``."""
+    bound = _least_possible_loss(F.col("steps")[0], threshold)
+    slack = F.greatest(tolerance * bound, _NEGLIGIBLE_MEAN_LOSS * F.col("points"))
+
+    def moved(step: Column) -> Column:
+        return record(**{name: F.col(name) + or_zero(step[name]) for name in ("level", "slope")})
+
+    return {
+        "is_close": holds(F.col("loss") <= bound + slack),
+        "candidates": F.transform("steps", moved),
+    }
+
+
 def huber_lines(
     rows: DataFrame,
     keys: Sequence[str],
@@ -84,57 +129,21 @@ def huber_lines(
     loss exceeds the least possible by at most the fraction ``tolerance``; groups that can't be
     shown to be that close after ``max_iterations`` keep their best line, with a warning.
     """
-    keys = list(keys)
+    keys, sums, verdict = list(keys), _sums(threshold), _verdict(threshold, tolerance)
+    steps = F.transform(F.lit(list(_DAMPINGS)), _step)
     points = checkpointed(
         rows.select(*keys, F.col(x).alias("x"), F.col(y).alias("y")).dropna(subset=["x", "y"])
     )
-    least_squares = record(
-        level=F.avg("y"), slope=F.try_divide(F.covar_pop("x", "y"), F.var_pop("x"))
-    )
-    open_groups = (
-        points.groupBy(keys)
-        .agg(
-            F.count("*").alias("points"),
-            F.avg("x").alias("centre"),
-            F.min("x").alias("x_min"),
-            F.max("x").alias("x_max"),
-            F.array_repeat(least_squares, len(_DAMPINGS)).alias("candidates"),
-        )
-        .where(F.col("x_min") < F.col("x_max"))
-    )
+    open_groups = checkpointed(_least_squares_start(points, keys))
     # The open groups only ever get fewer, so one measurement covers all iterations.
     is_small = fits_broadcast(open_groups)
 
-    sums = _sums(threshold)
-    steps = F.transform(F.lit(list(_DAMPINGS)), _step)
-    bound = _least_possible_loss(F.col("steps")[0], threshold)
-    slack = F.greatest(tolerance * bound, _NEGLIGIBLE_MEAN_LOSS * F.col("points"))
-    moved = F.transform(
-        "steps",
-        lambda step: record(
-            level=F.col("level") + F.coalesce(step["level"], F.lit(0.0)),
-            slope=F.col("slope") + F.coalesce(step["slope"], F.lit(0.0)),
-        ),
-    )
-
     finished = []
     for iteration in range(1, max_iterations + 1):
         lines = open_groups.select(*keys, *_ABOUT_GROUP, F.inline(F.array_distinct("candidates")))
-        tried = (
-            points.join(F.broadcast(lines) if is_small else lines, keys)
-            .withColumn("z", F.col("x") - F.col("centre"))
-            .withColumn("error", F.col("y") - F.col("level") - F.col("slope") * F.col("z"))
-            .groupBy(*lines.columns)
-            .agg(*sums)
-        )
-        others = (name for name in tried.columns if name not in (*keys, "loss"))
-        state = checkpointed(
-            tried.groupBy(keys)
-            .agg(F.min(F.struct("loss", *others)).alias("best"))
-            .select(*keys, "best.*", F.lit(iteration).alias("iterations"))
-            .withColumn("steps", steps)
-            .withColumns({"is_close": holds(F.col("loss") <= bound + slack), "candidates": moved})
-        )
+        best = _best_lines(points, F.broadcast(lines) if is_small else lines, keys, sums)
+        stepped = best.withColumns({"steps": steps, "iterations": F.lit(iteration)})
+        state = checkpointed(stepped.withColumns(verdict))
         finished.append(state.where("is_close"))
         open_groups = state.where(~F.col("is_close"))
         if open_groups.isEmpty():

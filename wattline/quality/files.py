@@ -18,7 +18,8 @@ def column_profile(files: MarketFiles) -> DataFrame:
     """Per file and column: missing and negative values, beside the file's repaired end times.
 
     Fields are counted by position before any header is looked at. Every readable line has a
-    first field, so that position's count is the file's number of lines.
+    first field, so that position's count is the file's number of lines. A file's counts then
+    travel as one map with an entry per field of its longest line.
     """
     lines = files.with_local_times().where(is_readable())
     cells = lines.select(

@@ -30,6 +30,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def queries_of(package: str) -> dict[str, Query]:
+    """One package's queries by name, in the order in which they are written."""
     module = import_module(f"wattline.{package}.queries")
     return {
         name: value

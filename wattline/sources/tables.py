@@ -77,9 +77,11 @@ class Table:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with ``rows``; none if there is no table yet."""
-        base = self._base_for(rows)
-        nearby, _ = _split(base.folders, base.layout.partitions_of(rows) if base.folders else set())
-        return self._scan(base, nearby)
+        version = self._current()
+        if version is None:
+            return rows.limit(0)
+        nearby, _ = _split(version.folders, version.layout.partitions_of(rows))
+        return self._scan(version, nearby)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""

@@ -1,11 +1,12 @@
 """The marts: the energy-type dimension, the hourly balance and the quarter-hour mix."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.bitsets import bit_of_name
 from wattline.functions.calendar import YEAR_PARTS, calendar_columns
-from wattline.functions.columns import flag
+from wattline.functions.clock import hour_start, local_date, local_hour
+from wattline.functions.columns import flag, with_costly_columns
 from wattline.market import CATEGORIES, CONSUMPTION_SERIES, ENERGY_TYPES
 from wattline.warehouse.current import (
     GENERATION_KEY,
@@ -56,10 +57,16 @@ def energy_type_dimension(generation: DataFrame) -> DataFrame:
     )
 
 
+def _by_local_hour(rows: DataFrame) -> GroupedData:
+    """Group by ``LOCAL_HOUR_KEY``, so that later filters on it don't repeat the zone arithmetic."""
+    local = {"berlin_date": local_date("timestamp_utc"), "hour_berlin": local_hour("timestamp_utc")}
+    return with_costly_columns(rows.drop(*local), **local).groupBy(LOCAL_HOUR_KEY)
+
+
 def hourly_generation(generation: DataFrame) -> DataFrame:
     """Total generation and the number of distinct types and categories, per region and local hour.
 
-    The usual names are folded into bit sets, so the largest table shrinks to one row per key
+    The usual names are folded into bit sets, so the largest table shrinks to a row per UTC hour
     before it is shuffled. Any other name stays a grouping column, which keeps the counts exact.
     """
     type_bit, category_bit = F.col("type_bit"), F.col("category_bit")
@@ -67,7 +74,8 @@ def hourly_generation(generation: DataFrame) -> DataFrame:
         generation.withColumn("type_bit", bit_of_name("energy_type", ENERGY_TYPES))
         .withColumn("category_bit", bit_of_name("category", CATEGORIES))
         .groupBy(
-            *LOCAL_HOUR_KEY,
+            "region_id",
+            hour_start("timestamp_utc").alias("timestamp_utc"),
             F.when(type_bit == 0, F.col("energy_type")).alias("other_type"),
             F.when(category_bit == 0, F.col("category")).alias("other_category"),
         )
@@ -81,7 +89,7 @@ def hourly_generation(generation: DataFrame) -> DataFrame:
     def distinct_count(bits: Column, others: str) -> Column:
         return (F.bit_count(F.bit_or(bits)) + F.size(F.collect_set(others))).cast("long")
 
-    return folded.groupBy(LOCAL_HOUR_KEY).agg(
+    return _by_local_hour(folded).agg(
         F.sum("generation_mwh").alias("total_generation_mwh"),
         distinct_count(type_bit, "other_type").alias("energy_types_count"),
         distinct_count(category_bit, "other_category").alias("energy_categories_count"),
@@ -90,7 +98,7 @@ def hourly_generation(generation: DataFrame) -> DataFrame:
 
 def hourly_load(consumption: DataFrame) -> DataFrame:
     """Mean grid load and mean residual load per region and local hour."""
-    return consumption.groupBy(LOCAL_HOUR_KEY).agg(
+    return _by_local_hour(consumption).agg(
         F.avg("grid_load").alias("total_grid_load_mwh"),
         F.avg("residual_load").alias("avg_residual_load_mwh"),
     )
@@ -99,7 +107,7 @@ def hourly_load(consumption: DataFrame) -> DataFrame:
 def hourly_prices(prices: DataFrame) -> DataFrame:
     """Price statistics per region and local hour."""
     price = F.col("price_eur_mwh")
-    return prices.groupBy(LOCAL_HOUR_KEY).agg(
+    return _by_local_hour(prices).agg(
         F.avg(price).alias("avg_price_eur_mwh"),
         F.min(price).alias("min_price_eur_mwh"),
         F.max(price).alias("max_price_eur_mwh"),

@@ -81,7 +81,7 @@ MODELS: dict[str, Model] = {
 
 
 def derive(name: str, given: Mapping[str, DataFrame]) -> DataFrame:
-    """A model's rows as one lazy plan over the ``given`` tables, with nothing stored in between."""
+    """A model's rows, computed from the ``given`` tables without storing the models in between."""
     if name in given:
         return given[name]
     model = MODELS[name]
@@ -89,6 +89,7 @@ def derive(name: str, given: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def with_stamp(rows: DataFrame) -> DataFrame:
+    """Add the time of writing."""
     return rows.withColumn(STAMP, F.current_timestamp())
 
 
@@ -105,6 +106,7 @@ class Warehouse:
     grain: str = "month"
 
     def table(self, name: str) -> Table:
+        """The table that stores a model, with the model's layout."""
         model, layout = MODELS[name], Layout()
         if model.time:
             grain = self.grain if model.quarter_hourly else "year"

@@ -4,13 +4,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattline.functions.bitsets import bit, count_distinct_small, has_bit
-from wattline.functions.calendar import (
-    SHORT_CALENDAR,
-    calendar_columns,
-    day_name,
-    month_name,
-    within,
-)
+from wattline.functions.calendar import SHORT_CALENDAR, calendar_columns, day_name, month_name
+from wattline.functions.clock import in_local_period
 from wattline.functions.columns import first_match, record
 from wattline.functions.numeric import or_zero, percent, rounded, row_sum, sum_where
 from wattline.market import HOURS_PER_DAY, STUDY_PERIOD, Period
@@ -113,7 +108,7 @@ def energy_production_stacked(
     load counting as 0. Periods are dated by their last day; yearly rows hold the year in the
     month columns, which the charts use as their axis.
     """
-    in_period, day = within("berlin_date", period), F.col("berlin_date")
+    in_period, day = in_local_period("timestamp_utc", period), F.col("berlin_date")
     periods = F.array(
         record(granularity="DAILY", date=day),
         record(granularity="MONTHLY", date=F.last_day(day)),

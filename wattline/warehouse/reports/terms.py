@@ -13,10 +13,12 @@ GREEN_DAY_HOURS = 12
 
 
 def hourly_price() -> Column:
+    """The mean price of an hour of the balance."""
     return F.col("avg_price_eur_mwh")
 
 
 def is_surplus_hour() -> Column:
+    """Generation exceeded load. Never null: an hour without load has no surplus."""
     return F.col("is_surplus") == 1
 
 
@@ -30,10 +32,12 @@ def green_flag() -> Column:
 
 
 def is_green_day() -> Column:
+    """For a row of the daily summary: wind and solar covered at least half of the day."""
     return F.col("renewable_sufficient_hours") >= GREEN_DAY_HOURS
 
 
 def net_balance() -> Column:
+    """Generation minus load, null without load."""
     return F.col("total_generation_mwh") - F.col("total_grid_load_mwh")
 
 
