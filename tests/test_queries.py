@@ -5,6 +5,7 @@ forbidden, which exercises the plans that large data would get.
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -46,4 +47,7 @@ def test_query_matches_its_sql(results, name, delivery):
 
 
 def test_every_query_says_what_it_is_for():
-    assert [name for name, query in all_queries().items() if not query.__doc__] == []
+    described = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    for name, query in all_queries().items():
+        assert query.__doc__
+        assert f"| `{name}` |" in described

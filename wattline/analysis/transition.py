@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.calendar import a_year_earlier, month_start, within
-from wattline.functions.clock import local_date
-from wattline.functions.columns import first_match, record
+from wattline.functions.calendar import a_year_earlier, month_start
+from wattline.functions.clock import in_local_period, local_date
+from wattline.functions.columns import record
 from wattline.functions.numeric import or_zero, percent, percent_change, rounded, sum_where
 from wattline.market import STEPS_PER_HOUR, Period
 from wattline.operators.blocks import with_neighbours
@@ -48,15 +48,14 @@ def mix_before_and_after(
 ) -> DataFrame:
     """Each source's mean output and share among the sources, per region, in two periods.
 
-    ``generation`` is wide, with one row per region and instant, and has ``start_local``.
+    ``generation`` is wide, with one row per region and ``start_utc``. Periods are local dates.
     """
-    day = F.col("start_local").cast("date")
-    period = first_match({"before": within(day, before), "after": within(day, after)}, None)
+    is_before, is_after = (in_local_period("start_utc", period) for period in (before, after))
     group = ["region_id", "period"]
     all_sources = F.sum("mean_mwh").over(Window.partitionBy(group))
     return (
-        generation.withColumn("period", period)
-        .where(F.col("period").isNotNull())
+        generation.where(is_before | is_after)
+        .withColumn("period", F.when(is_before, "before").otherwise("after"))
         .groupBy(group)
         .agg(*(F.avg(name).alias(name) for name in sources))
         .unpivot(group, list(sources), "energy_type", "mean_mwh")

@@ -54,11 +54,11 @@ def _round_trip(rows: DataFrame, folder: str) -> DataFrame:
 
 def export_generation(delivery: Delivery, folder: str, period: Period = INGEST_PERIOD) -> DataFrame:
     """Export all generation series side by side to a new folder, and read the export back."""
-    items = Fetches(delivery, GENERATION, period).items(for_export=True)
+    items = Fetches(delivery, GENERATION, period, for_export=True).items()
     return _round_trip(wide_generation(items), folder).drop("epoch_ms")
 
 
 def export_prices(delivery: Delivery, folder: str, period: Period = INGEST_PERIOD) -> DataFrame:
     """Export day-ahead prices to a new folder, and read the export back."""
-    items = Fetches(delivery, PRICE, period).items(for_export=True)
+    items = Fetches(delivery, PRICE, period, for_export=True).items()
     return _round_trip(day_ahead_prices(items), folder)

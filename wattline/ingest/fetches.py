@@ -7,38 +7,44 @@ from wattline.ingest import chunks
 from wattline.ingest.catalog import series_by_filter
 from wattline.ingest.chunks import CHUNK_KEY, SERIES_KEY
 from wattline.market import Period
+from wattline.operators.lookup import Lookup
 from wattline.session import checkpointed
 from wattline.sources.delivery import Delivery
 from wattline.sources.schemas import CHUNK_INDEXES, CHUNK_PAYLOADS, SERIES_CATALOG
 
 
 class Fetches:
-    """Plans a dataset's chunks once, then reads only the planned payloads."""
+    """Plans a dataset's chunks once, then reads and parses only the planned payloads.
 
-    def __init__(self, delivery: Delivery, dataset: str, period: Period) -> None:
+    With ``for_export``, a series that ended before the period contributes only its last chunk.
+    """
+
+    def __init__(
+        self, delivery: Delivery, dataset: str, period: Period, for_export: bool = False
+    ) -> None:
         self._series = series_by_filter(delivery.read(SERIES_CATALOG), dataset)
-        self._payloads = self._of_dataset(delivery.read_spread(CHUNK_PAYLOADS, "fetch_id"))
-        polls = self._of_dataset(delivery.read_spread(CHUNK_INDEXES, "fetch_id"))
+        polls, self._payloads = (
+            delivery.read_spread(name, "fetch_id").join(self._series, "filter_id", "left_semi")
+            for name in (CHUNK_INDEXES, CHUNK_PAYLOADS)
+        )
         self._indexes = checkpointed(chunks.latest_indexes(polls))
-        self._plan = chunks.fetch_plan(self._indexes, period)
+        plan = chunks.fetch_plan(self._indexes, period)
+        self._plan = Lookup(plan.where("for_export") if for_export else plan, CHUNK_KEY)
+        # The plan's span lets the scan skip the files of other periods before the join.
+        first, last = self._plan.entries.agg(F.min("chunk_ms"), F.max("chunk_ms")).first()
+        in_span = self._payloads.where(F.col("chunk_ms").between(first, last))
+        self._parsed = chunks.parse_payloads(self._plan.join_to(in_span, "left_semi"))
 
-    def items(self, for_export: bool = False) -> DataFrame:
-        """The items of all planned chunks, or of those marked for export."""
-        plan = self._plan.where("for_export") if for_export else self._plan
-        return chunks.payload_items(self._parsed(plan), self._series)
+    def items(self) -> DataFrame:
+        """The well-formed items of the planned chunks."""
+        return chunks.payload_items(self._parsed, self._series)
 
     def problems(self) -> DataFrame:
         """What an ingest has to skip: chunks without a usable payload, series without an index."""
-        skipped = chunks.missing_chunks(self._plan, self._parsed(self._plan))
+        skipped = chunks.missing_chunks(self._plan.entries, self._parsed)
         requested = self._indexes.select(SERIES_KEY).union(self._payloads.select(SERIES_KEY))
         indexed = self._indexes.where(F.col("timestamps").isNotNull())
         unindexed = requested.distinct().join(indexed, SERIES_KEY, "left_anti")
         return skipped.unionByName(
             unindexed.withColumn("reason", F.lit("no_usable_index")), allowMissingColumns=True
         )
-
-    def _of_dataset(self, responses: DataFrame) -> DataFrame:
-        return responses.join(self._series, "filter_id", "left_semi")
-
-    def _parsed(self, plan: DataFrame) -> DataFrame:
-        return chunks.parse_payloads(self._payloads.join(plan, CHUNK_KEY, "left_semi"))

@@ -24,7 +24,7 @@ def _file_has(names: Sequence[str], name: str) -> Column:
 
 
 def _last_downloaded(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    rows = lines.select(*FRAME_KEY, *LINE_ORDER, "start_local", *names)
+    rows = lines.select(*FRAME_KEY, *LINE_ORDER, *names)
     return latest(rows, FRAME_KEY, LINE_ORDER).drop(*LINE_ORDER)
 
 
@@ -36,7 +36,7 @@ def downloaded_generation(files: MarketFiles, energy_types: Sequence[str]) -> Da
 def downloaded_prices(files: MarketFiles, zone: str = HOME_ZONE) -> DataFrame:
     """The last downloaded ``price_eur_mwh`` per region and instant, of files with the zone."""
     lines = files.with_values([zone], PRICE).where(_file_has([zone], zone))
-    return _last_downloaded(lines, [zone]).withColumnRenamed(zone, "price_eur_mwh")
+    return _last_downloaded(lines, ["start_local", zone]).withColumnRenamed(zone, "price_eur_mwh")
 
 
 def market_frame(files: MarketFiles, zone: str = HOME_ZONE) -> DataFrame:

@@ -31,11 +31,11 @@ class Layout:
     file_by: Sequence[str] = ()
 
     @classmethod
-    def by_time(cls, column: str, grain: str) -> "Layout":
-        """One folder per year, month or day of a date or timestamp column, in order of date."""
+    def by_time(cls, column: str, grain: str, then_by: Sequence[str] = ()) -> "Layout":
+        """One folder per year, month or day of a date or timestamp column, sorted by it."""
         day = f"cast({column} as date)"
         start = {"year": f"year({day})", "month": f"trunc({day}, 'month')", "day": day}[grain]
-        return cls({f"part_{grain}": start}, cluster_by=[column])
+        return cls({f"part_{grain}": start}, cluster_by=[column, *then_by])
 
     @classmethod
     def by_year(cls, column: str, cluster_by: Sequence[str]) -> "Layout":

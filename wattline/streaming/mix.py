@@ -15,7 +15,7 @@ from wattline.warehouse.current import (
     current_prices,
 )
 from wattline.warehouse.marts import MIX_COLUMNS, with_load_and_price
-from wattline.warehouse.models import MIX
+from wattline.warehouse.models import MIX, MODELS
 from wattline.warehouse.staging import stage_consumption, stage_generation, stage_prices
 
 
@@ -32,7 +32,7 @@ def start_mix_upsert(
     the mart equals a full refresh whatever the order of arrival. Each batch reads only the span
     of the static tables that it covers.
     """
-    mart = sink.table(MIX, "berlin_date")
+    mart = sink.table(MIX, MODELS[MIX].time, MODELS[MIX].then_by)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if mart.has_batch(batch_id):

@@ -5,7 +5,7 @@ in memory: each micro-batch is merged into the stored table, which is their stat
 records the last batch it took, so a batch that Spark replays after a stop is applied only once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +28,9 @@ class Sink:
     interval: str | None = None
     grain: str = "month"
 
-    def table(self, name: str, time: str | None = None) -> Table:
+    def table(self, name: str, time: str | None = None, then_by: Sequence[str] = ()) -> Table:
         """The named table. Writers give the ``time`` column that partitions it, if any."""
-        layout = Layout.by_time(time, self.grain) if time else Layout()
+        layout = Layout.by_time(time, self.grain, then_by) if time else Layout()
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
     def start(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:

@@ -28,7 +28,8 @@ class Model:
     """A table made by ``build`` from the tables named in ``reads``.
 
     With a ``time`` column it is partitioned by time: by year, or by the warehouse's grain
-    if it holds quarter-hours. ``stamped`` tables record when each row was written.
+    if it holds quarter-hours. Its files are sorted by that time and ``then_by``. ``stamped``
+    tables record when each row was written.
     """
 
     layer: str
@@ -36,6 +37,7 @@ class Model:
     reads: tuple[str, ...]
     time: str | None = None
     quarter_hourly: bool = False
+    then_by: tuple[str, ...] = ()
     stamped: bool = False
 
 
@@ -55,7 +57,13 @@ MODELS: dict[str, Model] = {
     "dim_energy_types": Model("mart", marts.energy_type_dimension, (STAGED_GENERATION,)),
     BALANCE: Model("mart", marts.energy_balance, STAGED_TABLES, "date"),
     MIX: Model(
-        "mart", marts.energy_mix, STAGED_TABLES, "berlin_date", quarter_hourly=True, stamped=True
+        "mart",
+        marts.energy_mix,
+        STAGED_TABLES,
+        time="berlin_date",
+        quarter_hourly=True,
+        then_by=("region_id", "timestamp_utc"),
+        stamped=True,
     ),
     DAILY: _report(summaries.daily_summary, BALANCE),
     "rpt_hourly_summary": _report(summaries.hourly_summary, BALANCE),
@@ -110,7 +118,7 @@ class Warehouse:
         model, layout = MODELS[name], Layout()
         if model.time:
             grain = self.grain if model.quarter_hourly else "year"
-            layout = Layout.by_time(model.time, grain)
+            layout = Layout.by_time(model.time, grain, model.then_by)
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
     def read(self, name: str) -> DataFrame:
