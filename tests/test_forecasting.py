@@ -1,4 +1,4 @@
-"""Forecasts, judged on held-out hours and checked for not seeing the future."""
+"""Forecasts, measured on held-out hours and checked for not seeing the future."""
 
 import numpy as np
 import pandas as pd
@@ -62,6 +62,12 @@ def relative_error(forecast, name: str) -> float:
     return np.abs(actual - predicted).mean() / np.abs(actual - baseline).mean()
 
 
+def chance_that_green_scores_higher(forecast) -> float:
+    scores, is_green = forecast["green_probability"].to_numpy(), forecast["is_green"].to_numpy()
+    assert ((scores >= 0) & (scores <= 1)).all()
+    return (scores[is_green, None] > scores[~is_green]).mean()
+
+
 def assert_examples(forecast, sample: Delivery, table: str, measure: str, lag: int, columns: str):
     sql = HELD_OUT_EXAMPLES.format(table=table, measure=measure, lag=lag, columns=columns)
     expected = run_sql(sample.folder, sql)
@@ -82,9 +88,46 @@ def test_load_forecast_beats_yesterdays_load(loads, sample):
 
 def test_green_hours_outscore_the_others(greens, sample):
     assert_examples(greens, sample, RAW_CONSUMPTION, "residual_load", 12, "value < 0 AS is_green")
-    scores, is_green = greens["green_probability"].to_numpy(), greens["is_green"].to_numpy()
-    assert ((scores >= 0) & (scores <= 1)).all()
-    assert (scores[is_green, None] > scores[~is_green]).mean() > 0.85
+    assert chance_that_green_scores_higher(greens) > 0.85
+
+
+@pytest.fixture(scope="module")
+def toy_market(spark):
+    """Made-up raw prices and consumption with a weekly rhythm, sun, drifting wind and odd rows.
+
+    The second region is a hundred times larger and only appears after the split.
+    """
+    rng, offers, demand = np.random.default_rng(6), [], []
+    for region, size, start in ((1, 100, "2024-11-10"), (2, 10_000, "2025-01-01")):
+        wind = 0.0
+        for hour in pd.date_range(start, "2025-01-25", freq="h").to_pydatetime():
+            wind = 0.98 * wind + rng.normal(0, 0.06)
+            tightness = 0.5 - wind - 0.8 * max(0, np.cos((hour.hour - 11) * np.pi / 12))
+            is_weekend = (hour + pd.Timedelta(hours=1)).weekday() >= 5
+            load = size * (0.75 if is_weekend else 1) * rng.normal(1, 0.01)
+            cost = 20 + 100 * tightness + rng.normal(0, 4) + 900 * (rng.random() < 0.005)
+            loads, costs = [load] * 3, [cost]
+            if rng.random() < 0.05:
+                loads, costs = [*loads, rng.choice([None, 0.0, -load])], [cost, cost, None]
+            if rng.random() > 0.02:
+                demand += [consumption(hour, value, load * tightness, region) for value in loads]
+                offers += [price(hour, value, region) for value in costs]
+    return frame(spark, RAW_PRICES, offers), frame(spark, RAW_CONSUMPTION, demand)
+
+
+def test_what_is_learned_carries_over_to_an_unseen_region(toy_market):
+    offers, demand = toy_market
+    by_price, by_load, by_green = (
+        forecast.where(F.col("region_id") == 2).toArrow()
+        for forecast in (
+            forecast_price(offers, demand),
+            forecast_load(demand),
+            forecast_green_hours(demand),
+        )
+    )
+    assert relative_error(by_price, "price") < 0.7
+    assert relative_error(by_load, "load") < 0.5
+    assert chance_that_green_scores_higher(by_green) > 0.85
 
 
 def assert_blind_for(hours: int, original, column: str, rerun) -> None:

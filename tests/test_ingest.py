@@ -194,6 +194,6 @@ def test_gates_part_readings_into_loaded_and_quarantined(spark, catalog, tmp_pat
 
 def test_the_night_window_is_a_parameter(spark, catalog):
     rows = [reading("photovoltaics", f"2024-06-01 {hour:02}:00", 1.0) for hour in (0, 1, 3, 23)]
-    judged = apply_gates(frame(spark, schemas.LAKE_READINGS, rows), catalog, Night(1, 3))
-    held_back = judged.where("outcome = 'solar_at_night'")
+    checked = apply_gates(frame(spark, schemas.LAKE_READINGS, rows), catalog, Night(1, 3))
+    held_back = checked.where("outcome = 'solar_at_night'")
     assert rows_of(held_back, "reading_utc") == [(at("2024-06-01 01:00"),)]

@@ -1,6 +1,6 @@
 """What happens when wind and solar approach or exceed demand, studied on the market frame."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.clock import local_date, local_hour, local_time
@@ -8,6 +8,7 @@ from wattline.functions.columns import record
 from wattline.functions.numeric import or_zero, row_sum, sum_where
 from wattline.market import HOURS_PER_DAY, STEPS_PER_HOUR
 from wattline.market_files.frame import FRAME_KEY
+from wattline.operators.lookup import Lookup
 from wattline.operators.quantiles import exact_quantiles
 from wattline.operators.ranking import repeatable_sample
 from wattline.session import checkpointed
@@ -107,28 +108,25 @@ def surplus_calendar(frame: DataFrame) -> DataFrame:
 
 
 def record_day_profile(frame: DataFrame) -> DataFrame:
-    """The whole UTC day on which each region's wind and solar share peaked, the first if tied.
-
-    The rank filter is applied in every task before the last shuffle, so only each task's best
-    day of a region travels on.
-    """
-    moment = F.struct((-F.col("re_share")).alias("shortfall"), "start_utc")
-    best_of_day = F.min(F.when(F.col("re_share").isNotNull(), moment))
+    """The whole UTC day on which each region's wind and solar share peaked, the first if tied."""
+    shown = [*STACKED_SOURCES, "grid_load", "re_share"]
+    rows = checkpointed(frame.select(*FRAME_KEY, *shown))
+    best = F.min(record(shortfall=-F.col("re_share"), instant=F.col("start_utc")))
+    records = rows.dropna(subset="re_share").groupBy("region_id").agg(
+        best["instant"].alias("record_utc"), (100 * F.max("re_share")).alias("record_share_pct")
+    )
+    record_day = F.col("record_utc").cast("date")
     return (
-        frame.withColumn("record_day", F.col("start_utc").cast("date"))
-        .withColumn("best", best_of_day.over(Window.partitionBy("region_id", "record_day")))
-        .where(F.col("best").isNotNull())
-        .withColumn("day_rank", F.rank().over(Window.partitionBy("region_id").orderBy("best")))
-        .where(F.col("day_rank") == 1)
+        Lookup(records, ["region_id"])
+        .join_to(rows, "inner")
+        .where(F.col("start_utc").cast("date") == record_day)
         .select(
             *FRAME_KEY,
             local_time("start_utc").alias("start_local"),
-            "record_day",
-            (-100 * F.col("best.shortfall")).alias("record_share_pct"),
-            (F.col("start_utc") == F.col("best.start_utc")).alias("is_record"),
-            *STACKED_SOURCES,
-            "grid_load",
-            "re_share",
+            record_day.alias("record_day"),
+            "record_share_pct",
+            (F.col("start_utc") == F.col("record_utc")).alias("is_record"),
+            *shown,
         )
     )
 

@@ -48,5 +48,8 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark moves a filter below a projection by pasting the projected expression into it, which
     would parse a text again for every mention. Filters can't pass a generator, so the columns
     are produced by a generator of one element.
+
+    A generator also starts a new method in Spark's generated code. That matters after several
+    sort-merge joins, where one method for everything is more than the JVM manages to optimise.
     """
     return rows.select("*", F.inline(F.array(record(**columns))))

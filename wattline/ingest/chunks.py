@@ -123,7 +123,7 @@ def payload_items(parsed: DataFrame, series: DataFrame) -> DataFrame:
 def current_readings(items: DataFrame) -> DataFrame:
     """The most recently fetched value per region, series and instant. A null erases nothing."""
     published = items.where(F.col("reading").isNotNull())
-    return latest(published, ["region_id", "epoch_ms", "series_name"], ITEM_ORDER).select(
+    return latest(published, ["region_id", "series_name", "epoch_ms"], ITEM_ORDER).select(
         "region_id",
         "series_name",
         from_epoch_millis("epoch_ms").alias("reading_utc"),

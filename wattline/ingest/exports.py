@@ -24,7 +24,7 @@ def _last_fetched(items: DataFrame, *keys: str) -> DataFrame:
 def wide_generation(items: DataFrame) -> DataFrame:
     """One row per region and instant that any series has; a column per type, 0 where absent."""
     return (
-        _last_fetched(items, "region_id", "epoch_ms", "series_name")
+        _last_fetched(items, "region_id", "series_name", "epoch_ms")
         .groupBy("region_id", "epoch_ms")
         .agg(
             from_epoch_millis("epoch_ms").alias("timestamp_utc"),

@@ -43,7 +43,7 @@ def _with_lanes(rows: DataFrame) -> DataFrame:
     Losers get their heat's number as ``lane`` and stay spread out from then on. Winners get a
     null lane, so at most ``_LANES`` copies of any reading ever meet in one task.
     """
-    heat = Window.partitionBy("region_id", "reading_utc", "series_name", "lane")
+    heat = Window.partitionBy(*_SERIES, "reading_utc", "lane")
     place = F.row_number().over(heat.orderBy(*map(F.desc, FILE_ORDER)))
     in_heats = rows.withColumn("lane", F.spark_partition_id() % _LANES)
     return in_heats.withColumn("lane", F.when(place > 1, F.col("lane")))
@@ -56,7 +56,7 @@ def _carried_over(rows: DataFrame) -> DataFrame:
     return days.withColumns({"reading_utc": earlier, "is_marker": F.lit(True)}).drop("last")
 
 
-def _judge(rows: DataFrame, night: Night) -> DataFrame:
+def _outcomes(rows: DataFrame, night: Night) -> DataFrame:
     """The outcome of readings that have an instant and a known series.
 
     One shuffle by region and day serves all three questions that involve other rows: whether a
@@ -103,24 +103,23 @@ def apply_gates(readings: DataFrame, catalog: DataFrame, night: Night = Night())
         F.when(is_dated, "unknown_series").otherwise("no_timestamp").alias("outcome"),
         F.lit(False).alias("after_gap"),
     )
-    return _judge(rows.where(is_dated & is_known), night).unionByName(malformed)
+    return _outcomes(rows.where(is_dated & is_known), night).unionByName(malformed)
 
 
 def gated_load(
     readings: DataFrame, catalog: DataFrame, folder: str, night: Night = Night()
 ) -> tuple[DataFrame, DataFrame]:
-    """Judge all readings first, then store the tables ``loaded`` and ``quarantine``.
+    """Check all readings first, then store the tables ``loaded`` and ``quarantine``.
 
     Returns both as stored. The first can be handed to ``load_years``.
     """
     spark = readings.sparkSession
-    judged = checkpointed(apply_gates(readings, catalog, night))
+    checked = checkpointed(apply_gates(readings, catalog, night))
     passed = F.col("outcome") == LOADED
-    loaded, quarantined = run_together(
-        spark,
-        [
-            partial(Table(spark, f"{folder}/loaded", _LOADED_LAYOUT).replace, judged.where(passed)),
-            partial(Table(spark, f"{folder}/quarantine").replace, judged.where(~passed)),
-        ],
-    )
+    tables = {
+        Table(spark, f"{folder}/loaded", _LOADED_LAYOUT): checked.where(passed),
+        Table(spark, f"{folder}/quarantine"): checked.where(~passed),
+    }
+    writes = [partial(table.replace, rows) for table, rows in tables.items()]
+    loaded, quarantined = run_together(spark, writes)
     return loaded, quarantined

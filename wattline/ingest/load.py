@@ -78,7 +78,7 @@ def generation_rows(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     is_shut_down = (F.col("series_name") == "nuclear") & F.col("reading").isNull()
     wanted = readings.where(~is_shut_down).join(series, "series_name", "left_semi")
     return (
-        _newest(wanted, "region_id", "reading_utc", "series_name")
+        _newest(wanted, "region_id", "series_name", "reading_utc")
         .join(series, "series_name")
         .withColumnsRenamed({"series_name": "energy_type", "reading": "value_mwh"})
         .select(

@@ -16,26 +16,28 @@ GENERATION_KEY = [*INSTANT_KEY, "energy_type"]
 GENERATION_PRECEDENCE = ["loaded_at", "generation_mwh", "category"]
 
 
-def _current(staged: DataFrame, key: list[str], precedence: list[str]) -> DataFrame:
+def _current(staged: DataFrame, series: list[str], precedence: list[str]) -> DataFrame:
+    """Readings arrive in runs per series, which sort fastest with the instant as the last key."""
+    key = [*series, "timestamp_utc"]
     return latest(staged.select(*key, *precedence), key, precedence)
 
 
 def current_generation(staged: DataFrame) -> DataFrame:
     """One row per region, instant and energy type."""
-    return _current(staged, GENERATION_KEY, GENERATION_PRECEDENCE)
+    return _current(staged, SERIES_KEY, GENERATION_PRECEDENCE)
 
 
 def current_generation_values(staged: DataFrame) -> DataFrame:
     """``current_generation`` for jobs that don't need the category."""
-    return _current(staged, GENERATION_KEY, ["loaded_at", "generation_mwh"]).drop("loaded_at")
+    return _current(staged, SERIES_KEY, ["loaded_at", "generation_mwh"]).drop("loaded_at")
 
 
 def current_consumption(staged: DataFrame) -> DataFrame:
     """One row per region and instant."""
-    return _current(staged, INSTANT_KEY, ["loaded_at", *CONSUMPTION_SERIES]).drop("loaded_at")
+    return _current(staged, ["region_id"], ["loaded_at", *CONSUMPTION_SERIES]).drop("loaded_at")
 
 
 def current_prices(staged: DataFrame) -> DataFrame:
     """One row per region and instant, whatever its price type."""
     precedence = ["loaded_at", "price_eur_mwh", "price_type"]
-    return _current(staged, INSTANT_KEY, precedence).drop("loaded_at")
+    return _current(staged, ["region_id"], precedence).drop("loaded_at")

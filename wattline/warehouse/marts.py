@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.bitsets import bit_of_name
-from wattline.functions.calendar import YEAR_PARTS, calendar_columns
+from wattline.functions.calendar import YEAR_PARTS
 from wattline.functions.clock import hour_start, local_date, local_hour
 from wattline.functions.columns import flag, with_costly_columns
 from wattline.market import CATEGORIES, CONSUMPTION_SERIES, ENERGY_TYPES
@@ -15,7 +15,7 @@ from wattline.warehouse.current import (
     current_generation,
     current_prices,
 )
-from wattline.warehouse.staging import price_category, with_time_columns
+from wattline.warehouse.staging import price_category, time_columns
 
 LOCAL_HOUR_KEY = ["region_id", "berlin_date", "hour_berlin"]
 MIX_COLUMNS = (
@@ -131,16 +131,16 @@ def energy_balance(generation: DataFrame, consumption: DataFrame, prices: DataFr
     row, and generation is summed over the hour while load is averaged. For a balance in
     consistent units see ``wattline.analysis.balance``.
     """
-    return (
+    compared = balance_columns(F.col("total_generation_mwh"), F.col("total_grid_load_mwh"))
+    hours = (
         hourly_generation(generation)
         .join(hourly_load(consumption), LOCAL_HOUR_KEY, "left")
         .join(hourly_prices(prices), LOCAL_HOUR_KEY, "left")
         .withColumnRenamed("berlin_date", "date")
-        .select(
-            "*",
-            *balance_columns(F.col("total_generation_mwh"), F.col("total_grid_load_mwh")),
-            *calendar_columns("date", YEAR_PARTS),
-        )
+        .select("*", *compared)
+    )
+    return with_costly_columns(
+        hours, year=F.year("date"), month=F.month("date"), quarter=F.quarter("date")
     )
 
 
@@ -153,8 +153,11 @@ def with_load_and_price(
     """
     energy, price = F.col("generation_mwh"), F.col("price_eur_mwh")
     joined = generation.join(consumption, INSTANT_KEY, "left").join(prices, INSTANT_KEY, "left")
-    return with_time_columns(joined).withColumns(
+    times = time_columns()
+    dated = with_costly_columns(joined, berlin_date=times.pop("berlin_date"))
+    return dated.withColumns(
         {
+            **times,
             "price_category": price_category(price),
             "generation_share_pct": F.try_divide(energy, F.col("grid_load")),
             "generation_revenue_eur": price * energy,

@@ -17,19 +17,21 @@ _LEADING = ("region_id", "timestamp_utc", "berlin_time", "berlin_date")
 _TRAILING = ("date_string", "year", "month", "hour_berlin", "quarter", "loaded_at")
 
 
-def with_time_columns(rows: DataFrame) -> DataFrame:
-    """Add the local time, date and hour and the UTC calendar of ``timestamp_utc``."""
+def time_columns() -> dict[str, Column]:
+    """The local time, date and hour and the UTC calendar of ``timestamp_utc``."""
     utc = F.col("timestamp_utc")
-    return rows.withColumns(
-        {
-            "berlin_time": local_time(utc),
-            "berlin_date": local_date(utc),
-            "hour_berlin": local_hour(utc),
-            "year": F.year(utc),
-            "month": F.month(utc),
-            "quarter": F.quarter(utc),
-        }
-    )
+    return {
+        "berlin_time": local_time(utc),
+        "berlin_date": local_date(utc),
+        "hour_berlin": local_hour(utc),
+        "year": F.year(utc),
+        "month": F.month(utc),
+        "quarter": F.quarter(utc),
+    }
+
+
+def _timed(raw: DataFrame, measure: str) -> DataFrame:
+    return raw.where(F.col(measure).isNotNull()).withColumns(time_columns())
 
 
 def price_category(price: Column) -> Column:
@@ -39,7 +41,7 @@ def price_category(price: Column) -> Column:
 
 def stage_generation(raw: DataFrame) -> DataFrame:
     """Generation rows with a value. ``renewable_share_pct`` is a placeholder and always null."""
-    return with_time_columns(raw.where(F.col("value_mwh").isNotNull())).select(
+    return _timed(raw, "value_mwh").select(
         *_LEADING,
         "energy_type",
         "category",
@@ -51,7 +53,7 @@ def stage_generation(raw: DataFrame) -> DataFrame:
 
 def stage_consumption(raw: DataFrame) -> DataFrame:
     """Consumption rows with a grid load; the other two measures may be null."""
-    return with_time_columns(raw.where(F.col("grid_load").isNotNull())).select(
+    return _timed(raw, "grid_load").select(
         *_LEADING, "grid_load", "residual_load", "pumped_storage_consumption", *_TRAILING
     )
 
@@ -59,6 +61,6 @@ def stage_consumption(raw: DataFrame) -> DataFrame:
 def stage_prices(raw: DataFrame) -> DataFrame:
     """Price rows with a price, of any price type, labelled by how high it is."""
     price = F.col("price_eur_mwh")
-    return with_time_columns(raw.where(price.isNotNull())).select(
+    return _timed(raw, "price_eur_mwh").select(
         *_LEADING, price, "price_type", price_category(price).alias("price_category"), *_TRAILING
     )
