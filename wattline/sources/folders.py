@@ -1,4 +1,4 @@
-"""Listing folders and keeping small text files, on any file system that Spark can reach."""
+"""Listing folders and keeping small files, on any file system that Spark can reach."""
 
 import uuid
 
@@ -38,11 +38,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Fails if the name is taken."""
         target, draft = self._child(name), self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
