@@ -204,7 +204,7 @@ def _row(entry: dict, fetch: Callable[..., Record]) -> dict:
     if row["record_type"] != "revisit":
         return row | {"payload": record.payload}
     if original_range is None:
-        return row
+        return row | {"payload": None}
     original = fetch(**original_range)
     return row | {"refers_to": _page_id(original), "payload": original.payload}
 
