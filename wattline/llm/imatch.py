@@ -124,8 +124,8 @@ def _with_joined_fingerprint(rows: DataFrame, terms: DataFrame, name: str, text:
         .agg(F.arrow_udf(sign, "string")(F.sort_array(F.collect_set("term"))).alias("signed"))
     )
     keyed = rows.select(_digest(text).alias(key), F.struct("*").alias(whole_row))
-    completed = F.col(whole_row).withField(name, F.coalesce("signed", key))
-    return salted_join(keyed, signed, [key], "left").select(F.inline(F.array(completed)))
+    completed = F.col(whole_row).withField(name, F.coalesce("signed", key)).alias("row")
+    return salted_join(keyed, signed, [key], "left").select(completed).select("row.*")
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
