@@ -7,8 +7,8 @@ import numpy as np
 _STEPS = 300
 _LEARNING_RATE = 0.5
 _INTERCEPT_RATE = 4.0
-_L1_PENALTY = 5e-5
-_L2_PENALTY = 1e-5
+_L1_PENALTY = 1e-5
+_L2_PENALTY = 2e-5
 _CALIBRATION_EVERY = 5
 
 

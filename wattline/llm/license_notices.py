@@ -1,10 +1,13 @@
 """Templates of licence notices, and the labelled paragraphs that are made from them."""
 
 import random
+import re
 from collections.abc import Iterator, Sequence
 
 UNKNOWN = "unknown"
 
+_SHORT_WORDS = 12
+
 # The usual names and SPDX identifiers of each family of licences.
 NAMES = {
     "mit": ("MIT", "MIT License", "Expat License"),
@@ -125,23 +128,29 @@ def labelled_paragraphs(
 ) -> Iterator[tuple[str, str]]:
     """Notices with words dropped and sentences added, and paragraphs of the unknown class.
 
-    A reservation of rights often precedes a grant, and then the grant counts.
+    Long notices are often quoted in part, so they get more variations. A reservation of rights
+    often precedes a grant, and then the grant counts.
     """
     chance = random.Random(seed)
 
     def varied(text: str, surroundings: Sequence[str]) -> str:
         words = text.split()
-        if len(words) > 12:
-            words = [word for word in words if not word.islower() or chance.random() > 0.1]
+        if len(words) > _SHORT_WORDS:
+            count = chance.randint(_SHORT_WORDS // 2, len(words))
+            start = chance.randint(-count // 4, len(words) - count)
+            quoted = range(start, start + count)
+            words = [word for at, word in enumerate(words) if at in quoted or not word.islower()]
         parts = [" ".join(words), *chance.sample(surroundings, chance.randrange(3))]
         return " ".join(chance.sample(parts, len(parts)))
 
     for family in dict.fromkeys(family for family, _ in notices):
         texts = [text for other, text in notices if other == family]
-        for at in range(max(per_family, len(texts))):
-            yield family, varied(texts[at % len(texts)], (*_SURROUNDINGS, "All rights reserved."))
+        evenly = texts * (per_family // len(texts) + 1)
+        by_length = chance.choices(texts, [len(text) ** 2 for text in texts], k=per_family // 2)
+        for text in evenly + by_length:
+            yield family, varied(text, (*_SURROUNDINGS, "All rights reserved."))
 
-    words = sorted({word for _, text in notices for word in text.replace("-", " ").split()})
+    words = sorted({word for _, text in notices for word in re.findall(r"\b[^\W\d]+\b", text)})
     for _ in range(2 * per_family):
         yield UNKNOWN, varied(chance.choice(_LOOKALIKES), _SURROUNDINGS)
         yield UNKNOWN, " ".join(chance.sample(words, chance.randint(1, min(12, len(words)))))
