@@ -2,8 +2,8 @@
 
 Every token hashes to a slot with a sparse random *index vector*. Its *word vector* adds to that
 the direction of the summed index vectors of its neighbours in the training texts, so tokens that
-keep the same company end up close. A document is the mean of its word vectors and the mean step
-between consecutive ones; the steps show monotonous repetition, which a mean alone hides.
+keep the same company end up close. A document is the mean of its word vectors and their mean
+step from the ones just before; the steps show monotonous repetition, which a mean hides.
 
 Scoring is one pass over the documents with no shuffle. The model has a fixed size of 16 MB.
 """
@@ -103,15 +103,20 @@ def drop_low_quality(
 
 
 def pooled(texts: Iterable[bytes], word_vectors: np.ndarray) -> np.ndarray:
-    """One row per text: its mean word vector, then the mean absolute step between neighbours."""
+    """One row per text: its mean word vector, then the mean step from the two vectors before.
+
+    The smaller step counts, so that punctuation between repeats of a word doesn't hide them.
+    """
     rows = []
     for slots in map(_slots, texts):
         total, steps = np.zeros((2, _DIMENSIONS))
+        padded = np.concatenate([[0, 0], slots])
         for start in range(0, len(slots), _POOLED_AT_ONCE):
-            vectors = word_vectors.take(slots[start : start + _POOLED_AT_ONCE + 1], axis=0)
-            total += vectors[:_POOLED_AT_ONCE].sum(axis=0)
-            steps += np.abs(vectors[1:] - vectors[:-1]).sum(axis=0)
-        rows.append(np.concatenate([total / max(len(slots), 1), steps / max(len(slots) - 1, 1)]))
+            vectors = word_vectors.take(padded[start : start + _POOLED_AT_ONCE + 2], axis=0)
+            own = vectors[2:]
+            total += own.sum(axis=0)
+            steps += np.minimum(np.abs(own - vectors[1:-1]), np.abs(own - vectors[:-2])).sum(axis=0)
+        rows.append(np.concatenate([total, steps]) / max(len(slots), 1))
     return np.reshape(rows, (-1, 2 * _DIMENSIONS))
 
 
