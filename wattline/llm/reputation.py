@@ -49,19 +49,21 @@ def posteriors(counts: DataFrame, levels: Sequence[str]) -> DataFrame:
 
 
 def prior_strength(children: DataFrame, parent_keys: Sequence[str]) -> float:
-    """The beta prior's strength by the method of moments: the spread of siblings beyond chance."""
-    trials, bad = F.col("trials").cast("double"), F.col("bad").cast("double")
-    total, freedom = F.sum(trials), F.count("*") - 1
-    rate = F.sum(bad) / total
-    variance = rate * (1 - rate)
-    spread = F.sum(bad * bad / trials) - total * rate * rate
+    """The beta prior's strength by the method of moments: the spread of siblings beyond chance.
+
+    Children are weighted as Kleinman (1973) proposes, so that a huge one doesn't decide alone.
+    """
+    trials, share = F.col("trials"), _weight(_UNKNOWN_STRENGTH)
+    weight, rate = share * trials, F.col("bad") / trials
+    total = F.sum(weight)
+    mean = F.sum(weight * rate) / total
+    spread = F.sum(weight * rate * rate) - total * mean * mean
+    by_chance = mean * (1 - mean) * (F.sum(share) - F.sum(share * weight) / total)
+    at_most = mean * (1 - mean) * (total - F.sum(weight * weight) / total)
     excess, possible = (
         children.where(trials > 0)
         .groupBy(*parent_keys)
-        .agg(
-            (spread - variance * freedom).alias("excess"),
-            (variance * (total - F.sum(trials * trials) / total - freedom)).alias("possible"),
-        )
+        .agg((spread - by_chance).alias("excess"), (at_most - by_chance).alias("possible"))
         .agg(F.sum("excess"), F.sum("possible"))
         .first()
     )
