@@ -12,7 +12,7 @@ from tests.build import at, frame, quarters, rows_of
 from wattline.market import STEP
 from wattline.operators.blocks import BLOCK, PREVIOUS, steps_where, with_neighbours
 from wattline.operators.gaps import gaps
-from wattline.operators.huber import huber_lines
+from wattline.operators.huber import NotConvergedError, huber_lines
 from wattline.operators.latest import latest, missing_from
 from wattline.operators.lookup import Lookup
 from wattline.operators.quantiles import exact_quantiles
@@ -201,3 +201,10 @@ def test_huber_lines_reach_the_least_loss(spark):
         assert line.mean_loss == pytest.approx(loss, rel=1e-6, abs=1e-9)
         assert loss <= least_huber_loss(a, b) * 1.001 + 1e-6
         assert line.iterations < 30
+
+
+def test_a_line_that_is_not_proven_close_is_an_error(spark):
+    rows = [("a", float(x), 3.0 * x + (5_000 if x > 45 else 0)) for x in range(50)]
+    points = frame(spark, "name string, a double, b double", rows)
+    with pytest.raises(NotConvergedError):
+        huber_lines(points, ["name"], "a", "b", 1.0, tolerance=1e-12, max_iterations=1)

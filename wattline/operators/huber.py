@@ -6,7 +6,6 @@ group drops out once its loss is provably close to the least possible. While fit
 its ``slope`` and its ``level`` at the group's mean x, which keeps the sums well conditioned.
 """
 
-import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -18,8 +17,6 @@ from wattline.functions.numeric import or_zero
 from wattline.operators.lookup import fits_broadcast
 from wattline.session import checkpointed
 
-log = logging.getLogger(__name__)
-
 # How much weight the points beyond the threshold get in the curvature of a step. 1 is reweighted
 # least squares, which always descends; near 0 is Newton's method, which finishes quickly. Every
 # iteration tries them all and keeps the best.
@@ -28,6 +25,10 @@ _NEGLIGIBLE_MEAN_LOSS = 5e-7
 _ABOUT_GROUP = ["points", "centre", "x_min", "x_max"]
 
 
+class NotConvergedError(ArithmeticError):
+    """Some lines aren't proven to be within the tolerance of the best."""
+
+
 def _sums(threshold: float) -> list[Column]:
     """Aggregates over a line's ``error`` at offsets ``z`` from the centre: loss and derivatives."""
     error, z = F.col("error"), F.col("z")
@@ -126,8 +127,8 @@ def huber_lines(
     """Fit ``y = intercept + slope * x`` in every group that has two distinct ``x``.
 
     Returns the keys, ``points``, ``intercept``, ``slope``, ``mean_loss`` and ``iterations``. The
-    loss exceeds the least possible by at most the fraction ``tolerance``; groups that can't be
-    shown to be that close after ``max_iterations`` keep their best line, with a warning.
+    loss exceeds the least possible by at most the fraction ``tolerance``. If a group can't be
+    shown to be that close after ``max_iterations``, ``NotConvergedError`` is raised.
     """
     keys, sums, verdict = list(keys), _sums(threshold), _verdict(threshold, tolerance)
     steps = F.transform(F.lit(list(_DAMPINGS)), _step)
@@ -149,8 +150,7 @@ def huber_lines(
         if open_groups.isEmpty():
             break
     else:
-        log.warning("%d groups didn't converge in %d iterations", open_groups.count(), iteration)
-        finished.append(open_groups)
+        raise NotConvergedError(f"{open_groups.count()} groups need over {iteration} iterations")
 
     return reduce(DataFrame.unionByName, finished).select(
         *keys,
