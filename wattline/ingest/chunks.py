@@ -6,6 +6,7 @@ be cut off, and either can have been fetched many times.
 """
 
 import math
+import uuid
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +26,13 @@ ITEM_ORDER = [*FETCH_ORDER, "position"]
 
 INDEX_SCHEMA = "timestamps array<bigint>"
 PAYLOAD_SCHEMA = "series array<array<double>>"
-# A payload that holds anything but lists of numbers is read item by item, as compact JSON text.
-_IRREGULAR_PAYLOAD_SCHEMA = "series array<string>"
-_LEADING_PAIR = r"^\[(-?[0-9][^,\]]*,(?:null|-?[0-9][^,\]]*))[,\]]"
+# Any other payload is read item by item as JSON text, with an underscore put before every string
+# and field name: item text loses its quotes, and a string mustn't pass for a list or a number.
+_IRREGULAR_PAYLOAD_SCHEMA = "_series array<string>"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_FRACTIONAL_START = r"\[\s*+-?[0-9]++[.eE]"
+# A field name that no response can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 _HTTP_OK = 200
 _STRICT_JSON = {
@@ -41,17 +46,17 @@ _TIMESTAMP_RANGE_MS = (epoch_millis_of(date.min), epoch_millis_of(date.max))
 def _with_parsed(responses: DataFrame, name: str, body: Column, schema: str) -> DataFrame:
     """Add the one field of ``schema``; null unless the response is OK and a whole JSON object.
 
-    ``from_json`` ignores text after the object and salvages the start of a broken one. Inside an
-    envelope, the closing ``whole`` field is only reached if the body is exactly one JSON value.
+    ``from_json`` ignores text after the object and salvages the start of a broken one. So the body
+    is parsed as the first of two list items. The second, the seal, is reached in its place only if
+    the body is exactly one JSON value.
     """
-    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))
-    parsed = F.from_json(
-        envelope, f"body struct<{schema}>, whole boolean, unparsed string", _STRICT_JSON
-    )
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    envelope_schema = f"{_SEAL} array<struct<{schema}, {_SEAL} boolean>>, unparsed string"
+    parsed = F.from_json(envelope, envelope_schema, _STRICT_JSON)
     rows = with_costly_columns(responses, parsed=F.when(F.col("http_status") == _HTTP_OK, parsed))
-    is_valid = F.col("parsed.whole") & F.col("parsed.unparsed").isNull()
-    field = F.col("parsed.body")[schema.split()[0]]
-    return rows.withColumn(name, F.when(is_valid, field)).drop("parsed")
+    content, seal = (F.get(F.col("parsed")[_SEAL], place) for place in (0, 1))
+    is_valid = seal[_SEAL] & F.col("parsed.unparsed").isNull()
+    return rows.withColumn(name, F.when(is_valid, content[schema.split()[0]])).drop("parsed")
 
 
 def latest_indexes(indexes: DataFrame) -> DataFrame:
@@ -86,25 +91,28 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``series``, a payload's items as lists of numbers; null if the payload is unusable.
 
     Nearly all payloads fit ``PAYLOAD_SCHEMA``. The others take a slower path, on which a
-    malformed item becomes an empty one and doesn't cost its neighbours.
+    malformed item becomes null and doesn't cost its neighbours. So does a time that isn't written
+    as an integer, such as ``1.7e12``.
     """
 
-    def leading_pair(item: Column) -> Column:
-        return F.split(F.regexp_extract(item, _LEADING_PAIR, 1), ",").try_cast("array<double>")
+    def leading_pair(elements: Column) -> Column:
+        stamp, value = F.get(elements, 0).try_cast("long"), F.get(elements, 1)
+        is_pair = (F.size(elements) >= 2) & (value.isNull() | value.try_cast("double").isNotNull())
+        return F.when(is_pair, F.array(stamp.cast("double"), value.try_cast("double")))
 
-    # Item text loses its quotes, so a string that starts like a list is first made not to.
-    without_lookalikes = F.replace("body", F.lit('"['), F.lit('" ['))
-    irregular_body = F.when(F.isnull("regular"), without_lookalikes)
-    rows = _with_parsed(payloads, "regular", F.col("body"), PAYLOAD_SCHEMA)
+    regular_body = F.when(~F.col("body").rlike(_FRACTIONAL_START), F.col("body"))
+    irregular_body = F.when(F.isnull("regular"), F.regexp_replace("body", _JSON_STRING, '"_$1"'))
+    rows = _with_parsed(payloads, "regular", regular_body, PAYLOAD_SCHEMA)
     rows = _with_parsed(rows, "irregular", irregular_body, _IRREGULAR_PAYLOAD_SCHEMA)
-    series = F.coalesce("regular", F.transform("irregular", leading_pair))
+    items = F.transform("irregular", lambda item: F.from_json(item, "array<string>"))
+    series = F.coalesce("regular", F.transform(items, leading_pair))
     return rows.withColumn("series", series).drop("regular", "irregular")
 
 
 def payload_items(parsed: DataFrame, series: DataFrame) -> DataFrame:
     """One row per well-formed item of the payloads of ``series``, a ``series_by_filter`` view.
 
-    An item is well-formed if it is a list starting with whole milliseconds (``epoch_ms``) and a
+    An item is well-formed if it is a list starting with integer milliseconds (``epoch_ms``) and a
     finite number or null (``reading``). Its ``position`` orders repeats within one body.
     """
     stamp, value = F.get("item", 0), F.get("item", 1)
@@ -113,7 +121,7 @@ def payload_items(parsed: DataFrame, series: DataFrame) -> DataFrame:
         parsed.join(series, "filter_id")
         .select(*about, F.posexplode("series").alias("position", "item"))
         .where(F.size("item") >= 2)
-        .where((stamp == F.rint(stamp)) & stamp.between(*_TIMESTAMP_RANGE_MS))
+        .where(stamp.between(*_TIMESTAMP_RANGE_MS))
         .where(value.isNull() | (F.abs(value) < math.inf))
         .withColumns({"epoch_ms": stamp.try_cast("long"), "reading": value})
         .drop("item")
