@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.calendar import a_year_earlier, month_start
-from wattline.functions.clock import in_local_period, local_date
+from wattline.functions.bitsets import count_distinct_small
+from wattline.functions.calendar import a_year_earlier, month_start, within
+from wattline.functions.clock import in_local_period, local_date, near_local_dates
 from wattline.functions.columns import record
 from wattline.functions.numeric import or_zero, percent, percent_change, rounded, sum_where
-from wattline.market import STEPS_PER_HOUR, Period
+from wattline.market import STEPS_PER_HOUR, STUDY_PERIOD, Period
 from wattline.operators.blocks import with_neighbours
 from wattline.operators.lookup import broadcast_if_small
 from wattline.operators.ranking import with_rank
@@ -72,8 +73,8 @@ def _priced_generation(generation: DataFrame, prices: DataFrame) -> DataFrame:
 def event_impact(events: DataFrame, generation: DataFrame, prices: DataFrame) -> DataFrame:
     """Each type's mean generation and price in the calendar months before and after each event.
 
-    The event's own day belongs to neither side. Windows are spelled out as dates, so staged rows
-    outside all of them are dropped at the scan, and the rest meet the events as daily sums.
+    The event's own day belongs to neither side. The windows reach the scans as a few UTC ranges,
+    and the rows inside them meet the events as daily sums.
     """
     event_day, day = F.col("event_date"), F.col("berlin_date")
     around = F.sequence(F.add_months(event_day, -1), F.add_months(event_day, 1))
@@ -82,9 +83,10 @@ def event_impact(events: DataFrame, generation: DataFrame, prices: DataFrame) ->
         .where(day != event_day)
         .select("event_id", day, (day > event_day).alias("is_after"))
     )
-    near_events = (rows.join(windows, "berlin_date", "left_semi") for rows in (generation, prices))
+    dates = [found for (found,) in windows.select(day).distinct().collect()]
+    is_near = near_local_dates("timestamp_utc", dates)
     days = (
-        _priced_generation(*near_events)
+        _priced_generation(generation.where(is_near), prices.where(is_near))
         .groupBy("region_id", "energy_type", day)
         .agg(
             F.count("*").alias("readings"),
@@ -134,17 +136,25 @@ def monthly_mix(generation: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def coal_phase_out(generation: DataFrame, exit_year: int = COAL_EXIT_YEAR) -> DataFrame:
+def coal_phase_out(
+    generation: DataFrame,
+    exit_year: int = COAL_EXIT_YEAR,
+    baseline: Period = STUDY_PERIOD,
+    min_days: int = 7,
+) -> DataFrame:
     """Each coal region's monthly coal share against a straight path to zero at the exit year's end.
 
-    The path starts in the region's first month with coal, at that month's share. A positive
+    The path starts at the share of the ``baseline_month``: the first month that begins in
+    ``baseline``, has coal, and has readings on at least ``min_days`` days, by default a full weekly
+    cycle. Earlier months, and regions without such a month, have no target. A positive
     ``points_behind_target`` means more coal than the path allows.
     """
-    share, month = F.col("coal_share_pct"), F.col("month_start")
+    share, month, day = F.col("coal_share_pct"), F.col("month_start"), local_date("timestamp_utc")
     months = (
         current_generation_values(generation)
-        .groupBy("region_id", month_start(local_date("timestamp_utc")).alias("month_start"))
+        .groupBy("region_id", month_start(day).alias("month_start"))
         .agg(
+            count_distinct_small(F.dayofmonth(day)).alias("covered_days"),
             sum_where(F.col("energy_type").isin(*COAL), "generation_mwh").alias("coal_mwh"),
             F.sum("generation_mwh").alias("total_mwh"),
         )
@@ -154,34 +164,60 @@ def coal_phase_out(generation: DataFrame, exit_year: int = COAL_EXIT_YEAR) -> Da
     def months_left(since: Column) -> Column:
         return F.greatest(12 * (exit_year - F.year(since)) + 13 - F.month(since), F.lit(0))
 
-    first = F.min(F.when(share > 0, F.struct(month, share))).over(Window.partitionBy("region_id"))
-    remaining = or_zero(F.try_divide(months_left(month), months_left(F.col("first.month_start"))))
+    region, start = Window.partitionBy("region_id"), F.col("start.month_start")
+    can_start = (share > 0) & (F.col("covered_days") >= min_days) & within(month, baseline)
+    first = F.min(F.when(can_start, F.struct(month, share, "covered_days"))).over(region)
+    remaining = or_zero(F.try_divide(months_left(month), months_left(start)))
+    target = F.when(month >= start, F.col("start.coal_share_pct") * remaining)
     return (
-        months.withColumn("first", first)
-        .where(month >= F.col("first.month_start"))
-        .withColumn("target_share_pct", F.col("first.coal_share_pct") * remaining)
-        .withColumn("points_behind_target", share - F.col("target_share_pct"))
-        .drop("first")
+        months.withColumns({"start": first, "has_coal": F.bool_or(share > 0).over(region)})
+        .where("has_coal")
+        .select(
+            *months.columns,
+            start.alias("baseline_month"),
+            F.col("start.covered_days").alias("baseline_days"),
+            target.alias("target_share_pct"),
+            (share - target).alias("points_behind_target"),
+        )
     )
 
 
 def yearly_peaks(generation: DataFrame) -> DataFrame:
-    """Each series' highest sustained power per local year, and its growth since the first year.
+    """Each series' highest sustained power per local year, and its growth, season for season.
 
     This tracks installed capacity. A level counts as sustained if three quarter-hours in a row
     reach it, so a single glitch can't set the record. Ties go to the earliest.
+
+    Output depends on the season, so growth compares only the calendar months that a year shares
+    with its ``baseline_year``, the earliest year before it that shares any. Without one it is null.
     """
-    energy = F.col("generation_mwh")
+    energy, day = F.col("generation_mwh"), local_date("timestamp_utc")
     sustained_mw = STEPS_PER_HOUR * F.least("before", energy, "after")
-    peak = F.min(record(shortfall=-sustained_mw, instant=F.col("timestamp_utc")))
-    first_peak = F.first("peak_mw").over(Window.partitionBy(SERIES_KEY).orderBy("year"))
-    return (
+    months = checkpointed(
         with_neighbours(current_generation_values(generation), SERIES_KEY, "timestamp_utc", energy)
         .dropna(subset=["before", "after"])
-        .groupBy(*SERIES_KEY, F.year(local_date("timestamp_utc")).alias("year"))
-        .agg((0 - peak["shortfall"]).alias("peak_mw"), peak["instant"].alias("peak_utc"))
-        .withColumn("growth_pct", percent_change(first_peak, "peak_mw"))
+        .groupBy(*SERIES_KEY, F.year(day).alias("year"), F.month(day).alias("month"))
+        .agg(F.min(record(shortfall=-sustained_mw, instant=F.col("timestamp_utc"))).alias("peak"))
+        .withColumn("peak_mw", 0 - F.col("peak.shortfall"))
+    )
+    years = months.groupBy(*SERIES_KEY, "year").agg(
+        F.max("peak_mw").alias("peak_mw"),
+        F.min("peak")["instant"].alias("peak_utc"),
+        F.count("*").alias("covered_months"),
+    )
+    earlier = months.withColumnsRenamed({"year": "baseline_year", "peak_mw": "baseline_mw"})
+    growth = (
+        months.join(earlier.drop("peak"), [*SERIES_KEY, "month"])
+        .where(F.col("baseline_year") < F.col("year"))
+        .groupBy(*SERIES_KEY, "year", "baseline_year")
+        .agg(
+            F.count("*").alias("compared_months"),
+            percent_change(F.max("baseline_mw"), F.max("peak_mw")).alias("growth_pct"),
+        )
+        .groupBy(*SERIES_KEY, "year")
+        .agg(F.inline(F.array(F.min(F.struct("baseline_year", "compared_months", "growth_pct")))))
     )
+    return years.join(growth, [*SERIES_KEY, "year"], "left")
 
 
 def renewable_benchmark(generation: DataFrame) -> DataFrame:

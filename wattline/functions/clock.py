@@ -6,7 +6,11 @@ Zone rules are applied to epoch seconds instead. That is also several times fast
 ``convert_timezone``, which looks up both zones by name for every row.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +23,7 @@ SECONDS_PER_DAY = 86_400
 
 _EPOCH = datetime(1970, 1, 1)
 _MILLISECOND = timedelta(milliseconds=1)
+_MOST_RANGES = 32
 
 
 def instant(value: date | datetime) -> Column:
@@ -83,12 +88,12 @@ def in_year(timestamp: ColumnOrName, year: int) -> Column:
     return (timestamp >= instant(date(year, 1, 1))) & (timestamp < instant(date(year + 1, 1, 1)))
 
 
-def _wall_seconds(utc: Column) -> Column:
-    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(utc), MARKET_ZONE))
+def _wall_seconds(utc: Column, zone: str = MARKET_ZONE) -> Column:
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(utc), zone))
 
 
-def _first_utc_seconds(wall_seconds: Column) -> Column:
-    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall_seconds), MARKET_ZONE))
+def _first_utc_seconds(wall_seconds: Column, zone: str = MARKET_ZONE) -> Column:
+    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall_seconds), zone))
 
 
 def local_time(utc: ColumnOrName) -> Column:
@@ -121,20 +126,34 @@ def in_local_period(utc: ColumnOrName, period: Period) -> Column:
     return (utc >= local_midnight_utc(first)) & (utc < local_midnight_utc(after_last))
 
 
-def occurs_twice(wall_seconds: Column) -> Column:
+def near_local_dates(utc: ColumnOrName, days: Iterable[date]) -> Column:
+    """A few ranges that scans can prune by and that hold all instants of these local dates.
+
+    Only the widest gaps between the dates are left out, so an exact test has to follow.
+    """
+    days = sorted(set(days))
+    gaps = [(last, first) for last, first in pairwise(days) if (first - last).days > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1])
+    bounds = [*days[:1], *(day for gap in widest for day in gap), *days[-1:]]
+    periods = map(Period, bounds[::2], bounds[1::2])
+    return reduce(or_, (in_local_period(utc, period) for period in periods), F.lit(False))
+
+
+def occurs_twice(wall_seconds: Column, zone: str = MARKET_ZONE) -> Column:
     """Whether a wall time, in epoch seconds, lies in the hour that repeats in autumn."""
-    return _wall_seconds(_first_utc_seconds(wall_seconds) + SECONDS_PER_HOUR) == wall_seconds
+    an_hour_on = _first_utc_seconds(wall_seconds, zone) + SECONDS_PER_HOUR
+    return _wall_seconds(an_hour_on, zone) == wall_seconds
 
 
-def utc_seconds(wall_seconds: Column, second_pass: Column) -> Column:
+def utc_seconds(wall_seconds: Column, second_pass: Column, zone: str = MARKET_ZONE) -> Column:
     """The UTC instant of a wall time, both in epoch seconds.
 
     A time that occurs twice is summer time unless ``second_pass`` holds. A time in the hour that
     spring skips counts as the moment of the change.
     """
-    first = _first_utc_seconds(wall_seconds)
+    first = _first_utc_seconds(wall_seconds, zone)
     return first + (
-        F.when(_wall_seconds(first) != wall_seconds, -F.pmod(wall_seconds, SECONDS_PER_HOUR))
-        .when(holds(second_pass) & occurs_twice(wall_seconds), SECONDS_PER_HOUR)
+        F.when(_wall_seconds(first, zone) != wall_seconds, -F.pmod(wall_seconds, SECONDS_PER_HOUR))
+        .when(holds(second_pass) & occurs_twice(wall_seconds, zone), SECONDS_PER_HOUR)
         .otherwise(0)
     )

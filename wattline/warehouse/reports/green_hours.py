@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.calendar import day_name, two_digits, within
-from wattline.functions.clock import local_hour, local_midnight_utc
+from wattline.functions.clock import local_hour, local_midnight_utc, near_local_dates
 from wattline.functions.numeric import avg_where, percent, rounded, rounded_percent
 from wattline.market import HOURS_PER_DAY, STEPS_PER_HOUR, STUDY_PERIOD, Period
 from wattline.operators.lookup import Lookup
@@ -127,11 +127,16 @@ def greenest_day_detail(
     period: Period = STUDY_PERIOD,
     rows_per_hour: int = STEPS_PER_HOUR,
 ) -> DataFrame:
-    """Generation by hour and type on each region's day with the greatest share of green hours."""
+    """Generation by hour and type on each region's day with the greatest share of green hours.
+
+    The few dates that win anywhere are pushed to the scan of ``generation``.
+    """
     instant = F.col("timestamp_utc")
     days = _greenest_days(balance.where(within("date", period)), rows_per_hour)
     greenest = Lookup(days, ["region_id"])
-    readings = generation.select("region_id", instant, "energy_type", "generation_mwh")
+    dates = [day for (day,) in greenest.entries.select("date").distinct().collect()]
+    nearby = generation.where(near_local_dates(instant, dates))
+    readings = nearby.select("region_id", instant, "energy_type", "generation_mwh")
     cells = (
         greenest.join_to(readings, "inner")
         .where((instant >= F.col("from_utc")) & (instant < F.col("until_utc")))
