@@ -71,7 +71,7 @@ def test_small_numbers_are_counted_once(spark):
 
 
 def test_only_finite_decimal_numbers_are_read(spark):
-    numbers = {"1,234.50": 1234.5, "  -7 ": -7.0, "+2e3": 2000.0, "0": 0.0}
+    numbers = {"1,234.50": 1234.5, "  -7 ": -7.0, "+2e3": 2000.0, "0": 0.0, ".5": 0.5, "5.": 5.0}
     # Made-up damaged fields.
     others = ["-", "", "nan", "None", "12.5*", "1e999", "-1e999", "inf", "1d", "0x1p3", "5\n", "٣"]
     check(spark, "string", text.number("x", F.lit(".")), {**numbers, **dict.fromkeys(others)})

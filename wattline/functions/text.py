@@ -11,8 +11,8 @@ from wattline.functions.columns import ColumnOrName, as_column, flag
 # How the files write a time, such as "Mar 5, 2023 1:15 PM", once it is in lower case.
 _WALL_TIME = r"^[a-z]{3} [0-9]{1,2}, [0-9]{4} (?:0?[1-9]|1[0-2]):[0-5][0-9] [ap]m\z"
 _SHORT_MONTHS = ",".join(name[:3].lower() for name in MONTH_NAMES)
-# Optional sign, ASCII digits, optional fraction, optional exponent.
-_DECIMAL_NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+# Optional sign, ASCII digits with at most one point, optional exponent.
+_DECIMAL_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def _stem(heading: ColumnOrName) -> Column:
@@ -49,6 +49,14 @@ def wall_seconds(time: ColumnOrName) -> Column:
     return F.when(as_column(time).rlike(_WALL_TIME), ((days * 24 + hour) * 60 + minute) * 60)
 
 
+def formatted_wall_seconds(time: ColumnOrName, pattern: str) -> Column:
+    """The time in a field written in a Spark datetime pattern, in epoch seconds; otherwise null.
+
+    It is parsed with a fixed offset, so the session's zone and its clock changes don't matter.
+    """
+    return F.unix_seconds(F.try_to_timestamp(F.concat(time, F.lit(" Z")), F.lit(f"{pattern} X")))
+
+
 def number(field: ColumnOrName, decimal_mark: ColumnOrName) -> Column:
     """The number in a field like ``1,234.50``, or ``1.234,50`` under the decimal mark ``,``.
 

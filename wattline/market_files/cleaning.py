@@ -52,9 +52,10 @@ def clean_files(files: MarketFiles, dataset: str, folder: str) -> Cleaned:
             log.warning("%d rows in %s/%s", count, base, name)
         return count
 
+    steps = irregular_steps(lines, files.format.interval_minutes)
     jobs = [
         partial(Table(spark, f"{base}/clean").replace, typed_rows(files, dataset)),
         partial(set_aside, "unreadable_lines", files.unreadable(dataset)),
-        partial(set_aside, "irregular_steps", irregular_steps(lines)),
+        partial(set_aside, "irregular_steps", steps),
     ]
     return Cleaned(*run_together(spark, jobs))

@@ -6,7 +6,9 @@ where winter time starts, is gathered into one row per file and joined to it. No
 whole file in one task, so files may be of any length.
 """
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,14 +17,13 @@ from pyspark.sql import functions as F
 from wattline.functions import text
 from wattline.functions.clock import SECONDS_PER_HOUR, from_epoch_seconds, occurs_twice, utc_seconds
 from wattline.functions.columns import first_match, record, with_costly_columns
-from wattline.market import REPEATED_HOUR, STEP_MINUTES, STEP_SECONDS
+from wattline.market import MARKET_ZONE, REPEATED_HOUR, STEP_MINUTES
 from wattline.operators.blocks import BLOCK, PREVIOUS, steps_where
 from wattline.operators.lookup import Lookup
 from wattline.operators.ranking import top_per_group
 from wattline.sources.delivery import Delivery
 from wattline.sources.schemas import EXPORT_LINES
 
-SEPARATOR = ";"
 # Fields count from 1. The first two are a line's start and end.
 TIME_FIELDS = 2
 # Of several lines for one instant, the later download counts, then the later line.
@@ -35,9 +36,37 @@ _LINES_UNTIL_FALL_BACK = 61
 _NUMBERS_PER_STEP = 3
 
 
-def fields() -> Column:
-    """A line's fields as strings. The files never quote, so every separator counts."""
-    return F.split("line_text", SEPARATOR)
+@dataclass(frozen=True)
+class CsvFormat:
+    """How files are written. The defaults are those of the market portal's downloads.
+
+    ``time_pattern`` is a Spark datetime pattern such as ``dd.MM.yyyy HH:mm``; without one, times
+    read like ``Mar 5, 2023 1:15 PM``. They are wall times of ``zone``, ``interval_minutes`` apart.
+    """
+
+    separator: str = ";"
+    time_pattern: str | None = None
+    zone: str = MARKET_ZONE
+    interval_minutes: int = STEP_MINUTES
+
+    def fields(self, at_most: int = -1) -> Column:
+        """A line's fields as strings. The files never quote, so every separator counts."""
+        return F.split("line_text", re.escape(self.separator), at_most)
+
+    def prepared(self, field: Column) -> Column:
+        """A time field as ``wall_seconds`` takes it."""
+        return F.trim(field) if self.time_pattern else text.folded(field)
+
+    def wall_seconds(self, prepared: str) -> Column:
+        if self.time_pattern:
+            return text.formatted_wall_seconds(prepared, self.time_pattern)
+        return text.wall_seconds(prepared)
+
+    def may_repeat(self) -> Column:
+        """A test on a line's text that spares most lines the search for autumn's repeated hour."""
+        if self.time_pattern or self.zone != MARKET_ZONE:
+            return F.lit(True)
+        return F.substring_index("line_text", ":", 1).endswith(str(REPEATED_HOUR))
 
 
 def is_readable() -> Column:
@@ -58,12 +87,11 @@ def _number_at(position: Column) -> Column:
     return text.number(F.get("fields", position - 1), "decimal_mark")
 
 
-def _winter_time_starts(started: DataFrame) -> DataFrame:
+def _winter_time_starts(started: DataFrame, written_as: CsvFormat) -> DataFrame:
     """Per file and repeated ``hour``, the first ``line_no`` that doesn't advance the clock."""
     hour = ["file_id", "hour"]
-    # The text test is a shortcut that spares most lines the parsing of their start.
-    may_repeat = F.substring_index("line_text", ":", 1).endswith(str(REPEATED_HOUR))
-    in_hour = started.where(may_repeat & occurs_twice(F.col("local_seconds"))).select(
+    repeats = occurs_twice(F.col("local_seconds"), written_as.zone)
+    in_hour = started.where(written_as.may_repeat() & repeats).select(
         *LINE_ORDER, "local_seconds", _start_hour().alias("hour")
     )
     previous_start = F.lag("local_seconds").over(Window.partitionBy(hour).orderBy("line_no"))
@@ -82,18 +110,20 @@ class MarketFiles:
     Methods that take ``datasets`` return the lines of those, or of all if none is given.
     """
 
-    def __init__(self, lines: DataFrame) -> None:
+    def __init__(self, lines: DataFrame, written_as: CsvFormat = CsvFormat()) -> None:
+        self.format = written_as
         self._headers = lines.where(F.col("line_no") == 1)
         self._body = lines.where(F.col("line_no") > 1)
 
     @classmethod
-    def delivered(cls, delivery: Delivery) -> "MarketFiles":
+    def delivered(cls, delivery: Delivery, written_as: CsvFormat = CsvFormat()) -> "MarketFiles":
         """The files of a delivery."""
-        return cls(delivery.read_spread(EXPORT_LINES, "file_id", F.floor(F.col("line_no") / 1_000)))
+        return cls(delivery.read(EXPORT_LINES), written_as)
 
     def header_columns(self) -> DataFrame:
         """One row per file and value field: its position, its heading and two short names."""
-        headings = self._headers.select("file_id", F.posexplode(fields()).alias("index", "heading"))
+        numbered = F.posexplode(self.format.fields()).alias("index", "heading")
+        headings = self._headers.select("file_id", numbered)
         return headings.where(F.col("index") >= TIME_FIELDS).select(
             "file_id",
             (F.col("index") + 1).alias("position"),
@@ -105,8 +135,8 @@ class MarketFiles:
     def with_local_times(self, *datasets: str) -> DataFrame:
         """The lines below the headers with ``start_local``, ``end_local`` and ``end_repaired``.
 
-        All three are null where the start is unreadable. The end is always the start plus a
-        quarter-hour; it counts as repaired if the file says anything else. ``local_seconds`` is
+        All three are null where the start is unreadable. The end is always the start plus the
+        interval; it counts as repaired if the file says anything else. ``local_seconds`` is
         the start in epoch seconds, which are cheaper to calculate with.
         """
         return self._started.where(F.col("dataset").isin(*datasets)) if datasets else self._started
@@ -134,7 +164,7 @@ class MarketFiles:
         """
         lines = self.with_local_times(*datasets).where(is_readable())
         rows = self._with_file_facts(lines, F.array(*map(_position_of, names)).alias("positions"))
-        rows = with_costly_columns(rows, fields=fields())
+        rows = with_costly_columns(rows, fields=self.format.fields())
         values = [(name, _number_at(F.get("positions", index))) for index, name in enumerate(names)]
         for first in range(0, len(values), _NUMBERS_PER_STEP):
             rows = with_costly_columns(rows, **dict(values[first : first + _NUMBERS_PER_STEP]))
@@ -149,7 +179,7 @@ class MarketFiles:
         lines = self.with_local_times(*datasets).where(is_readable())
         return (
             self._with_file_facts(lines, columns.alias("columns"))
-            .withColumn("fields", fields())
+            .withColumn("fields", self.format.fields())
             .select("*", F.inline("columns"))
             .withColumn("value", _number_at(F.col("position")))
             .drop("fields", "columns", "position")
@@ -157,28 +187,30 @@ class MarketFiles:
 
     @cached_property
     def _started(self) -> DataFrame:
+        start_field = F.substring_index("line_text", self.format.separator, 1)
         texts = {
-            "start_text": text.folded(F.substring_index("line_text", SEPARATOR, 1)),
-            "end_text": text.folded(F.get(F.split("line_text", SEPARATOR, TIME_FIELDS + 1), 1)),
+            "start_text": self.format.prepared(start_field),
+            "end_text": self.format.prepared(F.get(self.format.fields(TIME_FIELDS + 1), 1)),
         }
-        end = F.col("local_seconds") + STEP_SECONDS
+        start, written_end = map(self.format.wall_seconds, texts)
+        end = F.col("local_seconds") + 60 * self.format.interval_minutes
         times = {
             "start_local": from_epoch_seconds("local_seconds"),
             "end_local": from_epoch_seconds(end),
-            "end_repaired": F.when(is_readable(), ~end.eqNullSafe(text.wall_seconds("end_text"))),
+            "end_repaired": F.when(is_readable(), ~end.eqNullSafe(written_end)),
         }
-        written = self._body.withColumns(texts)
-        parsed = with_costly_columns(written, local_seconds=text.wall_seconds("start_text"))
+        parsed = with_costly_columns(self._body.withColumns(texts), local_seconds=start)
         return parsed.withColumns(times).drop(*texts)
 
     @cached_property
     def _file_facts(self) -> Lookup:
         """Per file: the header's ``names``, and a map of repeated hours to first winter lines."""
-        headings = F.slice(fields(), TIME_FIELDS + 1, F.size(fields()))
+        fields = self.format.fields()
+        headings = F.slice(fields, TIME_FIELDS + 1, F.size(fields))
         names = F.transform(headings, text.column_name)
         named = self._headers.select("file_id", names.alias("names"))
         winter_starts = F.map_from_entries(F.collect_list(F.struct("hour", "line_no")))
-        autumns = _winter_time_starts(self._started).groupBy("file_id")
+        autumns = _winter_time_starts(self._started, self.format).groupBy("file_id")
         facts = named.join(autumns.agg(winter_starts.alias("winter_starts")), "file_id", "full")
         return Lookup(facts, ["file_id"])
 
@@ -186,7 +218,7 @@ class MarketFiles:
         """Add the UTC start, and columns made from the header's ``names``, in a single join."""
         joined = self._file_facts.join_to(lines, columns=["winter_starts", *from_header])
         second_pass = F.col("line_no") >= F.try_element_at("winter_starts", _start_hour())
-        start = utc_seconds(F.col("local_seconds"), second_pass)
+        start = utc_seconds(F.col("local_seconds"), second_pass, self.format.zone)
         return (
             with_costly_columns(joined, utc_seconds=start)
             .withColumn("start_utc", from_epoch_seconds("utc_seconds"))
@@ -194,8 +226,8 @@ class MarketFiles:
         )
 
 
-def irregular_steps(readable: DataFrame) -> DataFrame:
-    """The lines that don't follow their file's previous readable line by 15 minutes.
+def irregular_steps(readable: DataFrame, minutes: int = STEP_MINUTES) -> DataFrame:
+    """The lines that don't follow their file's previous readable line by so many minutes.
 
     If only the local step is off, the ``kind`` is a ``clock_change``; otherwise the UTC step
     shows a ``gap`` or an ``overlap``.
@@ -204,8 +236,8 @@ def irregular_steps(readable: DataFrame) -> DataFrame:
     local_step, utc_step = (F.floor((F.col(name) - F.col(PREVIOUS)[name]) / 60) for name in clocks)
     block = F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias(BLOCK)
     starts = readable.select(*LINE_ORDER, *clocks, block)
-    is_irregular = (local_step != STEP_MINUTES) | (utc_step != STEP_MINUTES)
-    kinds = {"clock_change": utc_step == STEP_MINUTES, "gap": utc_step > STEP_MINUTES}
+    is_irregular = (local_step != minutes) | (utc_step != minutes)
+    kinds = {"clock_change": utc_step == minutes, "gap": utc_step > minutes}
     return steps_where(starts, ["file_id"], "line_no", is_irregular).select(
         *LINE_ORDER,
         from_epoch_seconds("local_seconds").alias("start_local"),

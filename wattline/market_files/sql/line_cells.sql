@@ -8,7 +8,7 @@ SELECT file_id, line_no, position, column_name, is_first, end_repaired,
     trim(string_split(line_text, ';')[position], ' ') AS field,
     if(decimal_mark = ',', translate(field, ',.', '.'), replace(field, ',', '')) AS plain,
     if(
-        regexp_full_match(plain, '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?')
+        regexp_full_match(plain, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             AND isfinite(try_cast(plain AS DOUBLE)),
         try_cast(plain AS DOUBLE), NULL
     ) AS value

@@ -7,7 +7,7 @@ from wattline.functions import text
 from wattline.functions.calendar import month_start
 from wattline.functions.numeric import or_zero
 from wattline.market_files.backfill import downloaded_readings
-from wattline.market_files.lines import TIME_FIELDS, MarketFiles, fields, is_readable
+from wattline.market_files.lines import TIME_FIELDS, MarketFiles, is_readable
 from wattline.warehouse.current import GENERATION_KEY, current_generation_values
 
 # Files give two decimals, so smaller differences in MWh are only rounding.
@@ -22,8 +22,9 @@ def column_profile(files: MarketFiles) -> DataFrame:
     travel as one map with an entry per field of its longest line.
     """
     lines = files.with_local_times().where(is_readable())
+    fields = files.format.fields()
     cells = lines.select(
-        "file_id", "decimal_mark", "end_repaired", F.posexplode(fields()).alias("index", "field")
+        "file_id", "decimal_mark", "end_repaired", F.posexplode(fields).alias("index", "field")
     )
     value_field = F.when(F.col("index") >= TIME_FIELDS, F.col("field"))
     counted = (
