@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.analysis import balance, demand, green, prices, surplus, transition
+from wattline.analysis import balance, demand, green, neighbours, prices, surplus, transition
+from wattline.market import PRICE
+from wattline.market_files.cleaning import typed_rows
 from wattline.market_files.frame import downloaded_generation, downloaded_prices
 from wattline.market_files.lines import MarketFiles
 from wattline.market_files.queries import market_frame
@@ -99,6 +101,12 @@ def price_volatility_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.monthly_volatility(_prices(spark, data_dir))
 
 
+def neighbour_price_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's prices lie from those of each neighbouring zone, and who is cheaper."""
+    files = MarketFiles.delivered(Delivery(spark, data_dir))
+    return neighbours.price_spreads(typed_rows(files, PRICE))
+
+
 def nuclear_exit_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of six main sources in the months before and after the nuclear shutdown."""
     files = MarketFiles.delivered(Delivery(spark, data_dir))
