@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -62,7 +63,8 @@ def add_file(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
     """Let one more file of a table arrive in a delivery folder."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[name], rows), table / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(SCHEMAS[name], rows), table / "_arriving")
+    (table / "_arriving").rename(table / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_delivery(folder: Path, **tables: Iterable[Sequence]) -> str:
@@ -108,3 +110,19 @@ def payload(fetch_id, series, chunk, items, fetched="2026-01-01", status=200, re
 
 def file_lines(file_id, dataset, lines, region=1, mark=".", first_line=1):
     return [(file_id, n, region, dataset, mark, text) for n, text in enumerate(lines, first_line)]
+
+
+def data_files(folder: Path | str) -> dict[str, int]:
+    """The Parquet files that a reader of the folder sees, each with its number of rows."""
+    root = Path(str(folder).removeprefix("file:"))
+    names = (file.relative_to(root) for file in root.rglob("*.parquet"))
+    seen = (name for name in names if not any(part.startswith("_") for part in name.parts))
+    return {str(name): pq.read_metadata(root / name).num_rows for name in seen}
+
+
+def written_since(before: dict[str, int], folder: Path | str) -> dict[str, int]:
+    """The number of rows per partition in the files that ``data_files`` didn't list before."""
+    written = Counter()
+    for name, rows in data_files(folder).items() - before.items():
+        written[name.rpartition("/")[0]] += rows
+    return dict(written)

@@ -19,8 +19,13 @@ def run_sql(folder: Path | str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def _comparable(rows: DataFrame | pa.Table) -> pd.DataFrame:
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+def _types(table: pa.Table) -> dict[str, str]:
+    """The column types, but for the width of integers: DuckDB's date parts are all 64 bits."""
+    kinds = ("integer" if pa.types.is_integer(kind) else str(kind) for kind in table.schema.types)
+    return dict(zip(table.column_names, kinds))
+
+
+def _comparable(table: pa.Table) -> pd.DataFrame:
     inexact = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     exact = [name for name in table.column_names if name not in inexact]
     ordered = table.sort_by([(name, "ascending") for name in exact + inexact])
@@ -28,6 +33,8 @@ def _comparable(rows: DataFrame | pa.Table) -> pd.DataFrame:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    actual, expected = (r.toArrow() if isinstance(r, DataFrame) else r for r in (actual, expected))
+    assert _types(actual) == _types(expected), _types(actual).items() ^ _types(expected).items()
     pd.testing.assert_frame_equal(
         _comparable(actual), _comparable(expected), check_dtype=False, rtol=1e-11, atol=1e-9
     )

@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample deliveries sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with the sample deliveries", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,12 +63,12 @@ def awkward(tmp_path_factory) -> str:
 
 @pytest.fixture
 def stop_before_publishing(monkeypatch):
-    """Call with part of a table's path: its next write is stopped just before it takes effect."""
+    """Call with the end of a table's path: its next write stops just before it takes effect."""
     publish = Folder.publish_text
     armed = []
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-        if armed and armed[0] in folder.path:
+        if armed and folder.path.endswith(armed[0]):
             armed.clear()
             raise InterruptedError("stopped by the test")
         publish(folder, name, text)

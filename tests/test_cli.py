@@ -27,7 +27,7 @@ def stored(spark, tmp_path):
     return lambda table, *columns: rows_of(Table(spark, f"{tmp_path}/{table}").read(), *columns)
 
 
-def test_from_saved_responses_to_the_warehouse(run, stored, tmp_path, capsys):
+def test_from_saved_responses_to_the_warehouse(run, stored, tmp_path):
     for filter_id, value in ((4067, 30.0), (410, 20.0), (4169, -5.0)):
         saved = tmp_path / "saved" / str(filter_id)
         saved.mkdir(parents=True)
@@ -43,12 +43,12 @@ def test_from_saved_responses_to_the_warehouse(run, stored, tmp_path, capsys):
         "build --raw @raw --output @warehouse --models rpt_daily_summary",
         "refresh --raw @raw --output @warehouse",
         "export --delivery @in --dataset generation --output @export",
-        "folders @warehouse/mart_energy_mix",
+        "compact @warehouse/mart_energy_mix",
     ]
     assert [run(command) for command in commands] == [0] * len(commands)
     assert stored("warehouse/rpt_daily_summary", "avg_supply_ratio") == [(1.5,)]
     assert stored("warehouse/mart_energy_mix", "generation_revenue_eur") == [(-150.0,)]
-    assert capsys.readouterr().out.endswith("/part_year=2024\n")
+    assert (tmp_path / "warehouse/mart_energy_mix/part_month=2024-06-01").is_dir()
 
 
 def test_from_downloaded_files_to_typed_tables(run, stored, tmp_path):
@@ -69,6 +69,33 @@ def test_from_downloaded_files_to_typed_tables(run, stored, tmp_path):
     assert appended == [(at(NOON), 1234.5)]
 
 
+def test_an_hourly_file_of_another_zone_cleans_without_false_gaps(run, stored, tmp_path):
+    starts = ["02:00", "03:00", "03:00", "04:00", "06:00"]
+    lines = [f"27.10.2024_{start}|?|{n}" for n, start in enumerate(starts)]
+    (tmp_path / "hourly.csv").write_text("\n".join(["Start|End|Price [EUR/MWh]", *lines]))
+    run("import-csv --files @hourly.csv --dataset price --region 1 --separator | --delivery @in")
+    run(
+        "clean-csv --delivery @in --datasets price --output @clean --separator |"
+        " --date-format dd.MM.yyyy_HH:mm --time-zone Europe/Helsinki --interval 60"
+    )
+    hours = [start.hour for _, start in stored("clean/price/clean", "line_no", "start_utc")]
+    assert hours == [23, 0, 1, 2, 4]
+    steps = stored("clean/price/irregular_steps", "line_no", "kind")
+    assert steps == [(4, "clock_change"), (6, "gap")]
+
+
+def test_files_of_one_second_keep_distinct_ids_across_imports(spark, tmp_path):
+    def ids(count: int):
+        names = spark.range(count).selectExpr(
+            "1L AS region_id", "concat('file-', id) AS source_path", "1000000L AS modified_ms"
+        )
+        return imports.with_file_ids(Delivery(spark, str(tmp_path)), names)
+
+    first, second = ids(1_000), ids(300_000)
+    assert second.count() == second.select("file_id").distinct().count() == 300_000
+    assert first.exceptAll(second).isEmpty()
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     for age, name in enumerate(("newer", "older")):
         file = tmp_path / f"{name}.csv"
@@ -76,7 +103,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
         os.utime(file, (1e9 - age, 1e9 - age))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
-    lines = rows_of(imports.read_csv_files(session, str(tmp_path), 1, "price"))
+    delivery = Delivery(session, f"{tmp_path}/in")
+    lines = rows_of(imports.read_csv_files(delivery, f"{tmp_path}/*.csv", 1, "price"))
     assert [(line[1], line[-1]) for line in lines] == [
         (n, f"{name} {n}" if n % 50 else "") for name in ("older", "newer") for n in range(1, 1_001)
     ]

@@ -6,6 +6,7 @@ import pytest
 
 from tests.build import (
     at,
+    data_files,
     frame,
     generation,
     index,
@@ -14,15 +15,18 @@ from tests.build import (
     reading,
     rows_of,
     write_delivery,
+    written_since,
 )
 from tests.compare import assert_matches_sql
-from wattline.ingest import chunks
+from wattline.ingest import chunks, queries
 from wattline.ingest.catalog import series_by_filter
 from wattline.ingest.exports import export_prices
 from wattline.ingest.gates import Night, apply_gates, gated_load
 from wattline.ingest.lake import Lake, ingest
 from wattline.ingest.load import RawZone, load_years
+from wattline.ingest.publish import publish_readings, read_published
 from wattline.market import Period
+from wattline.quality.queries import dq_missing_chunks
 from wattline.sources import schemas
 from wattline.sources.delivery import Delivery
 from wattline.sources.imports import PUBLISHED_SERIES
@@ -95,11 +99,53 @@ def test_ingest_writes_folders_by_type_and_year_and_reports_what_it_skips(spark,
     lake = Lake(spark, f"{tmp_path}/lake")
     skipped = ingest(fetched, lake, "price")
     assert rows_of(lake.readings("price"), "reading") == [(0.1,), (2.0,)]
-    files = (tmp_path / "lake/price").glob("*/type=day_ahead/year=*/*.snappy.parquet")
+    files = (tmp_path / "lake/price").glob("type=day_ahead/year=*/*.snappy.parquet")
     assert sorted(file.parent.name for file in files) == ["year=2023", "year=2024"]
     assert skipped == {"http_error": 1, "never_fetched": 1, "no_usable_index": 2}
     assert rows_of(lake.readings("price", year=2024), "reading") == [(2.0,)]
 
+    before = data_files(tmp_path / "lake/price")
+    ingest(fetched, lake, "price")
+    assert data_files(tmp_path / "lake/price") == before
+    assert spark.read.parquet(f"{tmp_path}/lake/price").count() == 2
+
+
+def test_no_body_or_item_passes_for_valid_json(spark, tmp_path):
+    # Made-up bodies that are damaged on purpose.
+    days = [f"2024-01-{day:02}" for day in range(1, 7)]
+    tails = [',"x":1', '],"x":[1', ',{"series":[]}', "]}", ","]
+    broken = [f'{{"series":[[{millis(day)},1]]}}{tail}' for day, tail in zip(days, tails)]
+    stamp = millis(days[-1])
+    items = f'"\\u005b{stamp},9]", [{stamp}.0,2], [{stamp / 1e12}e12,3], [{stamp + 1},4,"\\"["]'
+    bodies = zip(days, [*broken, f'{{"series":[{items}]}}'])
+    folder = write_delivery(
+        tmp_path,
+        chunk_indexes=[
+            index(1, "day_ahead", days),
+            index(2, "day_ahead", '{"timestamps":[1704067200000]},"x":1', fetched="2026-02-01"),
+        ],
+        chunk_payloads=[payload(n, "day_ahead", *body) for n, body in enumerate(bodies)],
+    )
+    assert queries.chunk_fetch_plan(spark, folder).count() == len(days)
+    assert rows_of(queries.ingest_prices_to_lake(spark, folder), "reading") == [(4.0,)]
+    assert rows_of(queries.api_prices_export(spark, folder), "epoch_ms") == [(stamp + 1,)]
+    missing = rows_of(dq_missing_chunks(spark, folder), "chunk_ms", "reason")
+    assert missing == [(millis(day), "bad_body") for day in days[:-1]]
+
+
+def test_publishing_merges_later_files_and_leaves_other_folders_alone(spark, catalog, tmp_path):
+    def publish(*rows):
+        return publish_readings(frame(spark, schemas.LAKE_READINGS, rows), catalog, str(tmp_path))
+
+    old = [reading("lignite", f"{year}-05-01", 1.0, written="2025-01-01") for year in (2023, 2024)]
+    unusable = [reading("lignite", None, 1.0), reading("tide", "2024-05-01", 1.0)]
+    assert publish(*old, *unusable) == {"no_timestamp": 1, "unknown_series": 1}
+    before = data_files(tmp_path)
+    publish(reading("lignite", "2024-05-01", None), *old)
+    assert written_since(before, tmp_path) == {"generation/type=lignite/year=2024": 1}
+    published = rows_of(read_published(spark, str(tmp_path)), "year", "dataset", "reading")
+    assert published == [(2023, "generation", 1.0), (2024, "generation", None)]
+
 
 def test_overlapping_and_stopped_ingests_add_up_to_one(
     spark, awkward, tmp_path, stop_before_publishing
@@ -138,20 +184,25 @@ def test_loading_a_year_replaces_it_only_in_regions_with_readings(spark, catalog
     other_year = [generation("2023-12-31 23:45", 1.0)] * 2
     same_year = [generation("2024-07-01", 2.0), generation("2024-07-01", 3.0, region=2)]
     table.replace(frame(spark, schemas.RAW_GENERATION, other_year + same_year))
-    folder_of_2023 = table.current_folders()[0]
+    before = data_files(tmp_path)
     readings = [
         reading("lignite", "2024-12-31 23:45", 4.0),
         reading("lignite", "2023-06-01", 5.0),
         reading("nuclear", "2024-06-01", None, region=2),
     ]
-    load_years(frame(spark, schemas.LAKE_READINGS, readings), catalog, raw, "generation", 2024)
+    lake_readings = frame(spark, schemas.LAKE_READINGS, readings)
+    load_years(lake_readings, catalog, raw, "generation", 2024)
     assert rows_of(table.read(), "value_mwh", "category", "date_string") == [
         (1.0, "renewable", None),
         (1.0, "renewable", None),
         (3.0, "renewable", None),
         (4.0, "fossil", "2025-01-01"),
     ]
-    assert folder_of_2023 in table.current_folders()
+    ((partition, rows),) = written_since(before, tmp_path).items()
+    assert "/part_day=2024-12-31/region_bucket=" in partition and rows == 1
+    version = table.version()
+    load_years(lake_readings, catalog, raw, "generation", 2024)
+    assert table.version() == version
 
 
 def test_loading_again_or_after_a_stop_equals_loading_once(

@@ -3,15 +3,18 @@
 import contextlib
 import io
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.market import Period
 from wattline.operators.lookup import ROWS_PER_SALT, Lookup
 from wattline.registry import queries_of
 from wattline.sources.delivery import Delivery
-from wattline.warehouse.models import BALANCE, MIX, MODELS, derive
+from wattline.sources.layout import Layout
+from wattline.warehouse.models import BALANCE, MIX, MODELS, STAGED_TABLES, derive
 
 NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 # A window whose list of partitioning columns is empty.
@@ -85,3 +88,39 @@ def test_a_dominant_key_is_spread_when_its_lookup_is_too_large(spark, without_br
     hot_rows = [task.hot for task in per_task.collect()]
     assert sum(hot_rows) == total // 3
     assert max(hot_rows) <= total // 6
+
+
+@pytest.fixture
+def whole_filters(spark):
+    """Show the pushed filters of a scan without shortening them."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    yield
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def pushed_filters(rows: DataFrame) -> list[str]:
+    return re.findall(r"PushedFilters: (.*?), ReadSchema: struct<[^>]*timestamp_utc", plan_of(rows))
+
+
+@pytest.mark.parametrize("name", [name for name, model in MODELS.items() if model.periodic])
+def test_a_reports_period_reaches_every_scan(raw, name, whole_filters):
+    scans = pushed_filters(derive(name, raw, Period(date(2023, 10, 1), date(2023, 10, 31))))
+    assert scans
+    for pushed in scans:
+        assert "GreaterThanOrEqual(timestamp_utc,2023-09-30T22:00" in pushed
+        assert "LessThan(timestamp_utc,2023-10-31T23:00" in pushed
+
+
+def test_event_windows_and_greenest_days_reach_the_scans(spark, awkward, raw, whole_filters):
+    around_events = pushed_filters(STUDIES["policy_event_impact"](spark, awkward))
+    assert ["LessThan(timestamp_utc" in pushed for pushed in around_events] == [True, True]
+    (on_greenest_days,) = pushed_filters(derive("rpt_greenest_day_detail", raw))
+    assert on_greenest_days.count("LessThan(timestamp_utc") > 1
+
+
+def test_the_stored_mart_shuffles_generation_twice_with_its_write(raw, without_broadcasts):
+    layout = Layout.by_time("berlin_date", "month")
+    rows = MODELS[MIX].build_arranged(*(derive(name, raw) for name in STAGED_TABLES), layout)
+    above_generation, _, scans = plan_of(layout.arrange(rows)).partition("FileScan")
+    assert scans.startswith(" parquet [region_id,timestamp_utc,energy_type")
+    assert above_generation.count("Exchange") == 2

@@ -7,19 +7,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.build import add_file, payload, price, rows_of, write_delivery
+from tests.build import add_file, generation, payload, price, quarters, rows_of, write_delivery
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from wattline.registry import plain_sql
 from wattline.sources import schemas
 from wattline.sources.delivery import Delivery
-from wattline.sources.folders import Folder
+from wattline.sources.swaps import Write
 from wattline.streaming.alerts import ALERT_KEY, ALERTS
 from wattline.streaming.hourly import HOURLY_TOTALS, hourly_figures
 from wattline.streaming.jobs import start_stream
 from wattline.streaming.readings import READINGS, SET_ASIDE
 from wattline.streaming.sink import Sink
+from wattline.warehouse.incremental import update_energy_mix
 from wattline.warehouse.marts import MIX_COLUMNS
-from wattline.warehouse.models import MIX
+from wattline.warehouse.models import MIX, Warehouse
 
 
 class FileByFile(Delivery):
@@ -45,12 +46,12 @@ def catch_up(table: str, folder: Path, sink: Sink):
 @pytest.fixture
 def stream_roughly(folder, sink, monkeypatch):
     """Stream the awkward rows. The first run dies after storing a batch that Spark then replays."""
-    publish = Folder.publish_text
+    commit = Write.commit
 
     def run(table: str, *streamed: str):
-        def publish_then_die(target: Folder, name: str, text: str) -> None:
-            publish(target, name, text)
-            if target.path.endswith(table):
+        def commit_then_die(write: Write, *arguments) -> None:
+            commit(write, *arguments)
+            if f"/{table}/" in write.path:
                 raise InterruptedError("stopped by the test")
 
         tables = awkward_tables()
@@ -58,7 +59,7 @@ def stream_roughly(folder, sink, monkeypatch):
             random.Random(1).shuffle(tables[name])
         write_delivery(folder, **{**tables, **{name: tables[name][0::3] for name in streamed}})
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Folder, "publish_text", publish_then_die)
+            patch.setattr(Write, "commit", commit_then_die)
             catch_up(table, folder, sink)
         for name in streamed:
             add_file(folder, name, tables[name][1::3])
@@ -110,3 +111,39 @@ def test_unusable_payloads_and_unknown_filters_are_set_aside(folder, sink):
     assert catch_up(READINGS, folder, sink).isEmpty()
     set_aside = rows_of(sink.table(SET_ASIDE).read(), "fetch_id", "reason")
     assert set_aside == [(2, "unusable_payload"), (3, "unknown_filter")]
+
+
+def test_build_stream_and_refresh_share_one_mart(spark, folder, sink):
+    first, second, third = quarters("2024-06-01", 3)
+    warehouse, delivery = Warehouse(spark, sink.folder), Delivery(spark, str(folder))
+    write_delivery(folder, electricity_generation=[generation(first, 1.0, loaded="2024-07-01")])
+    update_energy_mix(warehouse, delivery.raw_tables())
+    add_file(folder, schemas.RAW_GENERATION, [generation(first, 9.0), generation(second, 2.0)])
+    catch_up(MIX, folder, sink)
+    add_file(folder, schemas.RAW_GENERATION, [generation(third, 3.0)])
+    update_energy_mix(warehouse, delivery.raw_tables())
+    assert rows_of(warehouse.read(MIX), "generation_mwh") == [(1.0,), (2.0,), (3.0,)]
+
+
+def test_a_running_stream_sees_price_files_that_arrive_later(spark, folder, sink):
+    write_delivery(folder)
+    stream = start_stream(MIX, Delivery(spark, str(folder)), sink.folder, "1 second")
+    try:
+        stream.processAllAvailable()
+        add_file(folder, schemas.RAW_PRICES, [price("2024-06-01", 7.0)])
+        add_file(folder, schemas.RAW_GENERATION, [generation("2024-06-01", 2.0)])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows_of(sink.table(MIX).read(), "generation_revenue_eur") == [(14.0,)]
+
+
+def test_streams_share_a_folder_and_new_progress_neither_skips_nor_doubles(folder, sink):
+    write_delivery(folder, electricity_prices=[price("2024-06-01", -200.0)])
+    catch_up(HOURLY_TOTALS, folder, sink)
+    assert catch_up(ALERTS, folder, sink).count() == 1
+
+    Path(sink.folder, "_progress").rename(Path(sink.folder, "_lost_progress"))
+    add_file(folder, schemas.RAW_PRICES, [price("2024-06-01 00:15", -100.0)])
+    hours = hourly_figures(catch_up(HOURLY_TOTALS, folder, sink))
+    assert rows_of(hours, "avg_price_eur_mwh", "negative_price_blocks") == [(-150.0, 2)]

@@ -1,17 +1,19 @@
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.dataset as ds
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.build import frame, rows_of
+from tests.build import data_files, frame, rows_of, written_since
 from wattline.operators.latest import latest
 from wattline.session import fresh_folder, run_together, shared_folder
+from wattline.sources import swaps
 from wattline.sources.folders import Folder
-from wattline.sources.layout import GRAINS, Layout, grain_for
-from wattline.sources.tables import SchemaChangedError, Table
+from wattline.sources.layout import GRAINS, Layout
+from wattline.sources.tables import Batch, SchemaChangedError, Table
 
 JANUARY, FEBRUARY, MARCH = date(2024, 1, 5), date(2024, 2, 5), date(2024, 3, 5)
 
@@ -23,22 +25,45 @@ def table(spark, tmp_path) -> Table:
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: frame(spark, "day date, value int", values)
+    def make(*values):
+        return frame(spark, "day date, value int", values).withColumn("region_id", F.lit(1))
 
+    return make
 
-def files_below(folder: Path) -> set[Path]:
-    return {path for path in folder.rglob("*") if path.is_file()}
 
+def stored(table: Table) -> list[tuple]:
+    """The table's rows, after checking that another tool finds the same ones by its path."""
+    own = rows_of(table.read(), "day", "value")
+    foreign = ds.dataset(table.path.removeprefix("file:")).to_table().to_pylist()
+    assert sorted(row["value"] for row in foreign) == sorted(value for _, value in own)
+    return own
 
-def test_replacing_removes_no_file_and_spares_earlier_readers(table, rows, tmp_path):
-    first = table.replace(rows((JANUARY, 1)))
-    before = files_below(tmp_path)
-    table.replace(table.read().withColumn("value", F.col("value") + 1))
-    assert rows_of(table.read()) == [(JANUARY, 2)]
-    assert rows_of(first) == [(JANUARY, 1)]
-    assert before < files_below(tmp_path)
-    assert len(table.superseded_folders()) == len(table.current_folders()) == 1
-    assert table.superseded_folders() != table.current_folders()
+
+def bytes_below(folder: Path) -> int:
+    return sum(path.stat().st_size for path in folder.rglob("*"))
+
+
+def test_a_table_can_be_replaced_by_rows_read_from_it(spark, table, rows):
+    table.replace(rows((JANUARY, 1), (FEBRUARY, 5)))
+    table.replace(table.read().where("value = 1").withColumn("value", F.col("value") + 1))
+    assert stored(table) == [(JANUARY, 2)]
+    assert rows_of(spark.read.parquet(table.path), "day", "value") == [(JANUARY, 2)]
+
+
+def test_files_of_earlier_runs_are_set_aside_and_never_deleted(table, rows, tmp_path, monkeypatch):
+    table.replace(rows((JANUARY, 1)))
+    (earlier,) = data_files(table.path)
+    monkeypatch.setattr(swaps, "_made_here", set())
+    table.replace(rows((JANUARY, 2)))
+    assert stored(table) == [(JANUARY, 2)]
+    assert len(list(tmp_path.glob(f"a table/_superseded/*/{earlier}"))) == 1
+
+
+def test_a_folder_with_other_files_is_not_taken_over(spark, rows, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path)).replace(rows((JANUARY, 1)))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_an_empty_table_keeps_its_columns(table, rows):
@@ -46,53 +71,90 @@ def test_an_empty_table_keeps_its_columns(table, rows):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(rows())
-    assert table.read().dtypes == [("day", "date"), ("value", "int")]
+    assert table.read().dtypes == rows().dtypes
     table.append(rows((JANUARY, 1)))
-    assert rows_of(table.read()) == [(JANUARY, 1)]
-
-
-def test_merge_rewrites_only_partitions_with_both_old_and_new_rows(table, rows):
-    table.replace(rows((JANUARY, 1), (FEBRUARY, 2)))
-    january, february = table.current_folders()
-    table.merge(rows((FEBRUARY, 20), (MARCH, 30)), DataFrame.unionByName)
-    assert rows_of(table.read()) == [(JANUARY, 1), (FEBRUARY, 2), (FEBRUARY, 20), (MARCH, 30)]
-    assert january in table.current_folders()
-    assert february not in table.current_folders()
+    assert stored(table) == [(JANUARY, 1)]
 
 
 def test_upsert_replaces_or_resolves_rows_with_the_same_key(table, rows):
     other_day = date(2024, 1, 6)
     table.upsert(rows((JANUARY, 1), (other_day, 2)), ["day"])
     table.upsert(rows((JANUARY, 10), (MARCH, 3)), ["day"])
-    assert rows_of(table.read()) == [(JANUARY, 10), (other_day, 2), (MARCH, 3)]
+    assert stored(table) == [(JANUARY, 10), (other_day, 2), (MARCH, 3)]
     table.upsert(rows((JANUARY, 5), (MARCH, 30)), ["day"], lambda both: latest(both, ["day"], []))
-    assert rows_of(table.read()) == [(JANUARY, 10), (other_day, 2), (MARCH, 30)]
+    assert stored(table) == [(JANUARY, 10), (other_day, 2), (MARCH, 30)]
+
+
+def test_upsert_writes_only_new_rows_and_the_files_of_changed_ones(table, rows):
+    table.replace(rows((JANUARY, None), *((date(2024, 2, day), 2) for day in range(1, 21))))
+    table.append(rows((date(2024, 2, 21), 3), (date(2024, 2, 22), 3)))
+    before = data_files(table.path)
+    table.upsert(rows((JANUARY, None), (FEBRUARY, 2), (date(2024, 2, 22), 4), (MARCH, 5)), ["day"])
+    written = written_since(before, table.path)
+    assert written == {"part_month=2024-02-01": 2, "part_month=2024-03-01": 1}
+
+
+def test_stored_bytes_stay_bounded_over_twenty_batches(table, rows, tmp_path):
+    sizes = []
+    for number in range(20):
+        table.upsert(rows((JANUARY, number)), ["day"], batch=Batch("stream", number))
+        sizes.append(bytes_below(tmp_path))
+    assert stored(table) == [(JANUARY, 19)]
+    assert max(sizes) < 1.05 * sizes[1]
 
 
 @pytest.mark.parametrize("grain", GRAINS)
-def test_merge_can_empty_a_partition_that_gets_no_new_rows(spark, tmp_path, rows, grain):
+def test_a_rewrite_can_empty_partitions_that_get_no_new_rows(spark, tmp_path, rows, grain):
     table = Table(spark, str(tmp_path), Layout.by_time("day", grain))
     table.replace(rows((JANUARY, 1), (None, 2), (date(2020, 1, 1), 3)))
-    table.merge(rows(), lambda stored, new: new, outdated=rows((JANUARY, 1), (None, 2)))
-    assert rows_of(table.read(), "value") == [(3,)]
+    table.rewrite(table.located(rows((JANUARY, 1), (None, 2))), lambda old: old.limit(0), rows())
+    assert stored(table) == [(date(2020, 1, 1), 3)]
+
+
+@pytest.mark.parametrize("levels", [{}, {"type": "name"}])
+def test_upsert_without_partitions_or_with_names_that_need_escaping(spark, tmp_path, levels):
+    table = Table(spark, str(tmp_path), Layout(levels))
+    for value in (1, 2):
+        table.upsert(frame(spark, "name string, value int", [("a/b: 5% ü+", value)]), ["name"])
+    assert rows_of(table.read()) == [("a/b: 5% ü+", 2)]
 
 
 def test_reads_can_be_pruned_to_partitions(table, rows):
     table.replace(rows((JANUARY, 1), (FEBRUARY, 2), (MARCH, 3)))
     assert rows_of(table.read(F.col("part_month") >= "2024-03-01"), "value") == [(3,)]
-    assert len(table.read_partitions_of(rows((FEBRUARY, 9))).inputFiles()) == 1
+    assert len(table.located(rows((FEBRUARY, 9))).inputFiles()) == 1
 
 
 def test_a_failed_or_stopped_write_changes_nothing(table, rows, stop_before_publishing):
     table.replace(rows((JANUARY, 1)))
+    failing = F.raise_error("broken task").cast("int")
     with pytest.raises(Exception, match="broken task"):
-        table.replace(rows((MARCH, 3)).selectExpr("day", "int(raise_error('broken task')) value"))
+        table.replace(rows((MARCH, 3)).withColumn("value", failing))
     stop_before_publishing("a table")
     with pytest.raises(InterruptedError):
         table.append(rows((JANUARY, 2)))
-    assert rows_of(table.read()) == [(JANUARY, 1)]
+    assert stored(table) == [(JANUARY, 1)]
     table.append(rows((JANUARY, 2)))
-    assert rows_of(table.read()) == [(JANUARY, 1), (JANUARY, 2)]
+    assert stored(table) == [(JANUARY, 1), (JANUARY, 2)]
+
+
+@pytest.mark.parametrize("moves", range(1, 7))
+def test_a_swap_stopped_after_any_rename_is_finished_by_the_next_job(table, rows, moves):
+    table.replace(rows((JANUARY, 1), (FEBRUARY, 2)))
+    move, made = Folder.move, count()
+
+    def move_or_stop(*arguments) -> None:
+        if next(made) == moves:
+            raise InterruptedError("stopped by the test")
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", move_or_stop)
+        table.replace(rows((JANUARY, 10), (MARCH, 30)))
+    with pytest.raises(swaps.UnfinishedWriteError):
+        table.read()
+    assert table.exists()
+    assert stored(table) == [(JANUARY, 10), (MARCH, 30)]
 
 
 def test_rows_of_another_shape_are_refused(table, rows):
@@ -104,23 +166,22 @@ def test_rows_of_another_shape_are_refused(table, rows):
 def test_updates_keep_the_stored_layout_and_replacing_changes_it(spark, table, rows):
     table.replace(rows((JANUARY, 1)))
     by_day = Table(spark, table.path, Layout.by_time("day", "day"))
-    by_day.merge(rows((JANUARY, 2)), lambda stored, new: new)
-    assert rows_of(table.read()) == [(JANUARY, 2)]
-    assert table.current_folders()[0].endswith("part_month=2024-01-01")
+    by_day.upsert(rows((JANUARY, 2)), ["day"])
+    assert written_since({}, table.path) == {"part_month=2024-01-01": 1}
     by_day.replace(table.read())
-    assert table.current_folders()[0].endswith("part_day=2024-01-05")
-
-
-def test_larger_histories_get_finer_partitions():
-    assert [grain_for(size) for size in (0, 10**9, 10**14)] == ["year", "month", "day"]
+    assert written_since({}, table.path) == {"part_day=2024-01-05": 1}
+    assert stored(table) == [(JANUARY, 2)]
 
 
-def test_the_last_batch_is_remembered_across_other_writes(table, rows):
-    assert not table.has_batch(0)
-    table.append(rows((JANUARY, 1)), batch_id=0)
+def test_each_streams_last_batch_is_remembered_across_appends_and_compaction(table, rows):
+    assert not table.has_batch(Batch("first", 0))
+    table.append(rows((JANUARY, 1)), Batch("first", 0))
     table.append(rows((JANUARY, 2)))
-    assert table.has_batch(0)
-    assert not table.has_batch(1)
+    table.compact()
+    assert list(data_files(table.path).values()) == [2]
+    assert table.has_batch(Batch("first", 0))
+    assert not table.has_batch(Batch("first", 1))
+    assert not table.has_batch(Batch("second", 0))
 
 
 def test_a_version_cannot_be_published_twice(spark, tmp_path):

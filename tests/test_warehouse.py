@@ -1,26 +1,41 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tests.build import at, consumption, frame, generation, price, quarters, rows_of
+from tests.build import (
+    add_file,
+    at,
+    consumption,
+    data_files,
+    frame,
+    generation,
+    price,
+    quarters,
+    rows_of,
+    written_since,
+)
 from tests.compare import assert_matches_sql
 from wattline.market import Period
 from wattline.plans.backfill import backfill
-from wattline.plans.nightly import TEST_RESULTS, build_warehouse
+from wattline.plans.daily import append_fetched
+from wattline.plans.nightly import TEST_RESULTS, build_warehouse, refresh_staging
 from wattline.sources import schemas
 from wattline.sources.delivery import Delivery
 from wattline.sources.tables import SchemaChangedError, Table
-from wattline.warehouse.incremental import refresh_staged_generation, update_energy_mix
+from wattline.warehouse.incremental import refresh_staged, update_energy_mix
 from wattline.warehouse.models import (
     BALANCE,
     DAILY,
     MIX,
     MODELS,
     STAGED_GENERATION,
+    STAGED_TABLES,
     STAMP,
     Warehouse,
     derive,
 )
+from wattline.warehouse.queries import stg_prices
 from wattline.warehouse.reports.green_hours import top_greenest_days
 
 
@@ -69,13 +84,13 @@ def test_green_reports_take_a_period_and_can_count_true_hours(spark):
 
 def test_week_refresh_replaces_only_each_regions_window(spark, warehouse, stop_before_publishing):
     def refresh(rows):
-        refresh_staged_generation(warehouse, frame(spark, schemas.RAW_GENERATION, rows))
+        refresh_staged(warehouse, STAGED_GENERATION, raw_tables(spark, rows))
         return [value for (value,) in rows_of(warehouse.read(STAGED_GENERATION), "generation_mwh")]
 
     settled, newest = generation("2024-06-03 21:45", 1.0), generation("2024-06-10 12:00", 3.0)
     withdrawn = generation("2024-06-05 12:00", 2.0)
     assert refresh([settled, withdrawn, newest]) == [1.0, 2.0, 3.0]
-    settled_folder = warehouse.table(STAGED_GENERATION).current_folders()[0]
+    settled_file = min(data_files(warehouse.folder))
 
     too_late, just_inside = generation("2024-06-03 21:45", 4.0), generation("2024-06-03 22:00", 5.0)
     new_region = generation("2019-01-01", 6.0, region=2)
@@ -84,24 +99,62 @@ def test_week_refresh_replaces_only_each_regions_window(spark, warehouse, stop_b
     with pytest.raises(InterruptedError):
         refresh(later)
     assert refresh(later) == refresh(later) == [1.0, 3.0, 3.0, 5.0, 6.0]
-    assert settled_folder in warehouse.table(STAGED_GENERATION).current_folders()
+    assert settled_file in data_files(warehouse.folder)
 
 
 def test_refreshes_leave_the_partitions_of_unchanged_regions_alone(spark, warehouse):
     def refresh(generated, priced=()):
         raw = raw_tables(spark, generated, priced=priced)
-        refresh_staged_generation(warehouse, raw[schemas.RAW_GENERATION])
+        refresh_staged(warehouse, STAGED_GENERATION, raw)
         update_energy_mix(warehouse, raw)
-        return [set(warehouse.table(name).current_folders()) for name in (STAGED_GENERATION, MIX)]
 
     ended, active = generation("2020-01-01", 1.0), generation("2024-06-01", 2.0, region=2)
-    staged, mix = refresh([ended, active])
-    staged_after, mix_after = refresh([ended, active], [price("2024-06-01", 9.0, region=2)])
-    assert staged_after == staged
-    assert [folder[-10:] for folder in mix & mix_after] == ["2020-01-01"]
+    refresh([ended, active])
+    before = data_files(warehouse.folder)
+    refresh([ended, active], [price("2024-06-01", 9.0, region=2)])
+    assert written_since(before, warehouse.folder) == {f"{MIX}/part_day=2024-06-01": 1}
     assert rows_of(warehouse.read(MIX), "price_eur_mwh") == [(None,), (9.0,)]
 
 
+def test_a_window_that_loses_all_its_rows_moves_back(spark, warehouse):
+    def refresh(*rows):
+        refresh_staged(warehouse, STAGED_GENERATION, raw_tables(spark, rows))
+        return rows_of(warehouse.read(STAGED_GENERATION), "generation_mwh")
+
+    refresh(generation("2024-01-01", 1.0), generation("2024-06-01", 2.0))
+    assert refresh(generation("2024-01-01", 3.0)) == [(1.0,)]
+    assert refresh(generation("2024-01-01", 3.0)) == [(3.0,)]
+
+
+def test_consumption_and_prices_are_refreshed_without_reading_their_history(spark, warehouse):
+    def raw(*readings):
+        consumed = [consumption(day, value, loaded=loaded) for day, value, loaded in readings]
+        priced = [price(day, value, loaded=loaded) for day, value, loaded in readings]
+        return raw_tables(spark, [], consumed, priced)
+
+    first = [("2024-01-01", 1.0, "2024-01-02"), ("2024-06-10", 2.0, "2024-06-11")]
+    later = [("2024-06-03", 3.0, "2024-07-01"), ("2024-06-04", 4.0, "2024-07-01")]
+    refresh_staging(warehouse, raw(*first))
+    # History is made unreadable on purpose, so touching it would fail.
+    history = {f: f.read_bytes() for f in Path(warehouse.folder).glob("*/*=2024-01-01/*.parquet")}
+    assert [file.write_bytes(b"unreadable") for file in history]
+    versions = set()
+    for _ in range(2):
+        refresh_staging(warehouse, raw(*first, *later), since=at("2024-06-30"))
+        versions.add(tuple(warehouse.table(name).version() for name in STAGED_TABLES))
+    assert len(versions) == 1
+
+    for file, content in history.items():
+        file.write_bytes(content)
+    assert rows_of(warehouse.read("stg_consumption"), "grid_load") == [(1.0,), (2.0,), (4.0,)]
+    assert rows_of(warehouse.read("stg_prices"), "price_eur_mwh") == [(1.0,), (2.0,), (4.0,)]
+
+
+def test_a_model_opens_only_the_raw_tables_it_reads(spark, tmp_path):
+    add_file(tmp_path, schemas.RAW_PRICES, [price("2024-06-01", 1.0)])
+    assert stg_prices(spark, str(tmp_path)).count() == 1
+
+
 def test_mix_update_merges_from_the_mark_and_leaves_the_rest_to_a_full_refresh(spark, warehouse):
     early, mark, late = quarters("2024-06-01", 3)
 
@@ -145,7 +198,7 @@ def test_a_restarted_build_stores_every_table(spark, awkward, tmp_path, stop_bef
     for name, model in MODELS.items():
         stored = warehouse.table(name).read()
         assert (STAMP in stored.columns) == (model.layer == "report" or name == MIX)
-        assert_matches_sql(stored.drop(STAMP), name, awkward)
+        assert_matches_sql(warehouse.read(name), name, awkward)
     results = Table(spark, f"{tmp_path}/{TEST_RESULTS}").read()
     assert_matches_sql(results, "dq_declared_tests", awkward)
 
@@ -156,3 +209,11 @@ def test_a_restarted_backfill_loses_nothing(spark, awkward, tmp_path, stop_befor
         backfill(Delivery(spark, awkward), str(tmp_path))
     balance = backfill(Delivery(spark, awkward), str(tmp_path))
     assert_matches_sql(balance, "backfill_chunks_to_balance", awkward)
+
+
+def test_a_second_daily_append_writes_nothing(spark, awkward, tmp_path):
+    first = rows_of(append_fetched(Delivery(spark, awkward), str(tmp_path)), "row_count")
+    before = data_files(tmp_path / "raw")
+    second = append_fetched(Delivery(spark, awkward), str(tmp_path))
+    assert rows_of(second, "row_count", "appended_rows") == [(*count, 0) for count in first]
+    assert data_files(tmp_path / "raw") == before

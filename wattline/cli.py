@@ -4,27 +4,29 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from wattline.ingest.exports import export_generation, export_prices
 from wattline.ingest.gates import Night, gated_load
 from wattline.ingest.lake import Lake, ingest
 from wattline.ingest.load import RAW_TABLE_OF, RawZone, load_years
+from wattline.ingest.publish import publish_readings
 from wattline.market import DATASETS, GENERATION, INGEST_PERIOD, PRICE, Period
 from wattline.market_files.backfill import backfill_generation
 from wattline.market_files.cleaning import clean_files
-from wattline.market_files.lines import MarketFiles
+from wattline.market_files.lines import CsvFormat, MarketFiles
 from wattline.plans.backfill import backfill
-from wattline.plans.nightly import build_models, build_warehouse
+from wattline.plans.daily import append_fetched
+from wattline.plans.nightly import build_models, build_warehouse, refresh_staging, refresh_warehouse
 from wattline.quality.declared import describe_failures, run_declared_tests
 from wattline.registry import PACKAGES, all_queries, queries_of
 from wattline.session import build_session
 from wattline.sources import imports, schemas
 from wattline.sources.delivery import Delivery
-from wattline.sources.layout import GRAINS
+from wattline.sources.layout import DEFAULT_GRAIN, GRAINS
 from wattline.sources.tables import Table
 from wattline.streaming.jobs import STREAMS, start_stream
-from wattline.warehouse.incremental import refresh_staged_generation, update_energy_mix
+from wattline.warehouse.incremental import update_energy_mix
 from wattline.warehouse.models import MODELS, Warehouse
 
 Arguments = argparse.Namespace
@@ -45,15 +47,19 @@ def _raw(args: Arguments) -> RawZone | Delivery:
 
 
 def _warehouse(args: Arguments) -> Warehouse:
-    return Warehouse(build_session(), args.output, args.grain or _raw(args).grain())
+    return Warehouse(build_session(), args.output, args.grain)
+
+
+def _files(args: Arguments) -> MarketFiles:
+    written_as = CsvFormat(args.separator, args.date_format, args.time_zone, args.interval)
+    return MarketFiles.delivered(_delivery(args), written_as)
 
 
 def _import_csv(args: Arguments) -> None:
     """Add downloaded CSV files to a delivery."""
     delivery = _delivery(args)
-    lines = imports.read_csv_files(
-        delivery.spark, args.files, args.region, args.dataset, args.decimal_mark, args.home_zone
-    )
+    written_as = args.decimal_mark, args.home_zone, args.separator
+    lines = imports.read_csv_files(delivery, args.files, args.region, args.dataset, *written_as)
     imports.add_to_delivery(delivery, schemas.EXPORT_LINES, lines)
 
 
@@ -65,7 +71,7 @@ def _import_responses(args: Arguments) -> None:
         schemas.CHUNK_PAYLOADS: imports.read_payload_files,
     }
     for name, read in readers.items():
-        imports.add_to_delivery(delivery, name, read(delivery.spark, args.files, args.region))
+        imports.add_to_delivery(delivery, name, read(delivery, args.files, args.region))
 
 
 def _import_series(args: Arguments) -> None:
@@ -116,6 +122,17 @@ def _backfill(args: Arguments) -> None:
     backfill(_delivery(args), args.output, _period(args), args.grain)
 
 
+def _append(args: Arguments) -> None:
+    """Ingest a period, and append to the raw tables the readings that they lack."""
+    append_fetched(_delivery(args), args.output, _period(args))
+
+
+def _publish(args: Arguments) -> None:
+    """Merge a delivery's lake readings into plain folders by dataset, type and year."""
+    read = _delivery(args).read
+    publish_readings(read(schemas.LAKE_READINGS), read(schemas.SERIES_CATALOG), args.output)
+
+
 def _export(args: Arguments) -> None:
     """Export generation or prices from the fetched chunks to a new folder of CSV files."""
     export = export_generation if args.dataset == GENERATION else export_prices
@@ -124,7 +141,7 @@ def _export(args: Arguments) -> None:
 
 def _clean_csv(args: Arguments) -> None:
     """Turn a delivery's CSV lines into typed tables, and report what is amiss in them."""
-    files = MarketFiles.delivered(_delivery(args))
+    files = _files(args)
     for dataset in args.datasets:
         clean_files(files, dataset, args.output)
 
@@ -133,7 +150,7 @@ def _backfill_csv(args: Arguments) -> None:
     """Append the generation readings of CSV files that the raw table in --output lacks."""
     delivery = _delivery(args)
     raw, catalog = RawZone(delivery.spark, args.output), delivery.read(schemas.SERIES_CATALOG)
-    files, candidates = MarketFiles.delivered(delivery), f"{args.output}/backfill"
+    files, candidates = _files(args), f"{args.output}/backfill"
     print(f"appended {backfill_generation(files, catalog, raw, candidates).count()} rows")
 
 
@@ -148,10 +165,15 @@ def _build(args: Arguments) -> None:
 
 
 def _refresh(args: Arguments) -> None:
-    """Update staged generation and the mix mart incrementally."""
+    """Update the three staging tables and the mix mart incrementally."""
     warehouse, raw = _warehouse(args), _raw(args).raw_tables()
-    refresh_staged_generation(warehouse, raw[schemas.RAW_GENERATION], args.days, args.full_refresh)
-    update_energy_mix(warehouse, raw, args.full_refresh)
+    refresh_staging(warehouse, raw, args.days, args.since, args.full_refresh)
+    update_energy_mix(warehouse, raw, args.since, args.full_refresh)
+
+
+def _nightly(args: Arguments) -> None:
+    """Update the three staging tables incrementally, then rebuild all marts and reports."""
+    refresh_warehouse(_warehouse(args), _raw(args).raw_tables(), args.days, args.since)
 
 
 def _test(args: Arguments) -> int:
@@ -185,11 +207,9 @@ def _list(args: Arguments) -> None:
             print(f"  {name}: {inspect.getdoc(query)}")
 
 
-def _folders(args: Arguments) -> None:
-    """List the Parquet folders that make up a stored table, or those it no longer uses."""
-    table = Table(build_session(), args.table)
-    for folder in table.superseded_folders() if args.superseded else table.current_folders():
-        print(folder)
+def _compact(args: Arguments) -> None:
+    """Rewrite a stored table in few, full files."""
+    Table(build_session(), args.table).compact()
 
 
 _SHARED_OPTIONS = {
@@ -201,8 +221,15 @@ _SHARED_OPTIONS = {
     "datasets": {"nargs": "+", "choices": DATASETS, "default": DATASETS},
     "start": {"type": date.fromisoformat, "default": INGEST_PERIOD.start, "help": "from 00:00 UTC"},
     "end": {"type": date.fromisoformat, "default": INGEST_PERIOD.end, "help": "through 00:00 UTC"},
-    "grain": {"choices": list(GRAINS), "help": "partitions of new tables; by default by data size"},
+    "grain": {"choices": GRAINS, "default": DEFAULT_GRAIN, "help": "partitions of new tables"},
+    "days": {"type": int, "default": 7, "help": "stored days of staging to recompute"},
+    "since": {"type": datetime.fromisoformat, "help": "UTC time of the last run, to read less"},
+    "separator": {"default": CsvFormat.separator, "help": "what parts the fields of CSV lines"},
+    "date-format": {"help": "Spark pattern of the times in CSV lines, if not the portal's"},
+    "time-zone": {"default": CsvFormat.zone, "help": "zone of the times in CSV lines"},
+    "interval": {"type": int, "default": CsvFormat.interval_minutes, "help": "minutes per line"},
 }
+_CSV_OPTIONS = ("separator", "date-format", "time-zone", "interval")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -216,7 +243,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{option}", **_SHARED_OPTIONS[option])
         return options.add_argument
 
-    option = command("import-csv", _import_csv, "files", "region", "delivery")
+    option = command("import-csv", _import_csv, "files", "region", "delivery", "separator")
     option("--dataset", required=True, choices=DATASETS)
     option("--decimal-mark", choices=[".", ","], default=".")
     option("--home-zone", help="heading of the region's own price in price files")
@@ -233,17 +260,19 @@ def _parser() -> argparse.ArgumentParser:
     option("--gates", metavar="FOLDER", help="apply the quality gates, and write their tables")
     option("--night", type=int, nargs=2, default=(), metavar="HOUR", help="UTC hours without sun")
     command("backfill", _backfill, "delivery", "output", "start", "end", "grain")
+    command("append", _append, "delivery", "output", "start", "end")
+    command("publish", _publish, "delivery", "output")
     option = command("export", _export, "delivery", "output", "start", "end")
     option("--dataset", required=True, choices=[GENERATION, PRICE])
-    command("clean-csv", _clean_csv, "delivery", "output", "datasets")
-    command("backfill-csv", _backfill_csv, "delivery", "output")
+    command("clean-csv", _clean_csv, "delivery", "output", "datasets", *_CSV_OPTIONS)
+    command("backfill-csv", _backfill_csv, "delivery", "output", *_CSV_OPTIONS)
 
     option = command("build", _build, "raw", "output", "grain")
     option("--models", nargs="+", choices=list(MODELS), metavar="MODEL")
     option("--reuse", nargs="+", choices=list(MODELS), metavar="MODEL", default=())
-    option = command("refresh", _refresh, "raw", "output", "grain")
-    option("--days", type=int, default=7, help="stored days of staged generation to recompute")
-    option("--full-refresh", action="store_true", help="rebuild both tables from scratch")
+    option = command("refresh", _refresh, "raw", "output", "grain", "days", "since")
+    option("--full-refresh", action="store_true", help="rebuild these tables from scratch")
+    command("nightly", _nightly, "raw", "output", "grain", "days", "since")
     command("test", _test, "raw")
     option = command("stream", _stream, "delivery", "output", "grain")
     option("table", choices=list(STREAMS))
@@ -253,9 +282,8 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=list(all_queries()), metavar="name")
     option("--output", help="table to store the rows in")
     command("list", _list)
-    option = command("folders", _folders)
+    option = command("compact", _compact)
     option("table", help="path of a stored table")
-    option("--superseded", action="store_true", help="list what a retention job may remove")
     return parser
 
 

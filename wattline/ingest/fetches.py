@@ -24,7 +24,7 @@ class Fetches:
     ) -> None:
         self._series = series_by_filter(delivery.read(SERIES_CATALOG), dataset)
         polls, self._payloads = (
-            delivery.read_spread(name, "fetch_id").join(self._series, "filter_id", "left_semi")
+            delivery.read(name).join(self._series, "filter_id", "left_semi")
             for name in (CHUNK_INDEXES, CHUNK_PAYLOADS)
         )
         self._indexes = checkpointed(chunks.latest_indexes(polls))

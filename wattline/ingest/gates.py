@@ -20,8 +20,8 @@ LOADED = "loaded"
 
 _READING = ["region_id", "series_name", "written_at", "reading_utc", "reading"]
 _SERIES = ["region_id", "series_name"]
-_LANES = 4096
-_LOADED_LAYOUT = Layout.by_year("reading_utc", cluster_by=["series_name"])
+_COPIES_AT_ONCE = 100_000
+_LOADED_LAYOUT = Layout.by_time("reading_utc", "year")
 
 
 @dataclass(frozen=True)
@@ -37,55 +37,37 @@ class Night:
         return since_start < (self.end_hour - self.start_hour) % 24
 
 
-def _with_lanes(rows: DataFrame) -> DataFrame:
-    """Hold a first heat among the copies of a reading that came from the same input split.
-
-    Losers get their heat's number as ``lane`` and stay spread out from then on. Winners get a
-    null lane, so at most ``_LANES`` copies of any reading ever meet in one task.
-    """
-    heat = Window.partitionBy(*_SERIES, "reading_utc", "lane")
-    place = F.row_number().over(heat.orderBy(*map(F.desc, FILE_ORDER)))
-    in_heats = rows.withColumn("lane", F.spark_partition_id() % _LANES)
-    return in_heats.withColumn("lane", F.when(place > 1, F.col("lane")))
-
-
-def _carried_over(rows: DataFrame) -> DataFrame:
-    """For each series and day, a marker row with the series' last instant before that day."""
-    days = rows.groupBy(*_SERIES, "day").agg(F.max("reading_utc").alias("last"))
-    earlier = F.lag("last").over(Window.partitionBy(_SERIES).orderBy("day"))
-    return days.withColumns({"reading_utc": earlier, "is_marker": F.lit(True)}).drop("last")
-
-
-def _outcomes(rows: DataFrame, night: Night) -> DataFrame:
-    """The outcome of readings that have an instant and a known series.
+def _gated_versions(versions: DataFrame, night: Night) -> DataFrame:
+    """Each distinct reading's ``outcome``, and what its series did on its day.
 
     One shuffle by region and day serves all three questions that involve other rows: whether a
-    row repeats another, whether it follows a gap, and what its instant's generation adds up to.
+    row repeats another, what came before it, and what its instant's generation adds up to. Rows
+    without an instant or a known series involve no others, so they are spread by their hash.
     """
     instant, reading, series = F.col("reading_utc"), F.col("reading"), F.col("series_name")
-    rows = rows.withColumn("day", period_index(instant, timedelta(days=1)))
-    together = ["region_id", "day", "lane"]
-    in_series = Window.partitionBy(*together, series).orderBy(instant, *map(F.desc, FILE_ORDER))
-    is_kept = F.col("lane").isNull() & ~instant.eqNullSafe(F.col("previous_utc"))
+    is_known = F.col("is_generation").isNotNull()
+    day = F.when(is_known, period_index(instant, timedelta(days=1)))
+    together = ["region_id", "day"]
+    in_series = Window.partitionBy(*together, series)
+    previous = F.lag(instant).over(in_series.orderBy(instant, *map(F.desc, FILE_ORDER)))
+    is_kept = is_known & instant.isNotNull() & ~instant.eqNullSafe(F.col("previous_utc"))
     kept_generation = F.when(is_kept & F.col("is_generation"), reading)
     failures = {
+        "no_timestamp": instant.isNull(),
+        "unknown_series": ~is_known,
         "repeat": ~is_kept,
         "solar_at_night": (series == "photovoltaics") & (reading != 0) & night.contains(instant),
         "negative_total": F.col("is_generation") & (F.col("total") < 0),
         "load_not_positive": (series == "grid_load") & (reading <= 0),
     }
     return (
-        _with_lanes(rows)
-        .unionByName(_carried_over(rows), allowMissingColumns=True)
+        versions.withColumn("day", F.coalesce(day, F.xxhash64(*_READING)))
         .repartition(*together)
-        .withColumn("previous_utc", F.lag(instant).over(in_series))
-        .where(F.col("is_marker").isNull())
+        .withColumn("previous_utc", previous)
+        .withColumn("last_of_day", F.max(instant).over(in_series))
         .withColumn("total", F.sum(kept_generation).over(Window.partitionBy(*together, instant)))
-        .select(
-            *_READING,
-            first_match(failures, LOADED).alias("outcome"),
-            holds(is_kept & (instant - F.col("previous_utc") > STEP)).alias("after_gap"),
-        )
+        .withColumns({"outcome": first_match(failures, LOADED), "is_kept": is_kept})
+        .drop("day", "total", "is_generation", "category")
     )
 
 
@@ -95,15 +77,31 @@ def apply_gates(readings: DataFrame, catalog: DataFrame, night: Night = Night())
     The gates are ``no_timestamp``, ``unknown_series``, ``repeat``, ``solar_at_night``,
     ``negative_total`` and ``load_not_positive``. ``after_gap`` marks a reading that comes more
     than a quarter-hour after the previous one of its series; a gap holds nothing back.
+
+    The lake is read once. Exact copies are counted before the shuffle and spelled out again last.
     """
-    rows = readings.select(_READING).join(series_by_name(catalog), "series_name", "left")
-    is_dated, is_known = F.col("reading_utc").isNotNull(), F.col("is_generation").isNotNull()
-    malformed = rows.where(~(is_dated & is_known)).select(
+    counted = readings.groupBy(_READING).agg(F.count("*").alias("copies"))
+    named = counted.join(series_by_name(catalog), "series_name", "left")
+    versions = checkpointed(_gated_versions(named, night))
+
+    is_kept, opens_day = F.col("is_kept"), F.col("is_kept") & F.isnull("previous_utc")
+    day_before = F.lag("last_of_day").over(Window.partitionBy(_SERIES).orderBy("reading_utc"))
+    openers = versions.where(opens_day).withColumn("previous_utc", day_before)
+    is_spare = is_kept & (F.col("copy") > 0)
+    is_late = F.col("reading_utc") - F.col("previous_utc") > STEP
+    return _each_copy(versions.where(~opens_day).union(openers)).select(
         *_READING,
-        F.when(is_dated, "unknown_series").otherwise("no_timestamp").alias("outcome"),
-        F.lit(False).alias("after_gap"),
+        F.when(is_spare, "repeat").otherwise(F.col("outcome")).alias("outcome"),
+        holds(is_kept & ~is_spare & is_late).alias("after_gap"),
     )
-    return _outcomes(rows.where(is_dated & is_known), night).unionByName(malformed)
+
+
+def _each_copy(versions: DataFrame) -> DataFrame:
+    """Each row ``copies`` times, numbered in ``copy``. Two steps keep the arrays short."""
+    last, start = F.col("copies") - 1, F.col("start")
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE)))
+    numbers = F.explode(F.sequence(start, F.least(start + _COPIES_AT_ONCE - 1, last)))
+    return versions.withColumn("start", starts).withColumn("copy", numbers)
 
 
 def gated_load(
@@ -114,7 +112,7 @@ def gated_load(
     Returns both as stored. The first can be handed to ``load_years``.
     """
     spark = readings.sparkSession
-    checked = checkpointed(apply_gates(readings, catalog, night))
+    checked = apply_gates(readings, catalog, night)
     passed = F.col("outcome") == LOADED
     tables = {
         Table(spark, f"{folder}/loaded", _LOADED_LAYOUT): checked.where(passed),

@@ -1,5 +1,6 @@
 """Loading lake readings into the three raw tables, a region and UTC year at a time."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,20 +10,20 @@ from wattline.functions.clock import in_year, local_date
 from wattline.functions.columns import ColumnOrName
 from wattline.ingest.catalog import series_by_name
 from wattline.market import CONSUMPTION, CONSUMPTION_SERIES, GENERATION, PRICE, PRICE_SERIES
-from wattline.operators.latest import latest
+from wattline.operators.latest import changed_groups, latest, missing_from
 from wattline.operators.lookup import Lookup
 from wattline.session import checkpointed
 from wattline.sources.delivery import Delivery
-from wattline.sources.folders import Folder
-from wattline.sources.layout import Layout, grain_for
+from wattline.sources.layout import Layout
 from wattline.sources.schemas import RAW_CONSUMPTION, RAW_GENERATION, RAW_PRICES, RAW_TABLES
-from wattline.sources.tables import Table
-from wattline.warehouse.current import GENERATION_KEY
+from wattline.sources.tables import FILE, Table
+from wattline.warehouse.current import GENERATION_KEY, INSTANT_KEY
 
 RAW_TABLE_OF = {GENERATION: RAW_GENERATION, CONSUMPTION: RAW_CONSUMPTION, PRICE: RAW_PRICES}
 # Where lake files overlap, the later file wins, then the greater reading.
 FILE_ORDER = ["written_at", "reading"]
 
+_REGION_YEAR = ["region_id", "year"]
 _CLUSTERING = {
     RAW_GENERATION: ["energy_type", "category"],
     RAW_CONSUMPTION: ["timestamp_utc"],
@@ -32,26 +33,33 @@ _CLUSTERING = {
 
 @dataclass(frozen=True)
 class RawZone:
-    """The three raw tables below one folder, partitioned by UTC year."""
+    """The three raw tables below one folder, partitioned by UTC day and region bucket."""
 
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> Table:
-        layout = Layout.by_year("timestamp_utc", _CLUSTERING[name])
+        layout = Layout.by_day_and_bucket("timestamp_utc", _CLUSTERING[name])
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
     def start_from(self, delivery: Delivery, name: str) -> None:
         """Make a raw table a copy of the delivered one, for loads to update."""
         self.table(name).replace(delivery.read(name))
 
-    def raw_tables(self) -> dict[str, DataFrame]:
-        """Raw generation, consumption and prices by table name."""
-        return {name: self.table(name).read() for name in RAW_TABLES}
+    def raw_tables(self, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
+        """Raw generation, consumption and prices, or some of them, by table name."""
+        return {name: self.table(name).read() for name in names}
 
-    def grain(self) -> str:
-        """The time grain that suits tables made from these."""
-        return grain_for(Folder(self.spark, self.table(RAW_GENERATION).path).size())
+    def append_missing(self, name: str, candidates: DataFrame) -> DataFrame:
+        """Append the candidates whose key no stored row has, and return them.
+
+        Stored rows never change. Only those of the candidates' regions and days are shuffled.
+        """
+        table, day = self.table(name), F.col("timestamp_utc").cast("date").alias("day")
+        days = Lookup(candidates.select("region_id", day).distinct(), ["region_id", "day"])
+        present = days.join_to(table.located(candidates).select("*", day), "left_semi")
+        key = GENERATION_KEY if name == RAW_GENERATION else INSTANT_KEY
+        return table.append(missing_from(candidates, present, key))
 
 
 def raw_columns(instant: str, loaded_at: Column, *measures: ColumnOrName) -> list[ColumnOrName]:
@@ -114,17 +122,19 @@ def price_rows(readings: DataFrame) -> DataFrame:
     )
 
 
-def _marked_replaced(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored rows, with ``is_replaced`` true where their region and year has arrived anew."""
-    year = F.year("timestamp_utc").alias("year")
-    years = arrived.select("region_id", year, F.lit(True).alias("is_replaced")).distinct()
-    replaced = Lookup(years, ["region_id", "year"])
-    return replaced.join_to(stored.select("*", year)).fillna(False, "is_replaced")
+def raw_rows(readings: DataFrame, catalog: DataFrame, dataset: str) -> DataFrame:
+    """The rows that a dataset's dated lake readings give in its raw table."""
+    if dataset == GENERATION:
+        return generation_rows(readings, catalog)
+    return consumption_rows(readings) if dataset == CONSUMPTION else price_rows(readings)
+
+
+def _with_year(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("year", F.year("timestamp_utc"))
 
 
-def _replace_years(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    kept = _marked_replaced(stored, arrived).where(~F.col("is_replaced"))
-    return kept.select(*stored.columns).unionByName(arrived)
+def _years_of(rows: DataFrame) -> Lookup:
+    return Lookup(_with_year(rows).select(_REGION_YEAR).distinct(), _REGION_YEAR)
 
 
 def _dated(readings: DataFrame, year: int | None) -> DataFrame:
@@ -142,7 +152,7 @@ def preview_generation_load(
     differs from that of its latest stored row.
     """
     arrived = checkpointed(generation_rows(_dated(readings, year), catalog))
-    at_stake = _marked_replaced(stored, arrived).where("is_replaced")
+    at_stake = _years_of(arrived).join_to(_with_year(stored), "left_semi")
     old, new = (
         rows.groupBy(GENERATION_KEY).agg(F.max(F.struct("loaded_at", "value_mwh")).alias(side))
         for side, rows in (("old", at_stake), ("new", arrived))
@@ -168,13 +178,24 @@ def load_years(
 
     Every region and year that has readings is replaced whole, and the rest stays as it is. A
     series may be missing for a year. Rows count as loaded when their lake file was written, so
-    loading twice, or years in another order, gives the same table.
+    loading twice, or years in another order, gives the same table. Only the files that hold rows
+    of a region's changed years are rewritten.
     """
-    dated = _dated(readings, year)
-    if dataset == GENERATION:
-        rows = generation_rows(dated, catalog)
-    elif dataset == CONSUMPTION:
-        rows = consumption_rows(dated)
-    else:
-        rows = price_rows(dated)
-    raw.table(RAW_TABLE_OF[dataset]).merge(rows, _replace_years)
+    table = raw.table(RAW_TABLE_OF[dataset])
+    rows = raw_rows(_dated(readings, year), catalog, dataset)
+    if not table.exists():
+        table.replace(rows)
+        return
+    arrived = checkpointed(_with_year(rows))
+    years = _years_of(arrived)
+    new_year = F.make_date("year", F.lit(1), F.lit(1))
+    days = F.explode(F.sequence(new_year, F.add_months(new_year, 12) - 1)).alias("timestamp_utc")
+    nearby = table.located(years.entries.select("region_id", days))
+    stored = years.join_to(_with_year(nearby), "left_semi")
+    differing = changed_groups(stored.drop(FILE), arrived, _REGION_YEAR)
+    changed = Lookup(differing.withColumn("is_replaced", F.lit(True)), _REGION_YEAR)
+    table.rewrite(
+        outdated=changed.join_to(stored, "left_semi"),
+        keep=lambda old: changed.join_to(_with_year(old)).where(F.isnull("is_replaced")),
+        added=changed.join_to(arrived, "left_semi").select(rows.columns),
+    )

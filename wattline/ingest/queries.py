@@ -3,14 +3,18 @@
 Each query runs its job into a new folder below the shared folder and returns what was stored.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.functions.clock import instant
 from wattline.ingest.chunks import READING_KEY, fetch_plan, latest_indexes
 from wattline.ingest.exports import export_generation, export_prices
 from wattline.ingest.gates import Night, gated_load
 from wattline.ingest.lake import Lake, ingest
 from wattline.ingest.load import RAW_TABLE_OF, RawZone, load_years, preview_generation_load
+from wattline.ingest.publish import publish_readings, read_published
 from wattline.market import CONSUMPTION, GENERATION, INGEST_PERIOD, PRICE, Period
 from wattline.session import fresh_folder
 from wattline.sources.delivery import Delivery
@@ -21,7 +25,7 @@ def chunk_fetch_plan(
     spark: SparkSession, data_dir: str, period: Period = INGEST_PERIOD
 ) -> DataFrame:
     """The chunks of each series that a period needs, from the series' latest usable index."""
-    polls = Delivery(spark, data_dir).read_spread(CHUNK_INDEXES, "fetch_id")
+    polls = Delivery(spark, data_dir).read(CHUNK_INDEXES)
     return fetch_plan(latest_indexes(polls), period)
 
 
@@ -97,6 +101,17 @@ def gated_lake_load(spark: SparkSession, data_dir: str, night: Night = Night())
     return loaded.unionByName(quarantined)
 
 
+def lake_compact_and_publish(
+    spark: SparkSession, data_dir: str, previous_run: datetime = datetime(2023, 12, 1)
+) -> DataFrame:
+    """The published lake, read by path, after the files since ``previous_run`` were merged in."""
+    delivery, folder = Delivery(spark, data_dir), fresh_folder(spark)
+    readings, was_there = delivery.read(LAKE_READINGS), F.col("written_at") < instant(previous_run)
+    for files in (was_there, ~was_there):
+        publish_readings(readings.where(files), delivery.read(SERIES_CATALOG), folder)
+    return read_published(spark, folder)
+
+
 def api_generation_export(
     spark: SparkSession, data_dir: str, period: Period = INGEST_PERIOD
 ) -> DataFrame:

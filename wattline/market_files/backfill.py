@@ -11,11 +11,8 @@ from wattline.ingest.load import RawZone, raw_columns
 from wattline.market import ENERGY_TYPES
 from wattline.market_files.frame import FRAME_KEY, downloaded_generation
 from wattline.market_files.lines import MarketFiles
-from wattline.operators.latest import missing_from
-from wattline.operators.lookup import Lookup
 from wattline.sources.schemas import RAW_GENERATION
 from wattline.sources.tables import Table
-from wattline.warehouse.current import GENERATION_KEY
 
 
 def downloaded_readings(files: MarketFiles) -> DataFrame:
@@ -25,13 +22,6 @@ def downloaded_readings(files: MarketFiles) -> DataFrame:
     return long.where(F.col("value_mwh").isNotNull())
 
 
-def _on_days_of(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored rows of the regions and days with candidates; the rest needn't be shuffled."""
-    day = F.col("timestamp_utc").cast("date").alias("day")
-    days = candidates.select("region_id", day).distinct()
-    return Lookup(days, ["region_id", "day"]).join_to(stored.select("*", day), "inner")
-
-
 def backfill_generation(
     files: MarketFiles, catalog: DataFrame, raw: RawZone, folder: str
 ) -> DataFrame:
@@ -46,7 +36,4 @@ def backfill_generation(
         .join(series_by_name(catalog), F.col("energy_type") == F.col("series_name"), "left")
         .select(raw_columns("start_utc", now, "energy_type", "value_mwh", "category"))
     )
-    candidates = Table(raw.spark, folder).replace(rows)
-    target = raw.table(RAW_GENERATION)
-    present = _on_days_of(candidates, target.read_partitions_of(candidates))
-    return target.append(missing_from(candidates, present, GENERATION_KEY))
+    return raw.append_missing(RAW_GENERATION, Table(raw.spark, folder).replace(rows))

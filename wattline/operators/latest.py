@@ -25,3 +25,14 @@ def missing_from(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> Da
     """
     absent = rows.join(present.select(*keys).distinct(), list(keys), "left_anti")
     return absent.select(*rows.columns)
+
+
+def changed_groups(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose rows, repeats counted, differ between two tables of the same columns.
+
+    Two sets of rows count as equal if their 64-bit row hashes add up to the same.
+    """
+    weight = F.xxhash64(*new.columns, *map(F.isnull, new.columns)).cast("decimal(20, 0)")
+    weights = new.select(*keys, weight.alias("_weight")).union(old.select(*keys, -weight))
+    balances = weights.groupBy(*keys).agg(F.sum("_weight").alias("_balance"))
+    return balances.where(F.col("_balance") != 0).select(*keys)

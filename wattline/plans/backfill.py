@@ -10,12 +10,13 @@ from wattline.market import DATASETS, INGEST_PERIOD, Period
 from wattline.plans.nightly import build_models
 from wattline.session import run_together
 from wattline.sources.delivery import Delivery
+from wattline.sources.layout import DEFAULT_GRAIN
 from wattline.sources.schemas import SERIES_CATALOG
 from wattline.warehouse.models import BALANCE, Warehouse
 
 
 def backfill(
-    delivery: Delivery, folder: str, period: Period = INGEST_PERIOD, grain: str | None = None
+    delivery: Delivery, folder: str, period: Period = INGEST_PERIOD, grain: str = DEFAULT_GRAIN
 ) -> DataFrame:
     """Fill ``lake``, ``raw`` and ``warehouse`` below ``folder``, and return the stored balance.
 
@@ -30,5 +31,5 @@ def backfill(
         load_years(lake.readings(dataset), delivery.read(SERIES_CATALOG), raw, dataset)
 
     run_together(spark, [partial(bring_in, dataset) for dataset in DATASETS])
-    warehouse = Warehouse(spark, f"{folder}/warehouse", grain or raw.grain())
+    warehouse = Warehouse(spark, f"{folder}/warehouse", grain)
     return build_models(warehouse, raw.raw_tables(), [BALANCE])[BALANCE]

@@ -3,14 +3,19 @@
 Without an ``output_dir`` they write to a new folder below the shared folder.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattline.market import INGEST_PERIOD, Period
 from wattline.plans.backfill import backfill
-from wattline.plans.nightly import build_warehouse
+from wattline.plans.daily import append_fetched
+from wattline.plans.nightly import build_warehouse, refresh_warehouse
 from wattline.session import fresh_folder
-from wattline.sources.delivery import Delivery
-from wattline.warehouse.models import Warehouse
+from wattline.sources.delivery import Delivery, known_at
+from wattline.warehouse.models import BALANCE, STAGED_TABLES, Warehouse
+from wattline.warehouse.queries import PREVIOUS_RUN
 
 
 def backfill_chunks_to_balance(
@@ -28,5 +33,30 @@ def warehouse_build_all(
 ) -> DataFrame:
     """The row counts of all 24 warehouse tables after a full build from the raw tables."""
     delivery = Delivery(spark, data_dir)
-    warehouse = Warehouse(spark, output_dir or fresh_folder(spark), delivery.grain())
+    warehouse = Warehouse(spark, output_dir or fresh_folder(spark))
     return build_warehouse(warehouse, delivery.raw_tables())
+
+
+def daily_append_to_raw(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = INGEST_PERIOD,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The raw tables by day, after the fetched readings that they lacked were appended."""
+    return append_fetched(Delivery(spark, data_dir), output_dir or fresh_folder(spark), period)
+
+
+def nightly_warehouse_refresh(
+    spark: SparkSession, data_dir: str, previous_run: datetime = PREVIOUS_RUN
+) -> DataFrame:
+    """The balance, with the staged rows behind each hour, after a build and a later refresh."""
+    warehouse, raw = Warehouse(spark, fresh_folder(spark)), Delivery(spark, data_dir).raw_tables()
+    refresh_warehouse(warehouse, known_at(raw, previous_run))
+    tables = refresh_warehouse(warehouse, raw, since=previous_run)
+
+    hours, hour = tables[BALANCE], ["region_id", "date", "hour_berlin"]
+    for name, count in zip(STAGED_TABLES, ("generation_rows", "consumption_rows", "price_rows")):
+        staged = tables[name].withColumnRenamed("berlin_date", "date").groupBy(hour)
+        hours = hours.join(staged.agg(F.count("*").alias(count)), hour, "left").fillna(0, count)
+    return hours

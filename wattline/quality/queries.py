@@ -74,7 +74,7 @@ def dq_missing_chunks(
     spark: SparkSession, data_dir: str, period: Period = INGEST_PERIOD
 ) -> DataFrame:
     """The planned chunks that have no usable payload and need to be fetched again."""
-    payloads = Delivery(spark, data_dir).read_spread(CHUNK_PAYLOADS, "fetch_id")
+    payloads = Delivery(spark, data_dir).read(CHUNK_PAYLOADS)
     return missing_chunks(chunk_fetch_plan(spark, data_dir, period), parse_payloads(payloads))
 
 

@@ -1,15 +1,14 @@
 """The folder of delivered tables that the jobs start from."""
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattline.functions.columns import ColumnOrName
-from wattline.sources.folders import Folder
-from wattline.sources.layout import grain_for
-from wattline.sources.schemas import RAW_GENERATION, RAW_TABLES, SCHEMAS
-
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+from wattline.functions.clock import instant
+from wattline.sources.schemas import RAW_TABLES, SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -22,30 +21,13 @@ class Delivery:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def size(self, name: str) -> int:
-        """The bytes of the table's files."""
-        return Folder(self.spark, self.path(name)).size()
-
-    def grain(self, name: str = RAW_GENERATION) -> str:
-        """The time grain that suits tables made from the named one."""
-        return grain_for(self.size(name))
-
     def read(self, name: str) -> DataFrame:
         """The table, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def read_spread(self, name: str, *even_key: ColumnOrName) -> DataFrame:
-        """The table, spread by ``even_key`` if its files are too few and small to use every core.
-
-        For text that costs far more to parse than to move. A large table is never shuffled.
-        """
-        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        is_scarce = len(rows.inputFiles()) < cores and self.size(name) < cores * _ROW_GROUP_BYTES
-        return rows.repartition(*even_key) if is_scarce else rows
-
-    def raw_tables(self) -> dict[str, DataFrame]:
-        """Raw generation, consumption and prices by table name."""
-        return {name: self.read(name) for name in RAW_TABLES}
+    def raw_tables(self, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
+        """Raw generation, consumption and prices, or some of them, by table name."""
+        return {name: self.read(name) for name in names}
 
     def stream(self, name: str, max_files_per_batch: int = 10_000) -> DataFrame:
         """The table's files as they arrive, read with its declared schema."""
@@ -53,3 +35,8 @@ class Delivery:
         # The file source takes a plain path for a folder; a pattern also matches a single file.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern)
+
+
+def known_at(raw: Mapping[str, DataFrame], moment: datetime) -> dict[str, DataFrame]:
+    """The raw tables as a run at an earlier moment saw them."""
+    return {name: rows.where(F.col("loaded_at") < instant(moment)) for name, rows in raw.items()}

@@ -1,4 +1,4 @@
-"""Listing folders and keeping small files, on any file system that Spark can reach."""
+"""Listing, moving and keeping small files, on any file system that Spark can reach."""
 
 import uuid
 
@@ -6,29 +6,26 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, addressed through Hadoop's file system API. Nothing here removes a file."""
+    """A folder, addressed through Hadoop's file system API. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        apache = spark.sparkContext._jvm.org.apache
+        self._path_of, self._paths_of = apache.hadoop.fs.Path, apache.hadoop.fs.FileUtil.stat2Paths
+        self._as_text = apache.commons.lang3.ArrayUtils.toString
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path_of(path).getFileSystem(hadoop_settings)
         self.path = self._files.makeQualified(self._path_of(path)).toString()
 
     def matching(self, pattern: str) -> list[str]:
-        """The sorted relative paths that match a glob pattern."""
-        return [self._relative(entry) for entry in self._glob(pattern)]
+        """The sorted names that match a glob pattern, fetched from the JVM in one piece."""
+        found = self._files.globStatus(self._child(pattern))
+        if not found:
+            return []
+        comma_separated = self._as_text(self._paths_of(found))[1:-1]
+        return f",{comma_separated}".split(f",{self.path}/")[1:]
 
-    def last_matching(self, pattern: str) -> str | None:
-        """The last of ``matching``, without fetching the others from the JVM."""
-        found = self._glob(pattern)
-        return self._relative(found[-1]) if found else None
-
-    def exists(self) -> bool:
-        return self._files.exists(self._path_of(self.path))
-
-    def size(self) -> int:
-        """The bytes of all files at or below this path."""
-        return self._files.getContentSummary(self._path_of(self.path)).getLength()
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -42,20 +39,26 @@ class Folder:
 
     def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Fails if the name is taken."""
-        target, draft = self._child(name), self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by another run")
+        self.move(draft, name)
 
-    def _glob(self, pattern: str):
-        return self._files.globStatus(self._child(pattern)) or []
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. Fails if the new name is taken, so nothing is overwritten."""
+        target = self._child(new_name)
+        if self._files.exists(target):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another run")
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._child(name), target):
+            raise OSError(f"{self.path}/{name} can't be moved to {new_name}")
 
-    def _relative(self, entry) -> str:
-        return entry.getPath().toString().removeprefix(f"{self.path}/")
+    def remove(self, name: str) -> None:
+        """Delete a file or folder. Callers pass only what they wrote themselves in this run."""
+        self._files.delete(self._child(name), True)
 
     def _child(self, name: str):
         return self._path_of(f"{self.path}/{name}")

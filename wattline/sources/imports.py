@@ -1,7 +1,8 @@
 """Bringing loose files into a delivery: downloaded CSVs, saved API responses, per-series Parquet.
 
 Each reader takes the files of one region and returns rows in the schema of a delivered table. A
-file's modification time stands for when it was downloaded, fetched or written.
+file's modification time stands for when it was downloaded, fetched or written. The delivery keeps
+a register of the files that it has numbered, so a file has one id for good and shares it with none.
 """
 
 import re
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 
 from wattline.functions.clock import from_epoch_millis
 from wattline.market import CONSUMPTION_SERIES, ENERGY_TYPES
+from wattline.operators.latest import missing_from
 from wattline.operators.lookup import Lookup
 from wattline.session import checkpointed
 from wattline.sources import schemas
 from wattline.sources.delivery import Delivery
 from wattline.sources.folders import Folder
+from wattline.sources.tables import Table
 
 # The market API's filter number for each series, with its dataset and category.
 PUBLISHED_SERIES = (
@@ -48,10 +51,11 @@ _ORIGINS = {
     schemas.LAKE_READINGS: ["region_id", "file_path", "written_at"],
     schemas.SERIES_CATALOG: ["filter_id"],
 }
-_PATH_HASH_BITS = 31
+_SOURCE = ["region_id", "source_path", "modified_ms"]
+_SERIAL_BITS = 31
 
 
-def _region(region_id: int) -> Column:
+def _region(region_id: int | Column) -> Column:
     return F.lit(region_id).cast("long").alias("region_id")
 
 
@@ -59,10 +63,31 @@ def _modified_at() -> Column:
     return from_epoch_millis(F.unix_millis("_metadata.file_modification_time"))
 
 
-def _file_id() -> Column:
-    """An id that is the same on every run and greater for a later file: its second, then a hash."""
-    second = F.shiftleft(F.unix_seconds("_metadata.file_modification_time"), _PATH_HASH_BITS)
-    return second + F.pmod(F.xxhash64("_metadata.file_path"), 2**_PATH_HASH_BITS)
+def _source_columns(region_id: int | Column) -> list[Column]:
+    modified = F.unix_millis("_metadata.file_modification_time").alias("modified_ms")
+    return [_region(region_id), F.col("_metadata.file_path").alias("source_path"), modified]
+
+
+def with_file_ids(delivery: Delivery, rows: DataFrame) -> DataFrame:
+    """Give rows the ``file_id`` of their ``region_id``, ``source_path`` and ``modified_ms``.
+
+    An id is the second of the modification and a serial number within it, so it is greater for a
+    later file. Files that the delivery's register lacks are entered first.
+    """
+    register = Table(delivery.spark, f"{delivery.folder}/_imports/files")
+    files = checkpointed(rows.select(_SOURCE).distinct())
+    known = register.located(files.withColumn("file_id", F.lit(0).cast("long")))
+    second = F.floor(F.col("modified_ms") / 1_000).alias("second")
+    serial = F.row_number().over(Window.partitionBy("second").orderBy(*reversed(_SOURCE)))
+    last_id = F.coalesce("last_id", F.shiftleft("second", _SERIAL_BITS))
+    register.append(
+        missing_from(files, known, _SOURCE)
+        .select("*", second)
+        .join(known.groupBy(second).agg(F.max("file_id").alias("last_id")), "second", "left")
+        .select(*_SOURCE, (last_id + serial).alias("file_id"))
+    )
+    ids = Lookup(register.read().join(files, _SOURCE, "left_semi"), _SOURCE)
+    return ids.join_to(rows, "inner")
 
 
 def _from_path(pattern: str) -> Column:
@@ -75,26 +100,29 @@ def published_catalog(spark: SparkSession) -> DataFrame:
 
 
 def read_csv_files(
-    spark: SparkSession,
+    delivery: Delivery,
     path: str,
-    region_id: int,
+    region_id: int | Column,
     dataset: str,
     decimal_mark: str = ".",
     home_zone: str | None = None,
+    separator: str = ";",
 ) -> DataFrame:
     """Downloaded CSV files as ``export_lines``.
 
+    ``region_id`` is a number, or the column of folders named like ``region=7`` below the path.
     ``home_zone`` is the heading of the region's own price, which becomes ``Home/Zone``. Large
     files are read in splits, and each split's lines are numbered on from the splits before it.
     """
-    lines = checkpointed(
-        spark.read.text(path).select(
-            _file_id().alias("file_id"),
+    unnumbered = checkpointed(
+        delivery.spark.read.text(path).select(
+            *_source_columns(region_id),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("sequence"),
             F.col("value").alias("line_text"),
         )
     )
+    lines = with_file_ids(delivery, unnumbered)
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
     shifts = (
         lines.groupBy("file_id", "split")
@@ -103,12 +131,12 @@ def read_csv_files(
     )
     line_no, text = F.col("sequence") + F.col("shift"), F.col("line_text")
     if home_zone:
-        renamed = F.regexp_replace(text, rf"; *{re.escape(home_zone)} +\[", ";Home/Zone [")
-        text = F.when(line_no == 1, renamed).otherwise(text)
+        heading = rf"(?<={re.escape(separator)}) *{re.escape(home_zone)} +\["
+        text = F.when(line_no == 1, F.regexp_replace(text, heading, "Home/Zone [")).otherwise(text)
     return lines.join(shifts, ["file_id", "split"]).select(
         "file_id",
         line_no.alias("line_no"),
-        _region(region_id),
+        "region_id",
         F.lit(dataset).alias("dataset"),
         F.lit(decimal_mark).alias("decimal_mark"),
         text.alias("line_text"),
@@ -116,28 +144,29 @@ def read_csv_files(
 
 
 def _responses(
-    spark: SparkSession, folder: str, pattern: str, region_id: int, about: Sequence[Column] = ()
+    delivery: Delivery, files: str, region_id: int, about: Sequence[Column] = ()
 ) -> DataFrame:
-    return spark.read.text(f"{folder}/*/{pattern}", wholetext=True).select(
-        _file_id().alias("fetch_id"),
-        _region(region_id),
+    rows = delivery.spark.read.text(files, wholetext=True).select(
+        *_source_columns(region_id),
         _from_path(r"/(\d+)/[^/]+$").cast("long").alias("filter_id"),
         *about,
         _modified_at().alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.col("value").alias("body"),
     )
+    described = rows.drop("source_path", "modified_ms").columns
+    return with_file_ids(delivery, rows).select(F.col("file_id").alias("fetch_id"), *described)
 
 
-def read_index_files(spark: SparkSession, folder: str, region_id: int) -> DataFrame:
+def read_index_files(delivery: Delivery, folder: str, region_id: int) -> DataFrame:
     """Saved responses ``<folder>/<filter id>/index*.json`` as ``chunk_indexes``."""
-    return _responses(spark, folder, "index*.json", region_id)
+    return _responses(delivery, f"{folder}/*/index*.json", region_id)
 
 
-def read_payload_files(spark: SparkSession, folder: str, region_id: int) -> DataFrame:
+def read_payload_files(delivery: Delivery, folder: str, region_id: int) -> DataFrame:
     """Saved responses ``<folder>/<filter id>/*_<chunk start in ms>.json`` as ``chunk_payloads``."""
     chunk = _from_path(r"(\d+)\.json$").cast("long").alias("chunk_ms")
-    return _responses(spark, folder, "*_*[0-9].json", region_id, [chunk])
+    return _responses(delivery, f"{folder}/*/*_*[0-9].json", region_id, [chunk])
 
 
 def read_series_files(

@@ -1,4 +1,4 @@
-"""How the rows of a stored table are arranged in folders and files."""
+"""How the rows of a stored table are arranged in folders and files, whatever its size."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -6,18 +6,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Each time grain with the input size, in bytes, from which its partitions are worth their files.
-GRAINS = {"year": 0, "month": 2**24, "day": 2**38}
+GRAINS = ("year", "month", "day")
+DEFAULT_GRAIN = "month"
+REGION_BUCKET = "pmod(xxhash64(region_id), 16)"
 
 # Spark's name for the partition of null values.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def grain_for(input_bytes: int) -> str:
-    """The finest time grain that suits a history of this size. Finer grains rewrite less."""
-    return [grain for grain, least in GRAINS.items() if input_bytes >= least][-1]
-
-
 @dataclass(frozen=True)
 class Layout:
     """The arrangement of a table, as SQL expressions on its columns.
@@ -32,21 +28,30 @@ class Layout:
 
     @classmethod
     def by_time(cls, column: str, grain: str, then_by: Sequence[str] = ()) -> "Layout":
-        """One folder per year, month or day of a date or timestamp column, sorted by it."""
+        """A folder per year, month or day of a column, sorted by it, in files by region bucket."""
         day = f"cast({column} as date)"
         start = {"year": f"year({day})", "month": f"trunc({day}, 'month')", "day": day}[grain]
-        return cls({f"part_{grain}": start}, cluster_by=[column, *then_by])
+        return cls({f"part_{grain}": start}, [column, *then_by], [REGION_BUCKET])
 
     @classmethod
-    def by_year(cls, column: str, cluster_by: Sequence[str]) -> "Layout":
-        """One folder per year, each month's rows together, clustered by other columns."""
-        return cls({"part_year": f"year({column})"}, cluster_by, file_by=[f"month({column})"])
+    def by_day_and_bucket(cls, column: str, cluster_by: Sequence[str]) -> "Layout":
+        """A folder per day of a timestamp column, and in it one per region bucket."""
+        levels = {"part_day": f"cast({column} as date)", "region_bucket": REGION_BUCKET}
+        return cls(levels, cluster_by)
+
+    def with_levels(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({level: F.expr(sql) for level, sql in self.levels.items()})
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Add the level columns, and gather and sort the rows so that few, full files result."""
+        """Add the level columns, and gather and sort the rows so that few, full files result.
+
+        Rows that have the level columns already were arranged by their maker, and stay as they are.
+        """
+        if self.levels.keys() & set(rows.columns):
+            return rows
         if self.levels:
             together = F.hash(*self.levels, *map(F.expr, self.file_by))
-            gathered = self._with_levels(rows).withColumn("_together", together)
+            gathered = self.with_levels(rows).withColumn("_together", together)
             # Unlike a repartition, a rebalance splits a large partition over many tasks.
             rows = gathered.hint("rebalance", "_together").drop("_together")
         if self.cluster_by:
@@ -54,13 +59,10 @@ class Layout:
         return rows
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The folder names of the time partitions that these rows belong in."""
+        """The folder names, unescaped, of the partitions that these rows belong in."""
         names = (
             F.concat(F.lit(f"{level}="), F.nvl(F.col(level).cast("string"), F.lit(_NULL_FOLDER)))
             for level in self.levels
         )
-        found = self._with_levels(rows).select(*self.levels).distinct()
+        found = self.with_levels(rows).select(*self.levels).distinct()
         return {path for (path,) in found.select(F.concat_ws("/", *names)).collect()}
-
-    def _with_levels(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({level: F.expr(sql) for level, sql in self.levels.items()})

@@ -1,70 +1,66 @@
-"""Partitioned Parquet tables that a stopped job can't leave half-written.
+"""Plain partitioned Parquet folders that jobs can update and restart safely.
 
-Overwriting Parquet in place deletes the old files before the new ones are safe, and can't read
-the rows it replaces. So every write goes to a new folder, and a small version file, published
-last, lists the folders that make up the table::
-
-    <table>/write=<id>/<partition>/part-*.snappy.parquet
-    <table>/_versions/0000000002.json
-
-A write that stops early is never listed. Nothing is deleted: ``superseded_folders`` names what a
-retention job may remove once older readers are done. A table has one writer at a time.
+Any tool reads a table by its path. Unlike Spark's overwrite mode, a write here may read the rows it
+replaces, and a stopped one loses nothing (``swaps``). An update rewrites only the files that hold
+changed rows. A table has one writer at a time.
 """
 
-import json
-import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.operators.lookup import broadcast_if_small
+from wattline.session import checkpointed
 from wattline.sources.folders import Folder
 from wattline.sources.layout import Layout
+from wattline.sources.swaps import Write, finish_stopped_writes, read_state, visible
+
+# The column in which ``Table.located`` names each row's file.
+FILE = "_file"
 
 
 class SchemaChangedError(ValueError):
     """The rows to add don't have the stored table's columns and types."""
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int
-    columns: dict[str, str]
-    layout: Layout
-    folders: list[str] = field(default_factory=list)
-    batch_id: int = -1
+class Batch(NamedTuple):
+    """A micro-batch: the id of the stream's saved progress, and the number within it."""
 
-
-def _partition(folder: str) -> str:
-    """``write=ab12/part_year=2023`` gives ``part_year=2023``."""
-    return folder.partition("/")[2]
+    stream: str
+    number: int
 
 
-def _split(folders: Iterable[str], partitions: set[str]) -> tuple[list[str], list[str]]:
-    """The folders inside and outside the given partitions."""
-    inside, outside = [], []
-    for folder in folders:
-        (inside if _partition(folder) in partitions else outside).append(folder)
-    return inside, outside
+@dataclass(frozen=True)
+class _State:
+    columns: dict[str, str]
+    layout: Layout
+    batches: dict[str, int] = field(default_factory=dict)
+    write: str | None = None
 
 
 class Table:
     """A stored table. ``layout`` applies when it is created or replaced; updates keep its own."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()) -> None:
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._layout = layout
-        self.path = self._folder.path
+        self._spark, self._folder = spark, Folder(spark, path)
+        self.path, self.layout = self._folder.path, layout
 
     def exists(self) -> bool:
-        return self._current() is not None
+        return self.version() is not None
+
+    def version(self) -> str | None:
+        """An id that changes with every write."""
+        state = self._settled()
+        return state and state.write
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the micro-batch with this number is already part of the table."""
-        version = self._current()
-        return version is not None and batch_id <= version.batch_id
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether this micro-batch is already part of the table."""
+        state = self._settled()
+        return state is not None and batch.number <= state.batches.get(batch.stream, -1)
 
     def require_columns_of(self, rows: DataFrame) -> None:
         """Raise ``SchemaChangedError`` now if such rows couldn't be added later."""
@@ -72,125 +68,138 @@ class Table:
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The current rows; ``partitions`` is a condition on the folder levels that prunes them."""
-        version = self._required()
-        return self._scan(version, version.folders, partitions)
+        state = self._state()
+        if state is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self._scan(state, [""] if visible(self._folder) else [], partitions).drop(FILE)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a partition with ``rows``; none if there is no table yet."""
-        version = self._current()
-        if version is None:
-            return rows.limit(0)
-        nearby, _ = _split(version.folders, version.layout.partitions_of(rows))
-        return self._scan(version, nearby)
+    def located(self, like: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``like`` falls in, each with its ``FILE``."""
+        state = self._settled() or self._new_state(like)
+        return self._scan(state, self._partitions_of(state, like))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        current = self._current()
-        empty = _Version(current.number if current else 0, dict(rows.dtypes), self._layout)
-        return self._add(empty, rows)
+        replaced = visible(self._folder) if self.exists() else []
+        self._commit(self._new_state(rows), rows, replaced)
+        return self.read()
 
-    def append(self, rows: DataFrame, batch_id: int = -1) -> DataFrame:
-        """Add ``rows``, and return them as stored."""
-        return self._add(self._base_for(rows), rows, batch_id)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add ``rows`` as new files, and return them as stored."""
+        state, rows = self._base_for(rows), checkpointed(rows)
+        self._commit(state, None if rows.isEmpty() else rows, batch=batch)
+        return rows
 
-    def merge(
+    def rewrite(
         self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        outdated: DataFrame | None = None,
-        batch_id: int = -1,
+        outdated: DataFrame,
+        keep: Callable[[DataFrame], DataFrame],
+        added: DataFrame,
+        batch: Batch | None = None,
     ) -> None:
-        """Replace each partition that has both stored and new rows by ``combine(stored, new)``.
+        """Replace the files of the ``located`` rows in ``outdated``, and add rows, in one step.
 
-        ``rows`` are computed once. Those of partitions without stored rows are taken as they are.
-        Stored partitions without new rows aren't read, unless they hold ``outdated`` rows.
+        ``keep`` is given all rows of those files and returns the ones that stay.
         """
-        base = self._base_for(rows)
-        arrived = self._write(base, rows)
-        touched = set(map(_partition, arrived)) & set(map(_partition, base.folders))
-        if outdated is not None:
-            touched |= base.layout.partitions_of(outdated)
-        old, old_untouched = _split(base.folders, touched)
-        new, new_untouched = _split(arrived, touched)
-        merged = []
-        if touched:
-            merged = self._write(base, combine(self._scan(base, old), self._scan(base, new)))
-        self._publish(base, old_untouched + new_untouched + merged, batch_id)
+        state = self._base_for(added)
+        depth = len(state.layout.levels) + 1
+        paths = [path for (path,) in outdated.select(FILE).distinct().collect()]
+        files = [unquote("/".join(path.split("/")[-depth:])) for path in paths]
+        if files:
+            added = keep(self._scan(state, files).drop(FILE)).select(added.columns).union(added)
+        self._commit(state, added if files or not added.isEmpty() else None, files, batch)
 
     def upsert(
         self,
         rows: DataFrame,
         keys: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame] | None = None,
-        batch_id: int = -1,
+        batch: Batch | None = None,
+        ignoring: Sequence[str] = (),
     ) -> None:
         """Merge rows by a unique key that determines their partition.
 
-        A new row replaces the stored one, unless ``resolve`` is given to make one row per key
-        out of both. Stored rows of other keys pass by without being regrouped.
+        A new row replaces the stored one, unless ``resolve`` is given to make one row per key out
+        of both. Rows that come out as stored, ``ignoring`` some columns, aren't written at all.
         """
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            uncontested = stored.join(new, list(keys), "left_anti")
-            contested = stored.join(new, list(keys), "left_semi").unionByName(new)
-            return uncontested.unionByName(resolve(contested) if resolve else new)
-
-        self.merge(rows, combine, batch_id=batch_id)
-
-    def current_folders(self) -> list[str]:
-        """Paths of the Parquet folders that make up the table, for other tools to read."""
-        return [f"{self.path}/{name}" for name in self._required().folders]
-
-    def superseded_folders(self) -> list[str]:
-        """Paths of the data folders that the table doesn't use. Ask while no job writes to it."""
-        files = (self._folder.matching(f"write=*{'/*' * depth}/part-*") for depth in range(3))
-        on_disk = {f"{self.path}/{file.rpartition('/')[0]}" for found in files for file in found}
-        return sorted(on_disk.difference(self.current_folders()))
-
-    def _current(self) -> _Version | None:
-        newest = self._folder.last_matching("_versions/*.json")
-        if newest is None:
+        state, keys = self._base_for(rows), list(keys)
+        if state.write is None:
+            self._commit(state, rows, batch=batch)
+            return
+        arrived = checkpointed(rows)
+        arrived_keys = broadcast_if_small(arrived.select(keys))
+        contested = checkpointed(self.located(arrived).join(arrived_keys, keys, "semi"))
+        winners = resolve(arrived.unionByName(contested.drop(FILE))) if resolve else arrived
+
+        content = F.struct(*(name for name in rows.columns if name not in ignoring)).alias("_row")
+        differing = winners.select("*", content).join(contested.select(content), "_row", "anti")
+        changed = checkpointed(differing.select(rows.columns))
+        changed_keys = broadcast_if_small(changed.select(keys))
+        outdated = contested.join(changed_keys, keys, "semi")
+        self.rewrite(outdated, lambda old: old.join(changed_keys, keys, "anti"), changed, batch)
+
+    def compact(self) -> None:
+        """Write the same rows again in few, full files; small updates leave many small ones."""
+        state = self._settled()
+        self._commit(state, self.read(), visible(self._folder))
+
+    def _state(self) -> _State | None:
+        if (stored := read_state(self._folder)) is None:
             return None
-        stored = json.loads(self._folder.read_text(newest))
-        return _Version(**{**stored, "layout": Layout(**stored["layout"])})
+        layout = Layout(**stored["layout"])
+        return _State(stored["columns"], layout, stored["batches"], stored["write"])
 
-    def _required(self) -> _Version:
-        version = self._current()
-        if version is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return version
+    def _settled(self) -> _State | None:
+        finish_stopped_writes(self._folder)
+        return self._state()
+
+    def _new_state(self, rows: DataFrame) -> _State:
+        return _State(dict(rows.drop(*self.layout.levels).dtypes), self.layout)
 
-    def _base_for(self, rows: DataFrame) -> _Version:
-        """The version that ``rows`` will be added to; an empty one if there is no table yet."""
-        base = self._current() or _Version(0, dict(rows.dtypes), self._layout)
+    def _base_for(self, rows: DataFrame) -> _State:
+        """The state that ``rows`` will be added to; a new one if there is no table yet."""
+        base = self._settled() or self._new_state(rows)
         if list(base.columns.items()) != rows.dtypes:
             raise SchemaChangedError(f"{self.path} holds {base.columns}, not {dict(rows.dtypes)}")
         return base
 
-    def _add(self, base: _Version, rows: DataFrame, batch_id: int = -1) -> DataFrame:
-        written = self._write(base, rows)
-        self._publish(base, base.folders + written, batch_id)
-        return self._scan(base, written)
-
-    def _write(self, base: _Version, rows: DataFrame) -> list[str]:
-        """Write the rows to a new folder and list the partition folders that this made."""
-        name, levels = f"write=w{uuid.uuid4().hex[:16]}", list(base.layout.levels)
-        arranged = base.layout.arrange(rows.select(*base.columns))
-        arranged.write.parquet(f"{self.path}/{name}", partitionBy=levels, compression="snappy")
-        return self._folder.matching(name + "/*=*" * len(levels))
-
-    def _publish(self, base: _Version, folders: list[str], batch_id: int) -> None:
-        number, batch_id = base.number + 1, max(base.batch_id, batch_id)
-        version = replace(base, number=number, folders=folders, batch_id=batch_id)
-        self._folder.publish_text(f"_versions/{number:010d}.json", json.dumps(asdict(version)))
+    def _commit(
+        self,
+        state: _State,
+        rows: DataFrame | None,
+        replaced: Sequence[str] = (),
+        batch: Batch | None = None,
+    ) -> None:
+        if rows is None and batch is None and state.write:
+            return
+        if self._state() is None and visible(self._folder):
+            raise FileExistsError(f"{self.path} holds files that aren't a stored table's")
+        write = Write(self._folder)
+        if rows is not None:
+            writer = state.layout.arrange(rows).write.partitionBy(*state.layout.levels)
+            writer.parquet(write.path, compression="snappy")
+        batches = state.batches | ({batch.stream: batch.number} if batch else {})
+        write.commit(replaced, asdict(state) | {"batches": batches})
+
+    def _partitions_of(self, state: _State, rows: DataFrame) -> list[str]:
+        """The existing folders that the rows belong in. Only the way to them is listed."""
+        if not visible(self._folder):
+            return []
+        wanted, folders = state.layout.partitions_of(rows), [""]
+        on_the_way = {path[:end] for path in wanted for end, c in enumerate(f"{path}/") if c == "/"}
+        for _ in state.layout.levels:
+            below = (name for folder in folders for name in visible(self._folder, folder))
+            folders = [name for name in below if unquote(name) in on_the_way]
+        return folders
 
     def _scan(
-        self, version: _Version, folders: Sequence[str], partitions: Column | None = None
+        self, state: _State, names: Sequence[str], partitions: Column | None = None
     ) -> DataFrame:
-        columns = version.columns.items()
-        if not folders:
+        columns = state.columns.items()
+        if not names:
             nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns)
-            return self._spark.range(0).select(*nulls)
+            return self._spark.range(0).select(*nulls, F.lit("").alias(FILE))
         reader = self._spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in columns))
-        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{f}" for f in folders))
-        return (rows if partitions is None else rows.where(partitions)).select(*version.columns)
+        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{n}" for n in names))
+        pruned = rows if partitions is None else rows.where(partitions)
+        return pruned.select(*state.columns, F.col("_metadata.file_path").alias(FILE))

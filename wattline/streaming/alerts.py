@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattline.functions.clock import local_time
 from wattline.market import EXTREME_HIGH_PRICE, EXTREME_NEGATIVE_PRICE
 from wattline.operators.latest import missing_from
+from wattline.sources.tables import Batch
 from wattline.streaming.sink import Sink
 
 ALERTS = "price_alerts"
@@ -26,15 +27,15 @@ def start_price_alerts(
     """
     alerts, price = sink.table(ALERTS, "timestamp_utc"), F.col("price_eur_mwh")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if alerts.has_batch(batch_id):
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        if alerts.has_batch(batch):
             return
         most_extreme = F.when(F.col("kind") == "spike", F.max(price)).otherwise(F.min(price))
-        raised = batch.groupBy(ALERT_KEY).agg(
+        raised = rows.groupBy(ALERT_KEY).agg(
             local_time("timestamp_utc").alias("berlin_time"), most_extreme.alias("price_eur_mwh")
         )
-        alerts.append(missing_from(raised, alerts.read_partitions_of(raised), ALERT_KEY), batch_id)
+        alerts.append(missing_from(raised, alerts.located(raised), ALERT_KEY), batch)
 
     kind = F.when(price > above, "spike").otherwise("extreme_negative").alias("kind")
     extremes = prices.where((price > above) | (price < below))
-    return sink.start(extremes.select("region_id", "timestamp_utc", kind, price), apply)
+    return sink.start(ALERTS, extremes.select("region_id", "timestamp_utc", kind, price), apply)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattline.functions.bitsets import bit_of_name, names_of_bits
 from wattline.functions.clock import hour_start
 from wattline.market import ENERGY_TYPES
+from wattline.sources.tables import Batch
 from wattline.streaming.sink import Sink
 
 HOURLY_TOTALS = "hourly_totals"
@@ -79,16 +80,26 @@ def hourly_figures(totals: DataFrame) -> DataFrame:
 def start_hourly_totals(
     generation: DataFrame, consumption: DataFrame, prices: DataFrame, sink: Sink
 ) -> StreamingQuery:
-    """Add the rows of the three raw streams to the hourly totals, each row exactly once."""
+    """Add the rows of the three raw streams to the hourly totals, each row exactly once.
+
+    A stream that starts with new progress reads all files again. So totals name the stream that
+    counted them, and another stream counts an hour anew instead of adding to it.
+    """
     totals = sink.table(HOURLY_TOTALS, "hour_utc")
 
     def with_measure(rows: DataFrame, measure: str, *others: str) -> DataFrame:
         measured = rows.where(F.col(measure).isNotNull())
         return measured.select("region_id", "timestamp_utc", measure, *others)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if not totals.has_batch(batch_id):
-            totals.upsert(_totals(batch), _HOUR_KEY, _add_up, batch_id)
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        def signed(hours: DataFrame) -> DataFrame:
+            return hours.withColumn("counted_by", F.lit(batch.stream))
+
+        def add_own(both: DataFrame) -> DataFrame:
+            return signed(_add_up(both.where(F.col("counted_by") == batch.stream)))
+
+        if not totals.has_batch(batch):
+            totals.upsert(signed(_totals(rows)), _HOUR_KEY, add_own, batch)
 
     streams = (
         with_measure(generation, "value_mwh", "energy_type"),
@@ -96,4 +107,4 @@ def start_hourly_totals(
         with_measure(prices, "price_eur_mwh"),
     )
     readings = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
-    return sink.start(readings, apply)
+    return sink.start(HOURLY_TOTALS, readings, apply)

@@ -1,9 +1,12 @@
 """The streams connected to a delivery folder, by the name of the table that each maintains."""
 
+from functools import partial
+
 from pyspark.sql.streaming import StreamingQuery
 
 from wattline.sources import schemas
 from wattline.sources.delivery import Delivery
+from wattline.sources.layout import DEFAULT_GRAIN
 from wattline.streaming.alerts import ALERTS, start_price_alerts
 from wattline.streaming.hourly import HOURLY_TOTALS, start_hourly_totals
 from wattline.streaming.mix import start_mix_upsert
@@ -18,8 +21,8 @@ def _readings(delivery: Delivery, sink: Sink) -> StreamingQuery:
 
 
 def _mix(delivery: Delivery, sink: Sink) -> StreamingQuery:
-    consumption, prices = delivery.read(schemas.RAW_CONSUMPTION), delivery.read(schemas.RAW_PRICES)
-    return start_mix_upsert(delivery.stream(schemas.RAW_GENERATION), consumption, prices, sink)
+    open_others = partial(delivery.raw_tables, [schemas.RAW_CONSUMPTION, schemas.RAW_PRICES])
+    return start_mix_upsert(delivery.stream(schemas.RAW_GENERATION), open_others, sink)
 
 
 def _hourly_totals(delivery: Delivery, sink: Sink) -> StreamingQuery:
@@ -30,13 +33,7 @@ def _alerts(delivery: Delivery, sink: Sink) -> StreamingQuery:
     return start_price_alerts(delivery.stream(schemas.RAW_PRICES), sink)
 
 
-# Each stream's start function, and the largest table that it reads.
-STREAMS = {
-    READINGS: (_readings, schemas.CHUNK_PAYLOADS),
-    MIX: (_mix, schemas.RAW_GENERATION),
-    HOURLY_TOTALS: (_hourly_totals, schemas.RAW_GENERATION),
-    ALERTS: (_alerts, schemas.RAW_PRICES),
-}
+STREAMS = {READINGS: _readings, MIX: _mix, HOURLY_TOTALS: _hourly_totals, ALERTS: _alerts}
 
 
 def start_stream(
@@ -44,8 +41,7 @@ def start_stream(
     delivery: Delivery,
     folder: str,
     interval: str | None = None,
-    grain: str | None = None,
+    grain: str = DEFAULT_GRAIN,
 ) -> StreamingQuery:
     """Start the stream that maintains ``<folder>/<table>``; see ``Sink`` for the options."""
-    start, source = STREAMS[table]
-    return start(delivery, Sink(delivery.spark, folder, interval, grain or delivery.grain(source)))
+    return STREAMS[table](delivery, Sink(delivery.spark, folder, interval, grain))

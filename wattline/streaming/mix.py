@@ -1,51 +1,42 @@
 """Keeping the mix mart current from a stream of raw generation."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattline.functions.clock import instant
+from wattline.functions.clock import local_date, near_local_dates
 from wattline.operators.latest import latest
+from wattline.sources.schemas import RAW_GENERATION
+from wattline.sources.tables import Batch
 from wattline.streaming.sink import Sink
-from wattline.warehouse.current import (
-    GENERATION_KEY,
-    GENERATION_PRECEDENCE,
-    current_consumption,
-    current_generation,
-    current_prices,
-)
-from wattline.warehouse.marts import MIX_COLUMNS, with_load_and_price
-from wattline.warehouse.models import MIX, MODELS
-from wattline.warehouse.staging import stage_consumption, stage_generation, stage_prices
+from wattline.warehouse.current import GENERATION_KEY, GENERATION_PRECEDENCE
+from wattline.warehouse.models import MIX, MODELS, STAMP, derive, with_stamp
 
 
 def _winners(rows: DataFrame) -> DataFrame:
-    return latest(rows, GENERATION_KEY, GENERATION_PRECEDENCE)
+    return latest(rows, GENERATION_KEY, [*GENERATION_PRECEDENCE, STAMP])
 
 
 def start_mix_upsert(
-    generation: DataFrame, consumption: DataFrame, prices: DataFrame, sink: Sink
+    generation: DataFrame, open_others: Callable[[], Mapping[str, DataFrame]], sink: Sink
 ) -> StreamingQuery:
-    """Upsert streamed raw generation into the mix mart, enriched from static load and prices.
+    """Upsert streamed raw generation into the mix mart, which builds and refreshes may share.
 
-    Stored rows keep their ``loaded_at``, so an older version that arrives late loses to them and
-    the mart equals a full refresh whatever the order of arrival. Each batch reads only the span
-    of the static tables that it covers.
+    ``open_others`` gives raw consumption and prices by table name. It is called for each batch,
+    which so sees the files that have arrived meanwhile and reads just the dates that it covers.
+    An older version that arrives late loses to the stored one, so the mart equals a full refresh
+    whatever the order of arrival.
     """
     mart = sink.table(MIX, MODELS[MIX].time, MODELS[MIX].then_by)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if mart.has_batch(batch_id):
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        if mart.has_batch(batch):
             return
-        time = F.col("timestamp_utc")
-        first, last = batch.agg(F.min(time), F.max(time)).first()
-        in_span = time.between(instant(first), instant(last)) if first else F.lit(False)
-        arrived = with_load_and_price(
-            current_generation(batch),
-            current_consumption(stage_consumption(consumption.where(in_span))),
-            current_prices(stage_prices(prices.where(in_span))),
-        )
-        mart.upsert(arrived.select(*MIX_COLUMNS, "loaded_at"), GENERATION_KEY, _winners, batch_id)
-
-    readings = stage_generation(generation).select(*GENERATION_KEY, *GENERATION_PRECEDENCE)
-    return sink.start(readings, apply)
+        dates = [day for (day,) in rows.select(local_date("timestamp_utc")).distinct().collect()]
+        is_near = near_local_dates("timestamp_utc", dates)
+        others = {name: table.where(is_near) for name, table in open_others().items()}
+        arrived = with_stamp(derive(MIX, {RAW_GENERATION: rows, **others}))
+        mart.upsert(arrived, GENERATION_KEY, _winners, batch, ignoring=[STAMP])
+
+    return sink.start(MIX, generation, apply)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattline.functions.columns import first_match
 from wattline.ingest import chunks
 from wattline.ingest.catalog import series_by_filter
+from wattline.sources.tables import Batch
 from wattline.streaming.sink import Sink
 
 READINGS = "readings"
@@ -31,13 +32,13 @@ def start_chunk_ingest(payloads: DataFrame, catalog: DataFrame, sink: Sink) -> S
     series = series_by_filter(catalog)
     readings, set_aside = sink.table(READINGS, "reading_utc"), sink.table(SET_ASIDE)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(rows: DataFrame, batch: Batch) -> None:
         # A batch is often a file or two, and parsing costs far more than moving the bodies.
-        parsed = chunks.parse_payloads(batch.repartition("fetch_id"))
-        if not set_aside.has_batch(batch_id):
-            set_aside.append(_unusable(parsed, series), batch_id)
-        if not readings.has_batch(batch_id):
+        parsed = chunks.parse_payloads(rows.repartition("fetch_id"))
+        if not set_aside.has_batch(batch):
+            set_aside.append(_unusable(parsed, series), batch)
+        if not readings.has_batch(batch):
             arrived = chunks.current_readings(chunks.payload_items(parsed, series))
-            readings.upsert(arrived, chunks.READING_KEY, chunks.later_fetches, batch_id)
+            readings.upsert(arrived, chunks.READING_KEY, chunks.later_fetches, batch)
 
-    return sink.start(payloads, apply)
+    return sink.start(READINGS, payloads, apply)

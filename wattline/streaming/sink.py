@@ -1,8 +1,8 @@
-"""Where a stream keeps its tables and its progress.
+"""Where streams keep their tables and their progress.
 
 Readings arrive up to a year late, and a watermark would drop them. So the streams keep no state
-in memory: each micro-batch is merged into the stored table, which is their state. A table
-records the last batch it took, so a batch that Spark replays after a stop is applied only once.
+in memory: each micro-batch is merged into the stored table, which is their state. A table records
+the last batch it took from each stream, so a batch that Spark replays is applied only once.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,34 +11,44 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wattline.sources.layout import Layout
-from wattline.sources.tables import Table
+from wattline.sources.layout import DEFAULT_GRAIN, Layout
+from wattline.sources.tables import Batch, Table
+
+# Spark keeps this id with a stream's progress, and sets it on the thread that runs its batches.
+_STREAM_ID_PROPERTY = "sql.streaming.queryId"
 
 
 @dataclass(frozen=True)
 class Sink:
-    """The folder of one stream. Tables and progress belong together and share it.
+    """A folder of streamed tables. Several streams and a warehouse may share it.
 
-    Without an ``interval`` such as ``"5 minutes"``, the stream stops once it has caught up.
-    ``grain`` is the time partition that a batch rewrites when it touches it.
+    Without an ``interval`` such as ``"5 minutes"``, a stream stops once it has caught up.
+    ``grain`` is the time partition of new tables.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
-    grain: str = "month"
+    grain: str = DEFAULT_GRAIN
 
     def table(self, name: str, time: str | None = None, then_by: Sequence[str] = ()) -> Table:
         """The named table. Writers give the ``time`` column that partitions it, if any."""
         layout = Layout.by_time(time, self.grain, then_by) if time else Layout()
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
-    def start(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Start calling ``apply`` for each micro-batch, resuming from the saved progress."""
+    def start(
+        self, name: str, rows: DataFrame, apply: Callable[[DataFrame, Batch], None]
+    ) -> StreamingQuery:
+        """Start calling ``apply`` for each micro-batch, resuming the named stream's progress."""
+
+        def apply_identified(batch: DataFrame, number: int) -> None:
+            stream = self.spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
+            apply(batch, Batch(stream, number))
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(apply)
-            .option("checkpointLocation", f"{self.folder}/progress")
+            rows.writeStream.foreachBatch(apply_identified)
+            .option("checkpointLocation", f"{self.folder}/_progress/{name}")
             .trigger(**trigger)
             .start()
         )

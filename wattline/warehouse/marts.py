@@ -8,6 +8,7 @@ from wattline.functions.calendar import YEAR_PARTS
 from wattline.functions.clock import hour_start, local_date, local_hour
 from wattline.functions.columns import flag, with_costly_columns
 from wattline.market import CATEGORIES, CONSUMPTION_SERIES, ENERGY_TYPES
+from wattline.sources.layout import Layout
 from wattline.warehouse.current import (
     GENERATION_KEY,
     INSTANT_KEY,
@@ -144,32 +145,53 @@ def energy_balance(generation: DataFrame, consumption: DataFrame, prices: DataFr
     )
 
 
-def with_load_and_price(
-    generation: DataFrame, consumption: DataFrame, prices: DataFrame
-) -> DataFrame:
-    """Give current generation rows the mix mart's columns, from current consumption and prices.
-
-    All three inputs have one row per key, so the joins neither multiply rows nor meet a hot key.
-    """
+def _mix_rows(joined: DataFrame, *others: str) -> DataFrame:
+    """The mart's columns, and ``loaded_at``, by which a later update knows which version wins."""
     energy, price = F.col("generation_mwh"), F.col("price_eur_mwh")
-    joined = generation.join(consumption, INSTANT_KEY, "left").join(prices, INSTANT_KEY, "left")
-    times = time_columns()
-    dated = with_costly_columns(joined, berlin_date=times.pop("berlin_date"))
-    return dated.withColumns(
-        {
-            **times,
-            "price_category": price_category(price),
-            "generation_share_pct": F.try_divide(energy, F.col("grid_load")),
-            "generation_revenue_eur": price * energy,
-        }
-    )
+    times = {name: time for name, time in time_columns().items() if name != "berlin_date"}
+    figures = {
+        "price_category": price_category(price),
+        "generation_share_pct": F.try_divide(energy, F.col("grid_load")),
+        "generation_revenue_eur": price * energy,
+    }
+    return joined.withColumns(times | figures).select(*MIX_COLUMNS, "loaded_at", *others)
 
 
 def energy_mix(generation: DataFrame, consumption: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per region, quarter-hour and energy type, with load, price and revenue.
 
-    ``generation_share_pct`` is the share of load as a fraction, despite its name.
+    ``generation_share_pct`` is the share of load as a fraction, despite its name. All three sides
+    are reduced to one row per key first, so the joins neither multiply rows nor meet a hot key,
+    and Spark leaves out a side whose columns a report doesn't use.
+    """
+    joined = (
+        current_generation(generation)
+        .join(current_consumption(consumption), INSTANT_KEY, "left")
+        .join(current_prices(prices), INSTANT_KEY, "left")
+    )
+    return _mix_rows(with_costly_columns(joined, berlin_date=local_date("timestamp_utc")))
+
+
+def arranged_energy_mix(
+    generation: DataFrame, consumption: DataFrame, prices: DataFrame, layout: Layout
+) -> DataFrame:
+    """``energy_mix`` ready to be written: one shuffle of narrow rows serves the join and the files.
+
+    Each instant's load and price are sorted in just before its generation rows, in the order of
+    the stored table, and handed down to them.
     """
-    return with_load_and_price(
-        current_generation(generation), current_consumption(consumption), current_prices(prices)
-    ).select(*MIX_COLUMNS)
+    context = current_consumption(consumption).join(current_prices(prices), INSTANT_KEY, "full")
+    rows = current_generation(generation).unionByName(
+        context.withColumn("is_context", F.lit(True)), allowMissingColumns=True
+    )
+    order = [*layout.levels, "berlin_date", *INSTANT_KEY]
+    from_first = Window.partitionBy(order).orderBy(F.desc("is_context"))
+    from_first = from_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    measures = context.drop(*INSTANT_KEY).columns
+    joined = (
+        layout.with_levels(rows.withColumn("berlin_date", local_date("timestamp_utc")))
+        .repartitionByRange(*order)
+        .withColumns({name: F.first(name).over(from_first) for name in measures})
+        .where(F.isnull("is_context"))
+    )
+    return _mix_rows(joined, *layout.levels)

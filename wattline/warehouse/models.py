@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.sources.layout import Layout
+from wattline.functions.clock import in_local_period
+from wattline.market import STUDY_PERIOD, Period
+from wattline.sources.layout import DEFAULT_GRAIN, Layout
 from wattline.sources.schemas import RAW_CONSUMPTION, RAW_GENERATION, RAW_PRICES
 from wattline.sources.tables import Table
 from wattline.warehouse import marts, staging
@@ -29,7 +31,9 @@ class Model:
 
     With a ``time`` column it is partitioned by time: by year, or by the warehouse's grain
     if it holds quarter-hours. Its files are sorted by that time and ``then_by``. ``stamped``
-    tables record when each row was written.
+    tables record when each row was written, and ``internal`` columns serve only their updates.
+    ``build_arranged`` makes the same rows for a given layout, sparing the write its shuffle.
+    A ``periodic`` report covers a period of local dates and needs no readings outside it.
     """
 
     layer: str
@@ -39,6 +43,9 @@ class Model:
     quarter_hourly: bool = False
     then_by: tuple[str, ...] = ()
     stamped: bool = False
+    internal: tuple[str, ...] = ()
+    build_arranged: Callable[..., DataFrame] | None = None
+    periodic: bool = False
 
 
 def _staging(build: Callable[..., DataFrame], raw: str) -> Model:
@@ -49,6 +56,10 @@ def _report(build: Callable[..., DataFrame], *reads: str, time: str | None = Non
     return Model("report", build, reads, time, stamped=True)
 
 
+def _periodic(build: Callable[..., DataFrame], *reads: str, time: str | None = None) -> Model:
+    return Model("report", build, reads, time, stamped=True, periodic=True)
+
+
 # Every model comes after those that it reads.
 MODELS: dict[str, Model] = {
     STAGED_GENERATION: _staging(staging.stage_generation, RAW_GENERATION),
@@ -64,36 +75,55 @@ MODELS: dict[str, Model] = {
         quarter_hourly=True,
         then_by=("region_id", "timestamp_utc"),
         stamped=True,
+        internal=("loaded_at",),
+        build_arranged=marts.arranged_energy_mix,
     ),
     DAILY: _report(summaries.daily_summary, BALANCE),
     "rpt_hourly_summary": _report(summaries.hourly_summary, BALANCE),
     "rpt_daily_residual_load": _report(green_days.daily_residual_load, DAILY, time="date"),
     "rpt_green_energy_kpi": _report(green_days.green_energy_kpi, DAILY),
     "rpt_residual_load_analysis": _report(green_days.residual_load_analysis, DAILY),
-    "rpt_hourly_distribution": _report(green_hours.hourly_distribution, BALANCE),
-    "rpt_residual_load_summary": _report(green_hours.residual_load_summary, BALANCE),
-    "rpt_top_greenest_days": _report(green_hours.top_greenest_days, BALANCE),
-    "rpt_greenest_day_detail": _report(green_hours.greenest_day_detail, BALANCE, STAGED_GENERATION),
+    "rpt_hourly_distribution": _periodic(green_hours.hourly_distribution, BALANCE),
+    "rpt_residual_load_summary": _periodic(green_hours.residual_load_summary, BALANCE),
+    "rpt_top_greenest_days": _periodic(green_hours.top_greenest_days, BALANCE),
+    "rpt_greenest_day_detail": _periodic(
+        green_hours.greenest_day_detail, BALANCE, STAGED_GENERATION
+    ),
     "rpt_negative_price_analysis": _report(prices.negative_price_analysis, BALANCE),
     "rpt_price_analysis": _report(prices.price_analysis, BALANCE),
     "rpt_price_correlation": _report(prices.price_correlation, BALANCE),
-    "rpt_price_distribution": _report(prices.price_distribution, BALANCE),
+    "rpt_price_distribution": _periodic(prices.price_distribution, BALANCE),
     "rpt_surplus_temporal_pattern": _report(surplus.surplus_temporal_pattern, BALANCE),
-    "rpt_monthly_surplus_distribution": _report(surplus.monthly_surplus_distribution, BALANCE),
+    "rpt_monthly_surplus_distribution": _periodic(surplus.monthly_surplus_distribution, BALANCE),
     "rpt_energy_mix_daily": _report(mix.energy_mix_daily, MIX),
     "rpt_renewable_trend": _report(mix.renewable_trend, MIX),
-    "rpt_energy_production_stacked": _report(
+    "rpt_energy_production_stacked": _periodic(
         mix.energy_production_stacked, STAGED_GENERATION, STAGED_CONSUMPTION, time="date"
     ),
 }
 
 
-def derive(name: str, given: Mapping[str, DataFrame]) -> DataFrame:
-    """A model's rows, computed from the ``given`` tables without storing the models in between."""
+def raw_inputs(name: str) -> set[str]:
+    """The raw tables that a model is made from."""
+    return set().union(*map(raw_inputs, MODELS[name].reads)) if name in MODELS else {name}
+
+
+def derive(name: str, given: Mapping[str, DataFrame], period: Period = STUDY_PERIOD) -> DataFrame:
+    """A model's rows, computed from the ``given`` tables without storing the models in between.
+
+    A periodic report's ``period`` is applied to the readings' instants, so it reaches their scans.
+    """
     if name in given:
         return given[name]
     model = MODELS[name]
-    return model.build(*(derive(upstream, given) for upstream in model.reads))
+    if not model.periodic:
+        return model.build(*(derive(upstream, given) for upstream in model.reads))
+    in_period = in_local_period("timestamp_utc", period)
+    narrowed = {
+        table: rows.where(in_period) if "timestamp_utc" in rows.columns else rows
+        for table, rows in given.items()
+    }
+    return model.build(*(derive(upstream, narrowed) for upstream in model.reads), period)
 
 
 def with_stamp(rows: DataFrame) -> DataFrame:
@@ -105,13 +135,14 @@ def with_stamp(rows: DataFrame) -> DataFrame:
 class Warehouse:
     """The stored models below one folder.
 
-    ``grain`` partitions the quarter-hour tables and so is the unit that an incremental run
-    rewrites. ``Delivery.grain`` suggests one from the size of the data.
+    ``grain`` is the time partition of the quarter-hour tables, and ``period`` the local dates that
+    the periodic reports cover.
     """
 
     spark: SparkSession
     folder: str
-    grain: str = "month"
+    grain: str = DEFAULT_GRAIN
+    period: Period = STUDY_PERIOD
 
     def table(self, name: str) -> Table:
         """The table that stores a model, with the model's layout."""
@@ -122,12 +153,15 @@ class Warehouse:
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
     def read(self, name: str) -> DataFrame:
-        """A stored model without its stamp."""
-        return self.table(name).read().drop(STAMP)
+        """A stored model without its stamp and internal columns."""
+        return self.table(name).read().drop(STAMP, *MODELS[name].internal)
 
     def rebuild(self, name: str, given: Mapping[str, DataFrame]) -> DataFrame:
-        """Derive a model from the ``given`` tables, replace its table, and return it as stored."""
-        rows = derive(name, given)
-        if MODELS[name].stamped:
-            rows = with_stamp(rows)
-        return self.table(name).replace(rows).drop(STAMP)
+        """Derive a model from the ``given`` tables, replace its table, and return it as read."""
+        model, table = MODELS[name], self.table(name)
+        if model.build_arranged:
+            rows = model.build_arranged(*(derive(n, given) for n in model.reads), table.layout)
+        else:
+            rows = derive(name, given, self.period)
+        stored = table.replace(with_stamp(rows) if model.stamped else rows)
+        return stored.drop(STAMP, *model.internal)

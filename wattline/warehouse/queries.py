@@ -7,28 +7,22 @@ folder, and returns it as stored. To keep a warehouse in place, use ``wattline.p
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wattline.functions.clock import instant
+from wattline.market import STUDY_PERIOD, Period
 from wattline.session import fresh_folder
-from wattline.sources.delivery import Delivery
+from wattline.sources.delivery import Delivery, known_at
 from wattline.sources.schemas import RAW_GENERATION
-from wattline.warehouse.incremental import refresh_staged_generation, update_energy_mix
-from wattline.warehouse.models import MIX, STAGED_GENERATION, Warehouse
+from wattline.warehouse.incremental import refresh_staged, update_energy_mix
+from wattline.warehouse.models import MIX, STAGED_GENERATION, Warehouse, raw_inputs
 
 PREVIOUS_RUN = datetime(2025, 1, 1)
 
 
-def _new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse(spark, fresh_folder(spark), Delivery(spark, data_dir).grain())
-
-
-def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return _new_warehouse(spark, data_dir).rebuild(name, Delivery(spark, data_dir).raw_tables())
-
-
-def _known_at(raw: DataFrame, moment: datetime) -> DataFrame:
-    return raw.where(F.col("loaded_at") < instant(moment))
+def _stored(
+    spark: SparkSession, data_dir: str, name: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    raw = Delivery(spark, data_dir).raw_tables(raw_inputs(name))
+    return Warehouse(spark, fresh_folder(spark), period=period).rebuild(name, raw)
 
 
 def stg_generation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,24 +80,32 @@ def rpt_residual_load_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "rpt_residual_load_analysis")
 
 
-def rpt_hourly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def rpt_hourly_distribution(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """The hour-of-day profile of renewable cover, load, generation and prices."""
-    return _stored(spark, data_dir, "rpt_hourly_distribution")
+    return _stored(spark, data_dir, "rpt_hourly_distribution", period)
 
 
-def rpt_residual_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rpt_residual_load_summary(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """One row per region on how often wind and solar covered demand."""
-    return _stored(spark, data_dir, "rpt_residual_load_summary")
+    return _stored(spark, data_dir, "rpt_residual_load_summary", period)
 
 
-def rpt_top_greenest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def rpt_top_greenest_days(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Each region's ten days with the most hours of renewable cover."""
-    return _stored(spark, data_dir, "rpt_top_greenest_days")
+    return _stored(spark, data_dir, "rpt_top_greenest_days", period)
 
 
-def rpt_greenest_day_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def rpt_greenest_day_detail(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Each region's greenest day, broken down by hour and energy type."""
-    return _stored(spark, data_dir, "rpt_greenest_day_detail")
+    return _stored(spark, data_dir, "rpt_greenest_day_detail", period)
 
 
 def rpt_negative_price_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +123,11 @@ def rpt_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "rpt_price_correlation")
 
 
-def rpt_price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def rpt_price_distribution(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Scatter data of hourly price against load and generation."""
-    return _stored(spark, data_dir, "rpt_price_distribution")
+    return _stored(spark, data_dir, "rpt_price_distribution", period)
 
 
 def rpt_surplus_temporal_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +135,11 @@ def rpt_surplus_temporal_pattern(spark: SparkSession, data_dir: str) -> DataFram
     return _stored(spark, data_dir, "rpt_surplus_temporal_pattern")
 
 
-def rpt_monthly_surplus_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def rpt_monthly_surplus_distribution(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Monthly surplus hours and days, with mean prices in and out of surplus."""
-    return _stored(spark, data_dir, "rpt_monthly_surplus_distribution")
+    return _stored(spark, data_dir, "rpt_monthly_surplus_distribution", period)
 
 
 def rpt_energy_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,19 +152,21 @@ def rpt_renewable_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "rpt_renewable_trend")
 
 
-def rpt_energy_production_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
+def rpt_energy_production_stacked(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Generation per type by day, month and year, with a load overlay."""
-    return _stored(spark, data_dir, "rpt_energy_production_stacked")
+    return _stored(spark, data_dir, "rpt_energy_production_stacked", period)
 
 
 def stg_generation_week_refresh(
     spark: SparkSession, data_dir: str, previous_run: datetime = PREVIOUS_RUN
 ) -> DataFrame:
     """Staged generation as built at ``previous_run`` and then refreshed for its last week."""
-    raw = Delivery(spark, data_dir).read(RAW_GENERATION)
-    warehouse = _new_warehouse(spark, data_dir)
-    refresh_staged_generation(warehouse, _known_at(raw, previous_run))
-    refresh_staged_generation(warehouse, raw)
+    raw = Delivery(spark, data_dir).raw_tables([RAW_GENERATION])
+    warehouse = Warehouse(spark, fresh_folder(spark))
+    refresh_staged(warehouse, STAGED_GENERATION, known_at(raw, previous_run))
+    refresh_staged(warehouse, STAGED_GENERATION, raw, since=previous_run)
     return warehouse.read(STAGED_GENERATION)
 
 
@@ -167,7 +175,7 @@ def mart_energy_mix_incremental(
 ) -> DataFrame:
     """The mix mart as built at ``previous_run`` and then updated from its high-water marks."""
     raw = Delivery(spark, data_dir).raw_tables()
-    warehouse = _new_warehouse(spark, data_dir)
-    update_energy_mix(warehouse, {name: _known_at(raw[name], previous_run) for name in raw})
-    update_energy_mix(warehouse, raw)
+    warehouse = Warehouse(spark, fresh_folder(spark))
+    update_energy_mix(warehouse, known_at(raw, previous_run))
+    update_energy_mix(warehouse, raw, since=previous_run)
     return warehouse.read(MIX)
