@@ -15,11 +15,14 @@ from wattline.forecasting.queries import (
     load_forecast,
     price_forecast,
     price_residual_robust_fit,
+    wind_solar_forecast,
 )
+from wattline.forecasting.wind_solar import forecast_wind_and_solar
 from wattline.functions.clock import instant
 from wattline.registry import plain_sql
 from wattline.sources.delivery import Delivery
-from wattline.sources.schemas import RAW_CONSUMPTION, RAW_PRICES
+from wattline.sources.schemas import RAW_CONSUMPTION, RAW_GENERATION, RAW_PRICES
+from wattline.warehouse.staging import stage_generation
 
 KEY = ["region_id", "hour_utc"]
 HELD_OUT_EXAMPLES = """
@@ -205,3 +208,43 @@ def test_price_response_matches_a_long_reweighted_fit(sample):
         assert line.hours == len(points)
         assert line.mean_loss == pytest.approx(loss(y - line.intercept - line.slope * x))
         assert line.mean_loss <= loss(errors) * 1.001
+
+
+@pytest.fixture(scope="module")
+def winds(sample):
+    return wind_solar_forecast(sample.spark, sample.folder).toArrow()
+
+
+def test_wind_and_solar_forecast_beats_the_reading_an_hour_before(winds, sample):
+    examples = """
+        WITH kept AS (
+            SELECT DISTINCT ON (region_id, energy_type, timestamp_utc) * FROM electricity_generation
+            WHERE energy_type IN ('wind_onshore', 'wind_offshore', 'photovoltaics')
+                AND value_mwh IS NOT NULL
+            ORDER BY loaded_at DESC, value_mwh DESC
+        )
+        SELECT region_id, energy_type, later.timestamp_utc, later.value_mwh AS actual_mwh,
+            earlier.value_mwh AS baseline_mwh
+        FROM kept AS later JOIN kept AS earlier USING (region_id, energy_type)
+        WHERE later.timestamp_utc = earlier.timestamp_utc + INTERVAL 1 HOUR
+            AND later.timestamp_utc >= '2025-01-01'
+    """
+    assert_same_rows(winds.drop_columns("predicted_mwh"), run_sql(sample.folder, examples))
+    assert relative_error(winds, "mwh") <= 0.75
+
+
+def test_wind_and_solar_forecast_uses_no_reading_of_the_last_hour(winds, sample):
+    key = ["timestamp_utc", "region_id", "energy_type"]
+    before = winds.to_pandas().set_index(key)["predicted_mwh"].sort_index()
+    times = before.index.get_level_values("timestamp_utc")
+    change = times[len(times) // 2].to_pydatetime()
+    shift = F.when(F.col("timestamp_utc") >= instant(change), 50).otherwise(0)
+    raw = sample.read(RAW_GENERATION).withColumn("value_mwh", F.col("value_mwh") + shift)
+    after = forecast_wind_and_solar(stage_generation(raw.repartition(3))).toArrow().to_pandas()
+    differs = before != after.set_index(key)["predicted_mwh"].sort_index()
+    assert times[differs].min() >= change + pd.Timedelta(hours=1)
+
+
+def test_untrained_wind_and_solar_forecast_is_the_baseline(sample):
+    untrained = wind_solar_forecast(sample.spark, sample.folder, split=at("2000-01-01"))
+    assert untrained.where(~F.col("predicted_mwh").eqNullSafe(F.col("baseline_mwh"))).isEmpty()

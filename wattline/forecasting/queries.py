@@ -8,9 +8,11 @@ from wattline.forecasting.green import forecast_green_hours
 from wattline.forecasting.history import DEFAULT_SPLIT
 from wattline.forecasting.load import forecast_load
 from wattline.forecasting.price import forecast_price, price_response
+from wattline.forecasting.wind_solar import forecast_wind_and_solar
 from wattline.sources.delivery import Delivery
-from wattline.sources.schemas import RAW_CONSUMPTION, RAW_PRICES
+from wattline.sources.schemas import RAW_CONSUMPTION, RAW_GENERATION, RAW_PRICES
 from wattline.warehouse.models import BALANCE, derive
+from wattline.warehouse.staging import stage_generation
 
 
 def price_residual_robust_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +38,11 @@ def green_hour_forecast(
 ) -> DataFrame:
     """The chance, twelve hours ahead, that wind and solar cover each hour from ``split`` on."""
     return forecast_green_hours(Delivery(spark, data_dir).read(RAW_CONSUMPTION), split)
+
+
+def wind_solar_forecast(
+    spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT
+) -> DataFrame:
+    """Hour-ahead forecasts of wind and solar generation from ``split`` on."""
+    generation = stage_generation(Delivery(spark, data_dir).read(RAW_GENERATION))
+    return forecast_wind_and_solar(generation, split)
