@@ -57,14 +57,16 @@ def train_quality_model(
     spark = docs.sparkSession
     prepare_workers(spark)
     shuffled = F.xxhash64("doc_id", F.lit(seed))
-    chosen = (
+    labelled = checkpointed(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(shuffled)
-        .limit(max_examples)
     )
+    # Only hashes that are low enough to have a chance meet in the task that picks the lowest.
+    share = (2 * max_examples + 100) / max(labelled.count(), 1)
+    contenders = labelled.where(shuffled / 2.0**64 + 0.5 <= share)
+    chosen = contenders.orderBy(shuffled).limit(max_examples)
     examples = checkpointed(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
