@@ -194,7 +194,7 @@ def _query(args: Arguments) -> None:
     spark = build_session()
     rows = all_queries()[args.name](spark, args.delivery)
     if args.output:
-        Table(spark, args.output).replace(rows)
+        Table(spark, args.output).overwrite(rows)
     else:
         rows.show(truncate=False)
 

@@ -44,7 +44,7 @@ class RawZone:
 
     def start_from(self, delivery: Delivery, name: str) -> None:
         """Make a raw table a copy of the delivered one, for loads to update."""
-        self.table(name).replace(delivery.read(name))
+        self.table(name).overwrite(delivery.read(name))
 
     def raw_tables(self, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
         """Raw generation, consumption and prices, or some of them, by table name."""
@@ -184,7 +184,7 @@ def load_years(
     table = raw.table(RAW_TABLE_OF[dataset])
     rows = raw_rows(_dated(readings, year), catalog, dataset)
     if not table.exists():
-        table.replace(rows)
+        table.overwrite(rows)
         return
     arrived = checkpointed(_with_year(rows))
     years = _years_of(arrived)

@@ -1,5 +1,7 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -37,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as named by ``spark.checkpoint.dir``.
 
     Only a session that runs on one machine may leave the setting out; it gets a temporary
-    folder. Either way the folder also becomes the context's checkpoint directory.
+    folder that lasts as long as the process. Either way it is also the checkpoint directory.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
@@ -45,10 +47,16 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wattline-"))
+            context.setCheckpointDir(configured or _temporary_folder())
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="wattline-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def fresh_folder(spark: SparkSession) -> str:
     """A path below the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/wattline-{uuid.uuid4().hex}"

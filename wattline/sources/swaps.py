@@ -15,7 +15,7 @@ long-running stream doesn't grow. Files of earlier runs are only set aside, neve
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from wattline.sources.folders import Folder
 
@@ -23,6 +23,7 @@ _STATE = "_table.json"
 # Spark puts the id of the write job into the name of each file.
 _JOB_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?=[^/]*$)")
 
+# The writes, Spark jobs and partition folders of this process.
 _made_here: set[str] = set()
 
 
@@ -42,13 +43,6 @@ def finish_stopped_writes(table: Folder) -> None:
         _swap(table, json.loads(table.read_text(name)))
 
 
-def data_files(table: Folder, name: str) -> list[str]:
-    """The Parquet files at or below a name."""
-    if name.endswith(".parquet"):
-        return [name]
-    return [file for entry in visible(table, name) for file in data_files(table, entry)]
-
-
 def visible(table: Folder, name: str = "") -> list[str]:
     """The files and partition folders directly in a folder, as a reader sees them."""
     return table.matching(f"{name}/[^_.]*")
@@ -69,9 +63,10 @@ class Write:
         _made_here.update(filter(None, [self._id, self._find_job_id()]))
         state = state | {"write": self._id, "replaced": list(replaced)}
         self._table.publish_text(f"{self._staging}/{_STATE}", json.dumps(state))
-        _swap(self._table, state)
+        moved_in = _swap(self._table, state)
         self._table.remove(self._staging)
         self._free_own_files(replaced)
+        _made_here.update(f"{self._table.path}/{name}" for name in moved_in if not _job_id(name))
 
     def _find_job_id(self) -> str | None:
         entries = [self._staging]
@@ -81,30 +76,43 @@ class Write:
 
     def _free_own_files(self, replaced: Sequence[str]) -> None:
         aside = f"_superseded/{self._id}"
-        makers = {_STATE: {self._follows}} if self._follows else {}
-        for name in replaced:
-            makers[name] = set(map(_job_id, data_files(self._table, f"{aside}/{name}")))
-        own = [name for name, made_by in makers.items() if made_by and made_by <= _made_here]
-        for name in [""] if len(own) == len(makers) else own:
+
+        def is_own(name: str) -> bool:
+            if name == _STATE:
+                return self._follows in _made_here
+            is_own_entry = (_job_id(name) or f"{self._table.path}/{name}") in _made_here
+            return is_own_entry and self._jobs_below(f"{aside}/{name}") <= _made_here
+
+        set_aside = [*replaced, _STATE] if self._follows else []
+        own = list(filter(is_own, set_aside))
+        for name in [""] if own == set_aside else own:
             self._table.remove(f"{aside}/{name}")
 
+    def _jobs_below(self, name: str) -> set[str | None]:
+        """The jobs that wrote the files at or below a name; None stands for anything else."""
+        entries = [] if _job_id(name) else self._table.matching(f"{name}/*")
+        return set().union(*map(self._jobs_below, entries)) or {_job_id(name)}
+
 
-def _swap(table: Folder, state: dict) -> None:
+def _swap(table: Folder, state: dict) -> list[str]:
+    """Make the renames that are still to do, and return the names that were moved in."""
     staging, aside = f"_staging/{state['write']}", f"_superseded/{state['write']}"
     for name in [*state["replaced"], _STATE]:
         if table.exists(name) and not table.exists(f"{aside}/{name}"):
             table.move(name, f"{aside}/{name}")
 
-    def move_in(folder: str) -> None:
+    def move_in(folder: str) -> Iterator[str]:
         for staged in visible(table, folder):
             name = staged.removeprefix(f"{staging}/")
             if table.exists(name):
-                move_in(staged)
+                yield from move_in(staged)
             else:
                 table.move(staged, name)
+                yield name
 
-    move_in(staging)
+    moved_in = list(move_in(staging))
     table.move(f"{staging}/{_STATE}", _STATE)
+    return moved_in
 
 
 def _stored_state(table: Folder) -> dict | None:

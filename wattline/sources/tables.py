@@ -78,10 +78,14 @@ class Table:
         state = self._settled() or self._new_state(like)
         return self._scan(state, self._partitions_of(state, like))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
         replaced = visible(self._folder) if self.exists() else []
         self._commit(self._new_state(rows), rows, replaced)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """``overwrite``, and return the rows as stored."""
+        self.overwrite(rows)
         return self.read()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
