@@ -5,6 +5,8 @@ which also holds the quality labels and the benchmark. Its result is stored as P
 back, so a lost executor never repeats more than the current stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.llm.decontamination import drop_contaminated
@@ -12,7 +14,7 @@ from wattline.llm.frames import read_table
 from wattline.llm.quality import drop_low_quality
 from wattline.llm.queries import quality_model, tokenized
 from wattline.llm.simhash import drop_near_duplicates
-from wattline.session import fresh_folder
+from wattline.session import build_session, fresh_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +56,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.corpus, args.output)
