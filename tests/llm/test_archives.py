@@ -3,6 +3,7 @@
 import gzip
 import json
 import zipfile
+from hashlib import sha256
 from importlib import resources
 from pathlib import Path
 
@@ -106,6 +107,10 @@ def test_packages_are_ordinary_zip_files_and_strays_are_not_listed(spark, tmp_pa
     with zipfile.ZipFile(path) as package:
         warc = gzip.decompress(package.read("archive/data.warc.gz"))
         assert package.read("indexes/index.cdx").startswith(b"example,a)/1 ")
+        for listed in json.loads(package.read("datapackage.json"))["resources"]:
+            content = package.read(listed["path"])
+            assert listed["hash"] == f"sha256:{sha256(content).hexdigest()}"
+            assert listed["bytes"] == len(content)
     revisit, response = (parse_record(b"WARC/1.1" + part) for part in warc.split(b"WARC/1.1")[1:])
     assert (revisit.payload, response.payload) == (b"", LARGE.encode())
     assert revisit.headers["warc-refers-to"] == response.headers["warc-record-id"]

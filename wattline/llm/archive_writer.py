@@ -5,12 +5,14 @@ record gzipped on its own, so ``indexes/index.cdx`` can address records by byte
 """
 
 import hashlib
+import json
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -24,6 +26,7 @@ from wattline.operators.lookup import Lookup
 from wattline.sources.folders import Folder
 
 _ARCHIVE = "data.warc.gz"
+_NO_PAGES = b'{"format": "json-pages-1.0", "id": "pages", "title": "All Pages"}\n'
 _MANIFEST = "_packages"
 # A package's index is sorted in memory.
 _MOST_RECORDS = 200_000
@@ -85,27 +88,53 @@ def _write_package(
     files: FileSystem, path: str, pages: Iterator[dict], captured_at: datetime, limit: int
 ) -> None:
     """Stream pages into one package until it is full. Nothing seeks, so any store will do."""
-    date, timestamp = f"{captured_at:%Y-%m-%dT%H:%M:%SZ}", f"{captured_at:%Y%m%d%H%M%S}"
-    lines, offset = [], 0
     with files.open_output_stream(path) as stream, zipfile.ZipFile(stream, "w") as package:
         with package.open(f"archive/{_ARCHIVE}", "w", force_zip64=True) as archive:
-            for page in pages:
-                headers = _headers(page, date)
-                is_revisit = headers["WARC-Type"] == "revisit"
-                payload = b"" if is_revisit else page["payload"]
-                length = archive.write(format_record(headers, payload, len(page["payload"])))
-                entry = {
-                    "mime": "warc/revisit" if is_revisit else "text/html",
-                    "digest": headers["WARC-Payload-Digest"],
-                    "filename": _ARCHIVE,
-                    "offset": offset,
-                    "length": length,
-                }
-                lines.append(index_line(headers["WARC-Target-URI"], timestamp, entry))
-                offset += length
-                if offset >= limit or len(lines) == _MOST_RECORDS:
-                    break
-        package.writestr("indexes/index.cdx", b"".join(sorted(lines)), zipfile.ZIP_DEFLATED)
+            index, archive_digest = _write_records(archive, pages, captured_at, limit)
+        digests = {f"archive/{_ARCHIVE}": archive_digest}
+        for name, content in {"indexes/index.cdx": index, "pages/pages.jsonl": _NO_PAGES}.items():
+            package.writestr(name, content, zipfile.ZIP_DEFLATED)
+            digests[name] = hashlib.sha256(content).hexdigest()
+        package.writestr("datapackage.json", _description(package, digests))
+
+
+def _write_records(
+    archive: BinaryIO, pages: Iterator[dict], captured_at: datetime, limit: int
+) -> tuple[bytes, str]:
+    """Returns the records' sorted index, and the SHA-256 of all that was written."""
+    date, timestamp = f"{captured_at:%Y-%m-%dT%H:%M:%SZ}", f"{captured_at:%Y%m%d%H%M%S}"
+    lines, offset, written = [], 0, hashlib.sha256()
+    for page in pages:
+        headers = _headers(page, date)
+        is_revisit = headers["WARC-Type"] == "revisit"
+        payload = b"" if is_revisit else page["payload"]
+        record = format_record(headers, payload, len(page["payload"]))
+        entry = {
+            "mime": "warc/revisit" if is_revisit else "text/html",
+            "digest": headers["WARC-Payload-Digest"],
+            "filename": _ARCHIVE,
+            "offset": offset,
+            "length": len(record),
+        }
+        lines.append(index_line(headers["WARC-Target-URI"], timestamp, entry))
+        written.update(record)
+        offset += archive.write(record)
+        if offset >= limit or len(lines) == _MOST_RECORDS:
+            break
+    return b"".join(sorted(lines)), written.hexdigest()
+
+
+def _description(package: zipfile.ZipFile, digests: Mapping[str, str]) -> str:
+    resources = [
+        {
+            "name": path.rpartition("/")[2],
+            "path": path,
+            "hash": f"sha256:{digest}",
+            "bytes": package.getinfo(path).file_size,
+        }
+        for path, digest in digests.items()
+    ]
+    return json.dumps({"profile": "data-package", "wacz_version": "1.1.1", "resources": resources})
 
 
 def _headers(page: dict, date: str) -> dict[str, object]:
