@@ -51,7 +51,7 @@ def train_quality_model(
     """Learn ``labels.quality`` (0 or 1, by ``doc_id``) from the texts alone.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id, so the
-    model doesn't depend on row order. Only their pooled vectors reach the driver. Null ids and
+    model doesn't depend on row order. Only their pooled vectors are collected. Null ids and
     labels are skipped; of a repeated id the lowest label and the greatest text count.
     """
     spark = docs.sparkSession

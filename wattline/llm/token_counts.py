@@ -97,7 +97,7 @@ def frequent_pretokens(
     """About the ``capacity`` most frequent short pre-tokens of all texts.
 
     Each task keeps a running top list and passes it on as one row. These summaries are merged in
-    two steps, so no row is keyed by a pre-token and only ``capacity`` of them reach the driver.
+    two steps, so no row is keyed by a pre-token and only ``capacity`` of them are collected.
     """
     prepare_workers(docs.sparkSession)
     context = docs.sparkSession.sparkContext
