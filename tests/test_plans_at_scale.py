@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.ingest import gates
 from wattline.market import Period
 from wattline.operators.lookup import ROWS_PER_SALT, Lookup
 from wattline.registry import queries_of
 from wattline.sources.delivery import Delivery
 from wattline.sources.layout import Layout
+from wattline.sources.schemas import LAKE_READINGS, SERIES_CATALOG
 from wattline.warehouse.models import BALANCE, MIX, MODELS, STAGED_TABLES, derive
 
 NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
@@ -124,3 +126,16 @@ def test_the_stored_mart_shuffles_generation_twice_with_its_write(raw, without_b
     above_generation, _, scans = plan_of(layout.arrange(rows)).partition("FileScan")
     assert scans.startswith(" parquet [region_id,timestamp_utc,energy_type")
     assert above_generation.count("Exchange") == 2
+
+
+def test_the_gates_scan_the_lake_once_and_count_copies_first(spark, awkward, monkeypatch):
+    plans, checkpointed, read = [], gates.checkpointed, Delivery(spark, awkward).read
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(gates, "checkpointed", recorded)
+    plans.append(plan_of(gates.apply_gates(read(LAKE_READINGS), read(SERIES_CATALOG))))
+    assert "".join(plans).count("FileScan parquet [region_id") == 1
+    assert "partial_count" in plans[0]
