@@ -13,9 +13,10 @@ import io
 import json
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
-from itertools import islice
+from itertools import groupby, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -45,6 +46,8 @@ _RECORD = pa.schema(
 )
 _INDEX_NAME = re.compile(r".*\.cdxj?(\.gz)?")
 _ENTRIES_AT_ONCE = 10_000
+_STRIPE_BYTES = 1 << 20
+_TASK_BYTES = 128 << 20
 _PAYLOAD_BYTES_AT_ONCE = 4 << 20
 
 
@@ -79,17 +82,21 @@ def with_originals(entries: DataFrame) -> DataFrame:
     return joined.withColumn("original", F.when(is_revisit, F.col("original")))
 
 
-def read_records(entries: DataFrame, stripe_bytes: int = 4 << 20) -> DataFrame:
-    """Fetch the entries' records. Those in one stripe of a package are read together, in order.
+def read_records(entries: DataFrame) -> DataFrame:
+    """Fetch the entries' records. Those that start in one megabyte of a package share a read.
 
     The columns are ``page_id`` (null unless the record names one), ``url``, ``record_type``,
     ``record_id``, ``date``, ``refers_to`` and ``payload``. A revisit has the payload of its
     ``original`` and that record's page id in ``refers_to``; without one both are null.
     """
-    prepare_workers(entries.sparkSession)
+    spark = entries.sparkSession
+    prepare_workers(spark)
+    # Left to itself, Spark would size the tasks by the small entries and not by their records.
+    (stored_bytes,) = entries.agg(F.sum("length")).first()
+    tasks = max(spark.sparkContext.defaultParallelism, (stored_bytes or 0) // _TASK_BYTES)
     return (
         entries.select(*_RANGE, *{"original"}.intersection(entries.columns))
-        .repartition("package", F.floor(F.col("offset") / stripe_bytes))
+        .repartition(tasks, "package", F.floor(F.col("offset") / _STRIPE_BYTES))
         .sortWithinPartitions("package", "offset")
         .mapInArrow(_record_task, from_arrow_schema(_RECORD))
     )
@@ -110,11 +117,8 @@ def _index_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _entries(package: str) -> Iterator[dict]:
-    try:
-        with _open(package) as file:
-            yield from (entry | {"package": package} for entry in _indexed_ranges(file))
-    except DamagedArchiveError as error:
-        raise DamagedArchiveError(f"{package}: {error}") from error
+    with _blaming(package), _open(package) as file:
+        yield from (entry | {"package": package} for entry in _indexed_ranges(file))
 
 
 def _indexed_ranges(file: pa.NativeFile) -> Iterator[dict]:
@@ -171,29 +175,37 @@ class _Inflated(io.RawIOBase):
 
 
 def _record_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for row in _fetched(entry for batch in batches for entry in batch.to_pylist()):
+        rows.append(row)
+        size += len(row["payload"] or b"")
+        if size >= _PAYLOAD_BYTES_AT_ONCE or len(rows) == _ENTRIES_AT_ONCE:
+            yield pa.RecordBatch.from_pylist(rows, _RECORD)
+            rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _RECORD)
+
+
+def _fetched(entries: Iterator[dict]) -> Iterator[dict]:
+    """The rows of entries that are sorted by package and offset, with one read per stripe."""
     opened = lru_cache(16)(_open)
 
     @lru_cache(8)
-    def fetch(package: str, offset: int, length: int) -> Record:
-        try:
+    def original(package: str, offset: int, length: int) -> Record:
+        with _blaming(package):
             return parse_record(opened(package).read_at(length, offset))
-        except DamagedArchiveError as error:
-            raise DamagedArchiveError(f"{package} at {offset}: {error}") from error
-
-    for batch in batches:
-        rows, size = [], 0
-        for entry in batch.to_pylist():
-            rows.append(_row(entry, fetch))
-            size += len(rows[-1]["payload"] or b"")
-            if size >= _PAYLOAD_BYTES_AT_ONCE:
-                yield pa.RecordBatch.from_pylist(rows, _RECORD)
-                rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _RECORD)
-
-
-def _row(entry: dict, fetch: Callable[..., Record]) -> dict:
-    original_range = entry.pop("original", None)
-    record = fetch(**entry)
+
+    stripes = groupby(entries, lambda entry: (entry["package"], entry["offset"] // _STRIPE_BYTES))
+    for (package, _), stripe in stripes:
+        ranges = [(e["offset"], e["offset"] + e["length"], e.get("original")) for e in stripe]
+        first = ranges[0][0]
+        stored = opened(package).read_at(max(end for _, end, _ in ranges) - first, first)
+        for start, end, referred in ranges:
+            with _blaming(f"{package} at {start}"):
+                record = parse_record(stored[start - first : end - first])
+            yield _row(record, referred and original(**referred))
+
+
+def _row(record: Record, original: Record | None) -> dict:
     row = {
         "page_id": _page_id(record),
         "url": record.headers.get("warc-target-uri"),
@@ -203,9 +215,8 @@ def _row(entry: dict, fetch: Callable[..., Record]) -> dict:
     }
     if row["record_type"] != "revisit":
         return row | {"payload": record.payload}
-    if original_range is None:
+    if original is None:
         return row | {"payload": None}
-    original = fetch(**original_range)
     return row | {"refers_to": _page_id(original), "payload": original.payload}
 
 
@@ -213,6 +224,14 @@ def _page_id(record: Record) -> int | None:
     return int(record.headers["page-id"]) if "page-id" in record.headers else None
 
 
+@contextmanager
+def _blaming(place: str) -> Iterator[None]:
+    try:
+        yield
+    except DamagedArchiveError as error:
+        raise DamagedArchiveError(f"{place}: {error}") from error
+
+
 def _open(package: str) -> pa.NativeFile:
     files, path = locate(package)
     return files.open_input_file(path)
