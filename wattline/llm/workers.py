@@ -1,6 +1,7 @@
 """Running numpy code on batches of texts in Spark's Python workers."""
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -19,6 +20,7 @@ from wattline.sources.folders import Folder
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_contexts = weakref.WeakSet()
+_supply_lock = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -30,11 +32,12 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, "4m")
     context = spark.sparkContext
-    if context not in _supplied_contexts:
-        folder = Folder(spark, fresh_folder(spark))
-        folder.publish_bytes("wattline-modules.zip", _zipped_library())
-        context.addPyFile(f"{folder.path}/wattline-modules.zip")
-        _supplied_contexts.add(context)
+    with _supply_lock:
+        if context not in _supplied_contexts:
+            folder = Folder(spark, fresh_folder(spark))
+            folder.publish_bytes("wattline-modules.zip", _zipped_library())
+            context.addPyFile(f"{folder.path}/wattline-modules.zip")
+            _supplied_contexts.add(context)
 
 
 def utf8(text: ColumnOrName) -> Column:
