@@ -43,11 +43,12 @@ def bytes_below(folder: Path) -> int:
     return sum(path.stat().st_size for path in folder.rglob("*"))
 
 
-def test_a_table_can_be_replaced_by_rows_read_from_it(spark, table, rows):
+def test_a_table_can_be_replaced_by_rows_read_from_it(spark, table, rows, tmp_path):
     table.replace(rows((JANUARY, 1), (FEBRUARY, 5)))
     table.replace(table.read().where("value = 1").withColumn("value", F.col("value") + 1))
     assert stored(table) == [(JANUARY, 2)]
     assert rows_of(spark.read.parquet(table.path), "day", "value") == [(JANUARY, 2)]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
 
 
 def test_files_of_earlier_runs_are_set_aside_and_never_deleted(table, rows, tmp_path, monkeypatch):
