@@ -70,6 +70,7 @@ def test_windows_equal_those_of_a_plain_loop(spark, section_turns, without_broad
         assert [text for window in actual[n] for text in window.learnt] == replies
         for window in actual[n]:
             assert window.n_tokens == sum(len(text) + 2 for _, text in window.turns)
+            assert window.is_last == (window is actual[n][-1])
             assert window.over_budget == (window.n_tokens > 60)
 
 

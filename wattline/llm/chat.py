@@ -54,8 +54,8 @@ def training_windows(
     ``tokens`` gives a text's token count; the default is ``estimated_tokens``. A turn's marks add
     two. Each window has ``conv_id``, ``first_turn`` (the position of its first new turn, from 0),
     ``text``, ``loss_spans``, ``repeated_turns`` (how many leading turns came in earlier windows),
-    ``n_tokens`` and ``over_budget``. Turns are never cut: one that doesn't fit beside the system
-    turn gets a window of its own, marked ``over_budget``.
+    ``n_tokens``, ``over_budget`` and ``is_last``. Turns are never cut: one that doesn't fit beside
+    the system turn gets a window of its own, marked ``over_budget``.
 
     Rows are ordered by turn, nulls last, then by role and text; repeated rows are repeated turns.
     A null role or text is empty, and rows with a null ``conv_id`` are one conversation. Only a
@@ -79,6 +79,7 @@ def training_windows(
         "repeated_turns",
         "n_tokens",
         (F.col("n_tokens") > budget.tokens).alias("over_budget"),
+        "is_last",
     )
 
 
@@ -89,12 +90,14 @@ def _sections(rows: DataFrame, budget: Budget) -> DataFrame:
     long_ones = Lookup(lengths.where(length > size), ["conversation"])
     short = long_ones.join_to(rows).where(length.isNull())
     long = _with_positions(long_ones.join_to(rows, "inner"))
+    own, last = F.floor(position / size), F.coalesce(F.floor((length - 1) / size), F.lit(0))
 
     def placed(source: DataFrame, section: Column, reason: int) -> DataFrame:
         turn = F.struct(F.lit(reason).alias("reason"), *_ORDER, "tokens")
-        return source.select("conversation", section.alias("section"), turn.alias("placed"))
+        return source.select(
+            "conversation", section.alias("section"), last.alias("last"), turn.alias("placed")
+        )
 
-    own, last = F.floor(position / size), F.floor((length - 1) / size)
     is_recent = (position % size >= size - budget.history_turns) & (own < last)
     is_system = (position == 0) & (F.col("role") == SYSTEM)
     return (
@@ -102,7 +105,7 @@ def _sections(rows: DataFrame, budget: Budget) -> DataFrame:
         .union(placed(long, own, _OWN))
         .union(placed(long.where(is_recent), own + 1, _HISTORY))
         .union(placed(long.where(is_system), F.explode(F.sequence(F.lit(1), last)), _PINNED))
-        .groupBy("conversation", "section")
+        .groupBy("conversation", "section", "last")
         .agg(F.sort_array(F.collect_list("placed")).alias("turns"))
     )
 
@@ -154,6 +157,7 @@ def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
         shown.alias("turns"),
         F.when(is_later, pinned + start - history).otherwise(0).alias("repeated_turns"),
         (sums[pinned] + sums[end] - sums[history]).alias("n_tokens"),
+        ((F.col("section") == F.col("last")) & (end == F.size(turns))).alias("is_last"),
     )
 
 
