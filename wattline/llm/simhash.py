@@ -30,6 +30,7 @@ from wattline.session import checkpointed
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _LINKS_AT_ONCE = 1 << 19
+_FINGERPRINTS_PER_TASK = 200_000
 _BUCKET = ["choice", "bits"]
 
 
@@ -146,7 +147,10 @@ def close_links(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFrame
 def _tiles(distinct: DataFrame, settings: SimHash) -> DataFrame:
     """The ``members`` of each bucket that has several, in ``tiles`` parts of bounded size."""
     keys = (F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in settings.key_masks())
-    keyed = distinct.select("fingerprint", F.posexplode(F.array(*keys)).alias(*_BUCKET))
+    # Each fingerprint becomes dozens of rows, which Spark can't foresee when it sizes tasks.
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
+    spread = distinct.repartition(max(cores, distinct.count() // _FINGERPRINTS_PER_TASK))
+    keyed = spread.select("fingerprint", F.posexplode(F.array(*keys)).alias(*_BUCKET))
     sized = keyed.groupBy(_BUCKET).agg(F.ceil(F.count("*") / settings.tile_size).alias("tiles"))
     is_crowded = F.col("tiles") > 1
     return (
