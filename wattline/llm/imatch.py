@@ -69,16 +69,19 @@ def with_fingerprints(
             rows = _with_joined_fingerprint(rows, terms, name, text)
         return rows
 
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(np.sort(terms.toArrow()["term"].to_numpy()))
 
-    def imatch(texts: pa.Array) -> pa.Array:
-        kept = (_among(_distinct_terms(text), shared.value) for text in texts.to_pylist())
-        return pa.array(map(signatures, kept), pa.string())
+    def imatch(text_lists: pa.Array) -> pa.Array:
+        """A text that comes several times in a batch, in any of the columns, is signed once."""
+        texts = text_lists.values.dictionary_encode()
+        terms = map(_distinct_terms, texts.dictionary.to_pylist())
+        signed = pa.array((signatures(_among(ids, shared.value)) for ids in terms), pa.string())
+        return pa.ListArray.from_arrays(text_lists.offsets, signed.take(texts.indices))
 
-    def fingerprint(text: str) -> Column:
-        return F.coalesce(on_texts(spark, imatch, "string", text), _digest(text))
-
-    return rows.withColumns({name: fingerprint(text) for name, text in columns.items()})
+    signed = F.arrow_udf(imatch, "array<string>")(F.array(*map(utf8, columns.values())))
+    results = (F.coalesce(signed[at], _digest(text)) for at, text in enumerate(columns.values()))
+    return rows.withColumns(dict(zip(columns, results)))
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
