@@ -28,13 +28,15 @@ PLAIN_RECORD = (
 )
 
 
-def foreign_package(path: Path, method: int = zipfile.ZIP_STORED, offset: int = 7) -> None:
+def foreign_package(
+    path: Path, method: int = zipfile.ZIP_STORED, offset: int = 7, record: bytes = PLAIN_RECORD
+) -> None:
     """A package as another tool may write it: a plain WARC, a gzipped index and a comment."""
-    entry = {"filename": "a.warc", "offset": str(offset), "length": str(len(PLAIN_RECORD))}
+    entry = {"filename": "a.warc", "offset": str(offset), "length": str(len(record))}
     index = f'!meta 0 {{}}\nexample,a)/ 20240101000000 {json.dumps(entry)}\n\n'
     with zipfile.ZipFile(path, "w") as package:
         package.writestr("datapackage.json", "{}", zipfile.ZIP_DEFLATED)
-        package.writestr("archive/a.warc", b"ignored" + PLAIN_RECORD, method)
+        package.writestr("archive/a.warc", b"ignored" + record, method)
         package.writestr("indexes/index.cdx.gz", gzip.compress(index.encode()))
         package.comment = b"PK\x05\x06 is not the end of this file"
 
@@ -129,6 +131,29 @@ def test_packages_of_other_tools_are_found_and_read(spark, tmp_path):
     ]
 
 
+def test_a_crawled_response_is_decoded_as_far_as_asked(spark, tmp_path):
+    packed = gzip.compress(b"<p>gone</p>")
+    chunked = b"%x\r\n%b\r\n0\r\n\r\n" % (len(packed), packed)
+    block = (
+        b"HTTP/1.1 404 Not Found\r\ncontent-type: text/html\r\nContent-Encoding: gzip\r\n"
+        b"Transfer-Encoding: chunked\r\n\r\n%b" % chunked
+    )
+    record = (
+        b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\n"
+        b"Content-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
+    )
+    foreign_package(tmp_path / "crawl.wacz", record=record)
+    entries = read_index(find_packages(spark, str(tmp_path)))
+
+    def read(**options) -> list[tuple]:
+        columns = ("http_status", "content_type", "codings", "payload")
+        return rows_of(read_records(entries, **options), *columns)
+
+    assert read() == [(404, "text/html", [], b"<p>gone</p>")]
+    assert read(max_inflated_bytes=5) == [(404, "text/html", ["gzip"], packed)]
+    assert read(decode=False) == [(404, "text/html", ["gzip", "chunked"], chunked)]
+
+
 @pytest.mark.parametrize("fault", [{"method": zipfile.ZIP_DEFLATED}, {"offset": 8}])
 def test_a_package_that_cannot_be_range_read_is_named(spark, tmp_path, fault):
     foreign_package(tmp_path / "faulty.wacz", **fault)

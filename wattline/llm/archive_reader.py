@@ -13,9 +13,9 @@ import io
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import groupby, islice
 from urllib.parse import quote
 
@@ -41,6 +41,9 @@ _RECORD = pa.schema(
         "record_id": pa.string(),
         "date": pa.string(),
         "refers_to": pa.int64(),
+        "http_status": pa.int32(),
+        "content_type": pa.string(),
+        "codings": pa.list_(pa.string()),
         "payload": pa.binary(),
     }
 )
@@ -82,23 +85,30 @@ def with_originals(entries: DataFrame) -> DataFrame:
     return joined.withColumn("original", F.when(is_revisit, F.col("original")))
 
 
-def read_records(entries: DataFrame) -> DataFrame:
+def read_records(
+    entries: DataFrame, decode: bool = True, max_inflated_bytes: int = 64 << 20
+) -> DataFrame:
     """Fetch the entries' records. Those that start in one megabyte of a package share a read.
 
     The columns are ``page_id`` (null unless the record names one), ``url``, ``record_type``,
-    ``record_id``, ``date``, ``refers_to`` and ``payload``. A revisit has the payload of its
-    ``original`` and that record's page id in ``refers_to``; without one both are null.
+    ``record_id``, ``date``, ``refers_to``, ``http_status``, ``content_type``, ``codings`` and
+    ``payload``. A revisit has the payload of its ``original`` and that record's page id in
+    ``refers_to``; without one both are null.
+
+    With ``decode``, HTTP chunking and compression are undone. A payload that is damaged or would
+    inflate beyond ``max_inflated_bytes`` stays encoded; ``codings`` lists what is still applied.
     """
     spark = entries.sparkSession
     prepare_workers(spark)
     # Left to itself, Spark would size the tasks by the small entries and not by their records.
     (stored_bytes,) = entries.agg(F.sum("length")).first()
     tasks = max(spark.sparkContext.defaultParallelism, (stored_bytes or 0) // _TASK_BYTES)
+    read = partial(_record_task, decode=decode, max_bytes=max_inflated_bytes)
     return (
         entries.select(*_RANGE, *{"original"}.intersection(entries.columns))
         .repartition(tasks, "package", F.floor(F.col("offset") / _STRIPE_BYTES))
         .sortWithinPartitions("package", "offset")
-        .mapInArrow(_record_task, from_arrow_schema(_RECORD))
+        .mapInArrow(read, from_arrow_schema(_RECORD))
     )
 
 
@@ -174,9 +184,15 @@ class _Inflated(io.RawIOBase):
         return len(plain)
 
 
-def _record_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _record_task(
+    batches: Iterator[pa.RecordBatch], decode: bool, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    def parse(stored: bytes) -> Record:
+        record = parse_record(stored)
+        return record.decoded(max_bytes) if decode else record
+
     rows, size = [], 0
-    for row in _fetched(entry for batch in batches for entry in batch.to_pylist()):
+    for row in _fetched((entry for batch in batches for entry in batch.to_pylist()), parse):
         rows.append(row)
         size += len(row["payload"] or b"")
         if size >= _PAYLOAD_BYTES_AT_ONCE or len(rows) == _ENTRIES_AT_ONCE:
@@ -185,14 +201,14 @@ def _record_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
 
-def _fetched(entries: Iterator[dict]) -> Iterator[dict]:
+def _fetched(entries: Iterator[dict], parse: Callable[[bytes], Record]) -> Iterator[dict]:
     """The rows of entries that are sorted by package and offset, with one read per stripe."""
     opened = lru_cache(16)(_open)
 
     @lru_cache(8)
     def original(package: str, offset: int, length: int) -> Record:
         with _blaming(package):
-            return parse_record(opened(package).read_at(length, offset))
+            return parse(opened(package).read_at(length, offset))
 
     stripes = groupby(entries, lambda entry: (entry["package"], entry["offset"] // _STRIPE_BYTES))
     for (package, _), stripe in stripes:
@@ -201,7 +217,7 @@ def _fetched(entries: Iterator[dict]) -> Iterator[dict]:
         stored = opened(package).read_at(max(end for _, end, _ in ranges) - first, first)
         for start, end, referred in ranges:
             with _blaming(f"{package} at {start}"):
-                record = parse_record(stored[start - first : end - first])
+                record = parse(stored[start - first : end - first])
             yield _row(record, referred and original(**referred))
 
 
@@ -212,12 +228,17 @@ def _row(record: Record, original: Record | None) -> dict:
         "record_type": record.headers.get("warc-type"),
         "record_id": record.headers.get("warc-record-id"),
         "date": record.headers.get("warc-date"),
+        "http_status": record.http_status,
     }
     if row["record_type"] != "revisit":
-        return row | {"payload": record.payload}
+        return row | _content(record)
     if original is None:
         return row | {"payload": None}
-    return row | {"refers_to": _page_id(original), "payload": original.payload}
+    return row | _content(original) | {"refers_to": _page_id(original)}
+
+
+def _content(record: Record) -> dict:
+    return {name: getattr(record, name) for name in ("content_type", "codings", "payload")}
 
 
 def _page_id(record: Record) -> int | None:

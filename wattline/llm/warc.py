@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from typing import NamedTuple
 from urllib.parse import quote
 
+from wattline.llm.http_codings import declared_codings, undo_codings
 from wattline.llm.zip_directory import DamagedArchiveError
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -16,15 +17,26 @@ _BLANK_LINE = b"\r\n\r\n"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}"
 _GZIP_MARK = b"\x1f\x8b"
 _GZIP_LEVEL = 4
+_STATUS_LINE = re.compile(r"HTTP/\S+ +([0-9]{3})\b")
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _URI_PARTS = re.compile(r"(?:[^:/?#]*://)?(?:www\.)?([^/?#]*)([^#]*)")
 
 
 class Record(NamedTuple):
-    """WARC header fields by lower-case name, and the payload: the HTTP body as it was stored."""
+    """WARC header fields by lower-case name, and the payload: the HTTP body, or the whole block.
+
+    ``codings`` are the HTTP codings applied to the payload, such as gzip and chunked, in order.
+    """
 
     headers: dict[str, str]
     payload: bytes
+    content_type: str | None
+    http_status: int | None = None
+    codings: tuple[str, ...] = ()
+
+    def decoded(self, max_bytes: int) -> "Record":
+        payload, codings = undo_codings(self.payload, self.codings, max_bytes)
+        return self._replace(payload=payload, codings=codings)
 
 
 def target_uri(url: str | None) -> str:
@@ -48,16 +60,16 @@ def parse_record(stored: bytes) -> Record:
         record = gzip.decompress(stored) if stored.startswith(_GZIP_MARK) else stored
     except (EOFError, gzip.BadGzipFile, zlib.error) as error:
         raise DamagedArchiveError(f"a record can't be inflated: {error}") from error
-    head, _, rest = record.partition(_BLANK_LINE)
-    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
-    fields = (line.partition(":") for line in lines)
-    headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
+    version, headers, rest = _split_message(record)
     length = headers.get("content-length", "")
     if not version.startswith("WARC/") or not length.isdecimal() or int(length) > len(rest):
         raise DamagedArchiveError("the indexed range doesn't hold a whole WARC record")
     block = rest[: int(length)]
-    is_http = headers.get("content-type", "").startswith("application/http")
-    return Record(headers, block.partition(_BLANK_LINE)[2] if is_http else block)
+    if not headers.get("content-type", "").startswith("application/http"):
+        return Record(headers, block, headers.get("content-type"))
+    first_line, fields, body = _split_message(block)
+    status = int(found[1]) if (found := _STATUS_LINE.match(first_line)) else None
+    return Record(headers, body, fields.get("content-type"), status, declared_codings(fields))
 
 
 def index_line(uri: str, timestamp: str, fields: Mapping[str, object]) -> bytes:
@@ -65,3 +77,11 @@ def index_line(uri: str, timestamp: str, fields: Mapping[str, object]) -> bytes:
     host, rest = _URI_PARTS.match(uri.lower()).groups()
     key = f"{','.join(reversed(host.split('.')))}){rest or '/'}"
     return f"{key} {timestamp} {json.dumps({'url': uri, **fields})}\n".encode()
+
+
+def _split_message(message: bytes) -> tuple[str, dict[str, str], bytes]:
+    """The first line, the header fields and the rest of a WARC record or an HTTP message."""
+    head, _, rest = message.partition(_BLANK_LINE)
+    first_line, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    fields = (line.partition(":") for line in lines)
+    return first_line, {name.lower(): value.strip(" \t") for name, _, value in fields}, rest
