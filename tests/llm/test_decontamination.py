@@ -65,6 +65,13 @@ def test_verbatim_items_are_always_found_and_edited_ones_nearly_always():
     assert found(dict.fromkeys(range(100), "")) == set()
 
 
+def test_an_item_that_lost_some_words_is_found_as_a_text_of_its_own():
+    items = [prose(seed, 54) for seed in range(20)]
+    texts = [" ".join(item.split()[1:-1]).encode() for item in items]
+    matches = index_of(items).matches([*texts, b"", b"word", b"two words"])
+    assert sorted(match[:4] for match in matches) == [(n, n, 0.96, 0) for n in range(20)]
+
+
 def test_an_item_split_over_two_documents_is_in_neither():
     words = prose(1, 40).split()
     halves = [" ".join(half).encode() for half in (words[:20], words[20:])]

@@ -64,8 +64,9 @@ def benchmark_matches(
     """The best occurrence of each benchmark item (``item_id``, ``text``) in each row that has one.
 
     The columns are ``doc_id``, ``item_id``, ``similarity``, the window's ``word_offset`` and its
-    Hamming ``distance``. An item of fewer words than a shingle, or of one word, matches nothing;
-    nor does a text that is shorter than the item's window. Repeated items count once.
+    Hamming ``distance``. A text that is shorter than an item's window is compared as a whole. An
+    item or text of fewer words than a shingle, or of one word, matches nothing; nor does null.
+    Repeated items count once.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
@@ -145,6 +146,10 @@ class ItemIndex:
                 number, offset = self._origins[size][entry]
                 starts, start = candidates[document, number], at - int(bounds[document]) - offset
                 starts[start] = min(distance, starts.get(start, distance))
+        for size, document, entry, distance in self._close_short_texts(documents):
+            number, _ = self._origins[size][entry]
+            starts = candidates[document, number]
+            starts[0] = min(distance, starts.get(0, distance))
         return candidates
 
     def _close_windows(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
@@ -155,6 +160,17 @@ class ItemIndex:
                 for at, entry, distance in self._indexes[size].search(windows[:_WINDOWS_AT_ONCE]):
                     yield size, first + at, entry, distance
 
+    def _close_short_texts(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
+        """No window fits into an item that lost some words, so such a text is its own window."""
+        sizes = np.array([len(words) - 1 for words in texts])
+        short = np.flatnonzero((sizes > 0) & (sizes < max(self._indexes)))
+        wholes = [next(window_fingerprints(_word_pairs(texts[n]), [int(sizes[n])])) for n in short]
+        fingerprints = np.array(wholes, np.uint64).ravel()
+        for size, index in self._indexes.items():
+            for at, entry, distance in index.search(fingerprints):
+                if sizes[short[at]] < size:
+                    yield size, int(short[at]), entry, distance
+
 
 def shingle_similarity(item: Item, window: np.ndarray, shingle_words: int) -> float:
     """The share of the item's shingle weight that the window's words hold too."""
