@@ -8,7 +8,13 @@ from tests.build import frame, rows_of
 from tests.compare import assert_same_rows, run_sql
 from wattline.llm.queries import URL_RULES, url_verdicts
 from wattline.llm.reputation import lower_bound, prior_strength
-from wattline.llm.urls import host_reputation, is_symbol_spam, judge_urls
+from wattline.llm.urls import (
+    Reputation,
+    host_reputation,
+    is_symbol_spam,
+    judge_urls,
+    parse_public_suffixes,
+)
 
 
 def pages(spark, urls):
@@ -93,6 +99,23 @@ def test_registered_domains_respect_suffixes_ports_and_addresses(spark, without_
     assert hosts.where(F.abs(F.col("bad_rate") - 0.5) > 1e-9).isEmpty()
 
 
+def test_wildcards_exceptions_and_international_names_of_the_suffix_list_apply(spark):
+    listed = "// A comment\n\njp\nco.jp remark\n*.kobe.jp\n!city.kobe.jp\n*.ck\n!www.ck\n公司.cn\n"
+    places = {
+        "a.shop.co.jp": ("co.jp", "shop.co.jp"),
+        "a.shop.ward.kobe.jp": ("ward.kobe.jp", "shop.ward.kobe.jp"),
+        "a.city.kobe.jp": ("kobe.jp", "city.kobe.jp"),
+        "a.shop.co.ck": ("co.ck", "shop.co.ck"),
+        "a.www.ck": ("ck", "www.ck"),
+        "a.shop.公司.cn": ("公司.cn", "shop.公司.cn"),
+        "a.shop.xn--55qx5d.cn": ("xn--55qx5d.cn", "shop.xn--55qx5d.cn"),
+        "a.shop.unlisted": ("unlisted", "shop.unlisted"),
+    }
+    settings = Reputation(public_suffixes=parse_public_suffixes(listed))
+    hosts = host_reputation(outcomes(spark, dict.fromkeys(places, (1, 2))), settings)
+    assert {h: (s, d) for h, s, d in rows_of(hosts, "host", "suffix", "domain")} == places
+
+
 @pytest.mark.parametrize("strength", [3, 40])
 def test_the_prior_strength_is_recovered_from_simulated_hosts(spark, strength):
     random = np.random.default_rng(strength)

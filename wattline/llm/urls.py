@@ -4,7 +4,9 @@ Everything is built-in Spark functions. Pages are counted per host before any sh
 are joined back by a measured broadcast or with the dominant ones salted.
 """
 
+import re
 import string
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,7 +20,7 @@ from wattline.operators.lookup import Lookup
 
 ALLOW, BLOCK = "allow", "block"
 
-# Common public suffixes of several labels. Pass the whole Public Suffix List for all of them.
+# Common public suffixes of several labels. ``parse_public_suffixes`` reads the whole list.
 PUBLIC_SUFFIXES = (
     *("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.za"),
     *("co.in", "co.jp", "co.kr", "com.ar", "com.br", "com.cn", "com.mx", "com.tr", "com.tw"),
@@ -47,6 +49,16 @@ class Reputation:
     public_suffixes: Sequence[str] = PUBLIC_SUFFIXES
 
 
+def parse_public_suffixes(text: str) -> list[str]:
+    """The rules in the text of the Public Suffix List, international ones also in ASCII form."""
+
+    def in_ascii(label: re.Match) -> str:
+        return label[0] if label[0].isascii() else f"xn--{label[0].encode('punycode').decode()}"
+
+    rules = re.findall(r"^(?!//)\S+", text, re.MULTILINE)
+    return sorted({*rules, *(re.sub(r"[^.!]+", in_ascii, rule) for rule in rules)})
+
+
 def url_host(url: ColumnOrName) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased."""
     return F.translate(_url_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
@@ -127,16 +139,30 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
 
 
 def _with_domain(hosts: DataFrame, public_suffixes: Sequence[str]) -> DataFrame:
-    """Add the ``suffix`` and registered ``domain`` of the host less its user, port and last dot."""
+    """Add the ``suffix`` and registered ``domain`` of the host less its user, port and last dot.
+
+    The suffix rule of most labels decides. ``*.ck`` makes every name directly below ``ck`` a
+    suffix, and an exception such as ``!www.ck`` is a registered domain whatever else fits.
+    """
     name = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*)?$", "")
+    rules_by_kind = defaultdict(list)
+    for rule in public_suffixes:
+        rules_by_kind[rule.startswith("!"), rule.count(".") + 1, rule.startswith("*")].append(rule)
 
     def last_labels(count: int) -> Column:
-        return F.array(*(F.substring_index(name, ".", -labels) for labels in (count, count + 1)))
+        return F.substring_index(name, ".", -count)
+
+    def split_at(count: int) -> Column:
+        return F.array(last_labels(count), last_labels(count + 1))
+
+    def if_one_fits(is_exception: bool, labels: int, is_wildcard: bool) -> Column:
+        names = [rule.lstrip("!*.") for rule in rules_by_kind[is_exception, labels, is_wildcard]]
+        fits = last_labels(labels - 1 if is_wildcard else labels).isin(names)
+        return F.when(fits, split_at(labels - 1 if is_exception else labels))
 
-    lengths = sorted({suffix.count(".") + 1 for suffix in public_suffixes}, reverse=True)
-    listed = (F.when(last_labels(n)[0].isin(*public_suffixes), last_labels(n)) for n in lengths)
+    listed = (if_one_fits(*kind) for kind in sorted(rules_by_kind, reverse=True))
     address = F.when(name.rlike(_ADDRESS), F.array(F.lit(""), name))
-    both = F.coalesce(address, *listed, last_labels(1))
+    both = F.coalesce(address, *listed, split_at(1))
     return hosts.withColumns({"suffix": both[0], "domain": both[1]})
 
 
