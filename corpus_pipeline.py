@@ -6,6 +6,7 @@ back, so a lost executor never repeats more than the current stage.
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from wattline.llm.quality import drop_low_quality
 from wattline.llm.queries import quality_model, tokenized
 from wattline.llm.simhash import drop_near_duplicates
 from wattline.session import build_session, fresh_folder
+from wattline.sources.folders import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,16 +47,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Run all stages on the folder's documents, storing each in ``<output_dir>/<stage>``.
 
-    The default ``output_dir`` is a new folder below ``spark.checkpoint.dir``.
+    The default ``output_dir`` is a new folder below ``spark.checkpoint.dir``. ``resume`` continues
+    a run on the same corpus that was stopped: its finished stages are reused, and what it left of
+    the next one is set aside in ``<output_dir>/_unfinished``. No result is ever overwritten.
     """
-    output_dir = output_dir or fresh_folder(spark)
+    output = Folder(spark, output_dir or fresh_folder(spark))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        if resume and not output.exists(f"{name}/_SUCCESS"):
+            resume = False
+            if output.exists(name):
+                output.move(name, f"_unfinished/{name}-{uuid.uuid4().hex}")
+        if not resume:
+            stage(spark, docs, sf_dir).write.parquet(f"{output.path}/{name}")
+        docs = spark.read.parquet(f"{output.path}/{name}")
     return docs
 
 
@@ -62,5 +73,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("corpus", help="folder with documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="continue a stopped run in output")
     args = parser.parse_args()
-    run(build_session("corpus-pipeline"), args.corpus, args.output)
+    run(build_session("corpus-pipeline"), args.corpus, args.output, args.resume)
