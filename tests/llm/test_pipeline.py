@@ -1,6 +1,7 @@
 from hashlib import sha256
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
@@ -39,6 +40,33 @@ def test_each_stage_removes_its_own_cases_and_passes_the_columns_on(spark, tmp_p
     assert rows_of(result.dropna(subset="doc_id"), "doc_id", "decoded_sha256") == digests
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def without(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            if started == [0, 1]:
+                return docs.withColumn("text", F.raise_error("stopped by the test").cast("string"))
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [without(n) for n in range(3)])
+    corpus = write_corpus(spark, tmp_path, documents(spark, enumerate("abcd")), [], [])
+    output = tmp_path / "out"
+    with pytest.raises(Exception, match="stopped by the test"):
+        run(spark, corpus, str(output))
+    (output / "without_1").mkdir(exist_ok=True)
+    (output / "without_1" / "half.parquet").write_bytes(b"PAR1")
+
+    assert rows_of(run(spark, corpus, str(output), resume=True)) == [(3, "d")]
+    assert started == [0, 1, 1, 2]
+    assert len(list(output.glob("_unfinished/*/half.parquet"))) == 1
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        run(spark, corpus, str(output))
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     assert run(spark, write_corpus(spark, tmp_path, documents(spark, []), [], [])).isEmpty()
 
