@@ -1,9 +1,10 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 
 from tests.build import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, with_words_changed
-from wattline.llm.components import connected_components, spanning_links
+from wattline.llm.components import connected_components, spanning_links, sparse_links
 from wattline.llm.queries import simhash_groups
 from wattline.llm.simhash import (
     SimHash,
-    close_links,
+    close_components,
     drop_near_duplicates,
     fingerprint,
     near_duplicate_groups,
+    unsettled_tile_pairs,
 )
 
 
@@ -58,6 +60,18 @@ def test_spanning_links_keep_the_components(links):
     assert list(map(tuple, reduced.T.tolist())) == non_roots(range(-15, 16), links)
 
 
+@pytest.mark.parametrize("density", [0, 0.01, 0.5, 1])
+@pytest.mark.parametrize("first_right", [0, 500])
+def test_a_matrix_is_thinned_to_a_few_links_with_the_same_components(density, first_right):
+    left, right = np.arange(150), first_right + np.arange(150)
+    is_linked = np.random.default_rng(0).random((150, 150)) < density
+    is_linked &= np.equal.outer(left % 3, right % 4)
+    pairs = [(left[row], right[column]) for row, column in np.argwhere(is_linked)]
+    links = sparse_links(left, right, is_linked).T.tolist()
+    assert non_roots(range(650), links) == non_roots(range(650), pairs)
+    assert len(links) <= 5 * 300
+
+
 def test_components_of_long_chains_and_a_hub(spark):
     shuffled = random.Random(0).sample(range(100), 100)
     links = [*zip(shuffled, shuffled[1:]), *((n, n + 1) for n in range(100, 200))]
@@ -73,12 +87,34 @@ def test_crowded_buckets_are_tiled_without_losing_a_link(spark, without_broadcas
     values = {centre ^ sum(1 << bit for bit in bits) for bits in flips}
     close = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= 4]
     distinct = frame(spark, "fingerprint bigint", [(value,) for value in values])
-    links = rows_of(close_links(distinct, SimHash(tile_size=16)))
-    assert smallest_reachable(values, links) == smallest_reachable(values, close)
+    links = rows_of(close_components(distinct, SimHash(tile_size=16)))
+    assert links == non_roots(values, close)
     assert len(set(smallest_reachable(values, close).values())) > 1
     assert len(links) < len(close)
 
 
+def test_pairs_that_meet_only_across_tiles_are_linked(spark):
+    # Every pair differs in each of the four upper blocks, so it shares only the one crowded bucket.
+    chance = random.Random(2)
+    firsts = [chance.getrandbits(51) << 12 for _ in range(100)]
+    values = [*firsts, *(value ^ (1 << 15 | 1 << 30 | 1 << 45 | 1 << 60) for value in firsts)]
+    close = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= 4]
+    distinct = frame(spark, "fingerprint bigint", [(value,) for value in values])
+    roots = close_components(distinct, SimHash(key_blocks=1, tile_size=8))
+    assert len(close) == 100
+    assert rows_of(roots) == non_roots(values, close)
+
+
+def test_only_strays_are_compared_with_a_connected_crowd(spark):
+    crowd, strays = range(400), range(1_000, 1_003)
+    rows = [(0, bits, member, 0) for bits in (7, 8) for member in crowd]
+    rows += [(0, 7, stray, stray) for stray in strays]
+    crowds = frame(spark, "choice int, bits bigint, fingerprint bigint, root bigint", rows)
+    pairs = rows_of(unsettled_tile_pairs(crowds, tile_size=16), "left", "right")
+    compared = [pair for left, right in pairs for pair in product(left, right)]
+    assert sorted(compared) == list(product(strays, [*crowd, *strays]))
+
+
 def test_exactly_one_row_of_each_group_stays_whatever_the_ids(spark):
     text, other = prose(1, 2_000), prose(2)
     rows = [(5, text), (3, with_words_changed(text, 7)), (None, text), (8, other), (8, other)]

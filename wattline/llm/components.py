@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from wattline.operators.lookup import Lookup
 from wattline.session import checkpointed
 
+_LINKS_PER_NODE = 4
+
 
 def spanning_links(links: np.ndarray) -> np.ndarray:
     """Reduce a 2 x n array of links to one link from each node to its component's smallest."""
@@ -21,6 +23,25 @@ def spanning_links(links: np.ndarray) -> np.ndarray:
     return np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]
 
 
+def sparse_links(left: np.ndarray, right: np.ndarray, is_linked: np.ndarray) -> np.ndarray:
+    """A few links per node that connect the same nodes as a matrix of ``left`` by ``right``.
+
+    While the matrix is dense, every node takes its first link and the pairs that this connects are
+    struck out. Each such step at least halves the components that have links left (Boruvka).
+    """
+    taken = np.empty((2, 0), np.int64)
+    while np.count_nonzero(is_linked) > _LINKS_PER_NODE * (len(left) + len(right)):
+        rows = np.concatenate([np.arange(len(left)), is_linked.argmax(axis=0)])
+        columns = np.concatenate([is_linked.argmax(axis=1), np.arange(len(right))])
+        firsts = np.array([left[rows], right[columns]])[:, is_linked[rows, columns]]
+        taken = spanning_links(np.hstack([taken, firsts]))
+        root_of = dict(zip(*taken.tolist()))
+        roots = ([root_of.get(node, node) for node in side.tolist()] for side in (left, right))
+        is_linked = is_linked & np.not_equal.outer(*roots)
+    rows, columns = np.divmod(np.flatnonzero(is_linked), len(right))
+    return np.concatenate([taken, [left[rows], right[columns]]], axis=1)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and its component's smallest node, ``root``, for links between ``a`` and ``b``.
 

@@ -5,12 +5,13 @@ most ``max_distance`` bits agree on at least ``key_blocks`` whole blocks, so joi
 choice of that many blocks finds all close pairs (Manku, Jain and Das Sarma, 2007).
 
 Texts are read once and only fingerprints are shuffled. Copies collapse to one fingerprint first.
-A bucket that is still large is cut into tiles, whose pairs are spread over many tasks, and tasks
-pass on a spanning forest of the links they verify, never all pairs.
+A bucket that is still large is cut into tiles, and each tile is compared with itself. That already
+connects nearly all of a crowd of near copies, so only the strays it leaves must meet the other
+tiles. Tasks pass on a spanning forest of the links they verify, never all pairs.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, repeat
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from wattline.llm.components import connected_components, spanning_links
+from wattline.llm.components import connected_components, spanning_links, sparse_links
 from wattline.llm.frames import only_ids, without_ids
 from wattline.llm.workers import on_texts, prepare_workers
 from wattline.operators.lookup import Lookup
@@ -30,9 +31,13 @@ from wattline.session import checkpointed
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _LINKS_AT_ONCE = 1 << 19
+_ROWS_PER_STRIP = 32
+_SMALL_TILE = 32
 _FINGERPRINTS_PER_TASK = 200_000
 _BUCKET = ["choice", "bits"]
 
+_Comparison = Callable[..., Iterator[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -87,9 +92,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     distinct = checkpointed(
         rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
     )
-    roots = connected_components(close_links(distinct, settings))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = _with_root(distinct, close_components(distinct, settings))
 
     itself = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint")
     groups = rooted.groupBy("root").agg(F.min(itself).alias("leader"), F.sum("rows").alias("size"))
@@ -122,60 +125,127 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     return kept.union(keyed.dropDuplicates([key]).join(leaders.distinct(), key, "semi").drop(key))
 
 
-def close_links(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Links ``a``, ``b`` that connect distinct fingerprints exactly as all close pairs would."""
-    prepare_workers(distinct.sparkSession)
-    tiles = checkpointed(_tiles(distinct, settings))
-    left = tiles.select(
+def close_components(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
+    """The components that all close pairs of distinct fingerprints form, as ``node`` and ``root``.
+
+    A root is its component's smallest fingerprint and isn't listed itself.
+    """
+    keyed = _in_buckets(distinct, settings)
+    sized = keyed.groupBy(_BUCKET).agg(F.ceil(F.count("*") / settings.tile_size).alias("tiles"))
+    crowded = checkpointed(sized.where(F.col("tiles") > 1))
+    tile_counts = Lookup(crowded, _BUCKET)
+    tiles = _tiles(tile_counts.join_to(keyed), _one_of(F.coalesce("tiles", F.lit(1))))
+    shared = tiles.where(F.size("members") > 1).select("members")
+    roots = connected_components(_links(shared, _close_within, settings))
+    if crowded.isEmpty():
+        return roots
+
+    crowds = _with_root(tile_counts.join_to(keyed, "inner"), roots)
+    bridges = _links(unsettled_tile_pairs(crowds, settings.tile_size), _close_between, settings)
+    return connected_components(bridges.union(roots))
+
+
+def unsettled_tile_pairs(crowds: DataFrame, tile_size: int) -> DataFrame:
+    """The pairs of tiles, ``left`` and ``right``, that may hold a link between two components.
+
+    ``crowds`` has each ``fingerprint`` of a bucket with the ``root`` known so far. Those outside
+    the bucket's largest component are its strays. They fill the first tiles, which meet each other
+    and all the rest. The rest needn't meet each other, because they are connected already.
+    """
+    crowds = checkpointed(crowds.select(*_BUCKET, "fingerprint", "root"))
+    largest = F.max(F.struct("count", "root"))
+    sizes = crowds.groupBy(*_BUCKET, "root").count()
+    layouts = sizes.groupBy(_BUCKET).agg(
+        largest["root"].alias("main_root"),
+        F.ceil(largest["count"] / tile_size).alias("main_tiles"),
+        F.ceil((F.sum("count") - largest["count"]) / tile_size).alias("stray_tiles"),
+    )
+    tile, main_tiles, stray_tiles = map(F.col, ("tile", "main_tiles", "stray_tiles"))
+    unsettled = Lookup(layouts.where(stray_tiles > 0), _BUCKET).join_to(crowds, "inner")
+    is_stray = F.col("root") != F.col("main_root")
+    place = F.when(is_stray, _one_of(stray_tiles)).otherwise(stray_tiles + _one_of(main_tiles))
+    tiles = checkpointed(_tiles(unsettled, place, main_tiles, stray_tiles))
+
+    left = tiles.where(tile < stray_tiles).select(
         *_BUCKET,
-        F.col("tile").alias("row"),
-        F.explode(F.sequence("tile", F.col("tiles") - 1)).alias("column"),
+        tile.alias("row"),
+        F.explode(F.sequence(tile, stray_tiles + main_tiles - 1)).alias("column"),
         F.col("members").alias("left"),
     )
     right = tiles.select(
         *_BUCKET,
-        F.explode(F.sequence(F.lit(0), "tile")).alias("row"),
-        F.col("tile").alias("column"),
+        F.explode(F.sequence(F.lit(0), F.least(tile, stray_tiles - 1))).alias("row"),
+        tile.alias("column"),
         F.col("members").alias("right"),
     )
     # A broadcast would leave all pairs of a tile in the task that holds it.
-    candidates = left.join(right.hint("merge"), [*_BUCKET, "row", "column"])
-    verify = partial(_verified_links, max_distance=settings.max_distance)
-    return candidates.select("left", "right").mapInArrow(verify, "a long, b long")
+    return left.join(right.hint("merge"), [*_BUCKET, "row", "column"]).select("left", "right")
 
 
-def _tiles(distinct: DataFrame, settings: SimHash) -> DataFrame:
-    """The ``members`` of each bucket that has several, in ``tiles`` parts of bounded size."""
+def _in_buckets(distinct: DataFrame, settings: SimHash) -> DataFrame:
+    """Each fingerprint once per ``choice`` of blocks, with the ``bits`` that it has there."""
     keys = (F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in settings.key_masks())
     # Each fingerprint becomes dozens of rows, which Spark can't foresee when it sizes tasks.
     cores = distinct.sparkSession.sparkContext.defaultParallelism
     spread = distinct.repartition(max(cores, distinct.count() // _FINGERPRINTS_PER_TASK))
-    keyed = spread.select("fingerprint", F.posexplode(F.array(*keys)).alias(*_BUCKET))
-    sized = keyed.groupBy(_BUCKET).agg(F.ceil(F.count("*") / settings.tile_size).alias("tiles"))
-    is_crowded = F.col("tiles") > 1
-    return (
-        Lookup(sized.where(is_crowded), _BUCKET)
-        .join_to(keyed)
-        .fillna(1, "tiles")
-        .groupBy(*_BUCKET, "tiles", F.pmod(F.xxhash64("fingerprint"), "tiles").alias("tile"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .where(is_crowded | (F.size("members") > 1))
-    )
+    return spread.select("fingerprint", F.posexplode(F.array(*keys)).alias(*_BUCKET))
+
+
+def _tiles(keyed: DataFrame, tile: Column, *kept: Column) -> DataFrame:
+    grouped = keyed.groupBy(*_BUCKET, *kept, tile.alias("tile"))
+    return grouped.agg(F.collect_list("fingerprint").alias("members"))
+
+
+def _one_of(tiles: Column) -> Column:
+    """A fingerprint gets other tile mates in each of its buckets, and so more chances to link."""
+    return F.pmod(F.xxhash64("fingerprint", "choice"), tiles)
+
+
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return joined.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _links(tiles: DataFrame, compare: _Comparison, settings: SimHash) -> DataFrame:
+    """Links ``a``, ``b`` that span the close pairs which ``compare`` finds in the tile columns."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links, pending = [np.empty((2, 0), np.int64)], 0
+            for found in compare(*batch.columns, settings.max_distance):
+                links.append(found)
+                pending += found.shape[1]
+                if pending > _LINKS_AT_ONCE:
+                    links, pending = [spanning_links(np.hstack(links))], 0
+            yield pa.record_batch(list(spanning_links(np.hstack(links))), names=["a", "b"])
+
+    prepare_workers(tiles.sparkSession)
+    return tiles.mapInArrow(verify, "a long, b long")
+
+
+def _close_within(tiles: pa.Array, max_distance: int) -> Iterator[np.ndarray]:
+    """Small tiles are laid end to end and compared at once. A close pair is a link in any case."""
+    is_small = tiles.value_lengths().to_numpy() <= _SMALL_TILE
+    run, large = tiles.filter(is_small).flatten().to_numpy(), tiles.filter(~is_small)
+    for gap in range(1, _SMALL_TILE):
+        distances = np.bitwise_count((run[:-gap] ^ run[gap:]).view(np.uint64))
+        close = np.flatnonzero(distances <= max_distance)
+        yield np.array([run[close], run[close + gap]])
+    yield from _close_between(large, large, max_distance)
+
+
+def _close_between(lefts: pa.Array, rights: pa.Array, max_distance: int) -> Iterator[np.ndarray]:
+    for left, right in zip(*(tiles.to_numpy(zero_copy_only=False) for tiles in (lefts, rights))):
+        yield sparse_links(left, right, _distances(left, right) <= max_distance)
 
 
-def _verified_links(
-    batches: Iterator[pa.RecordBatch], max_distance: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        links, pending = [np.empty((2, 0), np.int64)], 0
-        for left, right in zip(*(tiles.to_numpy(zero_copy_only=False) for tiles in batch.columns)):
-            differing = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
-            rows, columns = np.nonzero(differing <= max_distance)
-            links.append(np.array([left[rows], right[columns]]))
-            pending += len(rows)
-            if pending > _LINKS_AT_ONCE:
-                links, pending = [spanning_links(np.hstack(links))], 0
-        yield pa.record_batch(list(spanning_links(np.hstack(links))), names=["a", "b"])
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The matrix of Hamming distances, in strips whose 64-bit differences fit a core's cache."""
+    distances = np.empty((len(left), len(right)), np.uint8)
+    for start in range(0, len(left), _ROWS_PER_STRIP):
+        strip = slice(start, start + _ROWS_PER_STRIP)
+        np.bitwise_count((left[strip, None] ^ right).view(np.uint64), out=distances[strip])
+    return distances
 
 
 def _fingerprint_column(spark: SparkSession, settings: SimHash) -> Column:
