@@ -28,6 +28,7 @@ from wattline.sources.folders import Folder
 _ARCHIVE = "data.warc.gz"
 _NO_PAGES = b'{"format": "json-pages-1.0", "id": "pages", "title": "All Pages"}\n'
 _MANIFEST = "_packages"
+_DRAFTS = "_drafts"
 # A package's index is sorted in memory.
 _MOST_RECORDS = 200_000
 
@@ -45,8 +46,9 @@ def write_packages(
     responses and the others are revisits, which point to one of them and hold no payload. A null
     id is the smallest, null html is empty and a null or empty URL is ``about:blank``.
 
-    Each task attempt writes files of its own, and only those of the attempts that Spark commits
-    enter the folder's list, so lost executors leave no half or doubled package in it.
+    Each task attempt writes drafts of its own. Only those of the attempts that Spark commits are
+    listed and renamed into the folder, so no reader meets a half or doubled package. What lost
+    attempts wrote stays in ``<folder>/_drafts``.
     """
     spark = pages.sparkSession
     prepare_workers(spark)
@@ -64,7 +66,9 @@ def write_packages(
     write = partial(_write_task, folder=folder, captured_at=captured_at, limit=package_bytes)
     packages = Lookup(originals, ["digest"]).join_to(rows).mapInArrow(write, "package string")
     packages.write.parquet(f"{folder}/{_MANIFEST}/list")
-    return written_packages(spark, folder)
+    committed = written_packages(spark, folder)
+    committed.mapInArrow(_publish_task, committed.schema).write.save(format="noop", mode="append")
+    return committed
 
 
 def written_packages(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,11 +83,25 @@ def _write_task(
     files, path = locate(folder)
     for first in pages:
         name = f"{uuid.uuid4().hex}.wacz"
-        files.create_dir(path)
-        _write_package(files, f"{path}/{name}", chain([first], pages), captured_at, limit)
+        files.create_dir(f"{path}/{_DRAFTS}")
+        _write_package(files, _draft(f"{path}/{name}"), chain([first], pages), captured_at, limit)
         yield pa.record_batch({"package": [f"{folder}/{name}"]})
 
 
+def _publish_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give drafts their final names. A repeated attempt skips those that have them already."""
+    for batch in batches:
+        for files, path in map(locate, batch["package"].to_pylist()):
+            if not files.get_file_info(path).is_file:
+                files.move(_draft(path), path)
+        yield batch
+
+
+def _draft(package: str) -> str:
+    folder, _, name = package.rpartition("/")
+    return f"{folder}/{_DRAFTS}/{name}.draft"
+
+
 def _write_package(
     files: FileSystem, path: str, pages: Iterator[dict], captured_at: datetime, limit: int
 ) -> None:
