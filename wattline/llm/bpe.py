@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.merge_trees import PairRanks, merge_pieces
-from wattline.llm.workers import cut_bytes, flat_bytes, on_texts, prepare_workers
+from wattline.llm.workers import cut_bytes, flat_bytes, in_slices, on_texts, prepare_workers
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CLASS_PATTERNS = {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _SPACE: r"\s+"}
@@ -79,6 +79,7 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the ids of each row's whole ``text``. Null and empty texts have none."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
+    @in_slices
     def encode(texts: pa.Array) -> pa.Array:
         return shared.value.encode(texts)
 
@@ -103,6 +104,7 @@ def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids`` and ``decoded`` in one pass; chained, Spark would encode twice."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
+    @in_slices
     def round_trip(texts: pa.Array) -> pa.Array:
         ids = shared.value.encode(texts)
         return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])

@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,26 @@ def on_texts(
     return F.arrow_udf(convert, result_type)(utf8(text))
 
 
+def in_slices(
+    convert: Callable[[pa.Array], pa.Array], slice_bytes: int = 1 << 20
+) -> Callable[[pa.Array], pa.Array]:
+    """``convert``, applied to about ``slice_bytes`` of whole texts at a time.
+
+    This is for code whose arrays are dozens of times the size of its texts. Their memory is handed
+    back after each batch, because a worker outlives its task and would keep it through later jobs.
+    """
+
+    def sliced(texts: pa.Array) -> pa.Array:
+        numbers = flat_bytes(texts)[1][:-1] // slice_bytes
+        cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(texts)]
+        converted = pa.concat_arrays([convert(texts[start:end]) for start, end in pairwise(cuts)])
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return converted
+
+    return sliced
+
+
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a binary array, and the offsets at which its values start and the last ends."""
     strings = strings.cast(pa.large_binary())
