@@ -14,6 +14,7 @@ from wattline.llm.decontamination import (
     benchmark_matches,
     contamination,
     drop_contaminated,
+    shingle_similarity,
 )
 from wattline.llm.hamming import HammingIndex, window_fingerprints
 from wattline.llm.queries import benchmark_contamination
@@ -65,6 +66,47 @@ def test_verbatim_items_are_always_found_and_edited_ones_nearly_always():
     assert found(dict.fromkeys(range(100), "")) == set()
 
 
+def best_of_all_windows(item: Item, text: bytes) -> tuple[float, int]:
+    words, size = word_ids(text), len(item.words)
+    starts = range(max(len(words) - size, 0) + 1)
+    similarities = [shingle_similarity(item, words[at : at + size], 5) for at in starts]
+    return max(similarities), int(np.argmax(similarities))
+
+
+@pytest.mark.parametrize("surrounding_words", [0, 30])
+@pytest.mark.parametrize("lost_end", ["first", "last"])
+def test_quotes_that_lost_a_fifth_at_either_end_are_all_found(lost_end, surrounding_words):
+    for seed in range(100):
+        text = prose(seed, 29 + 5 * (seed % 16))
+        words, ids = text.split(), word_ids(text.encode())
+        lost = (len(words) - 4) // 5
+        quote = words[lost:] if lost_end == "first" else words[:-lost]
+        before, after = (prose(base + seed, surrounding_words) for base in (1000, 2000))
+        document = " ".join([before, *quote, after]).encode()
+        expected = best_of_all_windows(Item(0, ids, np.ones(len(ids) - 4)), document)
+        assert [match[2:4] for match in index_of([text]).matches([document])] == [expected]
+
+
+@pytest.mark.parametrize("least", [0.3, 0.6, 0.8, 1.0])
+def test_repeated_and_weighted_shingles_match_as_in_a_search_of_all_windows(least):
+    random = np.random.default_rng(0)
+
+    # Made-up texts of two words, so that shingles repeat within and between them.
+    def babble(most_words: int) -> bytes:
+        return " ".join(random.choice(["ka", "lo"], random.integers(5, most_words))).encode()
+
+    wordings = [babble(25) for _ in range(20)]
+    texts = [*(babble(70) for _ in range(30)), b"", *wordings[:3]]
+    items = [Item(n, w, 1 / (1 + w[:-4] % 7)) for n, w in enumerate(map(word_ids, wordings))]
+    pairs = [
+        (at, item.item_id, *best_of_all_windows(item, text))
+        for at, text in enumerate(texts)
+        for item in items
+    ]
+    matches = ItemIndex(items, Matching(min_similarity=least)).matches(texts)
+    assert sorted(match[:4] for match in matches) == [pair for pair in pairs if pair[2] >= least]
+
+
 def test_an_item_that_lost_some_words_is_found_as_a_text_of_its_own():
     items = [prose(seed, 54) for seed in range(20)]
     texts = [" ".join(item.split()[1:-1]).encode() for item in items]

@@ -1,16 +1,15 @@
 """Finding benchmark items inside documents, so that a model isn't trained on its test.
 
-A window the size of each item slides over every document, word by word. Windows whose SimHash
-lies within a Hamming radius of an item's are candidates, and an exact comparison of weighted
-shingles decides. Case, punctuation and spacing don't count. SimHash votes come from word pairs,
-so an edit moves the fingerprint far less than it lowers the shingle similarity.
-
-A verbatim item is always found. An edited one is found if it stays within the radius, which is
-nearly certain for a few changed words. The search is a map over the documents: no text and no
-window is shuffled. The benchmark is broadcast in blocks of bounded size, one pass for each.
+A document holds an item if some window of the item's size has enough of its weighted shingles.
+Case, punctuation and spacing don't count. Each item is indexed by its rarest shingles, so many
+that a window without any of them can't be similar enough. A document that has one is compared
+with the item at every word offset, so no occurrence is missed, wherever its edits lie.
+
+The search is a map over the documents: no text and no window is shuffled. The benchmark is
+broadcast in blocks of bounded size, one pass for each.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -23,13 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.frames import literal_table, without_ids
-from wattline.llm.hamming import HammingIndex, window_fingerprints
+from wattline.llm.hamming import window_fingerprints
 from wattline.llm.words import scramble, word_ids
 from wattline.llm.workers import on_texts, utf8
 from wattline.operators.lookup import Lookup
 from wattline.session import checkpointed
 
-_WINDOWS_AT_ONCE = 1 << 14
+_FILTER_BITS = 22
+_SHINGLE_BASE = 0x9E3779B97F4A7C15
+# Shares of an item's weight that differ by less than this may differ by rounding alone.
+_ROUNDING = 1e-10
 _MATCH_SCHEMA = "doc_id long, item_id long, similarity double, word_offset long, distance long"
 
 
@@ -40,15 +42,11 @@ class Matching:
     Similarity is the share of the item's shingle weight that the window holds too, repeats
     counted. A shingle that n items share weighs 1/n, so their common instructions prove little.
 
-    Items up to ``size_tolerance`` longer than a window size share it, and are indexed at each of
-    their offsets; that keeps the number of sizes logarithmic. A block of the benchmark ends once
-    it has ``block_words`` words, which makes an index of about 50 MB.
+    A block of the benchmark ends once it has ``block_words`` words, which bounds its index.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 11
-    size_tolerance: float = 0.1
     block_words: int = 250_000
 
 
@@ -63,10 +61,10 @@ def benchmark_matches(
 ) -> DataFrame:
     """The best occurrence of each benchmark item (``item_id``, ``text``) in each row that has one.
 
-    The columns are ``doc_id``, ``item_id``, ``similarity``, the window's ``word_offset`` and its
-    Hamming ``distance``. A text that is shorter than an item's window is compared as a whole. An
-    item or text of fewer words than a shingle, or of one word, matches nothing; nor does null.
-    Repeated items count once.
+    The columns are ``doc_id``, ``item_id``, ``similarity``, the ``word_offset`` of the first best
+    window, and the Hamming ``distance`` of its SimHash from the item's. A text that is shorter than
+    an item is compared as a whole. An item or text of fewer words than a shingle, or of one word,
+    matches nothing; nor does null. Repeated items count once.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
@@ -103,73 +101,82 @@ def drop_contaminated(
 
 
 class ItemIndex:
-    """The window fingerprints of a block of items, with one Hamming index per window size."""
+    """A block of items, filed under shingles of which every occurrence has at least one."""
 
     def __init__(self, items: Sequence[Item], matching: Matching) -> None:
-        self._items, self._matching = sorted(items, key=lambda item: len(item.words)), matching
-        fingerprints, self._origins = defaultdict(list), defaultdict(list)
-        size = 0
-        for number, item in enumerate(self._items):
-            pairs = _word_pairs(item.words)
-            if len(pairs) > size * (1 + matching.size_tolerance):
-                size = len(pairs)
-            (windows,) = window_fingerprints(pairs, [size])
-            fingerprints[size].append(windows)
-            self._origins[size] += [(number, offset) for offset in range(len(windows))]
-        self._indexes = {
-            size: HammingIndex(np.concatenate(parts), matching.radius)
-            for size, parts in fingerprints.items()
-        }
+        self._items, self._matching = list(items), matching
+        self._bags = [_ShingleBag(item, matching.shingle_words) for item in items]
+        keys = [bag.keys(matching.min_similarity) for bag in self._bags]
+        owners = np.repeat(np.arange(len(keys)), list(map(len, keys)))
+        keys = np.concatenate(keys)
+        order = np.argsort(keys)
+        self._keys, self._owners = keys[order], owners[order]
+        self._may_be_key = np.zeros(1 << _FILTER_BITS, bool)
+        self._may_be_key[keys >> (64 - _FILTER_BITS)] = True
 
     def matches(self, texts: Sequence[bytes]) -> Iterator[tuple[int, int | None, float, int, int]]:
         """The text's position, the item's id, similarity, word offset and Hamming distance."""
-        documents = [word_ids(text) for text in texts]
-        for (document, number), candidates in self._candidates(documents).items():
-            item, best = self._items[number], (0.0, 0, 0)
-            for distance, start in sorted((bits, start) for start, bits in candidates.items()):
-                window = documents[document][max(start, 0) : start + len(item.words)]
-                similarity = shingle_similarity(item, window, self._matching.shingle_words)
-                if similarity > best[0]:
-                    best = (similarity, max(start, 0), distance)
-                if similarity == 1:
-                    break
-            if best[0] >= self._matching.min_similarity:
-                yield document, item.item_id, *best
-
-    def _candidates(self, documents: list[np.ndarray]) -> dict[tuple[int, int], dict[int, int]]:
-        """Per document and item: where the item may start, with the least distance seen there."""
-        bounds = np.cumsum([0, *map(len, documents)])
-        candidates = defaultdict(dict)
-        for size, at, entry, distance in self._close_windows(np.concatenate(documents)):
-            document = int(np.searchsorted(bounds, at, side="right")) - 1
-            if at + size < bounds[document + 1]:
-                number, offset = self._origins[size][entry]
-                starts, start = candidates[document, number], at - int(bounds[document]) - offset
-                starts[start] = min(distance, starts.get(start, distance))
-        for size, document, entry, distance in self._close_short_texts(documents):
-            number, _ = self._origins[size][entry]
-            starts = candidates[document, number]
-            starts[0] = min(distance, starts.get(0, distance))
-        return candidates
-
-    def _close_windows(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        pairs, sizes = _word_pairs(words), list(self._indexes)
-        for first in range(0, len(pairs), _WINDOWS_AT_ONCE):
-            stretch = pairs[first : first + _WINDOWS_AT_ONCE + max(sizes)]
-            for size, windows in zip(sizes, window_fingerprints(stretch, sizes)):
-                for at, entry, distance in self._indexes[size].search(windows[:_WINDOWS_AT_ONCE]):
-                    yield size, first + at, entry, distance
-
-    def _close_short_texts(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
-        """No window fits into an item that lost some words, so such a text is its own window."""
-        sizes = np.array([len(words) - 1 for words in texts])
-        short = np.flatnonzero((sizes > 0) & (sizes < max(self._indexes)))
-        wholes = [next(window_fingerprints(_word_pairs(texts[n]), [int(sizes[n])])) for n in short]
-        fingerprints = np.array(wholes, np.uint64).ravel()
-        for size, index in self._indexes.items():
-            for at, entry, distance in index.search(fingerprints):
-                if sizes[short[at]] < size:
-                    yield size, int(short[at]), entry, distance
+        for position, words in enumerate(map(word_ids, texts)):
+            if len(words) >= max(self._matching.shingle_words, 2):
+                yield from ((position, *match) for match in self._matches_in(words))
+
+    def _matches_in(self, words: np.ndarray) -> Iterator[tuple[int | None, float, int, int]]:
+        width, least = self._matching.shingle_words, self._matching.min_similarity
+        shingles = _shingle_hashes(words, width)
+        if not (candidates := self._candidates(shingles)):
+            return
+        offsets = np.argsort(shingles, kind="stable")
+        shingles = shingles[offsets]
+        for number in candidates:
+            if (start := self._bags[number].best_start(shingles, offsets, least)) is not None:
+                item = self._items[number]
+                window = words[start : start + len(item.words)]
+                if (similarity := shingle_similarity(item, window, width)) >= least:
+                    distance = (_simhash(window) ^ _simhash(item.words)).bit_count()
+                    yield item.item_id, similarity, start, distance
+
+    def _candidates(self, shingles: np.ndarray) -> list[int]:
+        """The numbers of the items that are filed under any of the shingles."""
+        likely = shingles[self._may_be_key[shingles >> (64 - _FILTER_BITS)]]
+        keys = likely[self._keys.take(self._keys.searchsorted(likely), mode="clip") == likely]
+        if not keys.size:
+            return []
+        entries = _positions(*_runs(self._keys, np.unique(keys)))
+        return np.unique(self._owners[entries]).tolist()
+
+
+class _ShingleBag:
+    """An item's distinct shingles, how often each comes, and its share of the weight each time."""
+
+    def __init__(self, item: Item, width: int) -> None:
+        hashes = _shingle_hashes(item.words, width)
+        self._hashes, first, self._counts = np.unique(hashes, return_index=True, return_counts=True)
+        self._shares = item.shingle_weights[first] / item.shingle_weights.sum()
+        self._size = len(hashes)
+
+    def keys(self, min_similarity: float) -> np.ndarray:
+        """The rarest shingles that together weigh more than an occurrence may lack."""
+        order = np.argsort(-self._shares, kind="stable")
+        lacking = np.cumsum((self._shares * self._counts)[order])
+        return self._hashes[order[: lacking.searchsorted(1 - min_similarity + _ROUNDING) + 1]]
+
+    def best_start(self, shingles: np.ndarray, offsets: np.ndarray, least: float) -> int | None:
+        """Where the first best window starts, given a text's sorted shingles and their offsets.
+
+        None if even the whole text has less than the ``least`` share of the weight.
+        """
+        firsts, found = _runs(shingles, self._hashes)
+        if (self._shares * np.minimum(found, self._counts)).sum() < least - _ROUNDING:
+            return None
+        hits, kinds = _positions(firsts, found), np.repeat(np.arange(len(found)), found)
+        # A hit counts in the windows that hold it, but not as many earlier ones as the item has.
+        earlier = hits - self._counts[kinds]
+        used_up = np.where(earlier >= firsts[kinds], offsets.take(earlier, mode="clip"), -1)
+        opens, closes = np.maximum(offsets[hits] - self._size, used_up) + 1, offsets[hits] + 1
+        starts, at = np.unique(np.concatenate([opens, closes]), return_inverse=True)
+        shares = self._shares[kinds]
+        similarities = np.cumsum(np.bincount(at, np.concatenate([shares, -shares])))
+        return int(starts[np.argmax(similarities >= similarities.max() - _ROUNDING)])
 
 
 def shingle_similarity(item: Item, window: np.ndarray, shingle_words: int) -> float:
@@ -189,8 +196,26 @@ def _shingles(words: np.ndarray, width: int) -> Iterator[tuple[int, ...]]:
     return zip(*(listed[at:] for at in range(width)))
 
 
-def _word_pairs(words: np.ndarray) -> np.ndarray:
-    return scramble(3 * words[:-1] + words[1:])
+def _shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    count = len(words) - width + 1
+    columns = (words[at : at + count] for at in range(width))
+    return reduce(lambda hashes, column: hashes * _SHINGLE_BASE + column, columns)
+
+
+def _runs(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value's run starts in a sorted array, and its length."""
+    firsts = ordered.searchsorted(values)
+    return firsts, ordered.searchsorted(values, side="right") - firsts
+
+
+def _positions(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the runs, one run after the other."""
+    return np.repeat(firsts + lengths - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+
+
+def _simhash(words: np.ndarray) -> int:
+    pairs = scramble(3 * words[:-1] + words[1:])
+    return next(window_fingerprints(pairs, [len(pairs)])).item()
 
 
 def _search(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
