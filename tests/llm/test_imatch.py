@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.build import frame, rows_of
-from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, numbered, prose
+from tests.llm.corpus import ODD_TEXTS, column_by_id, documents, numbered, prose, with_words_changed
 from wattline.llm.imatch import build_lexicon, likeness, signatures, with_fingerprints
 from wattline.llm.words import word_ids
 
@@ -37,6 +37,29 @@ def test_order_repeats_case_and_terms_outside_the_band_change_nothing(spark, lex
     assert not set(same[0].split()[:10]) & set(other.split())
 
 
+@pytest.mark.parametrize(("exact", "near"), [(100, 0), (50, 50), (0, 100), (100, 500)])
+def test_copies_stay_alike_when_they_hold_a_third_of_the_rows_or_more(spark, exact, near):
+    # Made-up near copies: each has one word replaced and one of its own added.
+    edits = [f"{with_words_changed(TEXTS[0], n % 120)} copy{n}" for n in range(near)]
+    crowded = build_lexicon(numbered(spark, [*TEXTS, *[TEXTS[0]] * exact, *edits]))
+    half = " ".join(TEXTS[0].split()[:60] + TEXTS[1].split()[:60])
+    others = [TEXTS[0].upper().replace(" ", "  "), with_words_changed(TEXTS[0], 7), half, TEXTS[1]]
+    pairs = numbered(spark, others).withColumn("original", F.lit(TEXTS[0]))
+    signed = with_fingerprints(pairs, crowded, {"a": "original", "b": "text"})
+    likenesses = column_by_id(signed.withColumn("likeness", likeness("a", "b")), "likeness")
+    respelled, edited, halved, unrelated = likenesses
+    assert respelled == 1
+    assert edited > 0.8 > halved > 0.1 > unrelated
+    everyday_terms = word_ids(b"ka lo mi").view(np.int64).tolist()
+    assert crowded.where(F.col("term").isin(everyday_terms)).isEmpty()
+
+
+def test_a_table_of_nothing_but_copies_keeps_their_terms(spark):
+    terms = np.unique(word_ids(TEXTS[0].encode()).view(np.int64)).tolist()
+    lexicon = build_lexicon(numbered(spark, [TEXTS[0]] * 20))
+    assert sorted(row.term for row in lexicon.collect()) == terms
+
+
 def test_texts_without_lexicon_terms_match_only_their_copies(spark, lexicon):
     docs = numbered(spark, [None, "", "unheardof"])
     digests = [sha256(text).hexdigest() for text in (b"", b"", b"unheardof")]

@@ -9,11 +9,14 @@ random draw, thinner than the last by a fixed factor. An edit breaks only the si
 subset has an edited term, so the number that survive measures likeness at any text length.
 """
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_hexdigest
@@ -28,6 +31,8 @@ SUBSETS = 64
 THINNING = 0.88
 
 _SIGNATURE_DIGITS = 12
+# A text with this share of common terms may be one of the copies that made them common.
+_CROWDED_SHARE = 0.75
 # A term is in a subset if its id times the subset's odd multiplier stays within the limit.
 _MULTIPLIERS = (scramble(np.arange(1, SUBSETS + 1, dtype=np.uint64)) | 1)[:, None]
 _LIMITS = np.array([int(2**64 * THINNING**at) - 1 for at in range(SUBSETS)], np.uint64)[:, None]
@@ -41,16 +46,22 @@ def build_lexicon(
     By default those are the terms in at most a tenth and at least a hundred-thousandth of all
     rows, and in two at least, so the lexicon stops growing with the corpus. Terms are runs of
     letters and digits, whatever their case. Every row counts, repeated or empty.
+
+    A large group of exact or near copies makes all its own terms common, and would be left with
+    none. So common terms are counted again without the rows that have little else, and those that
+    aren't common there stay in the lexicon, whatever their ``idf``.
     """
     prepare_workers(docs.sparkSession)
-    return checkpointed(
-        docs.select(utf8("text").alias("text"))
-        .mapInArrow(_count_documents, "term long, documents long")
+    texts = docs.select(utf8("text").alias("text"))
+    terms = checkpointed(
+        texts.mapInArrow(_count_documents, "term long, documents long")
         .groupBy("term")
         .agg(F.sum("documents").alias("documents"))
         .withColumn("idf", F.log(docs.count() / F.col("documents")))
-        .where(F.col("idf").between(min_idf, max_idf) & (F.col("documents") >= min_documents))
+        .where((F.col("idf") <= max_idf) & (F.col("documents") >= min_documents))
     )
+    too_common = _common_beyond_copies(texts, terms.where(F.col("idf") < min_idf), min_idf)
+    return checkpointed(terms.join(F.broadcast(too_common), "term", "left_anti"))
 
 
 def with_fingerprints(
@@ -131,6 +142,38 @@ def _with_joined_fingerprint(rows: DataFrame, terms: DataFrame, name: str, text:
     return salted_join(keyed, signed, [key], "left").select(completed).select("row.*")
 
 
+def _common_beyond_copies(texts: DataFrame, common: DataFrame, min_idf: float) -> DataFrame:
+    """The ``common`` terms that are also common among the texts that have enough other terms.
+
+    There are at most exp(min_idf) times as many as an average text has, so they are broadcast.
+    """
+    listed = np.sort(common.select("term").toArrow()["term"].to_numpy())
+    count = partial(_count_uncrowded, common=texts.sparkSession.sparkContext.broadcast(listed))
+    counts = checkpointed(
+        texts.mapInArrow(count, "term long, documents long")
+        .groupBy("term")
+        .agg(F.sum("documents").alias("documents"))
+    )
+    is_total = F.col("term").isNull()
+    rows = counts.where(is_total).agg(F.sum("documents")).first()[0] or 0
+    return counts.where(~is_total & (F.col("documents") > rows * math.exp(-min_idf))).select("term")
+
+
+def _count_uncrowded(
+    batches: Iterator[pa.RecordBatch], common: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """How many texts below the crowded share have each common term; under null, their number."""
+    documents, rows = np.zeros(len(common.value), np.int64), 0
+    for batch in batches:
+        for terms in map(_distinct_terms, batch["text"].to_pylist()):
+            shared = _among(terms, common.value)
+            if len(shared) < _CROWDED_SHARE * len(terms):
+                documents[common.value.searchsorted(shared)] += 1
+                rows += 1
+    listed = pa.array([*common.value.tolist(), None], pa.int64())
+    yield pa.record_batch([listed, np.append(documents, rows)], names=["term", "documents"])
+
+
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         terms = np.concatenate([_distinct_terms(text) for text in batch["text"].to_pylist()])
