@@ -125,7 +125,7 @@ def test_the_stored_mart_shuffles_generation_twice_with_its_write(raw, without_b
     rows = MODELS[MIX].build_arranged(*(derive(name, raw) for name in STAGED_TABLES), layout)
     above_generation, _, scans = plan_of(layout.arrange(rows)).partition("FileScan")
     assert scans.startswith(" parquet [region_id,timestamp_utc,energy_type")
-    assert above_generation.count("Exchange") == 2
+    assert above_generation.count("Exchange") == 1
 
 
 def test_the_gates_scan_the_lake_once_and_count_copies_first(spark, awkward, monkeypatch):

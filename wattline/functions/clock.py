@@ -23,7 +23,8 @@ SECONDS_PER_DAY = 86_400
 
 _EPOCH = datetime(1970, 1, 1)
 _MILLISECOND = timedelta(milliseconds=1)
-_MOST_RANGES = 32
+# Every scanned row is tested against the ranges, which gets several times slower with dozens.
+_MOST_RANGES = 8
 
 
 def instant(value: date | datetime) -> Column:

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+CROWDED_ROWS = 500_000
+
 
 def latest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Keep one row per key: the greatest by the ``precedence`` columns, nulls losing.
@@ -18,6 +20,22 @@ def latest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> D
     return winners.select(*(name if name in keys else f"_winner.{name}" for name in rows.columns))
 
 
+def latest_where_crowded(
+    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], group: Column
+) -> DataFrame:
+    """``latest`` within the groups of over ``CROWDED_ROWS`` rows; all other rows stay as they are.
+
+    ``group`` is a non-null number that the keys determine. Counting by it is far cheaper than
+    reducing every key, and the driver gets at most one number per ``CROWDED_ROWS`` rows.
+    """
+    sizes = rows.groupBy(group).count().where(F.col("count") > CROWDED_ROWS)
+    crowded = [number for number, _ in sizes.collect()]
+    if not crowded:
+        return rows
+    is_crowded = group.isin(crowded)
+    return rows.where(~is_crowded).union(latest(rows.where(is_crowded), keys, precedence))
+
+
 def missing_from(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in ``present``.
 

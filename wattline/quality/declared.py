@@ -6,7 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.columns import record
+from wattline.functions.clock import period_index, seconds, since_epoch
+from wattline.functions.columns import flag, record
+from wattline.functions.numeric import or_zero, row_sum
+from wattline.market import STEP, STEP_SECONDS
 from wattline.sources.schemas import RAW_CONSUMPTION, RAW_GENERATION, RAW_PRICES
 from wattline.warehouse.current import GENERATION_KEY
 from wattline.warehouse.models import (
@@ -28,6 +31,8 @@ NOT_NULL = {
 }
 UNIQUE = {STAGED_GENERATION: GENERATION_KEY}
 
+_STEPS_PER_BLOCK = 12
+
 
 def _not_null(model: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the nulls of all the columns in one pass."""
@@ -41,13 +46,25 @@ def _not_null(model: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _unique(model: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Count the keys that occur more than once."""
-    repeated = rows.groupBy(*key).count().where(F.col("count") > 1)
-    return repeated.select(
+    """Count the keys that occur more than once; ``timestamp_utc`` is one of their columns.
+
+    A block of quarter-hours shares one row with a counter for each, so the table shrinks before it
+    is shuffled. Block and step give back the exact instant, also off the grid.
+    """
+    step = or_zero(F.pmod(period_index("timestamp_utc", STEP), _STEPS_PER_BLOCK))
+    block = since_epoch("timestamp_utc") - seconds(F.col("step") * STEP_SECONDS)
+    counters = {f"at_{n}": F.sum(flag(F.col("step") == n)) for n in range(_STEPS_PER_BLOCK)}
+    blocks = (
+        rows.withColumn("step", step)
+        .groupBy(*(name for name in key if name != "timestamp_utc"), block)
+        .agg(*(counter.alias(name) for name, counter in counters.items()))
+    )
+    repeated = row_sum(*(flag(F.col(name) > 1) for name in counters))
+    return blocks.select(
         F.lit(model).alias("model"),
         F.lit(",".join(key)).alias("column_name"),
         F.lit("unique").alias("test_name"),
-        F.count("*").alias("failures"),
+        or_zero(F.sum(repeated)).alias("failures"),
     )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GRAINS = ("year", "month", "day")
@@ -42,6 +42,10 @@ class Layout:
     def with_levels(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({level: F.expr(sql) for level, sql in self.levels.items()})
 
+    def file_group(self) -> Column:
+        """For rows ``with_levels``: a number that is equal for those to be written together."""
+        return F.hash(*self.levels, *map(F.expr, self.file_by))
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add the level columns, and gather and sort the rows so that few, full files result.
 
@@ -50,8 +54,7 @@ class Layout:
         if self.levels.keys() & set(rows.columns):
             return rows
         if self.levels:
-            together = F.hash(*self.levels, *map(F.expr, self.file_by))
-            gathered = self.with_levels(rows).withColumn("_together", together)
+            gathered = self.with_levels(rows).withColumn("_together", self.file_group())
             # Unlike a repartition, a rebalance splits a large partition over many tasks.
             rows = gathered.hint("rebalance", "_together").drop("_together")
         if self.cluster_by:

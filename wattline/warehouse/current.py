@@ -6,14 +6,17 @@ columns are left out: recomputing them is cheaper than shuffling them.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wattline.functions.clock import SECONDS_PER_DAY, epoch_seconds
 from wattline.market import CONSUMPTION_SERIES
-from wattline.operators.latest import latest
+from wattline.operators.latest import latest, latest_where_crowded
 
 SERIES_KEY = ["region_id", "energy_type"]
 INSTANT_KEY = ["region_id", "timestamp_utc"]
 GENERATION_KEY = [*INSTANT_KEY, "energy_type"]
 GENERATION_PRECEDENCE = ["loaded_at", "generation_mwh", "category"]
+PRICE_MEASURES = ("price_eur_mwh", "price_type")
 
 
 def _current(staged: DataFrame, series: list[str], precedence: list[str]) -> DataFrame:
@@ -22,6 +25,15 @@ def _current(staged: DataFrame, series: list[str], precedence: list[str]) -> Dat
     return latest(staged.select(*key, *precedence), key, precedence)
 
 
+def contending(staged: DataFrame, key: list[str], precedence: list[str]) -> DataFrame:
+    """The versions that may be current, for jobs that pick the winners after their own shuffle.
+
+    Only a region's day that is crowded with repeats is reduced here, so that it fits one task.
+    """
+    day = F.xxhash64("region_id", F.floor(epoch_seconds("timestamp_utc") / SECONDS_PER_DAY))
+    return latest_where_crowded(staged.select(*key, *precedence), key, precedence, day)
+
+
 def current_generation(staged: DataFrame) -> DataFrame:
     """One row per region, instant and energy type."""
     return _current(staged, SERIES_KEY, GENERATION_PRECEDENCE)
@@ -39,5 +51,4 @@ def current_consumption(staged: DataFrame) -> DataFrame:
 
 def current_prices(staged: DataFrame) -> DataFrame:
     """One row per region and instant, whatever its price type."""
-    precedence = ["loaded_at", "price_eur_mwh", "price_type"]
-    return _current(staged, ["region_id"], precedence).drop("loaded_at")
+    return _current(staged, ["region_id"], ["loaded_at", *PRICE_MEASURES]).drop("loaded_at")

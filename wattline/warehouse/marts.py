@@ -1,5 +1,7 @@
 """The marts: the energy-type dimension, the hourly balance and the quarter-hour mix."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +13,18 @@ from wattline.market import CATEGORIES, CONSUMPTION_SERIES, ENERGY_TYPES
 from wattline.sources.layout import Layout
 from wattline.warehouse.current import (
     GENERATION_KEY,
+    GENERATION_PRECEDENCE,
     INSTANT_KEY,
+    PRICE_MEASURES,
+    contending,
     current_consumption,
     current_generation,
     current_prices,
 )
 from wattline.warehouse.staging import price_category, time_columns
 
-LOCAL_HOUR_KEY = ["region_id", "berlin_date", "hour_berlin"]
+LOCAL_DAY_KEY = ["region_id", "berlin_date"]
+LOCAL_HOUR_KEY = [*LOCAL_DAY_KEY, "hour_berlin"]
 MIX_COLUMNS = (
     *GENERATION_KEY,
     "berlin_date",
@@ -148,7 +154,7 @@ def energy_balance(generation: DataFrame, consumption: DataFrame, prices: DataFr
 def _mix_rows(joined: DataFrame, *others: str) -> DataFrame:
     """The mart's columns, and ``loaded_at``, by which a later update knows which version wins."""
     energy, price = F.col("generation_mwh"), F.col("price_eur_mwh")
-    times = {name: time for name, time in time_columns().items() if name != "berlin_date"}
+    times = {name: time for name, time in time_columns().items() if name not in joined.columns}
     figures = {
         "price_category": price_category(price),
         "generation_share_pct": F.try_divide(energy, F.col("grid_load")),
@@ -175,23 +181,36 @@ def energy_mix(generation: DataFrame, consumption: DataFrame, prices: DataFrame)
 def arranged_energy_mix(
     generation: DataFrame, consumption: DataFrame, prices: DataFrame, layout: Layout
 ) -> DataFrame:
-    """``energy_mix`` ready to be written: one shuffle of narrow rows serves the join and the files.
+    """``energy_mix`` ready to be written, after a single shuffle and sort of narrow rows.
 
-    Each instant's load and price are sorted in just before its generation rows, in the order of
-    the stored table, and handed down to them.
+    In the order of the stored table, each instant's loads and prices come just before its
+    generation rows and are handed down to them. Of each reading the winning version comes first.
     """
-    context = current_consumption(consumption).join(current_prices(prices), INSTANT_KEY, "full")
-    rows = current_generation(generation).unionByName(
-        context.withColumn("is_context", F.lit(True)), allowMissingColumns=True
+    sides = {"load": (consumption, CONSUMPTION_SERIES), "price": (prices, PRICE_MEASURES)}
+    context = (
+        contending(staged, INSTANT_KEY, ["loaded_at", *measures]).select(
+            *INSTANT_KEY, "loaded_at", F.struct(*measures).alias(side)
+        )
+        for side, (staged, measures) in sides.items()
     )
-    order = [*layout.levels, "berlin_date", *INSTANT_KEY]
-    from_first = Window.partitionBy(order).orderBy(F.desc("is_context"))
-    from_first = from_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    measures = context.drop(*INSTANT_KEY).columns
+    versions = contending(generation, GENERATION_KEY, GENERATION_PRECEDENCE)
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), context, versions)
+
+    order = [*layout.levels, "berlin_date", *INSTANT_KEY, "file_group"]
+    is_context = F.isnotnull("load") | F.isnotnull("price")
+    winners_first = map(F.desc, [*GENERATION_PRECEDENCE, *sides])
+    ranked = Window.partitionBy(order).orderBy(F.desc("is_context"), "energy_type", *winners_first)
+    so_far = ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    handed_down = {side: F.first(side, ignorenulls=True).over(so_far) for side in sides}
+    follows_own_type = F.lag("energy_type").over(ranked).eqNullSafe(F.col("energy_type"))
+    wins = F.lag("is_context", default=True).over(ranked) | ~follows_own_type
     joined = (
         layout.with_levels(rows.withColumn("berlin_date", local_date("timestamp_utc")))
-        .repartitionByRange(*order)
-        .withColumns({name: F.first(name).over(from_first) for name in measures})
-        .where(F.isnull("is_context"))
+        .withColumn("file_group", layout.file_group())
+        .repartition("file_group")
+        .withColumn("is_context", is_context)
+        .withColumns(handed_down | {"wins": wins})
+        .where(F.col("wins") & ~F.col("is_context"))
+        .select("*", *(f"{side}.*" for side in sides))
     )
     return _mix_rows(joined, *layout.levels)
