@@ -198,8 +198,10 @@ def test_loading_a_year_replaces_it_only_in_regions_with_readings(spark, catalog
         (3.0, "renewable", None),
         (4.0, "fossil", "2025-01-01"),
     ]
-    ((partition, rows),) = written_since(before, tmp_path).items()
-    assert "/part_day=2024-12-31/region_bucket=" in partition and rows == 1
+    assert written_since(before, tmp_path) == {
+        f"{schemas.RAW_GENERATION}/part_day=2024-07-01": 1,
+        f"{schemas.RAW_GENERATION}/part_day=2024-12-31": 1,
+    }
     version = table.version()
     load_years(lake_readings, catalog, raw, "generation", 2024)
     assert table.version() == version

@@ -2,13 +2,14 @@
 
 import pytest
 
-from tests.build import frame, generation, quarters, rows_of, write_delivery
+from tests.build import data_files, frame, generation, quarters, reading, rows_of, write_delivery
 from tests.compare import assert_matches_sql
 from tests.test_plans_at_scale import plan_of
+from wattline.ingest.load import RawZone, load_years
 from wattline.operators import latest
 from wattline.quality.declared import run_declared_tests
 from wattline.sources.delivery import Delivery
-from wattline.sources.schemas import RAW_GENERATION
+from wattline.sources.schemas import LAKE_READINGS, RAW_GENERATION, SERIES_CATALOG
 from wattline.warehouse.current import GENERATION_KEY, GENERATION_PRECEDENCE, contending
 from wattline.warehouse.models import MIX, STAGED_GENERATION, Warehouse, derive
 
@@ -38,3 +39,20 @@ def test_repeated_keys_are_counted_exactly_without_shuffling_each_key(spark, tmp
     unique = run_declared_tests(Delivery(spark, folder).raw_tables()).where("test_name = 'unique'")
     assert "hashpartitioning(region_id, timestamp_utc, energy_type" not in plan_of(unique)
     assert rows_of(unique, "failures") == [(3,)]
+
+
+def files_by_folder(folder) -> list[tuple[str, int]]:
+    return sorted((name.rpartition("/")[0], rows) for name, rows in data_files(folder).items())
+
+
+def loaded_files(spark, folder, dataset: str, series: str) -> list[tuple[str, int]]:
+    """The raw files after loading one reading for each of forty regions."""
+    readings = [reading(series, "2024-06-01", 1.0, region=region) for region in range(40)]
+    read = Delivery(spark, write_delivery(folder / "in", lake_readings=readings)).read
+    load_years(read(LAKE_READINGS), read(SERIES_CATALOG), RawZone(spark, f"{folder}/raw"), dataset)
+    return files_by_folder(folder / "raw")
+
+
+def test_the_regions_of_a_generation_day_share_a_file(spark, tmp_path):
+    files = loaded_files(spark, tmp_path, "generation", "lignite")
+    assert files == [("electricity_generation/part_day=2024-06-01", 40)]

@@ -33,13 +33,13 @@ _CLUSTERING = {
 
 @dataclass(frozen=True)
 class RawZone:
-    """The three raw tables below one folder, partitioned by UTC day and region bucket."""
+    """The three raw tables below one folder, partitioned by UTC day."""
 
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> Table:
-        layout = Layout.by_day_and_bucket("timestamp_utc", _CLUSTERING[name])
+        layout = Layout.by_day("timestamp_utc", _CLUSTERING[name])
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
     def start_from(self, delivery: Delivery, name: str) -> None:

@@ -34,10 +34,9 @@ class Layout:
         return cls({f"part_{grain}": start}, [column, *then_by], [REGION_BUCKET])
 
     @classmethod
-    def by_day_and_bucket(cls, column: str, cluster_by: Sequence[str]) -> "Layout":
-        """A folder per day of a timestamp column, and in it one per region bucket."""
-        levels = {"part_day": f"cast({column} as date)", "region_bucket": REGION_BUCKET}
-        return cls(levels, cluster_by)
+    def by_day(cls, column: str, cluster_by: Sequence[str]) -> "Layout":
+        """A folder per day of a timestamp column, in as few files as the day's size allows."""
+        return cls({"part_day": f"cast({column} as date)"}, cluster_by)
 
     def with_levels(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({level: F.expr(sql) for level, sql in self.levels.items()})
