@@ -56,3 +56,8 @@ def loaded_files(spark, folder, dataset: str, series: str) -> list[tuple[str, in
 def test_the_regions_of_a_generation_day_share_a_file(spark, tmp_path):
     files = loaded_files(spark, tmp_path, "generation", "lignite")
     assert files == [("electricity_generation/part_day=2024-06-01", 40)]
+
+
+def test_the_regions_of_a_consumption_day_share_a_file(spark, tmp_path):
+    files = loaded_files(spark, tmp_path, "consumption", "grid_load")
+    assert files == [("grid_consumption/part_day=2024-06-01", 40)]
