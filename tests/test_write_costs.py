@@ -8,8 +8,11 @@ from tests.test_plans_at_scale import plan_of
 from wattline.ingest.load import RawZone, load_years
 from wattline.operators import latest
 from wattline.quality.declared import run_declared_tests
+from wattline.session import checkpointed
+from wattline.sources import tables
 from wattline.sources.delivery import Delivery
 from wattline.sources.schemas import LAKE_READINGS, RAW_GENERATION, SERIES_CATALOG
+from wattline.warehouse import incremental
 from wattline.warehouse.current import GENERATION_KEY, GENERATION_PRECEDENCE, contending
 from wattline.warehouse.models import MIX, STAGED_GENERATION, Warehouse, derive
 
@@ -61,3 +64,24 @@ def test_the_regions_of_a_generation_day_share_a_file(spark, tmp_path):
 def test_the_regions_of_a_consumption_day_share_a_file(spark, tmp_path):
     files = loaded_files(spark, tmp_path, "consumption", "grid_load")
     assert files == [("grid_consumption/part_day=2024-06-01", 40)]
+
+
+def test_a_mix_update_copies_only_the_rows_at_the_mark(spark, tmp_path, monkeypatch):
+    warehouse, copied = Warehouse(spark, f"{tmp_path}/warehouse"), []
+
+    def update(count: int, value: float) -> None:
+        rows = [generation(moment, value) for moment in quarters("2024-06-01", count)]
+        folder = write_delivery(tmp_path / str(count), electricity_generation=rows)
+        incremental.update_energy_mix(warehouse, Delivery(spark, folder).raw_tables())
+
+    def counted(rows):
+        copy = checkpointed(rows)
+        copied.append(copy.count())
+        return copy
+
+    update(2, 1.0)
+    for module in (tables, incremental):
+        monkeypatch.setattr(module, "checkpointed", counted)
+    update(50, 2.0)
+    assert rows_of(warehouse.read(MIX), "generation_mwh") == [(1.0,)] + [(2.0,)] * 49
+    assert max(copied) == 1
