@@ -2,11 +2,22 @@
 
 import pytest
 
-from tests.build import data_files, frame, generation, quarters, reading, rows_of, write_delivery
+from tests.build import (
+    data_files,
+    frame,
+    generation,
+    index,
+    payload,
+    quarters,
+    reading,
+    rows_of,
+    write_delivery,
+)
 from tests.compare import assert_matches_sql
 from tests.test_plans_at_scale import plan_of
 from wattline.ingest.load import RawZone, load_years
 from wattline.operators import latest
+from wattline.plans.daily import append_fetched
 from wattline.quality.declared import run_declared_tests
 from wattline.session import checkpointed
 from wattline.sources import tables
@@ -66,6 +77,22 @@ def test_the_regions_of_a_consumption_day_share_a_file(spark, tmp_path):
     assert files == [("grid_consumption/part_day=2024-06-01", 40)]
 
 
+@pytest.fixture
+def fetched_by_forty_regions(spark, tmp_path) -> Delivery:
+    day = "2024-06-01"
+    folder = write_delivery(
+        tmp_path / "in",
+        chunk_indexes=[index(n, "lignite", [day], region=n) for n in range(40)],
+        chunk_payloads=[payload(n, "lignite", day, [(day, 1.0)], region=n) for n in range(40)],
+    )
+    return Delivery(spark, folder)
+
+
+def test_an_append_adds_one_file_to_a_day(fetched_by_forty_regions, tmp_path):
+    append_fetched(fetched_by_forty_regions, str(tmp_path))
+    assert files_by_folder(tmp_path / "raw") == [("electricity_generation/part_day=2024-06-01", 40)]
+
+
 def test_a_mix_update_copies_only_the_rows_at_the_mark(spark, tmp_path, monkeypatch):
     warehouse, copied = Warehouse(spark, f"{tmp_path}/warehouse"), []
 
