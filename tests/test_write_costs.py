@@ -77,6 +77,11 @@ def test_the_regions_of_a_consumption_day_share_a_file(spark, tmp_path):
     assert files == [("grid_consumption/part_day=2024-06-01", 40)]
 
 
+def test_the_regions_of_a_price_day_share_a_file(spark, tmp_path):
+    files = loaded_files(spark, tmp_path, "price", "day_ahead")
+    assert files == [("electricity_prices/part_day=2024-06-01", 40)]
+
+
 @pytest.fixture
 def fetched_by_forty_regions(spark, tmp_path) -> Delivery:
     day = "2024-06-01"
