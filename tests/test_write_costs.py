@@ -3,11 +3,13 @@
 import pytest
 
 from tests.build import (
+    consumption,
     data_files,
     frame,
     generation,
     index,
     payload,
+    price,
     quarters,
     reading,
     rows_of,
@@ -22,7 +24,9 @@ from wattline.quality.declared import run_declared_tests
 from wattline.session import checkpointed
 from wattline.sources import tables
 from wattline.sources.delivery import Delivery
+from wattline.sources.layout import Layout
 from wattline.sources.schemas import LAKE_READINGS, RAW_GENERATION, SERIES_CATALOG
+from wattline.streaming.queries import stream_energy_mix_upsert
 from wattline.warehouse import incremental
 from wattline.warehouse.current import GENERATION_KEY, GENERATION_PRECEDENCE, contending
 from wattline.warehouse.models import MIX, STAGED_GENERATION, Warehouse, derive
@@ -117,3 +121,29 @@ def test_a_mix_update_copies_only_the_rows_at_the_mark(spark, tmp_path, monkeypa
     update(50, 2.0)
     assert rows_of(warehouse.read(MIX), "generation_mwh") == [(1.0,)] + [(2.0,)] * 49
     assert max(copied) == 1
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every write to a stored table."""
+    plans, arrange = [], Layout.arrange
+
+    def recorded(layout, rows):
+        arranged = arrange(layout, rows)
+        plans.append(plan_of(arranged))
+        return arranged
+
+    monkeypatch.setattr(Layout, "arrange", recorded)
+    return plans
+
+
+def test_a_streams_backlog_is_shuffled_once(spark, tmp_path, written_plans):
+    folder = write_delivery(
+        tmp_path,
+        electricity_generation=[generation("2024-06-01", value) for value in (1.0, 2.0)],
+        grid_consumption=[consumption("2024-06-01", 8.0)],
+        electricity_prices=[price("2024-06-01", 5.0)],
+    )
+    mart = stream_energy_mix_upsert(spark, folder)
+    assert rows_of(mart, "generation_share_pct", "generation_revenue_eur") == [(0.25, 10.0)]
+    assert [plan.count("Exchange") for plan in written_plans] == [1]

@@ -78,10 +78,10 @@ class Table:
         state = self._settled() or self._new_state(like)
         return self._scan(state, self._partitions_of(state, like))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table."""
         replaced = visible(self._folder) if self.exists() else []
-        self._commit(self._new_state(rows), rows, replaced)
+        self._commit(self._new_state(rows), rows, replaced, batch)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """``overwrite``, and return the rows as stored."""

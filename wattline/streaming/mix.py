@@ -11,6 +11,7 @@ from wattline.sources.schemas import RAW_GENERATION
 from wattline.sources.tables import Batch
 from wattline.streaming.sink import Sink
 from wattline.warehouse.current import GENERATION_KEY, GENERATION_PRECEDENCE
+from wattline.warehouse.marts import arranged_energy_mix
 from wattline.warehouse.models import MIX, MODELS, STAMP, derive, with_stamp
 
 
@@ -26,7 +27,8 @@ def start_mix_upsert(
     ``open_others`` gives raw consumption and prices by table name. It is called for each batch,
     which so sees the files that have arrived meanwhile and reads just the dates that it covers.
     An older version that arrives late loses to the stored one, so the mart equals a full refresh
-    whatever the order of arrival.
+    whatever the order of arrival. The batch that creates the mart, usually the whole backlog, has
+    nothing to be merged with and is shuffled only once.
     """
     mart = sink.table(MIX, MODELS[MIX].time, MODELS[MIX].then_by)
 
@@ -36,7 +38,12 @@ def start_mix_upsert(
         dates = [day for (day,) in rows.select(local_date("timestamp_utc")).distinct().collect()]
         is_near = near_local_dates("timestamp_utc", dates)
         others = {name: table.where(is_near) for name, table in open_others().items()}
-        arrived = with_stamp(derive(MIX, {RAW_GENERATION: rows, **others}))
-        mart.upsert(arrived, GENERATION_KEY, _winners, batch, ignoring=[STAMP])
+        raw = {RAW_GENERATION: rows, **others}
+        if mart.exists():
+            arrived = with_stamp(derive(MIX, raw))
+            mart.upsert(arrived, GENERATION_KEY, _winners, batch, ignoring=[STAMP])
+        else:
+            staged = (derive(name, raw) for name in MODELS[MIX].reads)
+            mart.overwrite(with_stamp(arranged_energy_mix(*staged, mart.layout)), batch)
 
     return sink.start(MIX, generation, apply)
