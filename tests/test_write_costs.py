@@ -147,3 +147,13 @@ def test_a_streams_backlog_is_shuffled_once(spark, tmp_path, written_plans):
     mart = stream_energy_mix_upsert(spark, folder)
     assert rows_of(mart, "generation_share_pct", "generation_revenue_eur") == [(0.25, 10.0)]
     assert [plan.count("Exchange") for plan in written_plans] == [1]
+
+
+def test_the_daily_mix_shuffles_each_table_once(spark, awkward, without_broadcasts):
+    plan = plan_of(derive("rpt_energy_mix_daily", Delivery(spark, awkward).raw_tables()))
+    assert plan.count("Exchange") == plan.count("FileScan") == 3
+
+
+def test_crowded_days_give_the_same_daily_mix(spark, awkward, crowded_from_four_rows):
+    days = derive("rpt_energy_mix_daily", Delivery(spark, awkward).raw_tables())
+    assert_matches_sql(days, "rpt_energy_mix_daily", awkward)

@@ -1,5 +1,6 @@
 """The marts: the energy-type dimension, the hourly balance and the quarter-hour mix."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -10,6 +11,7 @@ from wattline.functions.calendar import YEAR_PARTS
 from wattline.functions.clock import hour_start, local_date, local_hour
 from wattline.functions.columns import flag, with_costly_columns
 from wattline.market import CATEGORIES, CONSUMPTION_SERIES, ENERGY_TYPES
+from wattline.operators.latest import latest
 from wattline.sources.layout import Layout
 from wattline.warehouse.current import (
     GENERATION_KEY,
@@ -17,9 +19,6 @@ from wattline.warehouse.current import (
     INSTANT_KEY,
     PRICE_MEASURES,
     contending,
-    current_consumption,
-    current_generation,
-    current_prices,
 )
 from wattline.warehouse.staging import price_category, time_columns
 
@@ -163,19 +162,38 @@ def _mix_rows(joined: DataFrame, *others: str) -> DataFrame:
     return joined.withColumns(times | figures).select(*MIX_COLUMNS, "loaded_at", *others)
 
 
+def _current_by_day(staged: DataFrame, series: list[str], precedence: list[str]) -> DataFrame:
+    """The current readings, shuffled once so that each region's local day lies in one task."""
+    versions = contending(staged, [*INSTANT_KEY, *series], precedence)
+    days = versions.withColumn("berlin_date", local_date("timestamp_utc"))
+    key = [*LOCAL_DAY_KEY, *series, "timestamp_utc"]
+    return latest(days.repartition(*LOCAL_DAY_KEY), key, precedence)
+
+
+def _with_measures(rows: DataFrame, staged: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add the current measures of each row's instant, from a map of its day's quarter-hours."""
+    entry = F.struct("timestamp_utc", F.struct(*measures))
+    days = (
+        _current_by_day(staged.dropna(subset="timestamp_utc"), [], ["loaded_at", *measures])
+        .groupBy(LOCAL_DAY_KEY)
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("instants"))
+    )
+    own = F.try_element_at("instants", F.col("timestamp_utc"))
+    found = (own[name].alias(name) for name in measures)
+    return rows.join(days.hint("merge"), LOCAL_DAY_KEY, "left").select(*rows.columns, *found)
+
+
 def energy_mix(generation: DataFrame, consumption: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per region, quarter-hour and energy type, with load, price and revenue.
 
-    ``generation_share_pct`` is the share of load as a fraction, despite its name. All three sides
-    are reduced to one row per key first, so the joins neither multiply rows nor meet a hot key,
-    and Spark leaves out a side whose columns a report doesn't use.
+    ``generation_share_pct`` is the share of load as a fraction, despite its name. One shuffle by
+    region and local day serves the choice of versions, both joins and any daily report. The joins
+    don't multiply rows, and Spark leaves out a side whose columns a report doesn't use.
     """
-    joined = (
-        current_generation(generation)
-        .join(current_consumption(consumption), INSTANT_KEY, "left")
-        .join(current_prices(prices), INSTANT_KEY, "left")
-    )
-    return _mix_rows(with_costly_columns(joined, berlin_date=local_date("timestamp_utc")))
+    current = _current_by_day(generation, ["energy_type"], GENERATION_PRECEDENCE)
+    with_load = _with_measures(current, consumption, CONSUMPTION_SERIES)
+    joined = _with_measures(with_load, prices, PRICE_MEASURES)
+    return _mix_rows(with_costly_columns(joined, hour_berlin=local_hour("timestamp_utc")))
 
 
 def arranged_energy_mix(
