@@ -19,6 +19,7 @@ from tests.compare import assert_matches_sql
 from tests.test_plans_at_scale import plan_of
 from wattline.ingest.load import RawZone, load_years
 from wattline.operators import latest
+from wattline.plans.backfill import backfill
 from wattline.plans.daily import append_fetched
 from wattline.quality.declared import run_declared_tests
 from wattline.session import checkpointed
@@ -29,7 +30,7 @@ from wattline.sources.schemas import LAKE_READINGS, RAW_GENERATION, SERIES_CATAL
 from wattline.streaming.queries import stream_energy_mix_upsert
 from wattline.warehouse import incremental
 from wattline.warehouse.current import GENERATION_KEY, GENERATION_PRECEDENCE, contending
-from wattline.warehouse.models import MIX, STAGED_GENERATION, Warehouse, derive
+from wattline.warehouse.models import MIX, STAGED_GENERATION, STAGED_TABLES, Warehouse, derive
 
 
 @pytest.fixture
@@ -102,6 +103,11 @@ def test_an_append_adds_one_file_to_a_day(fetched_by_forty_regions, tmp_path):
     assert files_by_folder(tmp_path / "raw") == [("electricity_generation/part_day=2024-06-01", 40)]
 
 
+def test_a_backfill_writes_one_raw_file_for_a_day(fetched_by_forty_regions, tmp_path):
+    assert backfill(fetched_by_forty_regions, str(tmp_path)).count() == 40
+    assert files_by_folder(tmp_path / "raw") == [("electricity_generation/part_day=2024-06-01", 40)]
+
+
 def test_a_mix_update_copies_only_the_rows_at_the_mark(spark, tmp_path, monkeypatch):
     warehouse, copied = Warehouse(spark, f"{tmp_path}/warehouse"), []
 
@@ -157,3 +163,10 @@ def test_the_daily_mix_shuffles_each_table_once(spark, awkward, without_broadcas
 def test_crowded_days_give_the_same_daily_mix(spark, awkward, crowded_from_four_rows):
     days = derive("rpt_energy_mix_daily", Delivery(spark, awkward).raw_tables())
     assert_matches_sql(days, "rpt_energy_mix_daily", awkward)
+
+
+@pytest.mark.parametrize("name", STAGED_TABLES)
+def test_staging_adds_its_clock_after_the_shuffle(spark, awkward, tmp_path, written_plans, name):
+    Warehouse(spark, str(tmp_path)).rebuild(name, Delivery(spark, awkward).raw_tables())
+    after_shuffle, before_shuffle = written_plans[-1].split("Exchange")
+    assert "berlin_time" in after_shuffle and "berlin_time" not in before_shuffle
