@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.build import data_files, frame, rows_of, written_since
 from wattline.operators.latest import latest
-from wattline.session import fresh_folder, run_together, shared_folder
+from wattline.session import LISTING_TASKS_SETTING, fresh_folder, run_together, shared_folder
 from wattline.sources import swaps
 from wattline.sources.folders import Folder
 from wattline.sources.layout import GRAINS, Layout
@@ -158,6 +158,54 @@ def test_a_swap_stopped_after_any_rename_is_finished_by_the_next_job(table, rows
     assert stored(table) == [(JANUARY, 10), (MARCH, 30)]
 
 
+def test_a_partition_whose_files_are_all_replaced_is_renamed_whole(table, rows, monkeypatch):
+    other_day = date(2024, 2, 6)
+    table.replace(rows((JANUARY, 1), (FEBRUARY, 2)))
+    table.append(rows((other_day, 3)))
+    move, moved = Folder.move, []
+
+    def recorded(folder: Folder, name: str, new_name: str) -> None:
+        moved.append(name)
+        move(folder, name, new_name)
+
+    monkeypatch.setattr(Folder, "move", recorded)
+    table.upsert(rows((JANUARY, 10), (FEBRUARY, 20)), ["day"])
+    assert stored(table) == [(JANUARY, 10), (FEBRUARY, 20), (other_day, 3)]
+    assert [name for name in moved if "/" not in name] == ["part_month=2024-01-01", "_table.json"]
+
+
+def test_a_rewrite_keeps_folders_and_hidden_files_that_it_did_not_make(table, rows, monkeypatch):
+    root = Path(table.path.removeprefix("file:"))
+    table.replace(rows((JANUARY, 1), (date(2024, 1, 6), 1)))
+    monkeypatch.setattr(swaps, "_made_here", {made for made in swaps._made_here if "/" not in made})
+    table.append(rows((FEBRUARY, 2)))
+    earlier_folder = (root / "part_month=2024-01-01").stat().st_ino
+    (note := root / "part_month=2024-02-01/_note").write_text("mine")
+    table.upsert(rows((JANUARY, 10), (FEBRUARY, 20)), ["day"])
+    assert stored(table) == [(JANUARY, 10), (date(2024, 1, 6), 1), (FEBRUARY, 20)]
+    assert (root / "part_month=2024-01-01").stat().st_ino == earlier_folder
+    assert note.read_text() == "mine"
+
+
+@pytest.mark.parametrize("chosen", [None, 5])
+def test_many_partitions_are_listed_in_few_tasks(spark, rows, tmp_path, chosen):
+    days = rows(*((JANUARY + timedelta(number), number) for number in range(60)))
+    Table(spark, str(tmp_path), Layout.by_day("day", [])).overwrite(days)
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 32)
+    if chosen:
+        session.conf.set(LISTING_TASKS_SETTING, chosen)
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    files = Table(session, str(tmp_path)).read().inputFiles()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    (job,) = status.getJobIdsForGroup(str(tmp_path))
+    (stage,) = status.getJobInfo(job).stageIds
+    assert len(files) == 60
+    assert status.getStageInfo(stage).numTasks <= (chosen or max(32, context.defaultParallelism))
+
+
 def test_rows_of_another_shape_are_refused(table, rows):
     table.replace(rows((JANUARY, 1)))
     with pytest.raises(SchemaChangedError):

@@ -13,7 +13,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+_FEWEST_LISTING_TASKS = 32
 _Result = TypeVar("_Result")
 _folder_lock = threading.Lock()
 
@@ -68,6 +70,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def list_in_few_tasks(spark: SparkSession) -> None:
+    """Have Spark list paths in about one task per core, unless the session names a number.
+
+    By default every path gets its own task, which takes far longer to start than to run.
+    """
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+        tasks = max(_FEWEST_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        spark.conf.set(LISTING_TASKS_SETTING, tasks)
+
+
 def run_together(
     spark: SparkSession, jobs: Iterable[Callable[[], _Result]], at_most: int = 8
 ) -> list[_Result]:

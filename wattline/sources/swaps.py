@@ -15,6 +15,7 @@ long-running stream doesn't grow. Files of earlier runs are only set aside, neve
 import json
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 from wattline.sources.folders import Folder
@@ -61,7 +62,8 @@ class Write:
         if _last_write(self._table) != self._follows:
             raise FileExistsError(f"{self._table.path} was written by another run meanwhile")
         _made_here.update(filter(None, [self._id, self._find_job_id()]))
-        state = state | {"write": self._id, "replaced": list(replaced)}
+        replaced = self._as_whole_folders(replaced)
+        state = state | {"write": self._id, "replaced": replaced}
         self._table.publish_text(f"{self._staging}/{_STATE}", json.dumps(state))
         moved_in = _swap(self._table, state)
         self._table.remove(self._staging)
@@ -74,14 +76,30 @@ class Write:
             entries = visible(self._table, entries[0])
         return _job_id(entries[0]) if entries else None
 
+    def _as_whole_folders(self, names: Sequence[str]) -> list[str]:
+        """Name a folder in place of its files if it holds nothing else, so one rename takes all.
+
+        What this process made stays apart from what it didn't, since only the former is freed.
+        """
+        by_folder, merged = defaultdict(list), []
+        for name in names:
+            by_folder[name.rpartition("/")[0]].append(name)
+        for folder, files in by_folder.items():
+            has_one_origin = folder and len(set(map(self._is_made_here, [folder, *files]))) == 1
+            is_whole = has_one_origin and set(self._table.matching(f"{folder}/*")) == set(files)
+            merged += [folder] if is_whole else files
+        return merged
+
+    def _is_made_here(self, name: str) -> bool:
+        return (_job_id(name) or f"{self._table.path}/{name}") in _made_here
+
     def _free_own_files(self, replaced: Sequence[str]) -> None:
         aside = f"_superseded/{self._id}"
 
         def is_own(name: str) -> bool:
             if name == _STATE:
                 return self._follows in _made_here
-            is_own_entry = (_job_id(name) or f"{self._table.path}/{name}") in _made_here
-            return is_own_entry and self._jobs_below(f"{aside}/{name}") <= _made_here
+            return self._is_made_here(name) and self._jobs_below(f"{aside}/{name}") <= _made_here
 
         set_aside = [*replaced, _STATE] if self._follows else []
         own = list(filter(is_own, set_aside))

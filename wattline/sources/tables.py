@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators.lookup import broadcast_if_small
-from wattline.session import checkpointed
+from wattline.session import checkpointed, list_in_few_tasks
 from wattline.sources.folders import Folder
 from wattline.sources.layout import Layout
 from wattline.sources.swaps import Write, finish_stopped_writes, read_state, visible
@@ -71,12 +71,12 @@ class Table:
         state = self._state()
         if state is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._scan(state, [""] if visible(self._folder) else [], partitions).drop(FILE)
+        return self._scan(state, [""] if visible(self._folder) else [], partitions)
 
     def located(self, like: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``like`` falls in, each with its ``FILE``."""
         state = self._settled() or self._new_state(like)
-        return self._scan(state, self._partitions_of(state, like))
+        return self._scan(state, self._partitions_of(state, like), with_file=True)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -110,7 +110,7 @@ class Table:
         paths = [path for (path,) in outdated.select(FILE).distinct().collect()]
         files = [unquote("/".join(path.split("/")[-depth:])) for path in paths]
         if files:
-            added = keep(self._scan(state, files).drop(FILE)).select(added.columns).union(added)
+            added = keep(self._scan(state, files)).select(added.columns).union(added)
         self._commit(state, added if files or not added.isEmpty() else None, files, batch)
 
     def upsert(
@@ -204,13 +204,19 @@ class Table:
         return folders
 
     def _scan(
-        self, state: _State, names: Sequence[str], partitions: Column | None = None
+        self,
+        state: _State,
+        names: Sequence[str],
+        partitions: Column | None = None,
+        with_file: bool = False,
     ) -> DataFrame:
-        columns = state.columns.items()
+        columns, path = state.columns.items(), F.col("_metadata.file_path") if names else F.lit("")
+        file = [path.alias(FILE)] if with_file else []
         if not names:
             nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns)
-            return self._spark.range(0).select(*nulls, F.lit("").alias(FILE))
+            return self._spark.range(0).select(*nulls, *file)
+        list_in_few_tasks(self._spark)
         reader = self._spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in columns))
         rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{n}" for n in names))
         pruned = rows if partitions is None else rows.where(partitions)
-        return pruned.select(*state.columns, F.col("_metadata.file_path").alias(FILE))
+        return pruned.select(*state.columns, *file)
