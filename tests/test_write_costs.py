@@ -103,6 +103,31 @@ def test_an_append_adds_one_file_to_a_day(fetched_by_forty_regions, tmp_path):
     assert files_by_folder(tmp_path / "raw") == [("electricity_generation/part_day=2024-06-01", 40)]
 
 
+def test_an_append_copies_only_new_rows_and_shuffles_each_side_once(spark, tmp_path, monkeypatch):
+    day, moments = "2024-06-01", quarters("2024-06-01", 50)
+    folder = write_delivery(
+        tmp_path / "in",
+        chunk_indexes=[index(1, "lignite", [day])],
+        chunk_payloads=[payload(1, "lignite", day, [(moment, 2.0) for moment in moments])],
+        electricity_generation=[generation(moment, 1.0, "lignite") for moment in moments[:47]],
+    )
+    session, frame_type, copies = spark.newSession(), type(spark.range(0)), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    checkpoint = frame_type.checkpoint
+
+    def recorded(rows, eager):
+        plan, copy = rows._jdf.queryExecution().executedPlan().toString(), checkpoint(rows, eager)
+        copies.append((copy.count(), plan))
+        return copy
+
+    monkeypatch.setattr(frame_type, "checkpoint", recorded)
+    days = append_fetched(Delivery(session, folder), str(tmp_path))
+    assert rows_of(days, "row_count", "appended_rows", "value_sum") == [(50, 3, 53.0)]
+    most_copied, plan = max(copies)
+    assert most_copied == 3
+    assert plan.count("Exchange hashpartitioning(region_id") == 2
+
+
 def test_a_backfill_writes_one_raw_file_for_a_day(fetched_by_forty_regions, tmp_path):
     assert backfill(fetched_by_forty_regions, str(tmp_path)).count() == 40
     assert files_by_folder(tmp_path / "raw") == [("electricity_generation/part_day=2024-06-01", 40)]

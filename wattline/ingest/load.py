@@ -24,6 +24,8 @@ RAW_TABLE_OF = {GENERATION: RAW_GENERATION, CONSUMPTION: RAW_CONSUMPTION, PRICE:
 FILE_ORDER = ["written_at", "reading"]
 
 _REGION_YEAR = ["region_id", "year"]
+# The generation key in the order that ``generation_rows`` groups by, so a join reuses its shuffle.
+_SERIES_INSTANT = ["region_id", "energy_type", "timestamp_utc"]
 _CLUSTERING = {
     RAW_GENERATION: ["energy_type", "category"],
     RAW_CONSUMPTION: ["timestamp_utc"],
@@ -50,15 +52,23 @@ class RawZone:
         """Raw generation, consumption and prices, or some of them, by table name."""
         return {name: self.table(name).read() for name in names}
 
-    def append_missing(self, name: str, candidates: DataFrame) -> DataFrame:
+    def append_missing(
+        self, name: str, candidates: DataFrame, instants: DataFrame | None = None
+    ) -> DataFrame:
         """Append the candidates whose key no stored row has, and return them.
 
         Stored rows never change. Only those of the candidates' regions and days are shuffled.
+        ``instants`` are rows that are cheaper to read and hold every ``region_id`` and
+        ``timestamp_utc`` of the candidates. With them, the candidates are computed only once.
         """
         table, day = self.table(name), F.col("timestamp_utc").cast("date").alias("day")
-        days = Lookup(candidates.select("region_id", day).distinct(), ["region_id", "day"])
-        present = days.join_to(table.located(candidates).select("*", day), "left_semi")
-        key = GENERATION_KEY if name == RAW_GENERATION else INSTANT_KEY
+        instants = candidates if instants is None else instants
+        days = Lookup(instants.select("region_id", day).distinct(), ["region_id", "day"])
+        stored = candidates.limit(0)
+        if table.exists():
+            stored = table.located(days.entries.withColumnRenamed("day", "timestamp_utc"))
+        present = days.join_to(stored.select("*", day), "left_semi")
+        key = _SERIES_INSTANT if name == RAW_GENERATION else INSTANT_KEY
         return table.append(missing_from(candidates, present, key))
 
 

@@ -9,7 +9,7 @@ from wattline.functions.clock import instant
 from wattline.ingest.lake import Lake, ingest
 from wattline.ingest.load import RAW_TABLE_OF, RawZone, raw_rows
 from wattline.market import CONSUMPTION, DATASETS, GENERATION, INGEST_PERIOD, PRICE, Period
-from wattline.session import checkpointed, run_together
+from wattline.session import run_together
 from wattline.sources.delivery import Delivery
 from wattline.sources.schemas import SERIES_CATALOG
 
@@ -33,8 +33,9 @@ def append_fetched(delivery: Delivery, folder: str, period: Period = INGEST_PERI
             raw.start_from(delivery, name)
         ingest(delivery, lake, dataset, period)
         readings = lake.readings(dataset).where(in_period)
-        candidates = checkpointed(raw_rows(readings, delivery.read(SERIES_CATALOG), dataset))
-        appended = raw.append_missing(name, candidates)
+        candidates = raw_rows(readings, delivery.read(SERIES_CATALOG), dataset)
+        instants = readings.withColumnRenamed("reading_utc", "timestamp_utc")
+        appended = raw.append_missing(name, candidates, instants)
         days = _by_day(raw.table(name).read(), appended, _MEASURES[dataset])
         return days.select(F.lit(name).alias("table_name"), "*")
 
