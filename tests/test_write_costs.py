@@ -1,8 +1,12 @@
 """How much the jobs shuffle, copy and write on the way to their tables."""
 
+from datetime import timedelta
+
 import pytest
 
 from tests.build import (
+    add_file,
+    at,
     consumption,
     data_files,
     frame,
@@ -26,7 +30,7 @@ from wattline.session import checkpointed
 from wattline.sources import tables
 from wattline.sources.delivery import Delivery
 from wattline.sources.layout import Layout
-from wattline.sources.schemas import LAKE_READINGS, RAW_GENERATION, SERIES_CATALOG
+from wattline.sources.schemas import LAKE_READINGS, RAW_GENERATION, RAW_PRICES, SERIES_CATALOG
 from wattline.streaming.queries import stream_energy_mix_upsert
 from wattline.warehouse import incremental
 from wattline.warehouse.current import GENERATION_KEY, GENERATION_PRECEDENCE, contending
@@ -87,6 +91,27 @@ def test_the_regions_of_a_price_day_share_a_file(spark, tmp_path):
     assert files == [("electricity_prices/part_day=2024-06-01", 40)]
 
 
+@pytest.fixture
+def with_small_tasks(spark):
+    """A session in which a few thousand rows are written by many tasks, like a large table."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return session
+
+
+def test_small_days_of_a_large_table_keep_one_file_each(with_small_tasks, tmp_path):
+    with_small_tasks.conf.set("spark.sql.shuffle.partitions", 2)
+    folder, first = write_delivery(tmp_path / "in"), at("2024-06-01")
+    for region in range(3):
+        rows = [price(moment, 1.0, region=region) for moment in quarters("2024-06-01", 30 * 96)]
+        add_file(tmp_path / "in", RAW_PRICES, rows)
+    raw = RawZone(with_small_tasks, f"{tmp_path}/raw")
+    raw.start_from(Delivery(with_small_tasks, folder), RAW_PRICES)
+    days = (f"{RAW_PRICES}/part_day={first.date() + timedelta(number)}" for number in range(30))
+    assert files_by_folder(tmp_path / "raw") == [(day, 3 * 96) for day in days]
+
+
 @pytest.fixture
 def fetched_by_forty_regions(spark, tmp_path) -> Delivery:
     day = "2024-06-01"

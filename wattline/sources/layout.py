@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GRAINS = ("year", "month", "day")
@@ -12,6 +12,18 @@ REGION_BUCKET = "pmod(xxhash64(region_id), 16)"
 
 # Spark's name for the partition of null values.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_FEWEST_DAY_PARTITIONS = 2_000
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def _partitions_for_days(spark: SparkSession) -> int:
+    """The partitions that a shuffle by day starts with: many, if Spark merges the small ones.
+
+    Each piece of a split partition writes a file for every day in it, so one should hold few days.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    merges = all(spark.conf.get(setting).lower() == "true" for setting in _MERGING_SETTINGS)
+    return max(configured, _FEWEST_DAY_PARTITIONS) if merges else configured
 
 
 @dataclass(frozen=True)
@@ -54,8 +66,10 @@ class Layout:
             return rows
         if self.levels:
             gathered = self.with_levels(rows).withColumn("_together", self.file_group())
+            is_by_day = "part_day" in self.levels and not self.file_by
+            partitions = [_partitions_for_days(rows.sparkSession)] if is_by_day else []
             # Unlike a repartition, a rebalance splits a large partition over many tasks.
-            rows = gathered.hint("rebalance", "_together").drop("_together")
+            rows = gathered.hint("rebalance", *partitions, "_together").drop("_together")
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.levels, *map(F.expr, self.cluster_by))
         return rows
