@@ -158,6 +158,13 @@ def test_a_backfill_writes_one_raw_file_for_a_day(fetched_by_forty_regions, tmp_
     assert files_by_folder(tmp_path / "raw") == [("electricity_generation/part_day=2024-06-01", 40)]
 
 
+def test_the_regions_of_a_lake_month_share_a_file(spark, fetched_by_forty_regions, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert backfill(Delivery(session, fetched_by_forty_regions.folder), str(tmp_path)).count() == 40
+    assert files_by_folder(tmp_path / "lake/generation") == [("type=lignite/year=2024", 40)]
+
+
 def test_a_mix_update_copies_only_the_rows_at_the_mark(spark, tmp_path, monkeypatch):
     warehouse, copied = Warehouse(spark, f"{tmp_path}/warehouse"), []
 

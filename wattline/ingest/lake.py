@@ -13,7 +13,7 @@ from wattline.ingest.fetches import Fetches
 from wattline.market import INGEST_PERIOD, Period
 from wattline.session import run_together
 from wattline.sources.delivery import Delivery
-from wattline.sources.layout import REGION_BUCKET, Layout
+from wattline.sources.layout import Layout
 from wattline.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 _LAYOUT = Layout(
     levels={"type": "series_name", "year": "year(reading_utc)"},
     cluster_by=["region_id", "reading_utc"],
-    file_by=["month(reading_utc)", REGION_BUCKET],
+    file_by=["month(reading_utc)"],
 )
 
 
